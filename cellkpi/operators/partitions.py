@@ -1,0 +1,46 @@
+"""Dividing work: among tasks, and into consecutive batches."""
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, as far as that keeps a task's share of the rows within the given range."""
+    fewest_rows, most_rows = rows_per_task
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest_rows))
+    return max(1, worthwhile, math.ceil(rows / most_rows))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan before costly per-row work.
+
+    Large tables already have more splits than there are cores and pass through unshuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during an iterative fit. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def cut_batches(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
+    """All rows in ``count`` batches, by equal spans of an integer ``order``. Reruns cut alike."""
+    low, high = rows.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
+    edges = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
+    return [rows.where(order.between(start, end - 1)) for start, end in pairwise(edges)]

@@ -1,0 +1,75 @@
+"""Small questions to whichever file system holds a path: local, HDFS or an object store."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of ``names`` below a folder or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def make_scratch(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a new folder that goes away when the application ends."""
+    path = join(parent, name)
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short text that changes when a file under the paths is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))
+    return digest.first()[0] or "empty"

@@ -1,0 +1,26 @@
+"""The border between Spark and the submitting process. Only rows of a checked number cross it."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that must be small. More than ``limit`` is an error, never a cut."""
+    collected = rows.take(limit + 1)
+    if len(collected) > limit:
+        raise ValueError(f"Expected at most {limit} {what}.")
+    return collected
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few local rows as a relation whose size the optimiser knows."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

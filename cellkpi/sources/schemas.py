@@ -1,0 +1,200 @@
+"""The declared tables: five raw sources, the star schema and the saved classifier."""
+
+from dataclasses import dataclass
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+LONG, DOUBLE, TEXT, TIME = LongType(), DoubleType(), StringType(), TimestampNTZType()
+
+# The measures of a reading, in the order in which the classifier takes them.
+MEASURES = (
+    "rsrp_proxy",
+    "sinr_proxy",
+    "prb_utilization",
+    "handover_rate",
+    "distance_to_tower",
+    "call_duration",
+    "attenuation",
+)
+
+# The measures that describe radio behaviour, with the short names used in derived columns.
+BEHAVIOUR = {
+    "rsrp_proxy": "rsrp",
+    "sinr_proxy": "sinr",
+    "prb_utilization": "prb",
+    "handover_rate": "handover",
+}
+BEHAVIOUR_MEANS = {f"avg_{short}": measure for measure, short in BEHAVIOUR.items()}
+
+CAUSE = "degradation_cause"
+
+# The headers of call files and the columns they stand for.
+CALL_HEADERS = {
+    "Timestamp": "ts_text",
+    "User ID": "user_id",
+    "Tower ID": "source_tower_id",
+    "Signal Strength (dBm)": "signal_dbm",
+    "SNR": "snr",
+    "Call Duration (s)": "call_duration",
+    "Distance to Tower (km)": "distance_to_tower",
+    "Attenuation": "attenuation",
+    "Environment": "environment_type",
+    "Call Type": "call_type",
+    "Incoming/Outgoing": "call_direction",
+}
+
+# The headers of all raw files that differ from the column's name.
+RAW_HEADERS = {
+    **CALL_HEADERS,
+    "long": "lon",
+    "range": "range_m",
+    "operator": "operator_name",
+    "Bandwidth": "bandwidth",
+    "Interference Type": "interference_type",
+}
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name and columns.
+
+    ``optional`` columns may be absent from the stored data. ``other_name`` is a second name
+    under which the table is looked for. In the CSV files of a ``raw`` table, words such as NA
+    stand for missing values.
+    """
+
+    name: str
+    schema: StructType
+    optional: tuple[str, ...] = ()
+    other_name: str | None = None
+    raw: bool = False
+
+
+def _columns(**types: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+_CELL = {"radio": TEXT, "mcc": LONG, "mnc": LONG, "lac": LONG, "cid": LONG}
+_LISTING = {"src_ord": LONG, **_CELL, "lon": DOUBLE, "lat": DOUBLE, "range_m": LONG}
+
+CALLS = Table(
+    "calls",
+    _columns(
+        src_ord=LONG,
+        ts_text=TEXT,
+        user_id=LONG,
+        source_tower_id=LONG,
+        signal_dbm=DOUBLE,
+        snr=DOUBLE,
+        call_duration=DOUBLE,
+        distance_to_tower=DOUBLE,
+        attenuation=DOUBLE,
+        environment_type=TEXT,
+        call_type=TEXT,
+        call_direction=TEXT,
+    ),
+    raw=True,
+)
+TOWERS_404 = Table(
+    "towers_404",
+    _columns(**_LISTING, samples=LONG, updated_at=TIME),
+    optional=("samples", "updated_at"),
+    raw=True,
+)
+TOWERS_405 = Table(
+    "towers_405",
+    _columns(**_LISTING, avg_signal=LONG, updated_at=TIME),
+    optional=("avg_signal", "updated_at"),
+    raw=True,
+)
+OPERATOR_CODES = Table(
+    "operator_codes",
+    _columns(src_ord=LONG, mcc=LONG, mnc=LONG, operator_name=TEXT, circle=TEXT),
+    raw=True,
+)
+RF_SIGNALS = Table(
+    "rf_signals",
+    _columns(
+        ts_text=TEXT,
+        frequency_hz=DOUBLE,
+        modulation=TEXT,
+        bandwidth=DOUBLE,
+        interference_type=TEXT,
+        iq_text=TEXT,
+    ),
+    optional=("ts_text", "frequency_hz", "modulation", "iq_text"),
+    raw=True,
+)
+CALL_LINES = Table("call_file_lines", _columns(line_id=LONG, file_name=TEXT, line_text=TEXT))
+TOWER_FILES = (TOWERS_404, TOWERS_405)
+RAW_SOURCES = (CALLS, *TOWER_FILES, OPERATOR_CODES, RF_SIGNALS)
+
+READINGS = Table(
+    "fact_rf_readings",
+    _columns(
+        reading_id=LONG,
+        ts=TIME,
+        tower_id=LONG,
+        operator_id=LONG,
+        date_id=LONG,
+        env_id=LONG,
+        **dict.fromkeys(MEASURES, DOUBLE),
+        interference_type=TEXT,
+        degradation_cause=TEXT,
+        call_type=TEXT,
+        call_direction=TEXT,
+    ),
+    other_name="wh_readings",
+)
+TOWERS = Table(
+    "dim_tower",
+    _columns(
+        tower_id=LONG,
+        **_CELL,
+        longitude=DOUBLE,
+        latitude=DOUBLE,
+        range_m=LONG,
+        operator_name=TEXT,
+        circle=TEXT,
+    ),
+    other_name="wh_towers",
+)
+OPERATORS = Table(
+    "dim_operator",
+    _columns(operator_id=LONG, operator_name=TEXT, circle=TEXT),
+    other_name="wh_operators",
+)
+DATES = Table(
+    "dim_date",
+    _columns(date_id=LONG, full_date=DateType(), hour_of_day=LONG, day_of_week=TEXT),
+    other_name="wh_dates",
+)
+ENVIRONMENTS = Table(
+    "dim_environment", _columns(env_id=LONG, environment_type=TEXT), other_name="wh_environments"
+)
+DIMENSIONS = {"tower_id": TOWERS, "operator_id": OPERATORS, "date_id": DATES, "env_id": ENVIRONMENTS}
+STAR_TABLES = (*DIMENSIONS.values(), READINGS)
+
+TREE_NODE = _columns(
+    feature=TEXT,
+    threshold=DOUBLE,
+    left_node=IntegerType(),
+    right_node=IntegerType(),
+    null_goes_left=BooleanType(),
+    gain=DOUBLE,
+    cover=DOUBLE,
+    leaf_value=DOUBLE,
+)
+CAUSE_MODEL = Table("cause_model", _columns(tree_id=LONG, cause=TEXT, nodes=ArrayType(TREE_NODE)))

@@ -1,0 +1,109 @@
+"""The shared folder: reliable cuts in lineage, and the place where jobs write their output."""
+
+import logging
+import tempfile
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cellkpi.concurrency import map_concurrently
+from cellkpi.sources import folders
+
+LOGGED_ROWS = 40
+
+log = logging.getLogger("cellkpi")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which all executors can reach.
+
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cellkpi-"))
+    return configured or context.getCheckpointDir()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, keeping their partitions."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for wide rows of which each reader needs a part."""
+    return scratch(rows.sparkSession).table("rows", rows)
+
+
+def scratch(spark: SparkSession) -> "Output":
+    """A new folder in the shared one that lasts as long as the application."""
+    parent = folders.join(shared_folder(spark), "cellkpi", "scratch")
+    return Output(spark, folders.make_scratch(spark, parent, uuid.uuid4().hex))
+
+
+@dataclass(frozen=True)
+class Output:
+    """The folder in which a job keeps its tables, reports and models."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, target: str | None, job: str) -> "Output":
+        """``target``, or without one a new folder for this run of the job in the shared folder."""
+        if target is None:
+            run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+            target = folders.join(shared_folder(spark), "cellkpi", job, run)
+            log.info("writing to %s", target)
+        return cls(spark, str(target))
+
+    @classmethod
+    def earlier(cls, spark: SparkSession, job: str) -> list["Output"]:
+        """The folders that ``of`` has made for the job, newest first."""
+        parent = folders.join(shared_folder(spark), "cellkpi", job)
+        runs = reversed(folders.children(spark, parent))
+        return [cls(spark, folders.join(parent, run)) for run in runs]
+
+    def path(self, *names: str) -> str:
+        """A path below the folder."""
+        return folders.join(self.folder, *names)
+
+    def below(self, name: str) -> "Output":
+        """A folder within this one."""
+        return Output(self.spark, self.path(name))
+
+    def has(self, name: str) -> bool:
+        """Whether the table has been written completely."""
+        return folders.is_complete(self.spark, self.path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """A table written earlier."""
+        return self.spark.read.parquet(self.path(name))
+
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a Parquet table in place of any earlier one, and return what was stored."""
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables side by side."""
+        map_concurrently(self.spark, lambda name: self.table(name, tables[name]), tables)
+
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that is meant for people, and show its first rows in the log."""
+        stored = self.table(name, rows)
+        if log.isEnabledFor(logging.INFO):
+            shown = stored.limit(LOGGED_ROWS).toPandas().to_string(index=False, max_colwidth=160)
+            log.info("%s\n%s", name, shown)
+        return stored
+
+    def reports(self, **tables: DataFrame) -> None:
+        """Write several reports side by side."""
+        map_concurrently(self.spark, lambda name: self.report(name, tables[name]), tables)
