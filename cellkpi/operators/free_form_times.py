@@ -1,0 +1,92 @@
+"""Guessing the format of times that fit none of the listed ones, month first.
+
+A text is taken apart into a clock time and a date. The date is reduced to three words, which are
+tried in the usual orders. A zone is ignored, as everywhere in the library: the time stays as it
+was written. A text without a whole date is never completed by a guess.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cellkpi.functions.timestamps import DAY, MONTH, SHORT_YEAR, YEAR, TimeForm, parse_timestamp
+
+MONTH_NAMES = (
+    "january",
+    "february",
+    "march",
+    "april",
+    "may",
+    "june",
+    "july",
+    "august",
+    "september",
+    "october",
+    "november",
+    "december",
+)
+
+_MONTH_WORD = "(?<![a-z])({})(?![a-z])".format(
+    "|".join([*MONTH_NAMES, "sept", *[name[:3] for name in MONTH_NAMES]])
+)
+_FILLER = (
+    r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|at|of|on|the)\b"
+    r"|(?<=\d)(?:st|nd|rd|th)\b"
+)
+_PACKED = r"\A(\d{8})[t _]?(\d\d)(\d\d)(\d\d)(?!\d)"
+_ZONE = r"(?:\s?(?:z|utc|gmt)\b)?(?:\s?[+-]\d\d(?::?\d\d)?(?!\S))?"
+_CLOCK = (
+    r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)"
+    rf"(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?(?![\d:])(?:\s?([ap])\.?m\b\.?)?{_ZONE}"
+)
+
+# A month that was written as a name is marked with an M, so that it cannot be taken for a day.
+_ANY_MONTH = f"M?{MONTH}"
+GUESSED_FORMS = (
+    TimeForm("year month day", f"{YEAR} {_ANY_MONTH} {DAY}", "$1-$2-$3"),
+    TimeForm("year month day", rf"{YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
+    TimeForm("month day year", f"{_ANY_MONTH} {DAY} {YEAR}", "$3-$1-$2"),
+    TimeForm("day month year", f"{DAY} {_ANY_MONTH} {YEAR}", "$3-$2-$1"),
+    TimeForm("month day year", f"{_ANY_MONTH} {DAY} {SHORT_YEAR}", "20$3-$1-$2"),
+    TimeForm("day month year", f"{DAY} {_ANY_MONTH} {SHORT_YEAR}", "20$3-$2-$1"),
+)
+
+
+def guess_times(rows: DataFrame, text: str = "ts_text") -> DataFrame:
+    """Add ``ts``, how it was found (``listed``, ``guessed`` or ``unreadable``) and the guess."""
+    lowered = F.regexp_replace(F.lower(F.trim(text)), _PACKED, "$1 $2:$3:$4")
+    parts = (
+        rows.withColumn("_listed", parse_timestamp(text))
+        .withColumn("_text", F.when(F.isnull("_listed"), F.regexp_replace(lowered, _FILLER, " ")))
+        .withColumns({"_words": _date_words(F.col("_text")), "_clock": _clock(F.col("_text"))})
+        .withColumn("_dates", F.array(*[form.read(F.col("_words")) for form in GUESSED_FORMS]))
+    )
+    date = F.coalesce(*[F.col("_dates")[place] for place in range(len(GUESSED_FORMS))])
+    form = F.get(F.lit([form.name for form in GUESSED_FORMS]), F.array_position("_dates", date) - 1)
+    guess = F.concat(F.to_date(date).cast("string"), F.lit(" "), "_clock").try_cast("timestamp_ntz")
+    method = F.when(F.isnotnull("_listed"), "listed").when(F.isnotnull("_guess"), "guessed")
+    return parts.withColumn("_guess", guess).select(
+        *rows.columns,
+        F.coalesce("_listed", "_guess").alias("ts"),
+        method.otherwise("unreadable").alias("parse_method"),
+        F.when(F.isnotnull("_guess"), form).alias("guessed_order"),
+    )
+
+
+def _date_words(text: Column) -> Column:
+    """The text without its clock, as numbers separated by single spaces."""
+    short_names = F.lit([name[:3] for name in MONTH_NAMES])
+    month = F.array_position(short_names, F.substring(F.regexp_extract(text, _MONTH_WORD, 1), 1, 3))
+    marked = F.concat(F.lit(" M"), month.cast("string"), F.lit(" "))
+    date = F.regexp_replace(F.regexp_replace(text, _CLOCK, " "), F.lit(_MONTH_WORD), marked)
+    return F.trim(F.regexp_replace(date, r"[\s,./-]+", " "))
+
+
+def _clock(text: Column) -> Column:
+    """The text's clock time on the 24-hour clock; midnight if it has none."""
+    hour, minute, second, half = (
+        F.nullif(F.regexp_extract(text, _CLOCK, group), F.lit("")) for group in (1, 2, 3, 4)
+    )
+    hour = F.zeroifnull(hour.cast("int"))
+    shift = F.when((half == "p") & (hour < 12), 12).when((half == "a") & (hour == 12), -12)
+    rest = [F.coalesce(part, F.lit("00")) for part in (minute, second)]
+    return F.concat_ws(":", (hour + F.zeroifnull(shift)).cast("string"), *rest)
