@@ -1,6 +1,7 @@
 """Constant tables as single literals, and column names that may hold any character."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def texts(values: Iterable[str | None]) -> Column:
+    """A constant array of texts."""
+    return constant(list(values), "array<string>")
+
+
 def named(name: str) -> Column:
     """The column of exactly that name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

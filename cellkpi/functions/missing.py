@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
+from cellkpi.functions.literals import texts
+
 # Texts that stand for a missing value in a raw file. Case and spaces matter.
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
@@ -15,7 +17,7 @@ def nan_to_null(value: Column | str) -> Column:
 
 def word_to_null(text: Column) -> Column:
     """Null in place of a missing-value word."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    return F.when(~F.array_contains(texts(MISSING_WORDS), text), text)
 
 
 def is_missing(value: Column, data_type: DataType) -> Column:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellkpi.functions.literals import texts
 from cellkpi.functions.numeric import clip
 
 NO_INTERFERENCE = "None"
@@ -57,7 +58,7 @@ def cause_rule(limits: Thresholds = THRESHOLDS) -> Column:
 
 def degradation_cause(limits: Thresholds = THRESHOLDS) -> Column:
     """A reading's likely cause of degradation. There is no healthy class."""
-    return F.element_at(F.lit(list(RULE_CAUSES)), cause_rule(limits))
+    return F.element_at(texts(RULE_CAUSES), cause_rule(limits))
 
 
 def health_label(

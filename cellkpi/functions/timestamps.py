@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellkpi.functions.literals import texts
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 YEAR = r"((?!0000)\d{4})"
@@ -50,7 +52,7 @@ def parse_timestamp(text: Column | str, forms: Sequence[TimeForm] = LISTED_FORMS
 
 def day_name(time: Column | str) -> Column:
     """The full English name of the weekday."""
-    return F.get(F.lit(list(WEEKDAYS)), F.weekday(time))
+    return F.get(texts(WEEKDAYS), F.weekday(time))
 
 
 def add_hours(time: Column | str, hours: Column | int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellkpi.concurrency import map_concurrently
 from cellkpi.functions.draws import SEED
-from cellkpi.functions.literals import constant
+from cellkpi.functions.literals import constant, texts
 from cellkpi.ml.labels import class_index, class_sizes
 from cellkpi.operators.joins import stack
 from cellkpi.operators.partitions import task_count
@@ -79,7 +79,7 @@ def tree_table(model: GBTClassificationModel, features: Sequence[str], saved: Ou
     def convert(node: Column) -> Column:
         cover = [F.get("stored", node[side])["rawCount"] for side in ("leftChild", "rightChild")]
         split = {
-            "feature": F.get(F.lit(list(features)), node["split"]["featureIndex"]),
+            "feature": F.get(texts(features), node["split"]["featureIndex"]),
             "threshold": node["threshold"],
             "left_node": node["leftChild"],
             "right_node": node["rightChild"],

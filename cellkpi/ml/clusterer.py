@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellkpi.functions.draws import SEED
-from cellkpi.functions.literals import constant
+from cellkpi.functions.literals import constant, texts
 from cellkpi.functions.rules import health_label
-from cellkpi.ml.kmeans import Clustering, fit_kmeans, refine, with_nearest
+from cellkpi.ml.kmeans import Clustering, fit_kmeans, refine, with_nearest, with_nearest_of_each
 from cellkpi.ml.labels import MAX_CLASSES, class_index, class_sizes
 from cellkpi.ml.scaling import Scaler
 from cellkpi.ml.silhouette import silhouettes
@@ -41,14 +41,18 @@ class Clusterer:
 
         The last three are null for a row that lacks a feature, or if there are no centres.
         """
-        centers = self.centers or [[None] * len(self.scaler.features)]
+        centers = self.centers or [[np.nan] * len(self.scaler.features)]
         points = rows.withColumn("point", F.array(*self.scaler.scores()))
-        return with_nearest(points, np.array(centers)).select(
+        nearest = {
+            "tower_cluster": F.col("cluster"),
+            "center": F.get(constant(self.centers, "array<array<double>>"), "cluster"),
+            "distance": F.sqrt("squared_distance"),
+        }
+        is_placed = ~F.isnan("squared_distance")
+        return with_nearest(points, centers).select(
             *rows.columns,
             F.col("point").alias("scaled"),
-            F.col("cluster").alias("tower_cluster"),
-            F.get(constant(centers, "array<array<double>>"), "cluster").alias("center"),
-            F.sqrt("squared_distance").alias("distance"),
+            *[F.when(is_placed, value).alias(name) for name, value in nearest.items()],
         )
 
     def save(self, output: Output, name: str = "clusterer") -> None:
@@ -117,11 +121,9 @@ def compare_cluster_counts(
         found = fit_kmeans(points, len(features), counts, starts, seed)
         if not found:
             return [Fit(Clusterer(scaler, []), [], [])]
-        groupings = [f"of_{len(clustering.centers)}" for clustering in found]
-        for name, clustering in zip(groupings, found):
-            points = with_nearest(points, clustering.centers).withColumnRenamed("cluster", name)
-        overall = silhouettes(points, len(features), groupings).where(F.isnull("group"))
-        scores = dict(overall.select("grouping", "silhouette").collect())
+        assigned = with_nearest_of_each(points, [clustering.centers for clustering in found])
+        overall = silhouettes(assigned, len(features), len(found)).where(F.isnull("cluster"))
+        scores = dict(overall.select("fit", "silhouette").collect())
     fits = [Fit.of(scaler, clustering, scores[place]) for place, clustering in enumerate(found)]
     return sorted(fits, key=lambda fit: -(fit.silhouette or 0))
 
@@ -130,9 +132,9 @@ def label_silhouettes(rows: DataFrame, features: Sequence[str], label: str, key:
     """The ``readings`` and mean ``silhouette`` of each class and, under a null label, of all."""
     _, points = standardized(rows, features, key)
     classes = list(class_sizes(points, label))
-    points = points.withColumn("class_no", class_index(label, classes))
-    name = F.get(constant(classes, "array<string>"), "group").alias(label)
-    return silhouettes(points, len(features), ["class_no"]).select(name, "readings", "silhouette")
+    grouped = points.withColumns({"fit": F.lit(0), "cluster": class_index(label, classes)})
+    name = F.get(texts(classes), "cluster").alias(label)
+    return silhouettes(grouped, len(features)).select(name, "readings", "silhouette")
 
 
 def refine_labels(
@@ -166,7 +168,7 @@ def refine_labels(
 def describe_clusters(assigned: DataFrame, means: Mapping[str, str]) -> DataFrame:
     """Size, means and ``cluster_label`` per cluster. Means are of RSRP, SINR, load, handovers."""
     return (
-        assigned.where(F.isnotnull("tower_cluster"))
+        assigned.dropna(subset=list(means.values()))
         .groupBy("tower_cluster")
         .agg(F.count("*").alias("readings"), *mean_columns(means))
         .withColumn("cluster_label", health_label(*map(F.col, means)))
@@ -178,4 +180,4 @@ def cluster_label(profiles: DataFrame) -> Column:
     pairs = profiles.select("tower_cluster", "cluster_label")
     labels = dict(collect_bounded(pairs, MAX_CLASSES, "clusters"))
     listed = [labels.get(number) for number in range(max(labels, default=0) + 1)]
-    return F.get(constant(listed, "array<string>"), "tower_cluster").alias("cluster_label")
+    return F.get(texts(listed), "tower_cluster").alias("cluster_label")

@@ -53,9 +53,10 @@ def coresets(points: DataFrame, width: int, size: int, seed: int = SEED) -> dict
     return {group: Coreset(sampled[owners == group], weights[owners == group]) for group in groups}
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """From every point to every one of a few others."""
-    squared = points @ (-2 * others.T)
-    squared += (points**2).sum(axis=1)[:, None]
-    squared += (others**2).sum(axis=1)
-    return np.maximum(squared, 0, out=squared)
+def squared_distances(
+    points: np.ndarray, others: np.ndarray, plus: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """From every point to each of a few others, ``plus`` a term per other, in one product."""
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1) + plus])
+    return left @ right

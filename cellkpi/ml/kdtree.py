@@ -104,4 +104,8 @@ def nearest(
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Summed axis by axis, so that a pair has the very same distance wherever it is measured."""
-    return np.sqrt(sum(np.subtract.outer(*axis) ** 2 for axis in zip(queries.T, points.T)))
+    total = np.zeros((len(queries), len(points)))
+    for along_queries, along_points in zip(queries.T, np.ascontiguousarray(points.T)):
+        gaps = along_queries[:, None] - along_points
+        total += np.square(gaps, out=gaps)
+    return np.sqrt(total, out=total)

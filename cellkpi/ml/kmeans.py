@@ -8,6 +8,7 @@ Points are rows with a unique ``id`` and a ``point``, an array of doubles.
 """
 
 from collections.abc import Sequence
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -34,24 +35,44 @@ class Clustering(NamedTuple):
     costs: np.ndarray
 
 
-def with_nearest(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add the nearest centre as ``cluster``, the lowest on a tie, and its ``squared_distance``."""
-    offered = points.withColumn("_centers", constant(centers.ravel().tolist(), "array<double>"))
-    return _choose_center(offered, *centers.shape)
+def with_nearest(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the nearest centre as ``cluster``, the lowest on a tie, and its ``squared_distance``.
 
+    The distance of a point with a null element is NaN.
+    """
+    return _choose_center(points, [[f"double('{value}')" for value in row] for row in centers])
+
+
+def with_nearest_of_each(points: DataFrame, fits: Sequence[np.ndarray]) -> DataFrame:
+    """``with_nearest`` for several sets of centres: a row per point and ``fit``, its set's place."""
+    count, width = max(map(len, fits)), fits[0].shape[1]
+    terms = [[f"_c{center}_{axis}" for axis in range(width)] for center in range(count)]
+    names = [name for center in terms for name in center]
+    # Smaller sets are padded with repeats of their own centres, which lose every tie.
+    padded = [dict(zip(names, cycle(centers.ravel()))) for centers in fits]
+    offers = constant(padded, f"array<struct<{', '.join(f'{name}: double' for name in names)}>>")
+    offered = points.select("*", F.posexplode(offers).alias("fit", "_centers"))
+    return _choose_center(offered.select(*points.columns, "fit", "_centers.*"), terms).drop(*names)
 
-def _choose_center(offered: DataFrame, count: int, width: int) -> DataFrame:
-    """Pick among the ``count`` centres that lie end to end in each row's ``_centers``."""
-    distances = {}
-    for center in range(count):
-        gaps = [f"(point[{axis}] - _centers[{center * width + axis}])" for axis in range(width)]
-        distances[f"_to_{center}"] = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-    cases = " ".join(f"WHEN {name} THEN {center}L" for center, name in enumerate(distances))
+
+def _choose_center(points: DataFrame, centers: Sequence[Sequence[str]]) -> DataFrame:
+    """Pick among centres given as SQL terms.
+
+    Coordinates are unpacked once, with NaN for null. That keeps the generated code small enough
+    for the JVM to compile.
+    """
+    axes = {f"_x{axis}": f"point[{axis}]" for axis in range(len(centers[0]))}
+    distances = {
+        f"_to{number}": " + ".join(f"pow({x} - {term}, 2)" for x, term in zip(axes, center))
+        for number, center in enumerate(centers)
+    }
+    cases = " ".join(f"WHEN {name} THEN {number}L" for number, name in enumerate(distances))
     return (
-        offered.withColumns(distances)
-        .withColumn("squared_distance", F.least(*distances, F.lit(None)))
-        .withColumn("cluster", F.expr(f"CASE squared_distance {cases} END"))
-        .drop("_centers", *distances)
+        points.selectExpr("*", *[f"nvl({x}, double('NaN')) AS {name}" for name, x in axes.items()])
+        .selectExpr("*", *[f"{distance} AS {name}" for name, distance in distances.items()])
+        .withColumn("squared_distance", F.expr(f"least({', '.join(distances)}, NULL)"))
+        .withColumn("cluster", F.expr(f"CASE squared_distance {cases} ELSE 0L END"))
+        .drop(*axes, *distances)
     )
 
 
@@ -74,13 +95,9 @@ def refine(
 
 def _tally(points: DataFrame, fits: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points under every fit in one pass."""
-    count, width = max(map(len, fits)), fits[0].shape[1]
-    # Shorter fits are padded with repeats of their own centres, which lose every tie.
-    padded = [np.resize(centers, count * width).tolist() for centers in fits]
-    offers = F.posexplode(constant(padded, "array<array<double>>")).alias("fit", "_centers")
-    means = ", ".join(f"avg(point[{axis}])" for axis in range(width))
+    means = ", ".join(f"avg(point[{axis}])" for axis in range(fits[0].shape[1]))
     clusters = (
-        _choose_center(points.select("point", offers), count, width)
+        with_nearest_of_each(points.select("point"), fits)
         .groupBy("fit", "cluster")
         .agg(F.count("*"), F.expr(f"array({means})"), F.sum("squared_distance"))
     )

@@ -1,19 +1,21 @@
 """Class labels: counting and numbering them, and splitting rows with exact quotas per class."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellkpi.functions.draws import SEED, random_bits
-from cellkpi.functions.literals import constant
+from cellkpi.functions.literals import constant, texts
 from cellkpi.operators.ordering import number_rows
 from cellkpi.sources.local import collect_bounded
+from cellkpi.sources.workspace import checkpoint
 
 MAX_CLASSES = 1_000
+BAND_BITS = 9
 
 
 def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
@@ -28,7 +30,7 @@ def smaller_classes(sizes: Mapping[str, int]) -> list[str]:
 
 def class_index(label: str, classes: Sequence[str]) -> Column:
     """The place of the row's label in ``classes``, from 0."""
-    return F.array_position(constant(list(classes), "array<string>"), F.col(label)) - 1
+    return F.array_position(texts(classes), F.col(label)) - 1
 
 
 def per_class(label: str, numbers: Mapping[str, int]) -> Column:
@@ -60,17 +62,29 @@ def stratified_split(
 ) -> DataFrame:
     """Add each class's ``test_quota`` and a ``split_name`` that is test for just so many rows.
 
-    Only keys are sorted, to find the last test row of each class in a random order. The split is
-    then a comparison with that row, and the rows themselves are never shuffled.
+    Every row draws a lot, and the lowest lots of a class are held out. Counting the lots by band
+    shows in which band a quota is reached, and only that band is sorted to find the last lot to
+    hold out. The split is then a comparison with it, so the rows are never shuffled.
     """
-    sizes = class_sizes(rows, label)
-    quotas = holdout_quotas(sizes, test_share)
-    starts = accumulate(sizes.values(), initial=0)
-    last_places = [start + quota for start, quota in zip(starts, quotas.values()) if quota]
     lot = random_bits(key, "split", seed)
-    lots = rows.select(label, lot.alias("_lot"), key)
-    placed = number_rows(lots, lots.columns, "_place")
+    band = F.shiftright(lot, 64 - BAND_BITS)
+    counts = collect_bounded(rows.groupBy(label, band).count(), MAX_CLASSES << BAND_BITS, "bands")
+    sizes = Counter()
+    for name, _, size in counts:
+        sizes[name] += size
+    quotas = holdout_quotas(sizes, test_share)
+
+    open_places, last_bands, last_places, sorted_rows = dict(quotas), {}, [], 0
+    for name, number, size in sorted(counts):
+        if 0 < open_places[name] <= size:
+            last_bands[name] = number
+            last_places.append(sorted_rows + open_places[name])
+            sorted_rows += size
+        open_places[name] -= size
+    lots = rows.where(band == per_class(label, last_bands)).select(label, lot.alias("_lot"), key)
+    placed = number_rows(checkpoint(lots), lots.columns, "_place")
     last = placed.where(F.col("_place").isin(last_places)).collect()
+
     last_lot = per_class(label, {row[label]: row["_lot"] for row in last})
     last_key = per_class(label, {row[label]: row[key] for row in last})
     held_out = (lot < last_lot) | ((lot == last_lot) & (F.col(key) <= last_key))

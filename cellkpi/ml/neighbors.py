@@ -5,29 +5,27 @@ every row's own cell, which limits how far away its neighbours can be. A second
 only to those other cells that lie within this limit. The result does not depend on the sample.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cellkpi.functions.draws import uniform
 from cellkpi.ml import kdtree
 from cellkpi.ml.arrays import as_lists, as_numpy
-from cellkpi.operators.joins import lookup
+from cellkpi.operators.joins import lookup, stack
 from cellkpi.operators.partitions import task_count
 from cellkpi.sources.workspace import checkpoint
 
-CELL_ROWS = (2_000, 250_000)
+ROWS_PER_TASK = (2_000, 250_000)
+CELLS_PER_TASK = 6
 MAX_CELLS = 200_000
 SAMPLES_PER_CELL = 24
 
-_PLACED = ["id", "label", "point", "cell"]
-_SEARCHED = (
-    "id long, label string, point array<double>, cell int, ids array<long>, distances array<double>"
-)
+_MATCHES = "id long, label string, ids array<long>, distances array<double>"
+_MATCHES_AT_HOME = f"{_MATCHES}, point array<double>, cell int, visits array<int>"
 
 
 def nearest_neighbors(
@@ -49,112 +47,131 @@ def nearest_neighbors(
     )
     # No cut can part copies of one point, and only the first few can be anyone's neighbours.
     # Spark applies this filter before the shuffle too, so no task receives all the copies.
-    copy_no = F.row_number().over(Window.partitionBy("label", "point").orderBy("id"))
-    numbered = points.withColumn("copy_no", copy_no)
-    leading = checkpoint(numbered.where(F.col("copy_no") <= count + 1).drop("copy_no"))
-    searched = _search(leading, len(features), count, thoroughness)
-    return searched.unionByName(_among_copies(points, leading, count)).select(
+    copies = Window.partitionBy(F.xxhash64("point"), "label", "point").orderBy("id")
+    first_ids = F.array(*[F.lag("id", back).over(copies) for back in range(count, 0, -1)])
+    leading = checkpoint(
+        points.withColumn("copy_no", F.row_number().over(copies))
+        .where(F.col("copy_no") <= count + 1)
+        .withColumn("first_ids", F.when(F.col("copy_no") > count, first_ids))
+    )
+    searched = _search(leading.select(*points.columns), len(features), count, thoroughness)
+    return stack([searched, _among_copies(points, leading)]).select(
         F.col("id").alias(key),
-        F.col("neighbor_no").cast("long"),
+        (F.col("place") + 1).cast("long").alias("neighbor_no"),
         F.col("label").alias(label),
         "neighbor_id",
         "distance",
     )
 
 
-def _among_copies(points: DataFrame, leading: DataFrame, count: int) -> DataFrame:
+def _among_copies(points: DataFrame, leading: DataFrame) -> DataFrame:
     """The neighbours of the copies that were kept out of the search: the first of their kind."""
-    crowded = checkpoint(
-        leading.groupBy("label", "point")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .where(F.size("ids") > count)
-    )
+    crowded = leading.where(F.isnotnull("first_ids")).withColumnRenamed("id", "last_searched")
     return (
         lookup(points, crowded, ["label", "point"], spread_by="id")
-        .where(F.col("id") > F.array_max("ids"))
-        .select("id", "label", F.posexplode(F.slice("ids", 1, count)).alias("place", "neighbor_id"))
-        .withColumns({"neighbor_no": F.col("place") + 1, "distance": F.lit(0.0)})
-        .drop("place")
+        .where(F.col("id") > F.col("last_searched"))
+        .select("id", "label", F.posexplode("first_ids").alias("place", "neighbor_id"))
+        .withColumn("distance", F.lit(0.0))
     )
 
 
 def _search(points: DataFrame, width: int, count: int, thoroughness: float) -> DataFrame:
     size = points.count()
-    cells = min(task_count(points.sparkSession, size, CELL_ROWS), MAX_CELLS)
-    cells_within = _cell_finder(points, width, cells * SAMPLES_PER_CELL / max(size, 1), count)
+    tasks = min(task_count(points.sparkSession, size, ROWS_PER_TASK), MAX_CELLS // CELLS_PER_TASK)
+    sampled = uniform("id", "cells") * size < tasks * CELLS_PER_TASK * SAMPLES_PER_CELL
+    cells = _Cells(points.where(sampled).toArrow().sort_by("id"), width, count, thoroughness)
 
     def by_cell(frame: DataFrame) -> GroupedData:
-        return frame.repartition(cells, "label", "cell").groupBy("label", "cell")
-
-    def search_among(queries: pa.Table, residents: pa.Table) -> pa.Table:
-        return _search_cell(queries, residents, width, count)
-
-    def search_own(residents: pa.Table) -> pa.Table:
-        return search_among(residents, residents)
-
-    placed = points.withColumns({"cell": cells_within(None)[0], "radius": F.lit(math.inf)})
-    at_home = checkpoint(by_cell(placed).applyInArrow(search_own, _SEARCHED))
-    visitors = (
-        at_home.where(F.size("distances") == count)
-        .withColumn("radius", F.array_max("distances"))
-        .withColumn("visited", F.explode_outer(cells_within(F.col("radius") * thoroughness)))
-        .where(F.col("visited") != F.col("cell"))
-        .select("id", "label", "point", F.col("visited").alias("cell"), "radius")
-    )
-    residents = at_home.select([F.col(name).alias(name) for name in _PLACED])
-    away = by_cell(visitors).cogroup(by_cell(residents)).applyInArrow(search_among, _SEARCHED)
+        return frame.repartition(tasks, "cell", "label").groupBy("cell", "label")
 
-    pairs = F.inline(F.arrays_zip("ids", "distances")).alias("neighbor_id", "distance")
-    closest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
-    return (
-        at_home.unionByName(away)
-        .select("id", "label", pairs)
-        .withColumn("neighbor_no", F.row_number().over(closest_first))
-        .where(F.col("neighbor_no") <= count)
+    @F.arrow_udf("int")
+    def home(label: pa.Array, point: pa.Array) -> pa.Array:
+        return cells.homes(label, point)
+
+    at_home = checkpoint(
+        by_cell(points.withColumn("cell", home("label", "point"))).applyInArrow(
+            lambda residents: cells.search_at_home(residents), _MATCHES_AT_HOME
+        )
+    )
+    radius = F.array_max("distances").alias("radius")
+    visitors = at_home.select("id", "label", "point", radius, F.explode("visits").alias("cell"))
+    hosts = at_home.select([F.col(name).alias(name) for name in ("id", "label", "point", "cell")])
+    away = (
+        by_cell(visitors)
+        .cogroup(by_cell(hosts))
+        .applyInArrow(lambda guests, residents: cells.search_away(guests, residents), _MATCHES)
     )
 
+    def pairs(matches: DataFrame) -> DataFrame:
+        found = matches.select("*", F.posexplode("ids").alias("place", "neighbor_id"))
+        distance = F.get("distances", "place").alias("distance")
+        return found.select("id", "label", "place", "neighbor_id", distance)
 
-def _cell_finder(
-    points: DataFrame, width: int, fraction: float, count: int
-) -> Callable[[Column | None], Column]:
-    """A function from a radius to the cells within it of a row; from None to the row's own."""
-    sample = points.where(uniform("id", "cells") < fraction).toArrow().sort_by("id")
-    labels, sampled = sample["label"].to_numpy(), as_numpy(sample["point"], width)
-    # Every cell holds more than ``count`` sampled rows, so each row finds a limit at home.
-    trees = {
-        label: kdtree.grow(sampled[labels == label], SAMPLES_PER_CELL, count + 1)
-        for label in set(labels)
-    }
-
-    @F.arrow_udf("array<int>")
-    def find(label: pa.Array, point: pa.Array, radius: pa.Array) -> pa.Array:
-        names, centers = label.to_numpy(zero_copy_only=False), as_numpy(point, width)
-        found = []
-        for name in set(names):
-            members = np.flatnonzero(names == name)
-            radii = None if radius.null_count else radius.to_numpy()[members]
-            for cell, balls in kdtree.reach(trees.get(name, {}), centers[members], radii):
-                found.append((members[balls], np.full(len(balls), cell, np.int32)))
-        owners, cells = map(np.concatenate, zip(*found))
-        order = np.argsort(owners)
-        return as_lists(cells[order], owners[order], len(label))
-
-    return lambda radius: find("label", "point", F.lit(radius).cast("double"))
-
-
-def _search_cell(queries: pa.Table, residents: pa.Table, width: int, count: int) -> pa.Table:
-    owners, ids, distances = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
-    if len(queries) and len(residents):
-        owners, ids, distances = kdtree.nearest(
-            as_numpy(residents["point"], width),
-            residents["id"].to_numpy(),
-            as_numpy(queries["point"], width),
-            queries["id"].to_numpy(),
-            queries["radius"].to_numpy(),
-            count,
-        )
-    return (
-        queries.select(_PLACED)
-        .append_column("ids", as_lists(ids, owners, len(queries)))
-        .append_column("distances", as_lists(distances, owners, len(queries)))
+    stays = F.size("visits") == 0
+    closest_first = Window.partitionBy("id").orderBy("distance", "neighbor_id")
+    merged = (
+        stack([pairs(at_home.where(~stays)), pairs(away)])
+        .withColumn("place", F.row_number().over(closest_first) - 1)
+        .where(F.col("place") < count)
     )
+    return stack([pairs(at_home.where(stays)), merged])
+
+
+class _Cells:
+    """The cells of every class, and what a task does with the rows of one of them."""
+
+    def __init__(self, sample: pa.Table, width: int, count: int, thoroughness: float) -> None:
+        self.width, self.count, self.thoroughness = width, count, thoroughness
+        labels, points = sample["label"].to_numpy(), as_numpy(sample["point"], width)
+        # Every cell holds more than ``count`` sampled rows, so each row finds a limit at home.
+        self.trees = {
+            label: kdtree.grow(points[labels == label], SAMPLES_PER_CELL, count + 1)
+            for label in set(labels)
+        }
+
+    def homes(self, label: pa.Array, point: pa.Array) -> pa.Array:
+        """Each row's own cell. A class too small to be cut has only cell 0."""
+        labels, points = label.to_numpy(zero_copy_only=False), as_numpy(point, self.width)
+        homes = np.zeros(len(labels), np.int32)
+        for name in set(labels):
+            members = np.flatnonzero(labels == name)
+            for cell, inside in kdtree.reach(self.trees.get(name, {}), points[members]):
+                homes[members[inside]] = cell
+        return pa.array(homes)
+
+    def search_at_home(self, residents: pa.Table) -> pa.Table:
+        """The matches among a cell's own rows, and the other cells that each row must visit."""
+        size, tree = len(residents), self.trees.get(residents["label"][0].as_py())
+        matches = self._matches(residents, residents, np.full(size, np.inf))
+        rows, cells = np.zeros(0, int), np.zeros(0, np.int32)
+        if tree:
+            radii = self.thoroughness * as_numpy(matches["distances"], self.count)[:, -1]
+            touched = dict(kdtree.reach(tree, as_numpy(residents["point"], self.width), radii))
+            rows = np.concatenate(list(touched.values()))
+            cells = np.repeat(np.array(list(touched), np.int32), list(map(len, touched.values())))
+        order = np.argsort(rows)
+        order = order[cells[order] != residents["cell"][0].as_py()]
+        place = {"point": residents["point"], "cell": residents["cell"]}
+        return pa.table({**matches, **place, "visits": as_lists(cells[order], rows[order], size)})
+
+    def search_away(self, guests: pa.Table, residents: pa.Table) -> pa.Table:
+        """The matches of visiting rows among a cell's own."""
+        return pa.table(self._matches(guests, residents, guests["radius"].to_numpy()))
+
+    def _matches(self, queries: pa.Table, residents: pa.Table, radii: np.ndarray) -> dict:
+        owners, ids, distances = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
+        if len(queries):
+            owners, ids, distances = kdtree.nearest(
+                as_numpy(residents["point"], self.width),
+                residents["id"].to_numpy(),
+                as_numpy(queries["point"], self.width),
+                queries["id"].to_numpy(),
+                radii,
+                self.count,
+            )
+        return {
+            "id": queries["id"],
+            "label": queries["label"],
+            "ids": as_lists(ids, owners, len(queries)),
+            "distances": as_lists(distances, owners, len(queries)),
+        }

@@ -31,24 +31,21 @@ class _Cells(NamedTuple):
 
     def mean_distance(self, points: np.ndarray) -> np.ndarray:
         """From each point to all of the group's. Spread across the line of sight adds distance."""
-        squared = squared_distances(points, self.means)
-        squared += self.variances * (1 - 1 / points.shape[1])
-        return np.sqrt(squared, out=squared) @ self.counts / self.counts.sum()
+        squared = squared_distances(points, self.means, self.variances * (1 - 1 / points.shape[1]))
+        return np.sqrt(np.abs(squared, out=squared), out=squared) @ self.counts / self.counts.sum()
 
 
-def silhouettes(points: DataFrame, width: int, groupings: Sequence[str]) -> DataFrame:
-    """The mean ``silhouette`` and the ``readings`` per ``group`` and, under null, of all points.
+def silhouettes(points: DataFrame, width: int, fits: int = 1) -> DataFrame:
+    """The ``readings`` and mean ``silhouette`` of each ``cluster`` and, under null, of all points.
 
-    Rows have a unique ``id`` and a standardised ``point``. Each column in ``groupings`` numbers
-    their groups from 0, and ``grouping`` is its place in that list. A lone group scores null.
+    Rows have an ``id`` and a standardised ``point``. Several clusterings are scored together: a
+    point has one row per ``fit``, with its ``cluster`` in that fit. Both are numbered from 0.
+    A lone cluster scores null.
     """
-    ways = len(groupings)
-    members = points.select(
-        "id", "point", F.posexplode_outer(F.array(*groupings)).alias("grouping", "own")
-    ).withColumn("group", (F.col("own") * ways + F.col("grouping")).cast("int"))
+    members = points.withColumn("group", (F.col("cluster") * fits + F.col("fit")).cast("int"))
     cells = _condense(members, width)
     rivals = {
-        own: [cells[other] for other in cells if other != own and other % ways == own % ways]
+        own: [cells[other] for other in cells if other != own and other % fits == own % fits]
         for own in cells
     }
 
@@ -60,8 +57,8 @@ def silhouettes(points: DataFrame, width: int, groupings: Sequence[str]) -> Data
         return pa.array(scores, from_pandas=True)
 
     return (
-        members.withColumns({"score": score("group", "point"), "group": F.col("own")})
-        .groupingSets([["grouping", "group"], ["grouping"]], "grouping", "group")
+        members.withColumn("score", score("group", "point"))
+        .groupingSets([["fit", "cluster"], ["fit"]], "fit", "cluster")
         .agg(F.count("*").alias("readings"), F.avg("score").alias("silhouette"))
     )
 

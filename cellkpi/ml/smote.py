@@ -49,9 +49,10 @@ def smote(
     pairs = stack([close, alone.withColumn("neighbor_id", F.col(key))])
     pairs = checkpoint(pairs.select(label, F.col(key).alias("base_id"), "neighbor_id"))
     segments = number_rows(pairs, pairs.columns, "segment")
-    for end in ("base", "neighbor"):
+    # A row is the base of a few segments only, but it can be the neighbour of all its copies.
+    for end, spread_by in (("neighbor", "segment"), ("base", None)):
         ends = minority.select(F.col(key).alias(f"{end}_id"), F.array(*features).alias(end))
-        segments = lookup(segments, ends, [f"{end}_id"], spread_by="segment")
+        segments = lookup(segments, ends, [f"{end}_id"], spread_by)
 
     base, neighbor = F.col("base"), F.col("neighbor")
     between = {

@@ -93,7 +93,7 @@ def with_tower(
     """Add a uniformly drawn ``tower_id`` and that tower's ``operator_id``."""
     run_by = lookup(towers, operators, ["operator_name", "circle"], spread_by="tower_id")
     drawn = impute_foreign_key(calls, towers, "tower_id", "src_ord", seed)
-    return lookup(drawn, run_by.select("tower_id", "operator_id"), ["tower_id"], "src_ord")
+    return lookup(drawn, run_by.select("tower_id", "operator_id"), ["tower_id"], spread_by=None)
 
 
 def _interference_types(rf_signals: DataFrame) -> DataFrame:

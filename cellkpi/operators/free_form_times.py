@@ -5,9 +5,12 @@ tried in the usual orders. A zone is ignored, as everywhere in the library: the
 was written. A text without a whole date is never completed by a guess.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellkpi.functions.literals import texts
 from cellkpi.functions.timestamps import DAY, MONTH, SHORT_YEAR, YEAR, TimeForm, parse_timestamp
 
 MONTH_NAMES = (
@@ -54,27 +57,44 @@ GUESSED_FORMS = (
 def guess_times(rows: DataFrame, text: str = "ts_text") -> DataFrame:
     """Add ``ts``, how it was found (``listed``, ``guessed`` or ``unreadable``) and the guess."""
     lowered = F.regexp_replace(F.lower(F.trim(text)), _PACKED, "$1 $2:$3:$4")
-    parts = (
+    guess = _using(F.regexp_replace(lowered, _FILLER, " "), _guess)
+    is_listed, is_guessed = F.isnotnull("_listed"), F.isnotnull("_guess.ts")
+    method = F.when(is_listed, "listed").when(is_guessed, "guessed").otherwise("unreadable")
+    return (
         rows.withColumn("_listed", parse_timestamp(text))
-        .withColumn("_text", F.when(F.isnull("_listed"), F.regexp_replace(lowered, _FILLER, " ")))
-        .withColumns({"_words": _date_words(F.col("_text")), "_clock": _clock(F.col("_text"))})
-        .withColumn("_dates", F.array(*[form.read(F.col("_words")) for form in GUESSED_FORMS]))
-    )
-    date = F.coalesce(*[F.col("_dates")[place] for place in range(len(GUESSED_FORMS))])
-    form = F.get(F.lit([form.name for form in GUESSED_FORMS]), F.array_position("_dates", date) - 1)
-    guess = F.concat(F.to_date(date).cast("string"), F.lit(" "), "_clock").try_cast("timestamp_ntz")
-    method = F.when(F.isnotnull("_listed"), "listed").when(F.isnotnull("_guess"), "guessed")
-    return parts.withColumn("_guess", guess).select(
-        *rows.columns,
-        F.coalesce("_listed", "_guess").alias("ts"),
-        method.otherwise("unreadable").alias("parse_method"),
-        F.when(F.isnotnull("_guess"), form).alias("guessed_order"),
+        .withColumn("_guess", F.when(~is_listed, guess))
+        .select(
+            *rows.columns,
+            F.coalesce("_listed", "_guess.ts").alias("ts"),
+            method.alias("parse_method"),
+            F.when(is_guessed, F.col("_guess.order")).alias("guessed_order"),
+        )
     )
 
 
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), compute)[0]
+
+
+def _guess(text: Column) -> Column:
+    """The time that a lower-case text names, and the order in which it gives the date."""
+
+    def dates(words: Column) -> Column:
+        return F.array(*[F.to_date(form.read(words)) for form in GUESSED_FORMS])
+
+    def first_of(found: Column) -> Column:
+        date = F.get(F.array_compact(found), 0)
+        time = F.concat(date.cast("string"), F.lit(" "), _clock(text)).try_cast("timestamp_ntz")
+        order = F.get(texts(form.name for form in GUESSED_FORMS), F.array_position(found, date) - 1)
+        return F.struct(time.alias("ts"), order.alias("order"))
+
+    return _using(_using(_date_words(text), dates), first_of)
+
+
 def _date_words(text: Column) -> Column:
     """The text without its clock, as numbers separated by single spaces."""
-    short_names = F.lit([name[:3] for name in MONTH_NAMES])
+    short_names = texts(name[:3] for name in MONTH_NAMES)
     month = F.array_position(short_names, F.substring(F.regexp_extract(text, _MONTH_WORD, 1), 1, 3))
     marked = F.concat(F.lit(" M"), month.cast("string"), F.lit(" "))
     date = F.regexp_replace(F.regexp_replace(text, _CLOCK, " "), F.lit(_MONTH_WORD), marked)

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -18,18 +18,21 @@ HOT_KEY_SAMPLE = 0.01
 _BYTES_PER_FIELD = 16
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str | None
+) -> DataFrame:
     """Left-join ``table``, which has few rows per key, to ``rows``. Null matches null.
 
     The table is broadcast if its measured size is within the session's broadcast threshold.
     Otherwise both sides are shuffled: the rows of the most frequent keys are scattered by the
-    unique column ``spread_by``, and only those keys' table rows are repeated to meet them.
+    unique column ``spread_by``, and only those keys' table rows are repeated to meet them. Where
+    no key can be frequent, a ``spread_by`` of None saves looking for them.
     """
     other = table.withColumnsRenamed({key: f"_other_{key}" for key in on})
     keys = list(on)
     if fits_broadcast(table):
         other = F.broadcast(other)
-    else:
+    elif spread_by is not None:
         rows, other = _salted(rows, other, on, spread_by)
         keys.append("_salt")
     matches = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
@@ -60,7 +63,7 @@ def _salted(
     hot = constant([row.key for row in frequent.take(HOT_KEYS)], "array<bigint>")
     salts = 4 * shuffle_partitions(rows.sparkSession)
 
-    def salt_count(keys: Sequence[str]):
+    def salt_count(keys: Sequence[str]) -> Column:
         return F.when(F.array_contains(hot, F.xxhash64(*keys)), salts).otherwise(1).cast("long")
 
     all_salts = F.sequence(F.lit(0), salt_count([f"_other_{key}" for key in on]) - 1)

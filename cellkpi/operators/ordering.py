@@ -1,7 +1,7 @@
 """Window functions over a whole table, or over a huge group, without a single-task sort.
 
 The sort key is cut into ranges of similar size. The cut points come from a sample and are then
-fixed as a literal, so a retried task sees the same ranges. Each range is sorted on its own, and
+fixed as literals, so a retried task sees the same ranges. Each range is sorted on its own, and
 what a row needs to know about earlier ranges is looked up in another literal. The sample only
 balances the work: results are exact and never depend on it.
 
@@ -16,15 +16,19 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from cellkpi.functions.draws import uniform
 from cellkpi.functions.literals import constant
 from cellkpi.operators.partitions import shuffle_partitions
 
-MIN_RANGE_ROWS = 2_000
+MIN_RANGE_ROWS = 500
 TARGET_RANGE_ROWS = 2_000_000
 MAX_RANGES = 65_536
-SAMPLES_PER_RANGE = 20
+SAMPLES_PER_RANGE = 32
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition from 0.
+_ROW_IN_PARTITION = 2**33 - 1
 
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -34,47 +38,60 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class _Ranges:
-    """Range ``i`` holds the keys above ``cuts[i - 1]``, up to and including ``cuts[i]``."""
+    """Range ``i`` holds the keys above cut ``i - 1``, up to and including cut ``i``."""
 
-    key: Column
-    cuts: Column
-    cut_count: int
+    key: StructType
+    cuts_as_json: list[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], at_most: int | None = None) -> "_Ranges":
-        keys = rows.select(*order)
-        size = keys.count() if at_most is None else at_most
-        wanted = max(4 * shuffle_partitions(rows.sparkSession), size // TARGET_RANGE_ROWS)
-        ranges = min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
-        key, text, cut_count = F.struct(*order), "[]", 0
-        if ranges > 1:
-            sample_size = min(size, ranges * SAMPLES_PER_RANGE)
-            sample = keys.sample(fraction=sample_size / size, seed=0)
-            step = sample_size // ranges
-            cuts = F.filter("keys", lambda _, place: place % step == step - 1)
-            text, cut_count = (
-                sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-                .select(F.to_json(cuts, _EXACT_TIMES), F.size(cuts))
-                .first()
-            )
-        return cls(key, F.from_json(F.lit(text), ArrayType(keys.schema), _EXACT_TIMES), cut_count)
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        unique: str | None = None,
+        at_most: int | None = None,
+    ) -> "_Ranges":
+        """Cut by a sample that is drawn on the ``unique`` column, or else on the whole key."""
+        key = rows.select(*order).schema
+        size = rows.count() if at_most is None else at_most
+        wanted = max(shuffle_partitions(rows.sparkSession), size // TARGET_RANGE_ROWS)
+        count = min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
+        if count <= 1:
+            return cls(key, [])
+        # Unlike ``sample``, a filter is pushed below whatever costly work makes the key.
+        draw = uniform(unique or F.struct(*order), "ranges")
+        sample = rows.where(draw < count * SAMPLES_PER_RANGE / size)
+        in_order = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
+        texts = F.transform("keys", lambda value: F.to_json(value, _EXACT_TIMES))
+        (sampled,) = in_order.select(texts).first()
+        places = [len(sampled) * cut // count for cut in range(1, count)] if sampled else []
+        return cls(key, [sampled[place] for place in places])
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts_as_json) + 1
+
+    def cuts(self, first: int = 0, step: int = 1) -> Column:
+        """Cut points as an array of structs."""
+        text = f"[{','.join(self.cuts_as_json[first::step])}]"
+        return F.from_json(F.lit(text), ArrayType(self.key), _EXACT_TIMES)
 
     def place(self, rows: DataFrame) -> DataFrame:
-        """Add ``_range``, the number of cut points below the row's key, by binary search."""
-
-        def advance(below: Column, step: Column) -> Column:
-            passed = F.get(self.cuts, below + step - 1) < self.key
-            return F.when(passed, below + step).otherwise(below)
+        """Add ``_range`` by a binary search that finds one of its bits at each step."""
+        placed = rows.withColumns({"_key": F.struct(*self.key.names), "_range": F.lit(0)})
+        for bit in reversed(range((self.count - 1).bit_length())):
+            above = F.get(self.cuts(2**bit - 1, 2 ** (bit + 1)), "_range") < F.col("_key")
+            placed = placed.withColumn("_range", 2 * F.col("_range") + F.when(above, 1).otherwise(0))
+        return placed.drop("_key")
 
-        steps = [2**power for power in reversed(range(self.cut_count.bit_length()))]
-        index = F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
-        return rows.withColumn("_range", index)
+    def one_per_task(self, placed: DataFrame) -> DataFrame:
+        return placed.repartitionById(self.count, "_range")
 
 
-def _total_before(placed: DataFrame, weight: Column, last_range: int) -> Column:
+def _total_before(placed: DataFrame, weight: Column, ranges: int) -> Column:
     """The summed weight of all ranges before the row's own."""
-    totals = dict(placed.groupBy("_range").agg(F.sum(weight)).collect()) if last_range else {}
-    offsets = accumulate((totals.get(index, 0) for index in range(last_range)), initial=0)
+    totals = dict(placed.groupBy("_range").agg(F.sum(weight)).collect()) if ranges > 1 else {}
+    offsets = accumulate((totals.get(index, 0) for index in range(ranges - 1)), initial=0)
     return F.get(constant(list(offsets), "array<bigint>"), "_range")
 
 
@@ -87,9 +104,10 @@ def number_rows(
     """
     ranges = _Ranges.of(rows if cut_from is None else cut_from, order)
     placed = ranges.place(rows)
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    number = _total_before(placed, F.lit(1), ranges.cut_count) + within
-    return placed.withColumn(name, number).drop("_range")
+    within = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    number = _total_before(placed, F.lit(1), ranges.count) + within + 1
+    in_order = ranges.one_per_task(placed).sortWithinPartitions(*order)
+    return in_order.withColumn(name, number).drop("_range")
 
 
 def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
@@ -97,8 +115,8 @@ def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str)
     ranges = _Ranges.of(rows, order)
     placed = ranges.place(rows)
     frame = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = _total_before(placed, F.col(weight), ranges.cut_count) + F.sum(weight).over(frame)
-    return placed.withColumn(name, total).drop("_range")
+    total = _total_before(placed, F.col(weight), ranges.count) + F.sum(weight).over(frame)
+    return ranges.one_per_task(placed).withColumn(name, total).drop("_range")
 
 
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str, spread_by: str) -> DataFrame:
@@ -107,15 +125,19 @@ def rank_rows(rows: DataFrame, order: Sequence[str], name: str, spread_by: str)
     A very frequent key becomes a cut point. The rows on a cut point all have the same rank, so
     they get a range of their own and are scattered over tasks by the unique column ``spread_by``.
     """
-    ranges = _Ranges.of(rows, order)
-    on_cut = F.get(ranges.cuts, "_range").eqNullSafe(ranges.key)
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    ranges = _Ranges.of(rows, order, unique=spread_by)
+    on_cut = F.get(ranges.cuts(), "_range").eqNullSafe(F.struct(*order))
+    any_task = F.pmod(F.hash(spread_by), F.lit(ranges.count))
     placed = ranges.place(rows).withColumns(
-        {"_salt": F.when(on_cut, salt), "_range": 2 * F.col("_range") + on_cut.cast("int")}
+        {
+            "_task": F.when(on_cut, any_task).otherwise(F.col("_range")),
+            "_range": 2 * F.col("_range") + on_cut.cast("int"),
+        }
     )
-    within = F.rank().over(Window.partitionBy("_range", "_salt").orderBy(*order))
-    rank = _total_before(placed, F.lit(1), 2 * ranges.cut_count) + within
-    return placed.withColumn(name, rank).drop("_range", "_salt")
+    within = F.rank().over(Window.partitionBy("_task", "_range").orderBy(*order))
+    rank = _total_before(placed, F.lit(1), 2 * ranges.count) + within
+    ranked = placed.repartitionById(ranges.count, "_task").withColumn(name, rank)
+    return ranked.drop("_range", "_task")
 
 
 def with_previous(
@@ -125,19 +147,19 @@ def with_previous(
     values: Sequence[str],
     at_most: int | None = None,
 ) -> DataFrame:
-    """Add ``previous``, a struct with the ``values`` of the group's row before; null for its first.
+    """Add ``previous``, a struct of the ``values`` of the group's row before; null for its first.
 
-    ``order`` must be unique within a group. A large group spans many ranges. Cut points are whole
-    rows, so the row before a range's first is its lower cut point and needs no second pass.
+    The last column of ``order`` must be unique. A large group spans many ranges. Cut points are
+    whole rows, so the row before a range's first is its lower cut point and needs no second pass.
     ``at_most``, an upper bound on the number of rows, saves counting them.
     """
-    ranges = _Ranges.of(rows, [*group, *order, *values], at_most)
+    ranges = _Ranges.of(rows, [*group, *order, *values], order[-1], at_most)
     within = Window.partitionBy(*group, "_range").orderBy(*order)
-    cut = F.get(ranges.cuts, F.col("_range") - 1)
+    cut = F.get(ranges.cuts(), F.col("_range") - 1)
 
     def fields(names: Sequence[str]) -> Column:
         return F.struct(*[cut[name].alias(name) for name in names])
 
     carried = F.when(cut.isNotNull() & (fields(group) == F.struct(*group)), fields(values))
     previous = F.coalesce(F.lag(F.struct(*values)).over(within), carried)
-    return ranges.place(rows).withColumn("previous", previous).drop("_range")
+    return ranges.one_per_task(ranges.place(rows)).withColumn("previous", previous).drop("_range")

@@ -54,7 +54,7 @@ def fact_rf_readings(
     seed: int = SEED,
 ) -> DataFrame:
     """The labelled calls with the keys of the four dimensions. Each keeps its time as ``ts``."""
-    fact = with_tower(labelled, towers, operators, seed).withColumn("full_date", F.to_date("ts"))
-    fact = lookup(fact, dates.select("full_date", "date_id"), ["full_date"], "src_ord")
-    fact = lookup(fact, environments, ["environment_type"], "src_ord")
-    return fact.select(*READINGS.schema.names)
+    fact = labelled.withColumn("full_date", F.to_date("ts"))
+    fact = lookup(fact, dates.select("full_date", "date_id"), ["full_date"], spread_by="src_ord")
+    fact = lookup(fact, environments, ["environment_type"], spread_by="src_ord")
+    return with_tower(fact, towers, operators, seed).select(*READINGS.schema.names)

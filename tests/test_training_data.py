@@ -37,7 +37,7 @@ def brute_force_neighbors(readings: pd.DataFrame) -> dict[int, pd.Series]:
 @pytest.fixture
 def small_cells(monkeypatch):
     """Cut even small classes into many cells, so that many neighbours lie in another one."""
-    monkeypatch.setattr(neighbors, "CELL_ROWS", (20, 40))
+    monkeypatch.setattr(neighbors, "ROWS_PER_TASK", (120, 240))
     monkeypatch.setattr(neighbors, "SAMPLES_PER_CELL", 10)
 
 
