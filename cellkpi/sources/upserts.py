@@ -34,9 +34,9 @@ class UpsertTable:
         current = self._newest(stored) if len(versions) > 1 else stored
         return current.where(~F.col("_removed")).drop("_batch", "_removed")
 
-    def last_batch(self) -> int | None:
-        """The number of the newest batch that was stored completely."""
-        return max(map(_batch_of, self._versions()), default=None)
+    def next_batch(self) -> int:
+        """The number after that of the newest batch that was stored completely; 0 at first."""
+        return max(map(_batch_of, self._versions()), default=-1) + 1
 
     def upsert(self, batch: int, rows: DataFrame, remove: Column | bool = False) -> None:
         """Set the rows of these keys, or drop them where ``remove`` holds. One row per key."""

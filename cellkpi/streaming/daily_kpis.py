@@ -22,18 +22,21 @@ class DailyTowerKpis(StreamJob):
 
     name = "daily_tower_kpis"
     keys = ("tower_id", "full_date")
-    columns = "tower_id long, full_date date, readings long, " + ", ".join(
+    columns = "tower_id long, full_date date, readings long, last_reading_id long, " + ", ".join(
         f"{measure}_sum double, {measure}_count long" for measure in MEANS.values()
     )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         """Merge a batch of readings. Numbers must rise, and one merged before is passed over."""
-        last = self.table.last_batch()
-        if last is not None and batch <= last:
+        if batch < self.table.next_batch():
             return
-        by_day = rows.groupBy("tower_id", F.to_date("ts").alias("full_date"))
-        arrived = by_day.agg(F.count("*").alias("readings"), *mean_parts(MEANS.values()))
-        arrived = checkpoint(arrived)
+        arrived = checkpoint(
+            rows.groupBy("tower_id", F.to_date("ts").alias("full_date")).agg(
+                F.count("*").alias("readings"),
+                F.max("reading_id").alias("last_reading_id"),
+                *mean_parts(MEANS.values()),
+            )
+        )
         days = arrived.agg(F.collect_set("full_date")).first()[0]
         merged = (
             self.table.read()
@@ -41,7 +44,11 @@ class DailyTowerKpis(StreamJob):
             .join(arrived, list(self.keys), "left_semi")
             .unionByName(arrived)
             .groupBy(*self.keys)
-            .agg(F.sum("readings").alias("readings"), *merged_parts(MEANS.values()))
+            .agg(
+                F.sum("readings").alias("readings"),
+                F.max("last_reading_id").alias("last_reading_id"),
+                *merged_parts(MEANS.values()),
+            )
         )
         self.table.upsert(batch, merged)
 
@@ -56,9 +63,15 @@ class DailyTowerKpis(StreamJob):
 def merge_daily_tower_kpis(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Merge the stored readings batch by batch into daily figures per tower, late ones included."""
-    job = DailyTowerKpis(Output.of(spark, target, "daily_tower_kpis"))
-    readings = read_table(spark, source, READINGS)
-    for number, batch in enumerate(cut_batches(readings, F.col("reading_id"), batches)):
+    """Merge the stored readings batch by batch into daily figures per tower, late ones included.
+
+    Only readings beyond the highest id already merged into the target are read.
+    """
+    job, order = DailyTowerKpis(Output.of(spark, target, "daily_tower_kpis")), F.col("reading_id")
+    readings, first = read_table(spark, source, READINGS), job.table.next_batch()
+    if first:
+        merged = job.table.read().withColumnRenamed("last_reading_id", "reading_id")
+        readings = job.undelivered(readings, merged, order)
+    for number, batch in enumerate(cut_batches(readings, order, batches), start=first):
         job.store(batch, number)
     return job.result()

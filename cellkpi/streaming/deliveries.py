@@ -1,10 +1,11 @@
 """Loading call files as they are delivered, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellkpi.functions.timestamps import parse_timestamp
 from cellkpi.operators.deliveries import accepted_calls, parse_records, rejected_lines
+from cellkpi.operators.joins import lookup
 from cellkpi.sources.csv_files import numbered_lines
 from cellkpi.sources.tables import read_call_lines
 from cellkpi.sources.workspace import Output, checkpoint
@@ -49,6 +50,12 @@ class CallDeliveries(StreamJob):
         files = rows.select("file_name").distinct()
         self.table.upsert(batch, files.join(outcomes, "file_name", "left").fillna(0))
 
+    def undelivered(self, rows: DataFrame, delivered: DataFrame, order: Column) -> DataFrame:
+        """Files come in any order, so they are told apart by name."""
+        seen = checkpoint(delivered.select("file_name", F.lit(True).alias("seen")).distinct())
+        marked = lookup(rows, seen, ["file_name"], spread_by="line_id")
+        return marked.where(F.isnull("seen")).drop("seen")
+
 
 class CallFolder(CallDeliveries):
     """The same for files that land in a folder, given as ``spark.readStream.text(folder)``."""

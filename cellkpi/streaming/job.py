@@ -1,6 +1,9 @@
 """What the streaming jobs share: starting from a checkpoint, and backfilling from a table."""
 
+from itertools import count, takewhile
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellkpi.operators.partitions import cut_batches
@@ -54,15 +57,20 @@ class StreamJob:
         """Stream a stored table through the job in batches by ``order``, and return the result.
 
         The stream runs only between deliveries to the inbox, so it sees each batch whole, in
-        however many files it lies. A stopped backfill goes on with the first undelivered batch.
+        however many files it lies. After a stop, or once the table has grown, another backfill
+        delivers just the rows that are still missing.
         """
         inbox = self.output.below("inbox")
+        done = list(takewhile(inbox.has, (f"batch-{number}" for number in count())))
+        if done:
+            rows = self.undelivered(rows, inbox.spark.read.parquet(*map(inbox.path, done)), order)
         reader = inbox.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        deliveries = cut_batches(rows, order, batches)
-        for number, delivery in enumerate(deliveries, start=1):
-            is_new = not inbox.has(f"batch-{number}")
-            if is_new:
-                inbox.table(f"batch-{number}", delivery)
-            if is_new or number == len(deliveries):
-                self.start(reader.parquet(inbox.folder), availableNow=True).awaitTermination()
+        for number, delivery in enumerate(cut_batches(rows, order, batches), start=len(done)):
+            inbox.table(f"batch-{number}", delivery)
+            self.start(reader.parquet(inbox.folder), availableNow=True).awaitTermination()
         return self.result()
+
+    def undelivered(self, rows: DataFrame, delivered: DataFrame, order: Column) -> DataFrame:
+        """The rows that come after all the delivered ones in ``order``."""
+        (last,) = delivered.agg(F.max(order)).first()
+        return rows if last is None else rows.where(order > last)

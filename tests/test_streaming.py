@@ -14,7 +14,7 @@ from cellkpi.streaming.deliveries import CallDeliveries, CallFolder
 from cellkpi.streaming.handovers import HandoverRates
 from cellkpi.streaming.readings import CircleCauses, HourlyKpis, SinrAlerts, TowerStatus
 from tests.awkward import CALL_FILES
-from tests.support import assert_matches_statement, write_readings
+from tests.support import assert_matches_statement, database, write_readings
 
 STREAMS = {
     "merge_daily_tower_kpis": DailyTowerKpis,
@@ -43,11 +43,40 @@ def test_a_stop_after_storing_a_batch_counts_nothing_twice(
     with pytest.raises(Exception, match="stopped"):
         job(spark, awkward_data, str(tmp_path))
     assert_matches_statement(job(spark, awkward_data, str(tmp_path)), name, awkward_data)
-    assert offered.count(1) == 2
+    # A stream is offered the stopped batch again. The merge finds it stored and goes on.
+    assert offered.count(1) == (2 if name.startswith("stream") else 1)
+
+
+def test_a_batch_that_is_merged_twice_counts_once(spark, awkward_data, tmp_path):
+    job = DailyTowerKpis(Output(spark, str(tmp_path)))
+    readings = read_table(spark, awkward_data, READINGS)
+    batches = [readings.where("reading_id < 100"), readings.where("reading_id >= 100")]
+    for number in (0, 0, 1, 0, 1):
+        job.store(batches[number], number)
+    assert_matches_statement(job.result(), "merge_daily_tower_kpis", awkward_data)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "earlier_rows"),
+    [
+        ("merge_daily_tower_kpis", "wh_readings", "reading_id < 500"),
+        ("stream_hourly_kpis", "wh_readings", "reading_id < 500"),
+        ("stream_call_deliveries", "call_file_lines", "file_name = 'quoted.csv'"),
+    ],
+)
+def test_a_rerun_takes_in_what_the_source_has_gained(
+    spark, awkward_data, tmp_path, name, table, earlier_rows
+):
+    earlier = database(awkward_data).sql(f"FROM {table} WHERE {earlier_rows}")
+    earlier.write_parquet(str(tmp_path / f"{table}.parquet"))
+    job, target = all_jobs()[name], str(tmp_path / "target")
+    job(spark, str(tmp_path), target)
+    assert_matches_statement(job(spark, awkward_data, target), name, awkward_data)
 
 
 def test_late_readings_raise_and_withdraw_alerts(spark, tmp_path):
-    limits = local_frame(spark, [(1, 10, 30)], "operator_id long, lower_limit double, upper_limit double")
+    columns = "operator_id long, lower_limit double, upper_limit double"
+    limits = local_frame(spark, [(1, 10, 30)], columns)
     job = SinrAlerts(Output(spark, str(tmp_path / "alerts")), limits)
     early, late = datetime(2024, 1, 1, 1), datetime(2024, 1, 1, 2) + timedelta(days=90)
     batches = [[(early, 20.0), (late, 2.0)], [(early, 60.0)], [(late, 30.0), (early, None)]]
