@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
+from cellkpi.functions.literals import texts
+
 # One field and its comma. The quantifiers are possessive, so long fields need no backtracking.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _INTEGER = r"\A[+-]?\d++\z"
@@ -28,3 +30,13 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
     return text.try_cast(data_type)
+
+
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first of bigint, double and string that holds all texts; null for none."""
+    width = (
+        F.when(parse_field(text, LongType()).isNotNull(), 0)
+        .when(text.rlike(_DECIMAL), 1)
+        .when(text.isNotNull(), 2)
+    )
+    return F.get(texts(["bigint", "double", "string"]), F.max(width))

@@ -26,8 +26,8 @@ def settle(value: Column) -> Column:
 
 
 def unit_scale(value: Column, low: Column, high: Column) -> Column:
-    """Map ``low``..``high`` onto 0..1. A constant measure gives 0."""
-    return (value - low) / F.when(high > low, high - low).otherwise(1.0)
+    """Map ``low``..``high`` onto 0..1. A measure that is constant but for rounding gives 0."""
+    return F.when(high - low > NOISE, (value - low) / (high - low)).when(value.isNotNull(), 0.0)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

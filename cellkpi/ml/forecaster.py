@@ -1,8 +1,8 @@
 """Training one network on the windows of many series by model averaging (McMahan et al., 2017).
 
-Windows are dealt into shards of a fixed number of batches. In each epoch every shard runs Adam
-from the same state, and Spark averages the results by shard size. More data means more shards,
-never larger ones, and only the averaged state returns from the executors.
+Windows are dealt at random into shards of a few batches each. In every epoch each shard runs Adam
+from the same state, and Spark averages the results by shard size. A task streams through its shard,
+and only the averaged state returns from the executors.
 """
 
 import math
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellkpi.functions.draws import SEED, random_bits, uniform_index
+from cellkpi.functions.draws import SEED, random_bits
 from cellkpi.functions.literals import constant
 from cellkpi.ml import lstm
 from cellkpi.ml.arrays import as_numpy
@@ -24,6 +24,7 @@ from cellkpi.sources.local import local_frame
 from cellkpi.sources.workspace import Output, checkpoint
 
 BATCHES_PER_SHARD = 24
+MAX_SHARDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -75,18 +76,14 @@ def train_forecaster(
     size = windows.count()
     if not size:
         return []
-    shard_count = math.ceil(size / (BATCHES_PER_SHARD * settings.batch))
-    identity = F.struct(*keys)
-    shard = uniform_index(identity, shard_count, "shard", settings.seed).cast("int")
-    shards = checkpoint(
-        windows.repartitionById(shard_count, shard)
-        .sortWithinPartitions(*keys)
-        .select(
-            F.flatten("history").cast("array<float>").alias("history"),
-            F.col("target").cast("float"),
-            F.shiftrightunsigned(random_bits(identity, "batches", settings.seed), 1).alias("seed"),
-        )
+    shard_count = min(math.ceil(size / (BATCHES_PER_SHARD * settings.batch)), MAX_SHARDS)
+    dealt = windows.select(
+        F.flatten("history").cast("array<float>").alias("history"),
+        F.col("target").cast("float"),
+        F.shiftrightunsigned(random_bits(F.struct(*keys), "shards", settings.seed), 1).alias("lot"),
     )
+    shard = F.pmod("lot", F.lit(shard_count)).cast("int")
+    shards = checkpoint(dealt.repartitionById(shard_count, shard).sortWithinPartitions("lot"))
     steps_per_epoch = math.ceil(size / shard_count / settings.batch)
     state, epochs = lstm.initial_state(np.random.default_rng(settings.seed)), []
     for _ in range(settings.epochs):
@@ -100,14 +97,15 @@ def train_forecaster(
 def _average_epoch(shards: DataFrame, state: lstm.State, batch: int) -> np.ndarray:
     """The shards' weights, Adam means and loss after one more epoch, end to end and averaged."""
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            shard = pa.Table.from_batches(parts)
-            windows = as_numpy(shard["history"], -1, lstm.INPUTS), shard["target"].to_numpy()
-            random = np.random.default_rng([shard["seed"][0].as_py(), state.steps])
-            after, loss = lstm.train_epoch(state, *windows, batch, random)
-            summed = len(shard) * np.concatenate([*after[:3], [loss, 1]])
-            yield pa.record_batch({"place": np.arange(len(summed)), "summed": summed})
+    def train_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        after, size, summed_loss = state, 0, 0.0
+        for part in parts:
+            windows = as_numpy(part["history"], -1, lstm.INPUTS), part["target"].to_numpy()
+            random = np.random.default_rng([part["lot"][0].as_py(), state.steps])
+            after, loss = lstm.train_epoch(after, *windows, batch, random)
+            size, summed_loss = size + len(part), summed_loss + loss * len(part)
+        summed = np.append(size * np.concatenate(after[:3], dtype=float), [summed_loss, size])
+        yield pa.record_batch({"place": np.arange(len(summed)), "summed": summed})
 
     outcomes = shards.mapInArrow(train_shard, "place long, summed double")
     totals = outcomes.groupBy("place").agg(F.sum("summed").alias("total")).toArrow()

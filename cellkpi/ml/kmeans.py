@@ -44,7 +44,7 @@ def with_nearest(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataF
 
 
 def with_nearest_of_each(points: DataFrame, fits: Sequence[np.ndarray]) -> DataFrame:
-    """``with_nearest`` for several sets of centres: a row per point and ``fit``, its set's place."""
+    """``with_nearest`` for several sets of centres, with a row per point and ``fit``."""
     count, width = max(map(len, fits)), fits[0].shape[1]
     terms = [[f"_c{center}_{axis}" for axis in range(width)] for center in range(count)]
     names = [name for center in terms for name in center]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cellkpi.functions.numeric import settle
+from cellkpi.functions.literals import constant, texts
+from cellkpi.functions.numeric import clip, settle, unit_scale
 from cellkpi.ml.trees import Tree, TreeEnsemble
 from cellkpi.sources.schemas import DOUBLE, TEXT
 
@@ -128,6 +129,33 @@ def shap_summary(attributions: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def shap_dependence(model: TreeEnsemble, rows: DataFrame, bands: int = 20) -> DataFrame:
+    """Range and mean of a feature's attributions per cause and ``value_band`` of that feature.
+
+    Bands divide the feature's range evenly and count from 1. Null values have a null band.
+    """
+    spans = rows.agg(*[F.array(F.min(name), F.max(name)) for name in model.features]).first()
+    span = F.get(constant(list(spans), "array<array<double>>"), "place")
+    share = unit_scale(F.col("value"), span[0], span[1])
+    shap = F.get(F.array(*[f"shap_{name}" for name in model.features]), "place")
+    return (
+        shap_values(model, rows, keep=model.features)
+        .select("*", F.posexplode(F.array(*model.features)).alias("place", "value"))
+        .select("cause", "place", "value", shap.alias("shap"), (share * bands).alias("band"))
+        .withColumn("value_band", F.floor(clip(F.col("band"), 0, bands - 1)) + 1)
+        .groupBy("cause", "place", "value_band")
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("value").alias("avg_value"),
+            F.min("shap").alias("min_shap"),
+            F.avg("shap").alias("avg_shap"),
+            F.max("shap").alias("max_shap"),
+        )
+        .withColumn("place", F.get(texts(model.features), "place"))
+        .withColumnRenamed("place", "feature")
+    )
+
+
 def main_cause_and_feature(model: TreeEnsemble, rows: DataFrame, key: str) -> DataFrame:
     """Each group's most often predicted cause and the feature that pushes hardest towards it."""
     pushes = [

@@ -76,7 +76,9 @@ def percent_of_group(count: str, keys: Sequence[str]) -> Column:
     return round_numeric(100.0 * F.col(count) / F.sum(count).over(Window.partitionBy(*keys)))
 
 
-def number_by_first_seen(rows: DataFrame, columns: Sequence[str], order: str, name: str) -> DataFrame:
+def number_by_first_seen(
+    rows: DataFrame, columns: Sequence[str], order: str, name: str
+) -> DataFrame:
     """The different values of ``columns``, numbered from 1 by their first appearance."""
     first_seen = checkpoint(rows.groupBy(*columns).agg(F.min(order).alias("_first")))
     return number_rows(first_seen, ["_first"], name).drop("_first")

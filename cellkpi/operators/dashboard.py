@@ -50,7 +50,7 @@ def tower_causes(towers: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def heatmap_grid(towers: DataFrame, readings: DataFrame, degrees: float = 0.25) -> DataFrame:
-    """Towers, readings, mean signal and main cause per map square. Impossible places are left out."""
+    """Towers, readings, mean signal and main cause per map square, without impossible places."""
     square = ["grid_lat", "grid_lon"]
     placed = towers.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)).select(
         "tower_id",
@@ -60,7 +60,8 @@ def heatmap_grid(towers: DataFrame, readings: DataFrame, degrees: float = 0.25)
     parts = readings.groupBy("tower_id", CAUSE).agg(
         F.count("*").alias("readings"), *mean_parts(["rsrp_proxy"])
     )
-    signal = means_and_mode(placed.join(parts, "tower_id"), square, {"avg_rsrp": "rsrp_proxy"}, CAUSE)
+    located = placed.join(parts, "tower_id")
+    signal = means_and_mode(located, square, {"avg_rsrp": "rsrp_proxy"}, CAUSE)
     return (
         placed.groupBy(*square)
         .agg(F.count("*").alias("towers"))

@@ -7,10 +7,10 @@ meets its file's header through a join, and a large file is parsed by as many ta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellkpi.functions.csv_text import parse_field, split_fields
+from cellkpi.functions.csv_text import narrowest_type, parse_field, split_fields
 from cellkpi.functions.missing import word_to_null
 from cellkpi.operators.joins import lookup
-from cellkpi.sources.schemas import CALL_HEADERS, CALLS, DOUBLE, LONG
+from cellkpi.sources.schemas import CALL_HEADERS, CALLS
 from cellkpi.sources.workspace import checkpoint
 
 CALL_COLUMNS = tuple(CALL_HEADERS.values())
@@ -32,8 +32,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
         name: parse_field(F.col(f"{name}_text"), CALLS.schema[name].dataType)
         for name in CALL_COLUMNS
     }
-    unreadable = [F.isnotnull(f"{name}_text") & F.isnull(name) for name in CALL_COLUMNS]
-    reason = F.when(_too_many_fields(), "too_many_fields").when(F.greatest(*unreadable), "bad_number")
+    failed = F.greatest(*[F.isnotnull(f"{name}_text") & F.isnull(name) for name in CALL_COLUMNS])
+    reason = F.when(_too_many_fields(), "too_many_fields").when(failed, "bad_number")
     accepted = F.isnull("reject_reason")
     return (
         records.withColumns(texts)
@@ -64,12 +64,6 @@ def rejected_lines(records: DataFrame) -> DataFrame:
 def infer_types(lines: DataFrame) -> DataFrame:
     """Each header column of each file with the narrowest type that holds all its values."""
     headers = _headers(lines)
-    value = F.col("value")
-    width = (
-        F.when(parse_field(value, LONG).isNotNull(), 0)
-        .when(parse_field(value, DOUBLE).isNotNull(), 1)
-        .when(value.isNotNull(), 2)
-    )
     seen = (
         _records(lines, headers)
         .where(~_too_many_fields())
@@ -77,9 +71,9 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .withColumn("value", word_to_null(F.get("fields", "place")))
         .groupBy("file_name", "place")
         .agg(
-            F.max(width).alias("width"),
+            narrowest_type(F.col("value")).alias("inferred_type"),
             F.count("*").alias("records"),
-            F.count_if(value.isNull()).alias("missing"),
+            F.count_if(F.isnull("value")).alias("missing"),
         )
     )
     columns = headers.select("file_name", F.posexplode("header").alias("place", "column_name"))
@@ -87,7 +81,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         "file_name",
         (F.col("place") + 1).cast("long").alias("column_no"),
         "column_name",
-        F.get(F.lit(["bigint", "double", "string"]), "width").alias("inferred_type"),
+        "inferred_type",
         F.zeroifnull("records").alias("record_count"),
         F.zeroifnull("missing").alias("missing_count"),
     )

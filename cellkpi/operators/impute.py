@@ -64,12 +64,14 @@ def impute_category(
     values, tickets = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     width = 1 + tickets // max(values, MIN_TICKET_BLOCKS)
     first, last = F.col("_end") - F.col("count"), F.col("_end") - 1
+    blocks = F.sequence(whole_quotient(first, width), whole_quotient(last, width))
     owners = running_total(counts, ["_value"], "count", "_end").select(
         F.struct("_value", first.alias("first"), last.alias("last")).alias("_owner"),
-        F.explode(F.sequence(*[whole_quotient(end, width) for end in (first, last)])).alias("_block"),
+        F.explode(blocks).alias("_block"),
     )
     ticket = uniform_index(key, tickets, column, seed)
-    offered = lookup(rows.withColumn("_block", whole_quotient(ticket, width)), owners, ["_block"], key)
+    drawn = rows.withColumn("_block", whole_quotient(ticket, width))
+    offered = lookup(drawn, owners, ["_block"], spread_by=key)
     owner = F.col("_owner")
     matched = offered.where(owner.isNull() | ticket.between(owner["first"], owner["last"]))
     return _fill(matched, column, owner["_value"]).drop("_block", "_owner")

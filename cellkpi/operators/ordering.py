@@ -9,7 +9,6 @@ Keys sort ascending with nulls first. The input is scanned more than once, so it
 same rows each time; checkpoint it first if it is costly or holds sums of doubles.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -20,10 +19,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cellkpi.functions.draws import uniform
 from cellkpi.functions.literals import constant
-from cellkpi.operators.partitions import shuffle_partitions
+from cellkpi.operators.partitions import task_count
 
-MIN_RANGE_ROWS = 500
-TARGET_RANGE_ROWS = 2_000_000
+ROWS_PER_RANGE = (500, 2_000_000)
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 32
 
@@ -54,8 +52,7 @@ class _Ranges:
         """Cut by a sample that is drawn on the ``unique`` column, or else on the whole key."""
         key = rows.select(*order).schema
         size = rows.count() if at_most is None else at_most
-        wanted = max(shuffle_partitions(rows.sparkSession), size // TARGET_RANGE_ROWS)
-        count = min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
+        count = min(task_count(rows.sparkSession, size, ROWS_PER_RANGE), MAX_RANGES)
         if count <= 1:
             return cls(key, [])
         # Unlike ``sample``, a filter is pushed below whatever costly work makes the key.
@@ -81,7 +78,8 @@ class _Ranges:
         placed = rows.withColumns({"_key": F.struct(*self.key.names), "_range": F.lit(0)})
         for bit in reversed(range((self.count - 1).bit_length())):
             above = F.get(self.cuts(2**bit - 1, 2 ** (bit + 1)), "_range") < F.col("_key")
-            placed = placed.withColumn("_range", 2 * F.col("_range") + F.when(above, 1).otherwise(0))
+            next_bit = F.when(above, 1).otherwise(0)
+            placed = placed.withColumn("_range", 2 * F.col("_range") + next_bit)
         return placed.drop("_key")
 
     def one_per_task(self, placed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from cellkpi.operators.aggregates import (
     percent_of_group,
 )
 from cellkpi.operators.ordering import number_rows
+from cellkpi.operators.partitions import shuffle_partitions
 from cellkpi.sources.schemas import CAUSE
 
 # The column of the hotspot report that counts each cause.
@@ -112,8 +113,10 @@ def congestion_bounds(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     Each bound's rank is off by at most 1 / ``accuracy`` of the group's readings.
     """
     shares = [step / 10 for step in range(1, 10)]
+    # A group's sketches are merged in one task, so there must not be one per input split.
     return (
         readings.where(F.isnotnull("prb_utilization"))
+        .coalesce(shuffle_partitions(readings.sparkSession))
         .rollup("operator_id")
         .agg(
             F.count("*").alias("readings"),

@@ -8,7 +8,7 @@ series and share one shuffle.
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellkpi.functions.numeric import unit_scale, whole_quotient
@@ -51,7 +51,7 @@ def hourly_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     scopes = (Window.partitionBy(*keys, "hour_of_day"), Window.partitionBy(*keys))
     filled = {
-        name: F.coalesce(name, *[_mean_within_range(name, scope) for scope in scopes])
+        name: F.coalesce(name, *[F.avg(name).over(scope) for scope in scopes])
         for name in HOURLY_MEASURES
     }
     return (
@@ -61,12 +61,6 @@ def hourly_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _mean_within_range(name: str, scope: WindowSpec) -> Column:
-    """A mean that is exact for equal values. Scaling would blow a last-bit error up to 0..1."""
-    lowest, mean, highest = (figure(name).over(scope) for figure in (F.min, F.avg, F.max))
-    return F.least(F.greatest(mean, lowest), highest)
-
-
 def with_call_drop_score(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``call_drop_prob``, with SINR judged against the range of its own series."""
     scaled = minmax_scale(series, {"_sinr": "sinr_proxy"}, keys)

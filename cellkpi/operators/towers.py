@@ -30,7 +30,8 @@ def stack_listings(files: Mapping[str, DataFrame]) -> DataFrame:
 
 def with_operators(listings: DataFrame, codes: DataFrame) -> DataFrame:
     """Listings with cleaned coordinates, operator and circle. A code's first row counts."""
-    first = codes.groupBy(*NETWORK).agg(*[F.min_by(name, "src_ord").alias(name) for name in OPERATOR])
+    earliest = [F.min_by(name, "src_ord").alias(name) for name in OPERATOR]
+    first = codes.groupBy(*NETWORK).agg(*earliest)
     placed = listings.withColumns({"longitude": nan_to_null("lon"), "latitude": nan_to_null("lat")})
     return lookup(placed, first, NETWORK, spread_by="src_ord").fillna(UNKNOWN, list(OPERATOR))
 

@@ -44,6 +44,11 @@ def shap_summary(spark: SparkSession, source: str) -> DataFrame:
     return shapley.shap_summary(attributions, MEASURES).drop("readings")
 
 
+def shap_dependence(spark: SparkSession, source: str) -> DataFrame:
+    """Show how low and high values of each measure push the classifier to or from each cause."""
+    return shapley.shap_dependence(*_model_and_readings(spark, source))
+
+
 def tower_cause_drivers(spark: SparkSession, source: str) -> DataFrame:
     """Give each tower its most often predicted cause and the measure that pushes hardest to it."""
     model, readings = _model_and_readings(spark, source, "tower_id")

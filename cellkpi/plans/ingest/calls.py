@@ -12,8 +12,8 @@ from cellkpi.sources.tables import read_table
 
 def parse_call_timestamps(spark: SparkSession, source: str) -> DataFrame:
     """Read every call's time by the listed formats, with its day, hour and weekday."""
-    times = read_table(spark, source, CALLS).select("src_ord", parse_timestamp("ts_text").alias("ts"))
-    return times.withColumns(
+    calls = read_table(spark, source, CALLS)
+    return calls.select("src_ord", parse_timestamp("ts_text").alias("ts")).withColumns(
         {
             "full_date": F.to_date("ts"),
             "hour_of_day": F.hour("ts").cast("long"),

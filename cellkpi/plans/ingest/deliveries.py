@@ -13,7 +13,7 @@ def ingest_call_files(spark: SparkSession, source: str, target: str | None = Non
     Accepted records are stored as ``calls``, which the star build can read, and rejected lines
     with their text as ``quarantine``.
     """
-    output = Output.of(spark, target, "call_files")
+    output = Output.of(spark, target, "call_files").apart_from(source)
     records = stage(parse_records(read_call_lines(spark, source)))
     output.tables({"calls": accepted_calls(records), "quarantine": rejected_lines(records)})
     return records.drop("line_text")

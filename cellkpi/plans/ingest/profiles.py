@@ -1,5 +1,7 @@
 """Looking at the sources before they are loaded."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from cellkpi.sources.schemas import MEASURES, OPERATOR_CODES, RAW_SOURCES, READI
 from cellkpi.sources.tables import read_as_stored, read_table, stored_name
 from cellkpi.sources.workspace import Output
 
+Named = tuple[str, DataFrame]
+
 
 def profile_raw_sources(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Profile the five raw sources: shape, column types and missing values.
@@ -19,7 +23,7 @@ def profile_raw_sources(spark: SparkSession, source: str, target: str | None = N
     """
     tables = _raw_sources(spark, source)
     Output.of(spark, target, "profile").report("first_rows", _first_rows(tables))
-    return _by_source({name: profile_columns(rows.drop("src_ord")) for name, rows in tables.items()})
+    return _by_source((name, profile_columns(rows.drop("src_ord"))) for name, rows in tables)
 
 
 def preview_raw_sources(spark: SparkSession, source: str) -> DataFrame:
@@ -36,23 +40,22 @@ def measure_statistics(spark: SparkSession, source: str) -> DataFrame:
     """Give count, mean, deviation and range of RF bandwidth and of each measure of a reading."""
     columns = {RF_SIGNALS: ["bandwidth"], READINGS: MEASURES}
     return _by_source(
-        {
-            stored_name(spark, source, table): column_stats(read_table(spark, source, table), names)
-            for table, names in columns.items()
-        }
+        (stored_name(spark, source, table), column_stats(read_table(spark, source, table), names))
+        for table, names in columns.items()
     )
 
 
-def _raw_sources(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    frames = map_concurrently(spark, lambda table: read_as_stored(spark, source, table), RAW_SOURCES)
-    return {table.name: rows for table, rows in zip(RAW_SOURCES, frames)}
+def _raw_sources(spark: SparkSession, source: str) -> list[Named]:
+    return map_concurrently(
+        spark, lambda table: (table.name, read_as_stored(spark, source, table)), RAW_SOURCES
+    )
 
 
-def _first_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def _first_rows(tables: Iterable[Named]) -> DataFrame:
     return _by_source(
-        {name: preview(rows, 5 if name == OPERATOR_CODES.name else 3) for name, rows in tables.items()}
+        (name, preview(rows, 5 if name == OPERATOR_CODES.name else 3)) for name, rows in tables
     )
 
 
-def _by_source(results: dict[str, DataFrame]) -> DataFrame:
-    return stack(rows.select(F.lit(name).alias("source_name"), "*") for name, rows in results.items())
+def _by_source(results: Iterable[Named]) -> DataFrame:
+    return stack(rows.select(F.lit(name).alias("source_name"), "*") for name, rows in results)

@@ -37,7 +37,8 @@ def upsert_towers(spark: SparkSession, source: str, target: str | None = None) -
     The merged ``dim_tower`` goes to the target and the source's is left alone, so a rerun after
     a stop starts from the same towers and gives the same ids.
     """
+    output = Output.of(spark, target, "merged_towers").apart_from(source)
     stored, codes = read_tables(spark, source, TOWERS, OPERATOR_CODES)
     merged = stage(towers.merge_listings(stored, read_listings(spark, source), codes))
-    Output.of(spark, target, "merged_towers").table(TOWERS.name, merged.drop("change_type"))
+    output.table(TOWERS.name, merged.drop("change_type"))
     return merged

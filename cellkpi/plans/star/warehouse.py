@@ -7,7 +7,7 @@ from cellkpi.operators.joins import stack
 from cellkpi.operators.profiling import key_coverage, load_summary
 from cellkpi.sources.csv_files import read_csv, write_csv
 from cellkpi.sources.schemas import DIMENSIONS, READINGS, STAR_TABLES
-from cellkpi.sources.tables import read_table
+from cellkpi.sources.tables import read_table, read_tables
 from cellkpi.sources.warehouse import Warehouse, configured_warehouse, publish_star, register_star
 from cellkpi.sources.workspace import Output
 
@@ -19,9 +19,9 @@ def load_warehouse(
 
     The warehouse is the database that the ``DB_*`` variables name, or else the target folder.
     """
-    warehouse = warehouse or configured_warehouse(Output.of(spark, target, "warehouse"))
-    star = {table.name: read_table(spark, source, table) for table in STAR_TABLES}
-    publish_star(spark, star, warehouse)
+    if warehouse is None:
+        warehouse = configured_warehouse(Output.of(spark, target, "warehouse").apart_from(source))
+    publish_star(spark, dict(zip(STAR_TABLES, read_tables(spark, source, *STAR_TABLES))), warehouse)
     return stack(
         load_summary(rows, key=rows.columns[0]).select(F.lit(name).alias("table_name"), "*")
         for name, rows in register_star(warehouse).items()
@@ -30,17 +30,15 @@ def load_warehouse(
 
 def check_warehouse_keys(spark: SparkSession, source: str) -> DataFrame:
     """Count, per foreign key, the readings that a join would lose and the unused dimension rows."""
-    readings = read_table(spark, source, READINGS)
-    return stack(
-        key_coverage(readings, read_table(spark, source, dimension), key)
-        for key, dimension in DIMENSIONS.items()
-    )
+    readings, *dimensions = read_tables(spark, source, READINGS, *DIMENSIONS.values())
+    return stack(key_coverage(readings, rows, key) for key, rows in zip(DIMENSIONS, dimensions))
 
 
 def readings_csv_round_trip(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Write the fact table as headed CSV files and return what a later stage reads from them."""
-    folder = Output.of(spark, target, "readings_csv").path(f"{READINGS.name}.csv")
+    output = Output.of(spark, target, "readings_csv").apart_from(source)
+    folder = output.path(f"{READINGS.name}.csv")
     write_csv(read_table(spark, source, READINGS), folder)
     return read_csv(spark, folder, READINGS.schema)

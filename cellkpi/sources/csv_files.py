@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cellkpi.functions.literals import named
 from cellkpi.functions.missing import word_to_null
@@ -39,16 +39,19 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw files of one layout as text, with missing-value words as null and a ``src_ord``."""
-    fields = spark.read.options(**_HEADED).csv(path, enforceSchema=False)
+    names = spark.read.options(**_HEADED).csv(path).columns
+    # Every file's header is checked against the first's, in which Spark calls a blank name _cN.
+    header = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    schema = StructType([StructField(name, StringType()) for name in header])
+    scan = spark.read.options(**_HEADED).csv(path, schema, enforceSchema=False)
+    fields = scan.select([named(old).alias(new) for old, new in zip(header, names)])
     rows = fields if "src_ord" in fields.columns else number_in_file_order(fields, "src_ord")
     return rows.withColumns({name: word_to_null(named(name)) for name in fields.columns})
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
     """A scan of text files and their ``_metadata`` as ``line_id``, ``file_name``, ``line_text``."""
-    lines = text.select(
-        "_metadata", F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text")
-    )
+    lines = text.select("_metadata", "_metadata.file_name", F.col("value").alias("line_text"))
     return number_in_file_order(lines, "line_id").select("line_id", "file_name", "line_text")
 
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def same(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are ways of writing one and the same."""
+    resolved = [_resolve(spark, path) for path in paths]
+    return len({system.makeQualified(location).toString() for system, location in resolved}) == 1
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, join(folder, "_SUCCESS"))

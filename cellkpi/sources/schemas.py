@@ -184,7 +184,12 @@ DATES = Table(
 ENVIRONMENTS = Table(
     "dim_environment", _columns(env_id=LONG, environment_type=TEXT), other_name="wh_environments"
 )
-DIMENSIONS = {"tower_id": TOWERS, "operator_id": OPERATORS, "date_id": DATES, "env_id": ENVIRONMENTS}
+DIMENSIONS = {
+    "tower_id": TOWERS,
+    "operator_id": OPERATORS,
+    "date_id": DATES,
+    "env_id": ENVIRONMENTS,
+}
 STAR_TABLES = (*DIMENSIONS.values(), READINGS)
 
 TREE_NODE = _columns(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cellkpi.concurrency import map_concurrently
+from cellkpi.functions.csv_text import narrowest_type
+from cellkpi.functions.literals import named
 from cellkpi.sources import folders
 from cellkpi.sources.csv_files import numbered_lines, read_csv, read_raw_csv
 from cellkpi.sources.schemas import CALL_LINES, RAW_HEADERS, Table
@@ -33,21 +35,19 @@ def tables_fingerprint(spark: SparkSession, folder: str, *tables: Table) -> str:
 
 
 def read_as_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The table with all the columns it is stored with. Declared CSV columns get their types."""
+    """The table with all the columns it is stored with. Undeclared CSV columns are typed too."""
     path = locate(spark, folder, table)
-    if not path.endswith(".csv"):
-        return spark.read.parquet(path)
-    if not table.raw:
-        return read_csv(spark, path, table.schema)
-    rows = read_raw_csv(spark, path)
-    rows = rows.toDF(*[RAW_HEADERS.get(header, header) for header in rows.columns])
-    present = [field for field in table.schema if field.name in rows.columns]
-    return rows.withColumns({field.name: _conformed(field, rows.schema) for field in present})
+    rows = _open(spark, path, table)
+    extra = [name for name in rows.columns if name not in table.schema.names]
+    if not extra or not path.endswith(".csv"):
+        return rows
+    types = rows.agg(*[narrowest_type(named(name)) for name in extra]).first()
+    return rows.withColumns({name: named(name).cast(to) for name, to in zip(extra, types) if to})
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The table with exactly its declared columns. A needed column that is absent is an error."""
-    rows = read_as_stored(spark, folder, table)
+    rows = _open(spark, locate(spark, folder, table), table)
     absent = [name for name in table.schema.names if name not in (*rows.columns, *table.optional)]
     if absent:
         raise ValueError(f"{table.name} in {folder} lacks the columns {', '.join(absent)}.")
@@ -68,6 +68,17 @@ def read_call_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CALL_LINES)
 
 
+def _open(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path)
+    if not table.raw:
+        return read_csv(spark, path, table.schema)
+    rows = read_raw_csv(spark, path)
+    rows = rows.toDF(*[RAW_HEADERS.get(header, header) for header in rows.columns])
+    present = [field for field in table.schema if field.name in rows.columns]
+    return rows.withColumns({field.name: _conformed(field, rows.schema) for field in present})
+
+
 def _conformed(field: StructField, stored: StructType) -> Column:
     if field.name not in stored.names:
         return F.lit(None).cast(field.dataType)

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cellkpi.concurrency import map_concurrently
 from cellkpi.sources.schemas import STAR_TABLES, Table
@@ -21,6 +20,8 @@ DATABASE_SETTINGS = {
     "DB_NAME": "cellkpi",
 }
 
+ROWS_PER_TRIP = 10_000
+
 
 class Warehouse(Protocol):
     """A place for whole tables."""
@@ -68,25 +69,32 @@ class DatabaseWarehouse:
             raise ValueError("A database warehouse needs a password: set DB_PASSWORD.")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        options = {**self._options(table), "batchsize": 10_000, "numPartitions": self.connections}
-        rows.write.format("jdbc").options(**options).save(mode="overwrite")
+        writer = rows.write.options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
+        writer.jdbc(self.location, table.name, "overwrite", self._login)
         # Tasks commit one by one, so a task that is lost just after its commit inserts twice.
-        expected, loaded = rows.count(), self.read(table).count()
+        expected, (loaded,) = rows.count(), self._ask(f"SELECT COUNT(*) AS n FROM {table.name}")
         if loaded != expected:
             raise RuntimeError(f"{table.name} holds {loaded} rows, not {expected}. Load it again.")
 
     def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self._options(table), fetchsize=10_000)
         key = table.schema.names[0]
-        span = f'(SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table.name}) span'
-        bounds = self.spark.read.format("jdbc").options(**self._options(table)).load(dbtable=span)
-        low, high = bounds.select([F.zeroifnull(name) for name in bounds.columns]).first()
-        return reader.load(
-            partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
+        low, high = self._ask(f'SELECT MIN("{key}") AS a, MAX("{key}") AS b FROM {table.name}')
+        return self.spark.read.option("fetchsize", ROWS_PER_TRIP).jdbc(
+            self.location,
+            table.name,
+            column=key,
+            lowerBound=low or 0,
+            upperBound=high or 0,
+            numPartitions=self.connections,
+            properties=self._login,
         )
 
-    def _options(self, table: Table) -> dict[str, str]:
-        return {"url": self.location, "user": self.user, "password": self.password, "dbtable": table.name}
+    @property
+    def _login(self) -> dict[str, str]:
+        return {"user": self.user, "password": self.password}
+
+    def _ask(self, query: str) -> Row:
+        return self.spark.read.jdbc(self.location, f"({query}) q", properties=self._login).first()
 
 
 def configured_warehouse(output: Output, environ: Mapping[str, str] = os.environ) -> Warehouse:
@@ -98,9 +106,11 @@ def configured_warehouse(output: Output, environ: Mapping[str, str] = os.environ
     return DatabaseWarehouse(output.spark, url, settings["DB_USER"], settings["DB_PASSWORD"])
 
 
-def publish_star(spark: SparkSession, star: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
-    """Replace the warehouse's five tables with those of ``star``, given by name."""
-    map_concurrently(spark, lambda table: warehouse.replace(table, star[table.name]), STAR_TABLES)
+def publish_star(
+    spark: SparkSession, star: Mapping[Table, DataFrame], warehouse: Warehouse
+) -> None:
+    """Replace the warehouse's tables with those of ``star``, side by side."""
+    map_concurrently(spark, lambda table: warehouse.replace(table, star[table]), star)
 
 
 def register_star(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -71,6 +71,12 @@ class Output:
         runs = reversed(folders.children(spark, parent))
         return [cls(spark, folders.join(parent, run)) for run in runs]
 
+    def apart_from(self, source: str) -> "Output":
+        """This folder, for a job whose output would replace its input if the two shared one."""
+        if folders.same(self.spark, self.folder, str(source)):
+            raise ValueError(f"The target must not be the source folder {source}.")
+        return self
+
     def path(self, *names: str) -> str:
         """A path below the folder."""
         return folders.join(self.folder, *names)

@@ -14,7 +14,7 @@ from tests.support import ORDINARY_READING, write_table
 
 START = datetime(2024, 3, 8)
 CAUSES = ("congestion", "distance", "distance", "hardware_fault", "interference")
-TEXTS = ("urban", "Urban", "urban ", "", "None", "é, \"so\"\nsaid", None)
+TEXTS = ("urban", "Urban", "urban ", "", "None", 'é, "so"\nsaid', None)
 
 MEASURE_VALUES = {
     "rsrp_proxy": (-120.5, -101.0, -100.0, -90.25, -70.0),
@@ -80,7 +80,7 @@ def random_tree(random: Random, depth: int) -> list[dict]:
 
     def grow(levels: int) -> int:
         place = len(nodes)
-        nodes.append({"cover": float(random.randint(1, 9)), "leaf_value": random.randint(-4, 4) / 4})
+        nodes.append({"cover": random.randint(1, 9) / 2, "leaf_value": random.randint(-4, 4) / 4})
         if levels and (not place or random.random() < 0.7):
             feature = random.choice(schemas.MEASURES[:-1])
             left, right = grow(levels - 1), grow(levels - 1)
@@ -120,19 +120,21 @@ def _cell(random: Random) -> dict:
 
 def _place(random: Random) -> tuple:
     degrees = (77.0, 77.1, -0.1, 0.0, 90.0, 181.0, None)
-    return random.choice(degrees), random.choice(degrees), random.choice((500, 500, 777, 9001, None))
+    reaches = (500, 500, 777, 9001, None)
+    return random.choice(degrees), random.choice(degrees), random.choice(reaches)
 
 
 def _write_raw_sources(folder: Path, random: Random) -> None:
     def call(number: int) -> dict:
         readable = _time(random).strftime(random.choice(TIME_FORMATS))
         measures = ("signal_dbm", "snr", "call_duration", "distance_to_tower", "attenuation")
+        values = (-999.0, -1.0, 8.5, 900.0, math.nan, None)
         return {
             "src_ord": 3 * number - 50,
             "ts_text": readable if random.random() < 0.9 else random.choice(BAD_TIMES),
             "user_id": _hot_or(random, 7, (*range(40), None)),
             "source_tower_id": random.choice((1, 1, 2, 3, None)),
-            **{name: random.choice((-999.0, -1.0, 8.5, 900.0, math.nan, None)) for name in measures},
+            **{name: random.choice(values) for name in measures},
             **{name: random.choice(TEXTS) for name in ("environment_type", "call_type")},
         }
 

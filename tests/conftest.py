@@ -64,5 +64,5 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Send small tables down the paths of large ones: many key ranges and salted joins."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 5)
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", (5, 130))
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)

@@ -89,7 +89,8 @@ def test_the_tree_table_scores_like_the_ensemble_it_came_from(spark, small_data,
     ensemble = GBTClassifier(maxIter=4).fit(examples)
     table = tree_table(ensemble, MEASURES, Output(spark, str(tmp_path / "saved")))
     model = TreeEnsemble.load(table.selectExpr("treeID AS tree_id", "'a' AS cause", "nodes"))
-    for row in predict_cause(model, ensemble.transform(assemble(whole)).drop("probability")).collect():
+    scored = ensemble.transform(assemble(whole)).drop("probability")
+    for row in predict_cause(model, scored).collect():
         assert row.margin == pytest.approx(row.rawPrediction[1])
 
 

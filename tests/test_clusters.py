@@ -135,7 +135,8 @@ def test_planted_clusters_are_found_named_and_stored(spark, tmp_path):
 
 def test_there_are_no_more_clusters_than_different_points(spark, tmp_path):
     source = write_readings(tmp_path / "three", [{"sinr_proxy": x} for x in [1.0] * 9_000 + [2, 3]])
-    assert [row.readings for row in jobs.kmeans_five_clusters(spark, source).collect()] == [9_000, 1, 1]
+    clusters = jobs.kmeans_five_clusters(spark, source).collect()
+    assert [row.readings for row in clusters] == [9_000, 1, 1]
     assert [row.k for row in jobs.select_cluster_count(spark, source).collect()] == [2, 3]
     source = write_readings(tmp_path / "one", [{}, {}])
     assert {row.tower_cluster for row in jobs.cluster_readings(spark, source).collect()} == {0}

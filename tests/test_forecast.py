@@ -31,8 +31,8 @@ def daily_wave(hours: int, operator_id: int = 1) -> list[dict]:
 def error_ratio(forecasts, split) -> float:
     """The forecasts' mean absolute error over that of always predicting the training mean."""
     training_mean = split.target[split.split_name == "train"].mean()
-    errors = [(forecasts.actual - guess).abs().mean() for guess in (forecasts.predicted, training_mean)]
-    return errors[0] / errors[1]
+    error = (forecasts.actual - forecasts.predicted).abs().mean()
+    return error / (forecasts.actual - training_mean).abs().mean()
 
 
 def test_window_counts_and_split(spark, tmp_path):
@@ -45,7 +45,7 @@ def test_window_counts_and_split(spark, tmp_path):
 
 def test_a_constant_measure_scales_to_zero_across_gaps(spark, tmp_path):
     records = [{"ts": START + timedelta(hours=5 * n), "sinr_proxy": 0.1} for n in range(30)]
-    scaled = series.scale_series(spark, write_readings(tmp_path, records))
+    scaled = series.scale_series(spark, write_readings(tmp_path, records + records[:9] * 2))
     assert {row[2:] for row in tuples(scaled)} == {(0, 0, 0)}
 
 
@@ -87,7 +87,7 @@ def test_series_without_a_training_window_get_no_forecasts(spark, tmp_path):
 def test_the_network_forecast_beats_the_training_mean(spark, medium_data):
     forecasts = training.train_drop_forecaster(spark, medium_data)
     sql = database(medium_data)
-    sql.register("wh_readings", sql.sql("SELECT * REPLACE (1 AS operator_id) FROM wh_readings").df())
+    sql.register("wh_readings", sql.sql("FROM wh_readings").df().assign(operator_id=1))
     split = sql.sql(statement("chronological_split"))
     held_out = split.filter("split_name = 'test'").select("target_hour, target").fetchall()
     assert_same_rows(tuples(forecasts.drop("predicted")), held_out)

@@ -15,7 +15,7 @@ from cellkpi.plans.star.warehouse import load_warehouse, readings_csv_round_trip
 from cellkpi.sources.csv_files import read_csv
 from cellkpi.sources.local import local_frame
 from cellkpi.sources.schemas import CALLS, OPERATOR_CODES, READINGS, TOWERS_404
-from cellkpi.sources.tables import read_table
+from cellkpi.sources.tables import read_as_stored, read_table
 from cellkpi.sources.upserts import UpsertTable
 from cellkpi.sources.warehouse import DatabaseWarehouse, FolderWarehouse, configured_warehouse
 from cellkpi.sources.workspace import Output, shared_folder
@@ -24,7 +24,7 @@ from tests.support import assert_matches_statement, assert_same_rows, tuples, wr
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
-    texts = [None, "", "None", " a ", "a\r\nb", "\r", '"', '\\",', "#x", "﻿é", "\x00"]
+    texts = [None, "", "None", " a ", "a\r\nb", "\r", '"', '\\",', "#x", "\ufeffé", "\x00"]
     numbers = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, None]
     ts = datetime(2024, 3, 10, 2, 30, 0, 1)
     records = [{"call_type": t, "rsrp_proxy": x, "ts": ts} for t in texts for x in numbers]
@@ -54,6 +54,18 @@ def test_raw_csv_keeps_file_order_across_splits(spark, tmp_path, configure):
     assert_same_rows(tuples(read_table(spark, str(tmp_path), TOWERS_404)), expected)
 
 
+def test_undeclared_csv_columns_get_their_narrowest_type(spark, tmp_path):
+    lines = [",mcc,share,note,spare", "0,404,1,7,", "1,405,.5,x,NA"]
+    (tmp_path / "operator_codes.csv").write_text("\n".join(lines))
+    types = dict(read_as_stored(spark, str(tmp_path), OPERATOR_CODES).drop("src_ord").dtypes)
+    assert list(types.values()) == ["bigint", "bigint", "double", "string", "string"]
+
+
+def test_a_job_does_not_replace_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not be the source"):
+        load_warehouse(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="calls.parquet, calls, calls.csv"):
         read_table(spark, str(tmp_path), CALLS)
@@ -118,7 +130,7 @@ def test_loading_over_jdbc_twice_leaves_each_row_once(spark, small_data, tmp_pat
 
 def test_upsert_table_follows_a_dictionary(spark, tmp_path):
     table = UpsertTable(Output(spark, str(tmp_path)), "k long, v long", ("k",), snapshot_every=2)
-    assert (tuples(table.read()), table.last_batch()) == ([], None)
+    assert (tuples(table.read()), table.next_batch()) == ([], 0)
     expected = {}
     batches = [{1: 1, 2: 1, None: 1}, {2: None, 3: 2}, {1: 3}, {2: 4, None: None}, {}]
     for number, changes in enumerate(batches):
@@ -134,7 +146,7 @@ def test_upsert_table_ignores_an_unfinished_batch(spark, tmp_path):
     table.upsert(0, spark.range(2).withColumn("v", F.col("id")))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(1, spark.range(2).withColumn("v", F.raise_error("stopped").cast("long")))
-    assert (sorted(tuples(table.read())), table.last_batch()) == ([(0, 0), (1, 1)], 0)
+    assert (sorted(tuples(table.read())), table.next_batch()) == ([(0, 0), (1, 1)], 1)
 
 
 def test_command_line_runs_a_job_and_stores_its_result(spark, small_data, tmp_path, capsys, caplog):

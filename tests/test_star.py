@@ -59,14 +59,15 @@ def test_interference_and_towers_follow_their_donors(spark, medium_data):
 
 def test_categories_are_drawn_from_any_number_of_values(spark, as_if_large):
     donor = spark.range(9_000).selectExpr("if(id < 3000, 'common', string(id)) AS kind")
-    drawn = Counter(row.kind for row in impute_category(spark.range(6_000), donor, "kind", "id").collect())
+    drawn = Counter(impute_category(spark.range(6_000), donor, "kind", "id").toPandas().kind)
     assert drawn.total() == 6_000 and None not in drawn
     assert drawn["common"] == pytest.approx(2_000, abs=150)
     assert len(drawn) == pytest.approx(6_000 * (1 - math.exp(-2 / 3)), rel=0.05)
 
 
 def test_imputing_keeps_present_values_and_survives_empty_donors(spark):
-    rows = local_frame(spark, [(1, 7.0, "kept", 9), (2, math.nan, None, None)], "id long, x double, kind string, ref long")
+    records = [(1, 7.0, "kept", 9), (2, math.nan, None, None)]
+    rows = local_frame(spark, records, "id long, x double, kind string, ref long")
     donor = local_frame(spark, [(3.0, "given")] * 2, "x double, kind string")
     for given, last in ((donor, (2, 3.0, "given", 1)), (donor.limit(0), (2, None, None, None))):
         filled = impute_numeric(rows, given, "x", "id", (0, 10)).select(*rows.columns)
@@ -111,7 +112,7 @@ def test_the_fact_is_made_of_its_parts(spark, awkward_data, as_if_large, tmp_pat
     star = Output(spark, str(tmp_path / "star"))
     for dimension in ("dim_tower", "dim_operator", "dim_date", "dim_environment"):
         assert_matches_statement(star.read(dimension), f"build_{dimension}", awkward_data)
-    assert {row.orphan_readings for row in check_warehouse_keys(spark, star.folder).collect()} == {0}
+    assert set(check_warehouse_keys(spark, star.folder).toPandas().orphan_readings) == {0}
     stored = database(as_stored_warehouse(tmp_path / "star", tmp_path / "stored"))
     assert not any(row[-1] for row in stored.sql(statement("label_degradation_causes")).fetchall())
     own_operator = "FROM wh_readings NATURAL JOIN wh_towers NATURAL JOIN wh_operators"

@@ -21,7 +21,7 @@ def complete_readings(source: str) -> pd.DataFrame:
     return readings.set_index("reading_id").sort_index()
 
 
-def brute_force_neighbors(readings: pd.DataFrame) -> dict[int, pd.Series]:
+def brute_force_neighbors(readings: pd.DataFrame) -> dict[int, dict[int, float]]:
     """Each reading's distances to its three nearest of the same cause, by their ids."""
     nearest = {}
     for _, group in readings.groupby(CAUSE):
@@ -95,7 +95,7 @@ def test_the_quick_search_nearly_always_finds_the_nearest(spark, small_data, sma
 
 def test_small_classes_have_fewer_neighbors_and_are_still_balanced(spark, tmp_path):
     sizes = {"distance": 10, "congestion": 10, "interference": 3, "hardware_fault": 1}
-    records = [{CAUSE: c, "attenuation": float(n)} for c, size in sizes.items() for n in range(size)]
+    records = [{CAUSE: c, "attenuation": n} for c, size in sizes.items() for n in range(size)]
     source = write_readings(tmp_path, [*records, {CAUSE: "hardware_fault", "sinr_proxy": None}])
     close = training_data.same_cause_neighbors(spark, source)
     assert_matches_statement(close, "same_cause_neighbors", source)
@@ -109,7 +109,8 @@ def test_synthetic_rows_lie_between_neighbors(spark, awkward_data, request):
     readings = complete_readings(awkward_data)
     nearest = brute_force_neighbors(readings)
     balanced = training_data.oversample_causes(spark, awkward_data).collect()
-    assert set(Counter(row[CAUSE] for row in balanced).values()) == {max(readings.value_counts(CAUSE))}
+    sizes = readings.value_counts(CAUSE)
+    assert Counter(row[CAUSE] for row in balanced) == dict.fromkeys(sizes.index, sizes.max())
     assert sorted(row.base_id for row in balanced if not row.is_synthetic) == list(readings.index)
     synthetic = [row for row in balanced if row.is_synthetic]
     for row in synthetic:
