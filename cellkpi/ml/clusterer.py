@@ -16,7 +16,7 @@ from cellkpi.ml.labels import MAX_CLASSES, class_index, class_sizes
 from cellkpi.ml.scaling import Scaler
 from cellkpi.ml.silhouette import silhouettes
 from cellkpi.operators.aggregates import mean_columns
-from cellkpi.operators.partitions import cached
+from cellkpi.operators.partitions import cached, spread
 from cellkpi.sources.local import collect_bounded, local_frame
 from cellkpi.sources.workspace import Output
 
@@ -99,7 +99,7 @@ def fit_clusters(
 ) -> Fit:
     """The cheapest k-means fit to the standardised rows. Without rows it has no centres."""
     scaler, points = standardized(rows, features, key)
-    with cached(points.select("id", "point")) as points:
+    with cached(spread(points.select("id", "point"))) as points:
         found = fit_kmeans(points, len(features), [count], starts, seed)
     return Fit.of(scaler, found[0]) if found else Fit(Clusterer(scaler, []), [], [])
 
@@ -117,7 +117,7 @@ def compare_cluster_counts(
     Rows that are all equal give one fit of one cluster, and no rows one without centres.
     """
     scaler, points = standardized(rows, features, key)
-    with cached(points.select("id", "point")) as points:
+    with cached(spread(points.select("id", "point"))) as points:
         found = fit_kmeans(points, len(features), counts, starts, seed)
         if not found:
             return [Fit(Clusterer(scaler, []), [], [])]
@@ -132,7 +132,8 @@ def label_silhouettes(rows: DataFrame, features: Sequence[str], label: str, key:
     """The ``readings`` and mean ``silhouette`` of each class and, under a null label, of all."""
     _, points = standardized(rows, features, key)
     classes = list(class_sizes(points, label))
-    grouped = points.withColumns({"fit": F.lit(0), "cluster": class_index(label, classes)})
+    groups = {"fit": F.lit(0), "cluster": class_index(label, classes)}
+    grouped = spread(points.select("id", "point", label)).withColumns(groups)
     name = F.get(texts(classes), "cluster").alias(label)
     return silhouettes(grouped, len(features)).select(name, "readings", "silhouette")
 
@@ -149,7 +150,7 @@ def refine_labels(
     center = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(means))])
     class_centers = collect_bounded(points.groupBy(label).agg(center), MAX_CLASSES, "classes")
     starts = dict(sorted(class_centers))
-    with cached(points.select("point")) as bare:
+    with cached(spread(points.select("point"))) as bare:
         first = np.array(list(starts.values()) or [[0.0] * len(means)])
         (last,) = refine(bare, [first], iterations, _AT_REST)
     counts = {

@@ -24,19 +24,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
     headers = _headers(lines)
     places = [F.array_position("header", header).cast("int") - 1 for header in CALL_HEADERS]
     records = _records(lines, headers.withColumn("places", F.array(*places)))
-    texts = {
-        f"{name}_text": word_to_null(F.get("fields", F.col("places")[index]))
-        for index, name in enumerate(CALL_COLUMNS)
-    }
-    values = {
-        name: parse_field(F.col(f"{name}_text"), CALLS.schema[name].dataType)
-        for name in CALL_COLUMNS
-    }
-    failed = F.greatest(*[F.isnotnull(f"{name}_text") & F.isnull(name) for name in CALL_COLUMNS])
+    in_call_order = F.transform("places", lambda place: word_to_null(F.get("fields", place)))
+    texts = {name: F.get("texts", place) for place, name in enumerate(CALL_COLUMNS)}
+    values = {name: parse_field(text, CALLS.schema[name].dataType) for name, text in texts.items()}
+    failed = F.greatest(*[text.isNotNull() & F.isnull(name) for name, text in texts.items()])
     reason = F.when(_too_many_fields(), "too_many_fields").when(failed, "bad_number")
     accepted = F.isnull("reject_reason")
     return (
-        records.withColumns(texts)
+        records.withColumn("texts", in_call_order)
         .withColumns(values)
         .withColumn("reject_reason", reason)
         .select(

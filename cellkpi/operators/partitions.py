@@ -8,10 +8,23 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_SETTING))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give the session that number of shuffle partitions for a moment; None keeps its own."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_SETTING, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_SETTING, usual)
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:

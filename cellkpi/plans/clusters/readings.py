@@ -16,7 +16,6 @@ from cellkpi.ml.clusterer import (
     refine_labels,
     standardized,
 )
-from cellkpi.operators.partitions import spread
 from cellkpi.sources.local import local_frame
 from cellkpi.sources.schemas import BEHAVIOUR, BEHAVIOUR_MEANS, CAUSE, READINGS
 from cellkpi.sources.tables import read_table
@@ -35,7 +34,7 @@ def standardize_features(spark: SparkSession, source: str) -> DataFrame:
 
 def kmeans_five_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Fit five clusters and give each one's standardised centre, size and cost."""
-    readings = _for_fitting(read_table(spark, source, READINGS))
+    readings = read_table(spark, source, READINGS)
     fit = fit_clusters(readings, FEATURES, "reading_id", USUAL_CLUSTERS)
     return local_frame(
         spark,
@@ -46,14 +45,14 @@ def kmeans_five_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def kmeans_from_causes(spark: SparkSession, source: str) -> DataFrame:
     """Let each cause settle into a cluster, to see how far the labels match natural groups."""
-    readings = _for_fitting(read_table(spark, source, READINGS), CAUSE)
+    readings = read_table(spark, source, READINGS)
     names = {"start_label": "start_cause", "own_readings": "same_cause_readings"}
     return refine_labels(readings, BEHAVIOUR_MEANS, CAUSE, "reading_id").withColumnsRenamed(names)
 
 
 def silhouette_by_cause(spark: SparkSession, source: str) -> DataFrame:
     """Score how well the causes are separated in the clustering measures, each and ``all``."""
-    readings = _for_fitting(read_table(spark, source, READINGS), CAUSE)
+    readings = read_table(spark, source, READINGS)
     scores = label_silhouettes(readings, FEATURES, CAUSE, "reading_id")
     return scores.withColumnRenamed(CAUSE, "cause").fillna({"cause": "all"})
 
@@ -103,19 +102,15 @@ def assign_new_readings(spark: SparkSession, source: str, target: str | None = N
     readings = read_table(spark, source, READINGS).dropna(subset=FEATURES)
     day = F.to_date("ts")
     is_new = day == F.lit(readings.agg(F.max(day)).first()[0])
-    history = _for_fitting(readings.where(~is_new))
+    history = readings.where(~is_new)
     fit_clusters(history, FEATURES, "reading_id", USUAL_CLUSTERS).clusterer.save(output)
     saved = Clusterer.load(output)
     assigned = saved.assign(readings.where(is_new & F.lit(bool(saved.centers))))
     return assigned.select("reading_id", "scaled", "tower_cluster", "center", "distance")
 
 
-def _for_fitting(readings: DataFrame, *keep: str) -> DataFrame:
-    return spread(readings.select("reading_id", *keep, *FEATURES))
-
-
 def _fits_best_first(readings: DataFrame) -> list[Fit]:
-    return compare_cluster_counts(_for_fitting(readings), FEATURES, "reading_id")
+    return compare_cluster_counts(readings, FEATURES, "reading_id")
 
 
 def _comparison(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:

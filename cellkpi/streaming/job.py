@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellkpi.operators.partitions import cut_batches
+from cellkpi.operators.partitions import cut_batches, shuffling_into, task_count
 from cellkpi.sources.upserts import UpsertTable
 from cellkpi.sources.workspace import Output
 
 BACKFILL_BATCHES = 3
+ROWS_PER_PARTITION = (1_000, 20_000_000)
 
 
 class StreamJob:
@@ -41,15 +42,23 @@ class StreamJob:
         """The job's table as of the last finished batch."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark cannot merge
+        those of streaming state, and each of them costs every batch a few files.
+        """
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.output.path("checkpoint"))
             .foreachBatch(self.store)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query takes its own copy of the session's settings as it starts.
+        with shuffling_into(stream.sparkSession, partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def backfill(
         self, rows: DataFrame, order: Column, batches: int = BACKFILL_BATCHES
@@ -65,9 +74,11 @@ class StreamJob:
         if done:
             rows = self.undelivered(rows, inbox.spark.read.parquet(*map(inbox.path, done)), order)
         reader = inbox.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        partitions = task_count(inbox.spark, rows.count() // batches, ROWS_PER_PARTITION)
         for number, delivery in enumerate(cut_batches(rows, order, batches), start=len(done)):
             inbox.table(f"batch-{number}", delivery)
-            self.start(reader.parquet(inbox.folder), availableNow=True).awaitTermination()
+            query = self.start(reader.parquet(inbox.folder), partitions, availableNow=True)
+            query.awaitTermination()
         return self.result()
 
     def undelivered(self, rows: DataFrame, delivered: DataFrame, order: Column) -> DataFrame:
