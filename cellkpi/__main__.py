@@ -6,8 +6,8 @@ import logging
 from collections.abc import Sequence
 
 from cellkpi.jobs import all_jobs
-from cellkpi.session import build_session
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime.session import build_session
+from cellkpi.runtime.workspace import Output
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -10,13 +10,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellkpi.concurrency import map_concurrently
 from cellkpi.functions.draws import SEED
 from cellkpi.functions.literals import constant, texts
 from cellkpi.ml.labels import class_index, class_sizes
 from cellkpi.operators.joins import stack
-from cellkpi.operators.partitions import task_count
-from cellkpi.sources.workspace import Output, checkpoint, scratch
+from cellkpi.runtime.concurrency import map_concurrently
+from cellkpi.runtime.partitions import task_count
+from cellkpi.runtime.workspace import Output, checkpoint, scratch
 
 ROWS_PER_TASK = (50_000, 2_000_000)
 

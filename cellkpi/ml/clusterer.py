@@ -16,9 +16,9 @@ from cellkpi.ml.labels import MAX_CLASSES, class_index, class_sizes
 from cellkpi.ml.scaling import Scaler
 from cellkpi.ml.silhouette import silhouettes
 from cellkpi.operators.aggregates import mean_columns
-from cellkpi.operators.partitions import cached, spread
-from cellkpi.sources.local import collect_bounded, local_frame
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime.local import collect_bounded, local_frame
+from cellkpi.runtime.partitions import cached, spread
+from cellkpi.runtime.workspace import Output
 
 _SAVED = (
     "features array<string>, means array<double>, deviations array<double>, "

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellkpi.functions.draws import SEED, uniform
 from cellkpi.functions.literals import constant
 from cellkpi.ml.arrays import as_numpy
-from cellkpi.sources.local import collect_bounded
+from cellkpi.runtime.local import collect_bounded
 
 MAX_GROUPS = 1_000
 

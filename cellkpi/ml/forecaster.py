@@ -20,8 +20,8 @@ from cellkpi.functions.literals import constant
 from cellkpi.ml import lstm
 from cellkpi.ml.arrays import as_numpy
 from cellkpi.ml.metrics import forecast_errors
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.workspace import Output, checkpoint
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output, checkpoint
 
 BATCHES_PER_SHARD = 24
 MAX_SHARDS = 10_000

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cellkpi.functions.draws import SEED, random_bits
 from cellkpi.functions.literals import constant, texts
 from cellkpi.operators.ordering import number_rows
-from cellkpi.sources.local import collect_bounded
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.local import collect_bounded
+from cellkpi.runtime.workspace import checkpoint
 
 MAX_CLASSES = 1_000
 BAND_BITS = 9

@@ -16,8 +16,8 @@ from cellkpi.functions.draws import uniform
 from cellkpi.ml import kdtree
 from cellkpi.ml.arrays import as_lists, as_numpy
 from cellkpi.operators.joins import lookup, stack
-from cellkpi.operators.partitions import task_count
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.partitions import task_count
+from cellkpi.runtime.workspace import checkpoint
 
 ROWS_PER_TASK = (2_000, 250_000)
 CELLS_PER_TASK = 6

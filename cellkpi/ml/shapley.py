@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from cellkpi.functions.literals import constant, texts
 from cellkpi.functions.numeric import clip, settle, unit_scale
 from cellkpi.ml.trees import Tree, TreeEnsemble
-from cellkpi.sources.schemas import DOUBLE, TEXT
+from cellkpi.schemas import DOUBLE, TEXT
 
 # The tables of a tree grow as 2 ** depth, and the work to fill them also as 2 ** features.
 MAX_DEPTH = 8

@@ -10,8 +10,8 @@ from cellkpi.ml.labels import class_sizes, smaller_classes
 from cellkpi.ml.neighbors import nearest_neighbors
 from cellkpi.operators.joins import lookup, stack
 from cellkpi.operators.ordering import number_rows
-from cellkpi.operators.partitions import task_count
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.partitions import task_count
+from cellkpi.runtime.workspace import checkpoint
 
 DRAWS_PER_TASK = (25_000, 2_000_000)
 

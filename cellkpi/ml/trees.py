@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellkpi.ml.arrays import as_numpy
-from cellkpi.sources.local import collect_bounded, local_frame
-from cellkpi.sources.schemas import MEASURES
+from cellkpi.runtime.local import collect_bounded, local_frame
+from cellkpi.schemas import MEASURES
 
 MAX_TREES = 20_000
 

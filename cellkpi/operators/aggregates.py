@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellkpi.functions.numeric import round_numeric, whole_quotient
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import number_rows, running_total
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.workspace import checkpoint
 
 SKETCH_REGISTER_BITS = 14
 
@@ -18,6 +18,13 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> list[Column]:
+    """Aggregates over a whole table as literals, computed now and in one pass."""
+    figures = rows.agg(*aggregates)
+    typed = zip(figures.first(), figures.schema)
+    return [F.lit(value).cast(field.dataType) for value, field in typed]
+
+
 def mean_columns(means: Mapping[str, str]) -> list[Column]:
     """An average per entry of ``means``, which maps the names of results to measures."""
     return [F.avg(measure).alias(name) for name, measure in means.items()]

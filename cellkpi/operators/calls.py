@@ -8,7 +8,7 @@ from cellkpi.functions.missing import nan_to_null
 from cellkpi.functions.numeric import clip
 from cellkpi.functions.rules import NO_INTERFERENCE
 from cellkpi.functions.timestamps import parse_timestamp
-from cellkpi.operators.aggregates import overall, value_counts
+from cellkpi.operators.aggregates import measured, value_counts
 from cellkpi.operators.impute import impute_category, impute_foreign_key, impute_numeric
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import number_rows
@@ -76,11 +76,11 @@ def with_load(calls: DataFrame) -> DataFrame:
     Duration and bandwidth count relative to the largest among all the calls.
     """
     duration, bandwidth = nan_to_null("call_duration"), F.col("bandwidth")
-    largest = overall(calls, F.array(F.max(duration), F.max(bandwidth)))
+    longest, widest = measured(calls, F.max(duration), F.max(bandwidth))
     scaled = calls.withColumns(
         {
-            "duration_load": F.try_divide(DURATION_POINTS * duration, largest[0]),
-            "_channel_load": BANDWIDTH_POINTS * (1 - F.try_divide(bandwidth, largest[1])),
+            "duration_load": F.try_divide(DURATION_POINTS * duration, longest),
+            "_channel_load": BANDWIDTH_POINTS * (1 - F.try_divide(bandwidth, widest)),
         }
     )
     load = clip(F.col("duration_load") + F.col("_channel_load"), 0, 100)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellkpi.functions.numeric import NOISE
 from cellkpi.operators.aggregates import mean_parts, means_and_mode
 from cellkpi.operators.joins import lookup
-from cellkpi.sources.schemas import CAUSE
+from cellkpi.schemas import CAUSE
 
 # What the extract takes from the dimension behind each key.
 EXTRACT_ATTRIBUTES = {

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cellkpi.functions.csv_text import narrowest_type, parse_field, split_fields
 from cellkpi.functions.missing import word_to_null
 from cellkpi.operators.joins import lookup
-from cellkpi.sources.schemas import CALL_HEADERS, CALLS
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.workspace import checkpoint
+from cellkpi.schemas import CALL_HEADERS, CALLS
 
 CALL_COLUMNS = tuple(CALL_HEADERS.values())
 

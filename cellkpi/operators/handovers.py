@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cellkpi.functions.missing import nan_to_null
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import with_previous
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.workspace import checkpoint
 
 CALL_ORDER = ("ts", "src_ord")
 

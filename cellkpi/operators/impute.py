@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cellkpi.functions.draws import SEED, standard_normal, uniform_index
 from cellkpi.functions.missing import nan_to_null
 from cellkpi.functions.numeric import clip, whole_quotient
+from cellkpi.operators.aggregates import measured
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import running_total
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.workspace import checkpoint
 
 MIN_TICKET_BLOCKS = 1_024
 
@@ -37,10 +38,7 @@ def impute_numeric(
     The two statistics are added as ``donor_mean`` and ``donor_stddev``.
     """
     values = nan_to_null(column)
-    mean, deviation = (
-        F.lit(value).cast("double")
-        for value in donor.agg(F.avg(values), F.stddev_samp(values)).first()
-    )
+    mean, deviation = measured(donor, F.avg(values), F.stddev_samp(values))
     drawn = rows.withColumns(
         {
             "donor_mean": mean,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from cellkpi.functions.literals import constant
-from cellkpi.operators.partitions import shuffle_partitions
+from cellkpi.runtime.partitions import shuffle_partitions
 
 # The most frequent keys are salted. Any other key then holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 256

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cellkpi.functions.draws import uniform
 from cellkpi.functions.literals import constant
-from cellkpi.operators.partitions import task_count
+from cellkpi.runtime.partitions import task_count
 
 ROWS_PER_RANGE = (500, 2_000_000)
 MAX_RANGES = 65_536

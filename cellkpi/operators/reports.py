@@ -17,8 +17,8 @@ from cellkpi.operators.aggregates import (
     percent_of_group,
 )
 from cellkpi.operators.ordering import number_rows
-from cellkpi.operators.partitions import shuffle_partitions
-from cellkpi.sources.schemas import CAUSE
+from cellkpi.runtime.partitions import shuffle_partitions
+from cellkpi.schemas import CAUSE
 
 # The column of the hotspot report that counts each cause.
 ISSUE_COLUMNS = {

@@ -11,7 +11,7 @@ from cellkpi.operators.calls import with_bandwidth, with_interference, with_load
 from cellkpi.operators.handovers import with_handover_rate
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.towers import OPERATOR
-from cellkpi.sources.schemas import READINGS
+from cellkpi.schemas import CAUSE, READINGS
 
 # The date dimension has one row per day, and each day is represented by its noon.
 REPRESENTATIVE_HOUR = 12
@@ -42,7 +42,7 @@ def labelled_calls(calls: DataFrame, rf_signals: DataFrame, seed: int = SEED) ->
     """Clean calls with handover rate, load, interference and the cause that these point to."""
     loaded = with_load(with_bandwidth(calls, rf_signals, seed))
     featured = with_interference(with_handover_rate(loaded), rf_signals, seed)
-    return featured.withColumn("degradation_cause", degradation_cause())
+    return featured.withColumn(CAUSE, degradation_cause())
 
 
 def fact_rf_readings(

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cellkpi.functions.numeric import clip, settle, unit_scale
 from cellkpi.functions.rules import call_drop_score, health_label
 from cellkpi.functions.timestamps import start_of_hour
-from cellkpi.operators.aggregates import mean_parts, means_and_mode, overall
+from cellkpi.operators.aggregates import mean_parts, means_and_mode, measured
 from cellkpi.operators.ordering import rank_rows
-from cellkpi.sources.schemas import BEHAVIOUR_MEANS, CAUSE
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.workspace import checkpoint
+from cellkpi.schemas import BEHAVIOUR_MEANS, CAUSE
 
 
 def scorecard(readings: DataFrame) -> DataFrame:
@@ -32,11 +32,9 @@ def drop_risk(readings: DataFrame) -> DataFrame:
         .groupBy("tower_id", start_of_hour("ts").alias("hour_start"))
         .agg(F.avg("prb_utilization").alias("load"), F.avg("sinr_proxy").alias("sinr"))
     )
-    span = F.col("sinr_span")
-    score = call_drop_score(F.col("load"), unit_scale(F.col("sinr"), span[0], span[1]))
+    scaled_sinr = unit_scale(F.col("sinr"), *measured(hours, F.min("sinr"), F.max("sinr")))
     return (
-        hours.withColumn("sinr_span", overall(hours, F.array(F.min("sinr"), F.max("sinr"))))
-        .withColumn("score", score)
+        hours.withColumn("score", call_drop_score(F.col("load"), scaled_sinr))
         .groupBy("tower_id")
         .agg(
             F.count("*").alias("observed_hours"),

@@ -9,7 +9,7 @@ from cellkpi.functions.missing import nan_to_null
 from cellkpi.operators.aggregates import exact_median, overall
 from cellkpi.operators.joins import lookup, stack
 from cellkpi.operators.ordering import number_rows
-from cellkpi.sources.workspace import checkpoint
+from cellkpi.runtime.workspace import checkpoint
 
 UNKNOWN = "Unknown"
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.ml import metrics, shapley, trees
-from cellkpi.operators.partitions import spread
-from cellkpi.sources.schemas import CAUSE, CAUSE_MODEL, MEASURES, READINGS
+from cellkpi.runtime.partitions import spread
+from cellkpi.schemas import CAUSE, CAUSE_MODEL, MEASURES, READINGS
 from cellkpi.sources.tables import read_table, read_tables
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellkpi.ml import labels
 from cellkpi.ml.neighbors import nearest_neighbors
 from cellkpi.ml.smote import smote
-from cellkpi.sources.schemas import CAUSE, MEASURES, READINGS
+from cellkpi.schemas import CAUSE, MEASURES, READINGS
 from cellkpi.sources.tables import read_table
 
 # Cells beyond half of a reading's search radius seldom hold one of its neighbours.

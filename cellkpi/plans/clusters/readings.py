@@ -16,10 +16,10 @@ from cellkpi.ml.clusterer import (
     refine_labels,
     standardized,
 )
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.schemas import BEHAVIOUR, BEHAVIOUR_MEANS, CAUSE, READINGS
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import BEHAVIOUR, BEHAVIOUR_MEANS, CAUSE, READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import Output
 
 FEATURES = list(BEHAVIOUR)
 USUAL_CLUSTERS = 5

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cellkpi.ml.clusterer import cluster_label, describe_clusters, fit_clusters
 from cellkpi.operators.aggregates import mean_columns
 from cellkpi.plans.clusters.readings import FEATURES, USUAL_CLUSTERS
-from cellkpi.sources.schemas import BEHAVIOUR_MEANS, READINGS
+from cellkpi.runtime.workspace import checkpoint
+from cellkpi.schemas import BEHAVIOUR_MEANS, READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import checkpoint
 
 
 def cluster_towers(spark: SparkSession, source: str) -> DataFrame:

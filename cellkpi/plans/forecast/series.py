@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.ml.metrics import forecast_errors
 from cellkpi.operators import timeseries
-from cellkpi.sources.schemas import READINGS
+from cellkpi.schemas import READINGS
 from cellkpi.sources.tables import read_table
 
 BY_OPERATOR = ("operator_id",)

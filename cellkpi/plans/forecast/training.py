@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from cellkpi.ml.forecaster import Forecaster, Training, loss_history, train_forecaster
 from cellkpi.ml.metrics import forecast_errors
-from cellkpi.operators.partitions import spread
 from cellkpi.operators.timeseries import latest_windows, split_windows
 from cellkpi.plans.forecast.series import BY_OPERATOR, scale_series
 from cellkpi.plans.models import ModelShelf
-from cellkpi.sources.schemas import READINGS
+from cellkpi.runtime.partitions import spread
+from cellkpi.runtime.workspace import Output, checkpoint
+from cellkpi.schemas import READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import Output, checkpoint
 
 NETWORK_FORECASTERS = ModelShelf("network_forecaster", "forecaster")
 OPERATOR_FORECASTERS = ModelShelf("operator_forecaster", "forecaster")

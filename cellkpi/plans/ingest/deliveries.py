@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.operators.deliveries import accepted_calls, infer_types, parse_records, rejected_lines
+from cellkpi.runtime.workspace import Output, stage
 from cellkpi.sources.tables import read_call_lines
-from cellkpi.sources.workspace import Output, stage
 
 
 def ingest_call_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellkpi.concurrency import map_concurrently
 from cellkpi.operators.calls import interference_shares
 from cellkpi.operators.joins import stack
 from cellkpi.operators.profiling import column_stats, preview, profile_columns
-from cellkpi.sources.schemas import MEASURES, OPERATOR_CODES, RAW_SOURCES, READINGS, RF_SIGNALS
+from cellkpi.runtime.concurrency import map_concurrently
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import MEASURES, OPERATOR_CODES, RAW_SOURCES, READINGS, RF_SIGNALS
 from cellkpi.sources.tables import read_as_stored, read_table, stored_name
-from cellkpi.sources.workspace import Output
 
 Named = tuple[str, DataFrame]
 

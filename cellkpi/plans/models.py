@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from cellkpi.sources.schemas import READINGS
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import READINGS
 from cellkpi.sources.tables import tables_fingerprint
-from cellkpi.sources.workspace import Output
 
 
 @dataclass(frozen=True)

@@ -16,11 +16,11 @@ from cellkpi.plans.clusters.readings import cluster_readings
 from cellkpi.plans.forecast.training import train_drop_forecaster
 from cellkpi.plans.star.build import build_star_schema
 from cellkpi.plans.star.warehouse import load_warehouse
-from cellkpi.sources import folders
-from cellkpi.sources.schemas import DATES, ENVIRONMENTS, OPERATORS, RAW_SOURCES, READINGS
+from cellkpi.runtime import folders
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import DATES, ENVIRONMENTS, OPERATORS, RAW_SOURCES, READINGS
 from cellkpi.sources.tables import tables_fingerprint
 from cellkpi.sources.warehouse import configured_warehouse, register_star
-from cellkpi.sources.workspace import Output
 
 PROGRESS_NOTE = "_progress"
 

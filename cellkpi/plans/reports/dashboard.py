@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.operators import dashboard
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import DIMENSIONS, READINGS, TOWERS
 from cellkpi.sources.csv_files import write_csv
-from cellkpi.sources.schemas import DIMENSIONS, READINGS, TOWERS
 from cellkpi.sources.tables import read_table, read_tables
-from cellkpi.sources.workspace import Output
 
 
 def export_dashboard_extract(

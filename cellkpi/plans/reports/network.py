@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.operators import reports
 from cellkpi.operators.aggregates import value_counts
-from cellkpi.sources.schemas import CAUSE, DATES, ENVIRONMENTS, OPERATORS, READINGS
+from cellkpi.schemas import CAUSE, DATES, ENVIRONMENTS, OPERATORS, READINGS
 from cellkpi.sources.tables import read_table, read_tables
 
 

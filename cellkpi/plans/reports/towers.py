@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.operators import tower_reports
-from cellkpi.sources.schemas import READINGS, TOWERS
+from cellkpi.schemas import READINGS, TOWERS
 from cellkpi.sources.tables import read_table, read_tables
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellkpi.concurrency import run_concurrently
 from cellkpi.operators import star
 from cellkpi.operators.aggregates import value_counts
 from cellkpi.operators.calls import clean, interference_shares, timed_calls
 from cellkpi.operators.joins import stack
 from cellkpi.operators.towers import code_listings, dim_tower
 from cellkpi.plans.star.towers import read_listings
-from cellkpi.sources.schemas import (
+from cellkpi.runtime.concurrency import run_concurrently
+from cellkpi.runtime.workspace import Output, stage
+from cellkpi.schemas import (
     CALLS,
     CAUSE,
     DATES,
@@ -23,7 +24,6 @@ from cellkpi.sources.schemas import (
     TOWERS,
 )
 from cellkpi.sources.tables import read_table, read_tables
-from cellkpi.sources.workspace import Output, stage
 
 
 def build_dim_tower(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from cellkpi.operators import calls
 from cellkpi.operators.star import dim_operator
 from cellkpi.operators.towers import dim_tower
 from cellkpi.plans.star.towers import read_listings
-from cellkpi.sources.schemas import CALLS, CAUSE, OPERATOR_CODES, READINGS, RF_SIGNALS
+from cellkpi.runtime.workspace import checkpoint
+from cellkpi.schemas import CALLS, CAUSE, OPERATOR_CODES, READINGS, RF_SIGNALS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import checkpoint
 
 
 def draw_call_bandwidth(spark: SparkSession, source: str) -> DataFrame:

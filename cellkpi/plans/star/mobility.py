@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellkpi.operators import handovers
 from cellkpi.operators.aggregates import estimated_distinct
 from cellkpi.operators.calls import timed_calls
-from cellkpi.sources.schemas import CALLS
+from cellkpi.schemas import CALLS
 from cellkpi.sources.tables import read_table
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellkpi.operators import towers
-from cellkpi.sources.schemas import OPERATOR_CODES, TOWER_FILES, TOWERS
+from cellkpi.runtime.workspace import Output, stage
+from cellkpi.schemas import OPERATOR_CODES, TOWER_FILES, TOWERS
 from cellkpi.sources.tables import read_table, read_tables
-from cellkpi.sources.workspace import Output, stage
 
 
 def read_listings(spark: SparkSession, folder: str) -> DataFrame:

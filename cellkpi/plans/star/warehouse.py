@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cellkpi.operators.joins import stack
 from cellkpi.operators.profiling import key_coverage, load_summary
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import DIMENSIONS, READINGS, STAR_TABLES
 from cellkpi.sources.csv_files import read_csv, write_csv
-from cellkpi.sources.schemas import DIMENSIONS, READINGS, STAR_TABLES
 from cellkpi.sources.tables import read_table, read_tables
 from cellkpi.sources.warehouse import Warehouse, configured_warehouse, publish_star, register_star
-from cellkpi.sources.workspace import Output
 
 
 def load_warehouse(

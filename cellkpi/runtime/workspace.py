@@ -9,8 +9,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellkpi.concurrency import map_concurrently
-from cellkpi.sources import folders
+from cellkpi.runtime import folders
+from cellkpi.runtime.concurrency import map_concurrently
 
 LOGGED_ROWS = 40
 

@@ -1 +1 @@
-"""Where data comes from and goes to: declared tables, CSV files, job outputs and warehouses."""
+"""Where data comes from and goes to: Parquet and CSV tables, warehouses and upsert tables."""

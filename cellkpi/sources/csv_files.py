@@ -1,6 +1,7 @@
 """Headed CSV files: lossless ones of our own, and raw ones whose row order matters."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cellkpi.functions.literals import named
 from cellkpi.functions.missing import word_to_null
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import running_total
-from cellkpi.sources.workspace import checkpoint, stage
+from cellkpi.runtime.workspace import checkpoint, stage
 
 # A file with line breaks inside fields cannot be split, so each stays small enough for one task.
 ROWS_PER_FILE = 1_000_000
@@ -45,17 +46,20 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in header])
     scan = spark.read.options(**_HEADED).csv(path, schema, enforceSchema=False)
     fields = scan.select([named(old).alias(new) for old, new in zip(header, names)])
-    rows = fields if "src_ord" in fields.columns else number_in_file_order(fields, "src_ord")
-    return rows.withColumns({name: word_to_null(named(name)) for name in fields.columns})
+    rows = fields if "src_ord" in names else _number_in_file_order(fields, "src_ord", stage)
+    return rows.withColumns({name: word_to_null(named(name)) for name in names})
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
     """A scan of text files and their ``_metadata`` as ``line_id``, ``file_name``, ``line_text``."""
     lines = text.select("_metadata", "_metadata.file_name", F.col("value").alias("line_text"))
-    return number_in_file_order(lines, "line_id").select("line_id", "file_name", "line_text")
+    numbered = _number_in_file_order(lines, "line_id", checkpoint)
+    return numbered.select("line_id", "file_name", "line_text")
 
 
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+def _number_in_file_order(
+    scan: DataFrame, name: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Number the rows of a file scan from 1 by file name and place in the file.
 
     Rows are in order only within a split, and Spark packs splits into tasks by size. So the scan
@@ -63,7 +67,7 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     numbers do not depend on how files are split, and the rows themselves are not sorted.
     """
     split = ["_file", "_block"]
-    counted = stage(
+    counted = store(
         scan.select(
             *[named(column) for column in scan.columns if column != "_metadata"],
             F.col("_metadata.file_path").alias("_file"),

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cellkpi.concurrency import map_concurrently
 from cellkpi.functions.csv_text import narrowest_type
 from cellkpi.functions.literals import named
-from cellkpi.sources import folders
+from cellkpi.runtime import folders
+from cellkpi.runtime.concurrency import map_concurrently
+from cellkpi.schemas import CALL_LINES, RAW_HEADERS, Table
 from cellkpi.sources.csv_files import numbered_lines, read_csv, read_raw_csv
-from cellkpi.sources.schemas import CALL_LINES, RAW_HEADERS, Table
 
 
 def locate(spark: SparkSession, folder: str, table: Table) -> str:

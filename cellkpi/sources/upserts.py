@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellkpi.sources import folders
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime import folders
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from cellkpi.concurrency import map_concurrently
-from cellkpi.sources.schemas import STAR_TABLES, Table
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime.concurrency import map_concurrently
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import STAR_TABLES, Table
 
 # The settings of a PostgreSQL warehouse and their defaults. The password has none.
 DATABASE_SETTINGS = {

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellkpi.operators.aggregates import mean_parts, merged_parts
-from cellkpi.operators.partitions import cut_batches
-from cellkpi.sources.schemas import READINGS
+from cellkpi.runtime.partitions import cut_batches
+from cellkpi.runtime.workspace import Output, checkpoint
+from cellkpi.schemas import READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import Output, checkpoint
 from cellkpi.streaming.job import BACKFILL_BATCHES, StreamJob
 
 MEANS = {"avg_rsrp": "rsrp_proxy", "avg_sinr": "sinr_proxy", "avg_prb": "prb_utilization"}

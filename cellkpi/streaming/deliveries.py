@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cellkpi.functions.timestamps import parse_timestamp
 from cellkpi.operators.deliveries import accepted_calls, parse_records, rejected_lines
 from cellkpi.operators.joins import lookup
+from cellkpi.runtime.workspace import Output, checkpoint
 from cellkpi.sources.csv_files import numbered_lines
 from cellkpi.sources.tables import read_call_lines
-from cellkpi.sources.workspace import Output, checkpoint
 from cellkpi.streaming.job import StreamJob
 
 BAD_TIME = "bad_time"

@@ -12,10 +12,10 @@ from cellkpi.operators.calls import timed_calls
 from cellkpi.operators.handovers import CALL_ORDER, is_handover
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import with_previous
-from cellkpi.sources.schemas import CALLS
+from cellkpi.runtime.workspace import Output, checkpoint
+from cellkpi.schemas import CALLS
 from cellkpi.sources.tables import read_table
 from cellkpi.sources.upserts import UpsertTable
-from cellkpi.sources.workspace import Output, checkpoint
 from cellkpi.streaming.job import StreamJob
 
 USER_DAY = ("user_id", "day")

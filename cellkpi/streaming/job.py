@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellkpi.operators.partitions import cut_batches, shuffling_into, task_count
+from cellkpi.runtime.partitions import cut_batches, shuffling_into, task_count
+from cellkpi.runtime.workspace import Output
 from cellkpi.sources.upserts import UpsertTable
-from cellkpi.sources.workspace import Output
 
 BACKFILL_BATCHES = 3
 ROWS_PER_PARTITION = (1_000, 20_000_000)

@@ -11,9 +11,9 @@ from cellkpi.functions.timestamps import start_of_hour
 from cellkpi.ml.trees import TreeEnsemble, predict_cause
 from cellkpi.operators.aggregates import mean_columns, percent_of_group
 from cellkpi.operators.dashboard import control_chart, outside_limits
-from cellkpi.sources.schemas import CAUSE, CAUSE_MODEL, MEASURES, OPERATORS, READINGS
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import CAUSE, CAUSE_MODEL, MEASURES, OPERATORS, READINGS
 from cellkpi.sources.tables import read_table, read_tables
-from cellkpi.sources.workspace import Output
 from cellkpi.streaming.job import StreamJob
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from cellkpi.sources import schemas
+from cellkpi import schemas
 from tests.support import ORDINARY_READING, write_table
 
 START = datetime(2024, 3, 8)

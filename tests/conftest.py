@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from cellkpi.operators import joins, ordering
-from cellkpi.session import build_session
+from cellkpi.runtime.session import build_session
 from tests.awkward import write_awkward_tables
 
 

@@ -11,9 +11,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cellkpi.sources.schemas import READINGS, Table
+from cellkpi.schemas import READINGS, Table
 from cellkpi.statements import statement
 
+# The DuckDB types that Spark has another name for.
+SPARK_TYPES = {
+    "VARCHAR": "string",
+    "TIMESTAMP": "timestamp_ntz",
+    "DOUBLE[]": "array<double>",
+    "DOUBLE[][]": "array<array<double>>",
+}
+
 ORDINARY_READING = {
     "ts": datetime(2024, 1, 1),
     "tower_id": 1,
@@ -74,7 +82,8 @@ def assert_matches_statement(rows: DataFrame, name: str, folder: str) -> None:
     """Compare a job's result with its SQL statement, in order if the statement ends sorted."""
     sql = statement(name)
     expected = database(folder).sql(sql)
-    assert rows.columns == expected.columns
+    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert rows.dtypes == list(zip(expected.columns, types))
     is_sorted = any(line.startswith("ORDER BY") for line in sql.splitlines()[-2:])
     assert_same_rows(tuples(rows), expected.fetchall(), ordered=is_sorted)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cellkpi.operators.aggregates import estimated_distinct, exact_median
 from cellkpi.operators.joins import fits_broadcast, lookup
 from cellkpi.operators.ordering import number_rows, rank_rows, running_total, with_previous
-from cellkpi.operators.partitions import cut_batches
-from cellkpi.sources.local import collect_bounded, local_frame
+from cellkpi.runtime.local import collect_bounded, local_frame
+from cellkpi.runtime.partitions import cut_batches
 from tests.support import assert_same_rows, tuples
 
 SIZE = 3_000

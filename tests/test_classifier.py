@@ -16,10 +16,10 @@ from cellkpi.ml.shapley import shap_values
 from cellkpi.ml.trees import TreeEnsemble, predict_cause
 from cellkpi.plans.causes.training import explain_trained_classifier, train_cause_classifier
 from cellkpi.plans.causes.training_data import stratified_split
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.schemas import CAUSE, CAUSE_MODEL, MEASURES, READINGS
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import CAUSE, CAUSE_MODEL, MEASURES, READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import Output
 from tests.awkward import random_tree
 from tests.support import assert_same_rows, tuples
 

@@ -9,8 +9,8 @@ import pytest
 from cellkpi.ml.clusterer import Clusterer
 from cellkpi.plans.clusters import readings as jobs
 from cellkpi.plans.clusters.towers import cluster_towers
-from cellkpi.sources.schemas import BEHAVIOUR_MEANS, CAUSE
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import BEHAVIOUR_MEANS, CAUSE
 from tests.support import assert_same_rows, tuples, write_readings
 
 FEATURES = jobs.FEATURES

@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellkpi.ml import lstm
 from cellkpi.ml.forecaster import Forecaster, Training
+from cellkpi.operators.timeseries import minmax_scale
 from cellkpi.plans.forecast import series, training
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime.workspace import Output
 from cellkpi.statements import statement
 from tests.support import assert_same_rows, database, tuples, write_readings
 
@@ -49,6 +51,12 @@ def test_a_constant_measure_scales_to_zero_across_gaps(spark, tmp_path):
     assert {row[2:] for row in tuples(scaled)} == {(0, 0, 0)}
 
 
+def test_a_scale_can_be_fitted_on_early_hours_alone(spark):
+    hours = spark.range(5).withColumn("series", F.lit("a"))
+    scaled = minmax_scale(hours, {"scaled": "id"}, ["series"], fit_on=F.col("id") <= 2)
+    assert sorted(row.scaled for row in scaled.collect()) == [0, 0.5, 1, 1.5, 2]
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights = lstm.initial_state(random).weights + random.normal(0, 0.1, lstm.WEIGHT_COUNT)

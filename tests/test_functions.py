@@ -16,7 +16,7 @@ from cellkpi.functions.draws import standard_normal, uniform
 from cellkpi.functions.numeric import clip, quantile_bucket, round_numeric
 from cellkpi.functions.timestamps import parse_timestamp, start_of_hour
 from cellkpi.operators.free_form_times import guess_times
-from cellkpi.sources.local import local_frame
+from cellkpi.runtime.local import local_frame
 
 
 def evaluate(spark, expression, schema, inputs):

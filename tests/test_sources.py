@@ -12,13 +12,13 @@ from cellkpi.plans.ingest.deliveries import ingest_call_files
 from cellkpi.plans.ingest.profiles import preview_raw_sources
 from cellkpi.plans.reports.dashboard import export_dashboard_extract
 from cellkpi.plans.star.warehouse import load_warehouse, readings_csv_round_trip
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output, shared_folder
+from cellkpi.schemas import CALLS, OPERATOR_CODES, READINGS, TOWERS_404
 from cellkpi.sources.csv_files import read_csv
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.schemas import CALLS, OPERATOR_CODES, READINGS, TOWERS_404
 from cellkpi.sources.tables import read_as_stored, read_table
 from cellkpi.sources.upserts import UpsertTable
 from cellkpi.sources.warehouse import DatabaseWarehouse, FolderWarehouse, configured_warehouse
-from cellkpi.sources.workspace import Output, shared_folder
 from tests.awkward import CALL_FILES
 from tests.support import assert_matches_statement, assert_same_rows, tuples, write_readings
 

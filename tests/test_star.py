@@ -20,9 +20,9 @@ from cellkpi.plans.star import features
 from cellkpi.plans.star.build import build_star_schema
 from cellkpi.plans.star.towers import upsert_towers
 from cellkpi.plans.star.warehouse import check_warehouse_keys
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.schemas import RAW_HEADERS, RAW_SOURCES, STAR_TABLES
-from cellkpi.sources.workspace import Output
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import RAW_HEADERS, RAW_SOURCES, STAR_TABLES
 from cellkpi.statements import statement
 from tests.support import assert_matches_statement, assert_same_rows, database, tuples
 

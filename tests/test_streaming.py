@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from cellkpi.jobs import all_jobs
-from cellkpi.sources.local import local_frame
-from cellkpi.sources.schemas import CALLS, READINGS
+from cellkpi.runtime.local import local_frame
+from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import CALLS, READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.sources.workspace import Output
 from cellkpi.streaming.daily_kpis import DailyTowerKpis
 from cellkpi.streaming.deliveries import CallDeliveries, CallFolder
 from cellkpi.streaming.handovers import HandoverRates

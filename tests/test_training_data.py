@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from cellkpi.ml import kdtree, labels, neighbors
 from cellkpi.plans.causes import training_data
-from cellkpi.sources.schemas import CAUSE, MEASURES, READINGS
+from cellkpi.schemas import CAUSE, MEASURES, READINGS
 from cellkpi.sources.tables import read_table
 from tests.support import assert_matches_statement, assert_same_rows, tuples, write_readings
 
