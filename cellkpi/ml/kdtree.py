@@ -11,63 +11,75 @@ BLOCK_POINTS = 96
 _SLACK = 1 + 1e-9
 
 
-class Split(NamedTuple):
-    """Points below ``value`` on ``axis`` go to node ``lower``, the others to the node after it."""
-
-    axis: int
-    value: float
-    lower: int
-
-
-# The splits by node number. The root is node 0, and a node without a split is a leaf.
-Tree = dict[int, Split]
-
-
-def grow(points: np.ndarray, leaf_size: int, fewest: int) -> Tree:
-    """Halve the points until about ``leaf_size`` are left, never leaving under ``fewest``."""
-    tree: Tree = {}
-    pending = [(0, points)]
-    while pending:
-        node, members = pending.pop()
-        if len(members) > leaf_size and (cut := _middle_cut(members, fewest)):
-            split = tree[node] = Split(*cut, lower=2 * len(tree) + 1)
-            below = members[:, split.axis] < split.value
-            pending += [(split.lower, members[below]), (split.lower + 1, members[~below])]
-    return tree
-
-
-def _middle_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:
-    """The axis and value of the most even cut along the widest axis that allows one."""
-    for axis in np.argsort(-points.var(axis=0)):
-        values = np.sort(points[:, axis])
-        places = 1 + np.flatnonzero(values[1:] > values[:-1])
-        places = places[(places >= fewest) & (places <= len(values) - fewest)]
-        if len(places):
-            return int(axis), float(values[places[np.abs(2 * places - len(values)).argmin()]])
-    return None
+class Tree(NamedTuple):
+    """Arrays by node number, with the root at 0.
 
+    Points below a node's ``value`` on its ``axis`` go to node ``lower`` and the others to the node
+    after that. A leaf's ``lower`` is 0.
+    """
 
-def reach(
-    tree: Tree, centers: np.ndarray, radii: np.ndarray | None = None
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each leaf with the numbers of the balls that touch it, or of the points it holds."""
-    limits = np.full(len(centers), -1.0) if radii is None else (radii * _SLACK) ** 2
-    pending = [(0, np.arange(len(centers)), np.zeros_like(centers))]
-    while pending:
-        node, balls, gaps = pending.pop()
-        if not len(balls):
-            continue
-        if node not in tree:
-            yield node, balls
-            continue
-        axis, value, lower = tree[node]
-        offset = centers[balls, axis] - value
-        across = gaps.copy()
-        across[:, axis] = offset**2
-        crosses = across.sum(axis=1) <= limits[balls]
-        for child, inside in ((lower, offset < 0), (lower + 1, offset >= 0)):
-            goes = inside | crosses
-            pending.append((child, balls[goes], np.where(inside[:, None], gaps, across)[goes]))
+    axis: np.ndarray
+    value: np.ndarray
+    lower: np.ndarray
+
+    @classmethod
+    def grow(cls, points: np.ndarray, leaf_size: int, fewest: int) -> "Tree":
+        """Halve the points until about ``leaf_size`` are left, never leaving under ``fewest``."""
+        leaf = (0, 0.0, 0)
+        nodes, pending = [leaf], [(0, points)]
+        while pending:
+            node, members = pending.pop()
+            if len(members) > leaf_size and (cut := _middle_cut(members, fewest)):
+                axis, value, lower = nodes[node] = (*cut, len(nodes))
+                nodes += [leaf, leaf]
+                below = members[:, axis] < value
+                pending += [(lower, members[below]), (lower + 1, members[~below])]
+        return cls(*map(np.array, zip(*nodes)))
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf in which each point lies."""
+        nodes = np.zeros(len(points), np.int32)
+        while len(rows := np.flatnonzero(self.lower[nodes])):
+            at = nodes[rows]
+            nodes[rows] = self.lower[at] + (points[rows, self.axis[at]] >= self.value[at])
+        return nodes
+
+    def members(self, points: np.ndarray) -> dict[int, np.ndarray]:
+        """The numbers of the points in each leaf that has any."""
+        leaves = self.leaves(points)
+        order = np.argsort(leaves)
+        occupied, starts = np.unique(leaves[order], return_index=True)
+        return dict(zip(occupied.tolist(), np.split(order, starts[1:])))
+
+    def touched(self, centers: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the numbers of the balls that reach into it.
+
+        ``gaps`` holds the squared distance, along each axis, from a ball's centre to a node's box.
+        """
+        limits = (radii * _SLACK) ** 2
+        pending = [(0, np.arange(len(centers)), np.zeros_like(centers))]
+        while pending:
+            node, balls, gaps = pending.pop()
+            axis, lower = self.axis[node], int(self.lower[node])
+            if not lower:
+                yield node, balls
+                continue
+            offset = centers[balls, axis] - self.value[node]
+            gaps_across = gaps.copy()
+            gaps_across[:, axis] = offset**2
+            crosses = gaps_across.sum(axis=1) <= limits[balls]
+            for child, inside in ((lower, offset < 0), (lower + 1, offset >= 0)):
+                if (goes := inside | crosses).any():
+                    child_gaps = np.where(inside[goes, None], gaps[goes], gaps_across[goes])
+                    pending.append((child, balls[goes], child_gaps))
+
+
+class Matches(NamedTuple):
+    """Pairs of a query's number and a point's id with the distance between the two."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    distances: np.ndarray
 
 
 def nearest(
@@ -77,29 +89,45 @@ def nearest(
     query_ids: np.ndarray,
     radii: np.ndarray,
     count: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``count`` nearest other points within its radius, by distance and then id.
-
-    Returns the query numbers, point ids and distances of the matches, sorted in that way.
-    """
-    tree = grow(points, BLOCK_POINTS, count + 1)
-    blocks = dict(reach(tree, points))
+) -> Matches:
+    """Each query's ``count`` nearest other points within its radius, by distance and then id."""
+    if not len(queries):
+        return Matches(np.zeros(0, int), query_ids, radii)
+    tree = Tree.grow(points, BLOCK_POINTS, count + 1)
+    blocks = tree.members(points)
+
+    # The block in which a query lies shows how far it has to look at most.
     radii = radii.copy()
-    for leaf, asking in reach(tree, queries):
+    for leaf, asking in tree.members(queries).items():
         if len(blocks[leaf]) > count:
             distances = _distances(queries[asking], points[blocks[leaf]])
             radii[asking] = np.minimum(radii[asking], np.partition(distances, count)[:, count])
 
-    matches = []
-    for leaf, asking in reach(tree, queries, radii):
-        distances = _distances(queries[asking], points[blocks[leaf]])
-        rows, columns = np.nonzero(distances <= radii[asking, None])
-        matches.append((asking[rows], point_ids[blocks[leaf][columns]], distances[rows, columns]))
-    owners, ids, distances = map(np.concatenate, zip(*matches))
-    order = np.lexsort((ids, distances, owners))
-    order = order[ids[order] != query_ids[owners[order]]]
-    order = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < count]
-    return owners[order], ids[order], distances[order]
+    within = []
+    for leaf, asking in tree.touched(queries, radii):
+        ids, distances = point_ids[blocks[leaf]], _distances(queries[asking], points[blocks[leaf]])
+        is_match = (distances <= radii[asking, None]) & (ids != query_ids[asking, None])
+        rows, columns = np.nonzero(is_match)
+        within.append(Matches(asking[rows], ids[columns], distances[rows, columns]))
+    return _closest(Matches(*map(np.concatenate, zip(*within))), count)
+
+
+def _closest(matches: Matches, count: int) -> Matches:
+    order = np.lexsort((matches.ids, matches.distances, matches.queries))
+    queries = matches.queries[order]
+    place_in_query = np.arange(len(order)) - np.searchsorted(queries, queries)
+    return Matches(*[part[order[place_in_query < count]] for part in matches])
+
+
+def _middle_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:
+    """The axis and value of the most even cut along the widest axis that allows one."""
+    for axis in np.argsort(-points.var(axis=0)):
+        values = np.sort(points[:, axis])
+        places = 1 + np.flatnonzero(values[1:] > values[:-1])
+        places = places[(places >= fewest) & (places <= len(values) - fewest)]
+        if len(places):
+            return int(axis), float(values[places[np.abs(2 * places - len(values)).argmin()]])
+    return None
 
 
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:

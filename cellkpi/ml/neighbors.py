@@ -5,6 +5,7 @@ every row's own cell, which limits how far away its neighbours can be. A second
 only to those other cells that lie within this limit. The result does not depend on the sample.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -125,18 +126,18 @@ class _Cells:
         labels, points = sample["label"].to_numpy(), as_numpy(sample["point"], width)
         # Every cell holds more than ``count`` sampled rows, so each row finds a limit at home.
         self.trees = {
-            label: kdtree.grow(points[labels == label], SAMPLES_PER_CELL, count + 1)
-            for label in set(labels)
+            label: kdtree.Tree.grow(points[labels == label], SAMPLES_PER_CELL, count + 1)
+            for label, sampled in Counter(labels).items()
+            if sampled > count
         }
 
     def homes(self, label: pa.Array, point: pa.Array) -> pa.Array:
         """Each row's own cell. A class too small to be cut has only cell 0."""
         labels, points = label.to_numpy(zero_copy_only=False), as_numpy(point, self.width)
         homes = np.zeros(len(labels), np.int32)
-        for name in set(labels):
-            members = np.flatnonzero(labels == name)
-            for cell, inside in kdtree.reach(self.trees.get(name, {}), points[members]):
-                homes[members[inside]] = cell
+        for name, tree in self.trees.items():
+            members = labels == name
+            homes[members] = tree.leaves(points[members])
         return pa.array(homes)
 
     def search_at_home(self, residents: pa.Table) -> pa.Table:
@@ -144,9 +145,9 @@ class _Cells:
         size, tree = len(residents), self.trees.get(residents["label"][0].as_py())
         matches = self._matches(residents, residents, np.full(size, np.inf))
         rows, cells = np.zeros(0, int), np.zeros(0, np.int32)
-        if tree:
+        if tree is not None:
             radii = self.thoroughness * as_numpy(matches["distances"], self.count)[:, -1]
-            touched = dict(kdtree.reach(tree, as_numpy(residents["point"], self.width), radii))
+            touched = dict(tree.touched(as_numpy(residents["point"], self.width), radii))
             rows = np.concatenate(list(touched.values()))
             cells = np.repeat(np.array(list(touched), np.int32), list(map(len, touched.values())))
         order = np.argsort(rows)
@@ -159,19 +160,17 @@ class _Cells:
         return pa.table(self._matches(guests, residents, guests["radius"].to_numpy()))
 
     def _matches(self, queries: pa.Table, residents: pa.Table, radii: np.ndarray) -> dict:
-        owners, ids, distances = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
-        if len(queries):
-            owners, ids, distances = kdtree.nearest(
-                as_numpy(residents["point"], self.width),
-                residents["id"].to_numpy(),
-                as_numpy(queries["point"], self.width),
-                queries["id"].to_numpy(),
-                radii,
-                self.count,
-            )
+        found = kdtree.nearest(
+            as_numpy(residents["point"], self.width),
+            residents["id"].to_numpy(),
+            as_numpy(queries["point"], self.width),
+            queries["id"].to_numpy(),
+            radii,
+            self.count,
+        )
         return {
             "id": queries["id"],
             "label": queries["label"],
-            "ids": as_lists(ids, owners, len(queries)),
-            "distances": as_lists(distances, owners, len(queries)),
+            "ids": as_lists(found.ids, found.queries, len(queries)),
+            "distances": as_lists(found.distances, found.queries, len(queries)),
         }

@@ -87,5 +87,9 @@ def build_star_schema(spark: SparkSession, source: str, target: str | None = Non
 
 
 def _store_towers(output: Output, listings: DataFrame, codes: DataFrame) -> DataFrame:
-    output.report("repeated_codes", code_listings(codes).where(F.col("lookup_rows") > 1))
-    return output.table(TOWERS.name, dim_tower(listings, codes))
+    towers, _ = run_concurrently(
+        output.spark,
+        lambda: output.table(TOWERS.name, dim_tower(listings, codes)),
+        lambda: output.report("repeated_codes", code_listings(codes).where("lookup_rows > 1")),
+    )
+    return towers

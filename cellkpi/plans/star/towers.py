@@ -10,8 +10,8 @@ from cellkpi.sources.tables import read_table, read_tables
 
 def read_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all tower files in the folder."""
-    files = {table.name: read_table(spark, folder, table) for table in TOWER_FILES}
-    return towers.stack_listings(files)
+    files = read_tables(spark, folder, *TOWER_FILES)
+    return towers.stack_listings({table.name: rows for table, rows in zip(TOWER_FILES, files)})
 
 
 def union_tower_files(spark: SparkSession, source: str) -> DataFrame:
