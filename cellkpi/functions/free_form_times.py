@@ -7,11 +7,11 @@ was written. A text without a whole date is never completed by a guess.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellkpi.functions.literals import texts
-from cellkpi.functions.timestamps import DAY, MONTH, SHORT_YEAR, YEAR, TimeForm, parse_timestamp
+from cellkpi.functions.timestamps import DAY, MONTH, SHORT_YEAR, YEAR, TimeForm
 
 MONTH_NAMES = (
     "january",
@@ -31,12 +31,15 @@ MONTH_NAMES = (
 _MONTH_WORD = "(?<![a-z])({})(?![a-z])".format(
     "|".join([*MONTH_NAMES, "sept", *[name[:3] for name in MONTH_NAMES]])
 )
+# Weekdays, joining words and the endings of ordinals say nothing about the time.
 _FILLER = (
     r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|at|of|on|the)\b"
     r"|(?<=\d)(?:st|nd|rd|th)\b"
 )
+# A date and time without separators, as in 20240201T075029.
 _PACKED = r"\A(\d{8})[t _]?(\d\d)(\d\d)(\d\d)(?!\d)"
 _ZONE = r"(?:\s?(?:z|utc|gmt)\b)?(?:\s?[+-]\d\d(?::?\d\d)?(?!\S))?"
+# Hour, minute, second and the a or p of a 12-hour clock. An hour alone needs that letter.
 _CLOCK = (
     r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?=:\d\d|\s?[ap]\.?m\b)"
     rf"(?::(\d\d)(?::(\d\d(?:\.\d+)?))?)?(?![\d:])(?:\s?([ap])\.?m\b\.?)?{_ZONE}"
@@ -54,22 +57,10 @@ GUESSED_FORMS = (
 )
 
 
-def guess_times(rows: DataFrame, text: str = "ts_text") -> DataFrame:
-    """Add ``ts``, how it was found (``listed``, ``guessed`` or ``unreadable``) and the guess."""
+def guess_time(text: Column | str) -> Column:
+    """A struct of ``ts``, the time that a text seems to name, and the ``order`` of its date."""
     lowered = F.regexp_replace(F.lower(F.trim(text)), _PACKED, "$1 $2:$3:$4")
-    guess = _using(F.regexp_replace(lowered, _FILLER, " "), _guess)
-    is_listed, is_guessed = F.isnotnull("_listed"), F.isnotnull("_guess.ts")
-    method = F.when(is_listed, "listed").when(is_guessed, "guessed").otherwise("unreadable")
-    return (
-        rows.withColumn("_listed", parse_timestamp(text))
-        .withColumn("_guess", F.when(~is_listed, guess))
-        .select(
-            *rows.columns,
-            F.coalesce("_listed", "_guess.ts").alias("ts"),
-            method.alias("parse_method"),
-            F.when(is_guessed, F.col("_guess.order")).alias("guessed_order"),
-        )
-    )
+    return _using(F.regexp_replace(lowered, _FILLER, " "), _guess)
 
 
 def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
@@ -78,8 +69,6 @@ def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
 
 
 def _guess(text: Column) -> Column:
-    """The time that a lower-case text names, and the order in which it gives the date."""
-
     def dates(words: Column) -> Column:
         return F.array(*[F.to_date(form.read(words)) for form in GUESSED_FORMS])
 

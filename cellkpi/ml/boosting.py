@@ -18,7 +18,7 @@ from cellkpi.runtime.concurrency import map_concurrently
 from cellkpi.runtime.partitions import task_count
 from cellkpi.runtime.workspace import Output, checkpoint, scratch
 
-ROWS_PER_TASK = (50_000, 2_000_000)
+ROWS_PER_TASK = (10_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,9 @@ def train_classifier(
     classes = list(sizes)
     if not classes:
         raise ValueError("There are no complete rows to train on.")
+    tasks = task_count(spark, sum(sizes.values()), ROWS_PER_TASK, sharing=len(classes))
     # MLlib samples its bin edges by partition, so a repeatable model needs a fixed layout.
-    laid_out = rows.repartition(task_count(spark, sum(sizes.values()), ROWS_PER_TASK), *features)
+    laid_out = rows.repartition(tasks, *features)
     examples = checkpoint(
         VectorAssembler(inputCols=list(features), outputCol="features")
         .transform(laid_out.sortWithinPartitions(*features, label))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellkpi.functions.draws import SEED
+from cellkpi.functions.free_form_times import guess_time
 from cellkpi.functions.missing import nan_to_null
 from cellkpi.functions.numeric import clip
 from cellkpi.functions.rules import NO_INTERFERENCE
@@ -29,16 +30,34 @@ MEASURE_NAMES = {
 }
 
 
-def timed_calls(calls: DataFrame) -> DataFrame:
-    """The calls whose time can be read, with that time as ``ts``."""
+def timed_calls(calls: DataFrame, guess_formats: bool = False) -> DataFrame:
+    """The calls with a time, as ``ts``, in a listed format or optionally in a guessed one."""
+    time = parse_timestamp("ts_text")
+    if guess_formats:
+        time = F.coalesce(time, guess_time("ts_text")["ts"])
     # A filter would be pushed below a plain projection and parse every text a second time.
-    parsed = calls.withColumn("ts", F.explode_outer(F.array(parse_timestamp("ts_text"))))
-    return parsed.where(F.col("ts").isNotNull())
+    return calls.withColumn("ts", F.explode_outer(F.array(time))).where(F.isnotnull("ts"))
+
+
+def guess_times(calls: DataFrame) -> DataFrame:
+    """Add ``ts``, how it was found (``listed``, ``guessed`` or ``unreadable``) and the guess."""
+    is_listed, is_guessed = F.isnotnull("_listed"), F.isnotnull("_guess.ts")
+    method = F.when(is_listed, "listed").when(is_guessed, "guessed").otherwise("unreadable")
+    return (
+        calls.withColumn("_listed", parse_timestamp("ts_text"))
+        .withColumn("_guess", F.when(~is_listed, guess_time("ts_text")))
+        .select(
+            *calls.columns,
+            F.coalesce("_listed", "_guess.ts").alias("ts"),
+            method.alias("parse_method"),
+            F.when(is_guessed, F.col("_guess.order")).alias("guessed_order"),
+        )
+    )
 
 
-def clean(calls: DataFrame) -> DataFrame:
+def clean(calls: DataFrame, guess_formats: bool = False) -> DataFrame:
     """The timed calls under their warehouse names, numbered from 1 in source order."""
-    kept = timed_calls(calls).select(
+    kept = timed_calls(calls, guess_formats).select(
         "src_ord",
         "ts",
         "user_id",

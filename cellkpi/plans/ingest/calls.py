@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellkpi.functions.timestamps import day_name, parse_timestamp
-from cellkpi.operators.calls import clean
-from cellkpi.operators.free_form_times import guess_times
+from cellkpi.operators.calls import clean, guess_times
 from cellkpi.schemas import CALLS
 from cellkpi.sources.tables import read_table
 

@@ -53,18 +53,23 @@ def build_dim_environment(spark: SparkSession, source: str, target: str | None =
     return Output.of(spark, target, "star").table(ENVIRONMENTS.name, environments)
 
 
-def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_star_schema(
+    spark: SparkSession, source: str, target: str | None = None, guess_formats: bool = False
+) -> DataFrame:
     """Store the fact table and its four dimensions, and return the fact.
 
     Load is relative to the longest of all calls, so this is always a full rebuild. The stored fact
     also keeps each call's time, which the charts and forecasts need. Table sizes, interference
-    shares and cause counts are reported beside the tables.
+    shares and cause counts are reported beside the tables. Calls whose time has none of the listed
+    formats are dropped, unless ``guess_formats`` recovers it.
     """
     output = Output.of(spark, target, "star")
     listings = read_listings(spark, source)
     codes, raw_calls, rf_signals = read_tables(spark, source, OPERATOR_CODES, CALLS, RF_SIGNALS)
     towers, calls = run_concurrently(
-        spark, lambda: _store_towers(output, listings, codes), lambda: stage(clean(raw_calls))
+        spark,
+        lambda: _store_towers(output, listings, codes),
+        lambda: stage(clean(raw_calls, guess_formats)),
     )
     labelled, *small_dimensions = run_concurrently(
         spark,

@@ -15,7 +15,7 @@ from cellkpi.functions.csv_text import split_fields
 from cellkpi.functions.draws import standard_normal, uniform
 from cellkpi.functions.numeric import clip, quantile_bucket, round_numeric
 from cellkpi.functions.timestamps import parse_timestamp, start_of_hour
-from cellkpi.operators.free_form_times import guess_times
+from cellkpi.operators.calls import guess_times
 from cellkpi.runtime.local import local_frame
 
 

@@ -1,6 +1,7 @@
 """Reading and writing: CSV files, the shared folder, warehouses and the upsert table."""
 
 import csv
+import tempfile
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -93,10 +94,20 @@ def test_preview_shows_the_first_rows_of_each_source(spark, awkward_data):
     assert shown["operator_codes", 3] == '{"mcc":404,"mnc":2,"operator_name":null,"circle":"South"}'
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    def session(master: str, settings: dict) -> SimpleNamespace:
+        folders = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        )
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:/a"})) == "hdfs:/a"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session("yarn", {}))
+    local = session("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) == str(next(tmp_path.iterdir()))
 
 
 def test_loading_replaces_the_warehouse_and_opens_it(spark, small_data, awkward_data, tmp_path):

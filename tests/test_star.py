@@ -13,7 +13,7 @@ import pytest
 
 from cellkpi.ml.boosting import Boosting
 from cellkpi.ml.forecaster import Training
-from cellkpi.operators.calls import with_load
+from cellkpi.operators.calls import clean, with_load
 from cellkpi.operators.impute import impute_category, impute_foreign_key, impute_numeric
 from cellkpi.plans import refresh
 from cellkpi.plans.star import features
@@ -22,7 +22,8 @@ from cellkpi.plans.star.towers import upsert_towers
 from cellkpi.plans.star.warehouse import check_warehouse_keys
 from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output
-from cellkpi.schemas import RAW_HEADERS, RAW_SOURCES, STAR_TABLES
+from cellkpi.schemas import CALLS, RAW_HEADERS, RAW_SOURCES, STAR_TABLES
+from cellkpi.sources.tables import read_table
 from cellkpi.statements import statement
 from tests.support import assert_matches_statement, assert_same_rows, database, tuples
 
@@ -86,6 +87,12 @@ def test_load_is_relative_to_the_largest_duration_and_bandwidth(spark):
     assert loads([(0, 1e6), (-1, 1e6)]) == [None, None]
 
 
+def test_guessing_formats_keeps_the_calls_with_a_month_name(spark, awkward_data):
+    calls = read_table(spark, awkward_data, CALLS)
+    gained = clean(calls, guess_formats=True).count() - clean(calls).count()
+    assert gained == calls.where("ts_text = '1 Mar 2024'").count() > 0
+
+
 def test_the_fact_is_made_of_its_parts(spark, awkward_data, as_if_large, tmp_path):
     fact = build_star_schema(spark, awkward_data, str(tmp_path / "star"))
     sql = database(awkward_data)
