@@ -74,13 +74,7 @@ def stratified_split(
         sizes[name] += size
     quotas = holdout_quotas(sizes, test_share)
 
-    open_places, last_bands, last_places, sorted_rows = dict(quotas), {}, [], 0
-    for name, number, size in sorted(counts):
-        if 0 < open_places[name] <= size:
-            last_bands[name] = number
-            last_places.append(sorted_rows + open_places[name])
-            sorted_rows += size
-        open_places[name] -= size
+    last_bands, last_places = _where_quotas_end(sorted(counts), quotas)
     lots = rows.where(band == per_class(label, last_bands)).select(label, lot.alias("_lot"), key)
     placed = number_rows(checkpoint(lots), lots.columns, "_place")
     last = placed.where(F.col("_place").isin(last_places)).collect()
@@ -94,3 +88,17 @@ def stratified_split(
             "split_name": F.when(held_out, "test").otherwise("train"),
         }
     )
+
+
+def _where_quotas_end(
+    counts: Sequence[tuple[str, int, int]], quotas: Mapping[str, int]
+) -> tuple[dict[str, int], list[int]]:
+    """The band of each class's last test row, and these rows' places among those bands' rows."""
+    open_places, bands, places, rows_before = dict(quotas), {}, [], 0
+    for name, band, size in counts:
+        if 0 < open_places[name] <= size:
+            bands[name] = band
+            places.append(rows_before + open_places[name])
+            rows_before += size
+        open_places[name] -= size
+    return bands, places

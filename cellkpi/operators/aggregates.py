@@ -14,7 +14,7 @@ SKETCH_REGISTER_BITS = 14
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
-    """One aggregate over a whole table, usable as a value in any other frame."""
+    """One aggregate over a whole table as a subquery, computed when it is first needed."""
     return rows.agg(aggregate).scalar()
 
 

@@ -153,11 +153,15 @@ def with_previous(
     """
     ranges = _Ranges.of(rows, [*group, *order, *values], order[-1], at_most)
     within = Window.partitionBy(*group, "_range").orderBy(*order)
-    cut = F.get(ranges.cuts(), F.col("_range") - 1)
 
-    def fields(names: Sequence[str]) -> Column:
-        return F.struct(*[cut[name].alias(name) for name in names])
+    def of_cut(names: Sequence[str]) -> Column:
+        return F.struct(*[F.col("_cut")[name].alias(name) for name in names])
 
-    carried = F.when(cut.isNotNull() & (fields(group) == F.struct(*group)), fields(values))
-    previous = F.coalesce(F.lag(F.struct(*values)).over(within), carried)
-    return ranges.one_per_task(ranges.place(rows)).withColumn("previous", previous).drop("_range")
+    group_goes_on = F.isnotnull("_cut") & (of_cut(group) == F.struct(*group))
+    return (
+        ranges.one_per_task(ranges.place(rows))
+        .withColumn("previous", F.lag(F.struct(*values)).over(within))
+        .withColumn("_cut", F.get(ranges.cuts(), F.col("_range") - 1))
+        .withColumn("previous", F.coalesce("previous", F.when(group_goes_on, of_cut(values))))
+        .drop("_range", "_cut")
+    )

@@ -61,7 +61,7 @@ def forecast_loss_history(spark: SparkSession, source: str, target: str | None =
     The forecaster is trained first if none is saved.
     """
     run = NETWORK_FORECASTERS.trained(spark, source, target, train_drop_forecaster)
-    return run.read("loss_history")
+    return run.read("loss_history").orderBy("epoch")
 
 
 def _train_and_test(

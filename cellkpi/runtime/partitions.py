@@ -1,6 +1,7 @@
 """Dividing work: among tasks, and into consecutive batches."""
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_SHUFFLE_SETTING_LOCK = threading.Lock()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,12 +21,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Give the session that number of shuffle partitions for a moment; None keeps its own."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_SETTING, partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_SETTING, usual)
+    with _SHUFFLE_SETTING_LOCK:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_SETTING, usual)
 
 
 def task_count(

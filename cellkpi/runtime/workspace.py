@@ -14,6 +14,9 @@ from cellkpi.runtime.concurrency import map_concurrently
 
 LOGGED_ROWS = 40
 
+# Resuming relies on the marker of a finished write, which some clusters switch off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 log = logging.getLogger("cellkpi")
 
 
@@ -95,7 +98,7 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table in place of any earlier one, and return what was stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.option(_MARK_SUCCESS, True).parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def tables(self, tables: Mapping[str, DataFrame]) -> None:

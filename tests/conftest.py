@@ -5,16 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from cellkpi.operators import joins, ordering
 from cellkpi.runtime.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session that retries a failed task once, in a zone with daylight saving time."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
@@ -60,8 +60,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Send small tables down the paths of large ones: many key ranges and salted joins."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", (5, 130))
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+def as_if_large(spark):
+    """Send small tables down the paths of large ones until the test ends."""
+    with large_table_paths(spark):
+        yield

@@ -1,16 +1,19 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cellkpi.operators import joins, ordering
 from cellkpi.schemas import READINGS, Table
 from cellkpi.statements import statement
 
@@ -39,6 +42,19 @@ ORDINARY_READING = {
 }
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Treat small tables like large ones: many key ranges, no broadcasts and salted joins."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "ROWS_PER_RANGE", (5, 130))
+        patch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def write_table(folder: Path, table: Table, records: Iterable[Mapping]) -> str:
     """Store records as a table in the folder. Keys count from 1, and absent values are null."""
     key = table.schema.names[0]

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from cellkpi.operators.joins import fits_broadcast, lookup
 from cellkpi.operators.ordering import number_rows, rank_rows, running_total, with_previous
 from cellkpi.runtime.local import collect_bounded, local_frame
 from cellkpi.runtime.partitions import cut_batches
+from cellkpi.runtime.workspace import stage
 from tests.support import assert_same_rows, tuples
 
 SIZE = 3_000
@@ -84,6 +86,22 @@ def test_a_hot_key_is_spread_over_tasks(spark, rows, configure):
     assert largest_task_share(rank_rows(rows, ["name"], "rank", "id")) < 0.2
 
 
+def test_retried_tasks_change_nothing(rows):
+    def fail_at_first(batches):
+        for batch in batches:
+            yield batch
+            task = TaskContext.get()
+            if task.partitionId() == 1 and task.attemptNumber() == 0:
+                raise RuntimeError("lost")
+
+    def unreliable(frame):
+        return frame.mapInArrow(fail_at_first, frame.schema)
+
+    expected = tuples(number_rows(rows, ["name", "id"], "n"))
+    retried = stage(unreliable(number_rows(unreliable(rows), ["name", "id"], "n")))
+    assert_same_rows(tuples(retried), expected)
+
+
 def test_broadcast_check_counts_bytes_not_rows(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert fits_broadcast(local_frame(spark, [("a",)] * 20, "text string"))

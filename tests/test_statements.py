@@ -1,25 +1,37 @@
 """Every job that SQL can state is compared with its statement."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from cellkpi.jobs import all_jobs
 from cellkpi.statements import statement_names
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, large_table_paths
 
 JOBS = all_jobs()
 STATED = [name for name in statement_names() if name in JOBS]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_on_ordinary_tables(spark, small_data, name, capsys):
-    result = JOBS[name](spark, small_data)
-    assert_matches_statement(result, name, small_data)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+@pytest.fixture(scope="module", params=["small_data", "awkward_data"])
+def comparisons(request, spark):
+    """The comparison of each selected job. They run side by side, as each leaves cores idle."""
+    source = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compare(name: str):
+        result = JOBS[name](spark, source)
+        assert_matches_statement(result, name, source)
+        return result
+
+    paths = large_table_paths(spark) if request.param == "awkward_data" else nullcontext()
+    with paths, ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_on_awkward_tables(spark, awkward_data, as_if_large, name):
-    assert_matches_statement(JOBS[name](spark, awkward_data), name, awkward_data)
+def test_job_matches_its_statement_with_a_sound_plan(comparisons, name, capsys):
+    comparisons[name].result().explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
