@@ -12,7 +12,6 @@ from cellkpi.functions.timestamps import parse_timestamp
 from cellkpi.operators.aggregates import measured, value_counts
 from cellkpi.operators.impute import impute_category, impute_foreign_key, impute_numeric
 from cellkpi.operators.joins import lookup
-from cellkpi.operators.ordering import number_rows
 
 # The narrowest and widest channel in Hz, and the points of load that duration and a narrow
 # channel can each contribute.
@@ -56,8 +55,8 @@ def guess_times(calls: DataFrame) -> DataFrame:
 
 
 def clean(calls: DataFrame, guess_formats: bool = False) -> DataFrame:
-    """The timed calls under their warehouse names, numbered from 1 in source order."""
-    kept = timed_calls(calls, guess_formats).select(
+    """The timed calls with their measures under warehouse names, and NaN as null."""
+    return timed_calls(calls, guess_formats).select(
         "src_ord",
         "ts",
         "user_id",
@@ -67,8 +66,6 @@ def clean(calls: DataFrame, guess_formats: bool = False) -> DataFrame:
         "call_type",
         "call_direction",
     )
-    numbered = number_rows(kept, ["src_ord"], "reading_id", cut_from=calls)
-    return numbered.select("reading_id", *kept.columns)
 
 
 def interference_shares(rf_signals: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joining a large table to a lookup table when one key may hold much of the large one."""
 
+import math
 import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,30 +30,34 @@ def lookup(
     no key can be frequent, a ``spread_by`` of None saves looking for them.
     """
     other = table.withColumnsRenamed({key: f"_other_{key}" for key in on})
-    keys = list(on)
-    if fits_broadcast(table):
+    keys, share = list(on), broadcast_share(table)
+    if share <= 1:
         other = F.broadcast(other)
-    elif spread_by is not None:
-        rows, other = _salted(rows, other, on, spread_by)
-        keys.append("_salt")
+    else:
+        if spread_by is not None:
+            rows, other = _salted(rows, other, on, spread_by)
+            keys.append("_salt")
+        # If each task's part of the table is small, the many rows need not be sorted to meet it.
+        if share <= shuffle_partitions(rows.sparkSession):
+            other = other.hint("shuffle_hash")
     matches = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
     return rows.join(other, matches, "left").drop("_salt", *[f"_other_{key}" for key in keys])
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the table's rows stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+def broadcast_share(table: DataFrame) -> float:
+    """The table's measured size as a multiple of ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
     limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
     if limit <= 0:
-        return False
+        return math.inf
     varying = [
         F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         for field in table.schema
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
     ]
     row_bytes = sum(varying, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) / limit
 
 
 def _salted(

@@ -6,7 +6,8 @@ what a row needs to know about earlier ranges is looked up in another literal. T
 balances the work: results are exact and never depend on it.
 
 Keys sort ascending with nulls first. The input is scanned more than once, so it must give the
-same rows each time; checkpoint it first if it is costly or holds sums of doubles.
+same rows each time; checkpoint it first if it is costly or holds sums of doubles. Giving
+``at_most``, an upper bound on the number of rows, saves the scan that counts them.
 """
 
 from collections.abc import Sequence
@@ -94,17 +95,21 @@ def _total_before(placed: DataFrame, weight: Column, ranges: int) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, cut_from: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    at_most: int | None = None,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows from 1 without gaps by a unique ``order``.
 
-    ``cut_from`` is a cheaper frame with much the same keys, such as the rows before a filter.
+    ``same_keys`` is a cheaper frame with exactly these keys, such as the rows before a lookup.
     """
-    ranges = _Ranges.of(rows if cut_from is None else cut_from, order)
-    placed = ranges.place(rows)
+    keys = rows if same_keys is None else same_keys
+    ranges = _Ranges.of(keys, order, at_most=at_most)
     within = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    number = _total_before(placed, F.lit(1), ranges.count) + within + 1
-    in_order = ranges.one_per_task(placed).sortWithinPartitions(*order)
+    number = _total_before(ranges.place(keys), F.lit(1), ranges.count) + within + 1
+    in_order = ranges.one_per_task(ranges.place(rows)).sortWithinPartitions(*order)
     return in_order.withColumn(name, number).drop("_range")
 
 
@@ -149,7 +154,6 @@ def with_previous(
 
     The last column of ``order`` must be unique. A large group spans many ranges. Cut points are
     whole rows, so the row before a range's first is its lower cut point and needs no second pass.
-    ``at_most``, an upper bound on the number of rows, saves counting them.
     """
     ranges = _Ranges.of(rows, [*group, *order, *values], order[-1], at_most)
     within = Window.partitionBy(*group, "_range").orderBy(*order)

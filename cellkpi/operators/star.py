@@ -10,6 +10,7 @@ from cellkpi.operators.aggregates import number_by_first_seen
 from cellkpi.operators.calls import with_bandwidth, with_interference, with_load, with_tower
 from cellkpi.operators.handovers import with_handover_rate
 from cellkpi.operators.joins import lookup
+from cellkpi.operators.ordering import number_rows
 from cellkpi.operators.towers import OPERATOR
 from cellkpi.schemas import CAUSE, READINGS
 
@@ -45,16 +46,25 @@ def labelled_calls(calls: DataFrame, rf_signals: DataFrame, seed: int = SEED) ->
     return featured.withColumn(CAUSE, degradation_cause())
 
 
-def fact_rf_readings(
-    labelled: DataFrame,
+def with_dimension_keys(
+    calls: DataFrame,
     towers: DataFrame,
     operators: DataFrame,
     dates: DataFrame,
     environments: DataFrame,
     seed: int = SEED,
 ) -> DataFrame:
-    """The labelled calls with the keys of the four dimensions. Each keeps its time as ``ts``."""
-    fact = labelled.withColumn("full_date", F.to_date("ts"))
-    fact = lookup(fact, dates.select("full_date", "date_id"), ["full_date"], spread_by="src_ord")
-    fact = lookup(fact, environments, ["environment_type"], spread_by="src_ord")
-    return with_tower(fact, towers, operators, seed).select(*READINGS.schema.names)
+    """Clean calls with the ids of their day and environment and of a drawn tower and operator."""
+    keyed = calls.withColumn("full_date", F.to_date("ts"))
+    keyed = lookup(keyed, dates.select("full_date", "date_id"), ["full_date"], spread_by="src_ord")
+    keyed = lookup(keyed, environments, ["environment_type"], spread_by="src_ord")
+    return with_tower(keyed.drop("full_date"), towers, operators, seed)
+
+
+def fact_rf_readings(enriched: DataFrame, calls: DataFrame) -> DataFrame:
+    """The fact table from the clean ``calls``, once they are ``enriched`` with labels and keys.
+
+    Numbering comes last and leaves the rows in source order, so readers can skip by id and time.
+    """
+    numbered = number_rows(enriched, ["src_ord"], "reading_id", same_keys=calls)
+    return numbered.select(*READINGS.schema.names)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellkpi.functions.timestamps import day_name, parse_timestamp
 from cellkpi.operators.calls import clean, guess_times
+from cellkpi.operators.ordering import number_rows
 from cellkpi.schemas import CALLS
 from cellkpi.sources.tables import read_table
 
@@ -28,4 +29,7 @@ def parse_free_form_timestamps(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_calls(spark: SparkSession, source: str) -> DataFrame:
     """Keep the calls with a readable time, numbered in source order and under warehouse names."""
-    return clean(read_table(spark, source, CALLS))
+    calls = read_table(spark, source, CALLS)
+    kept = clean(calls)
+    numbered = number_rows(kept, ["src_ord"], "reading_id", at_most=calls.count())
+    return numbered.select("reading_id", *kept.columns)

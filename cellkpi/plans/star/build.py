@@ -10,6 +10,7 @@ from cellkpi.operators.joins import stack
 from cellkpi.operators.towers import code_listings, dim_tower
 from cellkpi.plans.star.towers import read_listings
 from cellkpi.runtime.concurrency import run_concurrently
+from cellkpi.runtime.partitions import spread
 from cellkpi.runtime.workspace import Output, stage
 from cellkpi.schemas import (
     CALLS,
@@ -69,7 +70,7 @@ def build_star_schema(
     towers, calls = run_concurrently(
         spark,
         lambda: _store_towers(output, listings, codes),
-        lambda: stage(clean(raw_calls, guess_formats)),
+        lambda: stage(clean(spread(raw_calls), guess_formats)),
     )
     labelled, *small_dimensions = run_concurrently(
         spark,
@@ -78,7 +79,8 @@ def build_star_schema(
         lambda: output.table(DATES.name, star.dim_date(calls)),
         lambda: output.table(ENVIRONMENTS.name, star.dim_environment(calls)),
     )
-    fact = output.table(READINGS.name, star.fact_rf_readings(labelled, towers, *small_dimensions))
+    enriched = star.with_dimension_keys(labelled, towers, *small_dimensions)
+    fact = output.table(READINGS.name, star.fact_rf_readings(enriched, calls))
     sizes = stack(
         rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
         for table, rows in zip(STAR_TABLES, [towers, *small_dimensions, fact])

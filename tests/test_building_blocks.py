@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellkpi.operators.aggregates import estimated_distinct, exact_median
-from cellkpi.operators.joins import fits_broadcast, lookup
+from cellkpi.operators.joins import broadcast_share, lookup
 from cellkpi.operators.ordering import number_rows, rank_rows, running_total, with_previous
 from cellkpi.runtime.local import collect_bounded, local_frame
 from cellkpi.runtime.partitions import cut_batches
@@ -104,8 +104,20 @@ def test_retried_tasks_change_nothing(rows):
 
 def test_broadcast_check_counts_bytes_not_rows(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert fits_broadcast(local_frame(spark, [("a",)] * 20, "text string"))
-    assert not fits_broadcast(local_frame(spark, [("a" * 2_000,)], "text string"))
+    assert broadcast_share(local_frame(spark, [("a",)] * 20, "text string")) < 1
+    assert broadcast_share(local_frame(spark, [("a" * 2_000,)], "text string")) > 1
+
+
+@pytest.mark.parametrize(
+    ("size", "join"), [(20, "BroadcastHashJoin"), (200, "ShuffledHashJoin"), (900, "SortMergeJoin")]
+)
+def test_the_size_of_a_lookup_table_picks_the_join(spark, configure, capsys, size, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    table = spark.range(size).withColumn("twice", 2 * F.col("id"))
+    joined = lookup(spark.range(1_000), table, ["id"], spread_by="id")
+    joined.explain()
+    assert join in capsys.readouterr().out
+    assert sorted(tuples(joined)) == [(n, 2 * n if n < size else None) for n in range(1_000)]
 
 
 def test_exact_median(rows):
