@@ -7,12 +7,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from cellkpi.functions.literals import constant
 from cellkpi.runtime.partitions import shuffle_partitions
 
-# The most frequent keys are salted. Any other key then holds under 1/HOT_KEYS of the rows.
+# The most frequent keys are salted. Any other then holds about 1/HOT_KEYS of the rows at most.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 
@@ -51,13 +59,19 @@ def broadcast_share(table: DataFrame) -> float:
     limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
     if limit <= 0:
         return math.inf
-    varying = [
-        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-        for field in table.schema
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType))
-    ]
-    row_bytes = sum(varying, F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) / limit
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) / limit
+
+
+def _bytes(value: Column, data_type: DataType) -> Column | int:
+    """About what a value takes up in a hash table."""
+    if isinstance(data_type, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return _BYTES_PER_FIELD + 8 * F.zeroifnull(F.array_size(value))
+    if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
+        return _BYTES_PER_FIELD + F.zeroifnull(F.octet_length(value.cast("string")))
+    return _BYTES_PER_FIELD
 
 
 def _salted(
