@@ -17,13 +17,35 @@ from pyspark.sql import functions as F
 from cellkpi.ml.arrays import as_numpy
 from cellkpi.ml.coresets import coresets, squared_distances
 
-CELLS_PER_GROUP = 256
+LANDMARKS_PER_GROUP = 256
+RINGS_PER_LANDMARK = 16
 POINTS_PER_BLOCK = 256
 
 # Mean distances below this are what rounding leaves between equal standardised points.
 _NO_DISTANCE = 1e-6
 
 
+class _Landmarks:
+    """A few points of a group, to the nearest of which each of the others belongs.
+
+    The points far beyond a landmark are parted into rings that double in distance from the middle
+    of the group. Otherwise one extreme outlier would inflate the variance of a whole cell.
+    """
+
+    def __init__(self, points: np.ndarray) -> None:
+        self.points = np.unique(points, axis=0)
+        self.middle = np.median(self.points, axis=0)
+        radii = np.linalg.norm(self.points - self.middle, axis=1)
+        self.radii = np.maximum(radii, max(np.median(radii), _NO_DISTANCE))
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        """The number of each point's cell."""
+        nearest = squared_distances(points, self.points).argmin(axis=1)
+        farther = np.linalg.norm(points - self.middle, axis=1) / self.radii[nearest]
+        ring = np.log2(np.clip(farther, 1, 2 ** (RINGS_PER_LANDMARK - 1))).astype(int)
+        return nearest * RINGS_PER_LANDMARK + ring
+
+
 class _Cells(NamedTuple):
     counts: np.ndarray
     means: np.ndarray
@@ -64,18 +86,17 @@ def silhouettes(points: DataFrame, width: int, fits: int = 1) -> DataFrame:
 
 
 def _condense(members: DataFrame, width: int) -> dict[int, _Cells]:
-    """Gather all points of each group around the nearest of a few of them."""
+    """Gather all points of each group into the cells of its landmarks."""
     landmarks = {
-        group: np.unique(sample.points, axis=0)
-        for group, sample in coresets(members, width, CELLS_PER_GROUP).items()
+        group: _Landmarks(sample.points)
+        for group, sample in coresets(members, width, LANDMARKS_PER_GROUP).items()
     }
 
-    def nearest(own: int, block: np.ndarray) -> np.ndarray:
-        return squared_distances(block, landmarks[own]).argmin(axis=1)
-
     @F.arrow_udf("long")
     def cell(group: pa.Array, point: pa.Array) -> pa.Array:
-        return pa.array(_by_block(group, as_numpy(point, width), nearest).astype(np.int64))
+        points = as_numpy(point, width)
+        cells = _by_block(group, points, lambda own, block: landmarks[own].cells(block))
+        return pa.array(cells.astype(np.int64))
 
     axes = [F.col("point")[axis] for axis in range(width)]
     figures = (

@@ -53,7 +53,17 @@ def exact_silhouettes(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return np.array(scores)
 
 
-@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
+@pytest.fixture
+def heavy_tailed_data(tmp_path) -> str:
+    """Readings of which a few lie thousands of times as far out as the rest."""
+    random = np.random.default_rng(0)
+    causes = random.choice(["congestion", "distance"], 8_000, p=[0.05, 0.95])
+    points = random.standard_cauchy((len(causes), 4))
+    records = [{CAUSE: cause, **dict(zip(FEATURES, point))} for cause, point in zip(causes, points)]
+    return write_readings(tmp_path, records)
+
+
+@pytest.mark.parametrize("tables", ["medium_data", "awkward_data", "heavy_tailed_data"])
 def test_five_clusters_are_settled_and_cheap(spark, request, tables):
     source = request.getfixturevalue(tables)
     points = standardize(complete_readings(source)[FEATURES])
@@ -81,8 +91,11 @@ def test_cluster_counts_are_scored_by_their_true_silhouette(spark, small_data):
         assert fit.silhouette == pytest.approx(exact, abs=0.005)
 
 
-@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
-def test_silhouettes_of_causes_are_close_to_exact(spark, request, tables):
+@pytest.mark.parametrize(
+    ("tables", "allowed"),
+    [("medium_data", 0.005), ("awkward_data", 0.005), ("heavy_tailed_data", 0.01)],
+)
+def test_silhouettes_of_causes_are_close_to_exact(spark, request, tables, allowed):
     source = request.getfixturevalue(tables)
     readings = complete_readings(source)
     scores = exact_silhouettes(standardize(readings[FEATURES]), pd.factorize(readings[CAUSE])[0])
@@ -90,7 +103,7 @@ def test_silhouettes_of_causes_are_close_to_exact(spark, request, tables):
     found = jobs.silhouette_by_cause(spark, source).toPandas().set_index("cause")
     assert dict(found.readings) == {**by_cause.size(), "all": len(scores)}
     expected = {**by_cause.mean(), "all": scores.mean()}
-    assert dict(found.silhouette) == pytest.approx(expected, abs=0.005)
+    assert dict(found.silhouette) == pytest.approx(expected, abs=allowed)
 
 
 @pytest.mark.parametrize(
