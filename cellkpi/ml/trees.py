@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cellkpi.ml.arrays import as_numpy
 from cellkpi.runtime.local import collect_bounded, local_frame
-from cellkpi.schemas import MEASURES
+from cellkpi.runtime.workspace import Output, checkpoint
+from cellkpi.schemas import CAUSE_MODEL, MEASURES
 
 MAX_TREES = 20_000
+ENCODING = "label_encoding"
 
 
 class Node(NamedTuple):
@@ -86,6 +88,24 @@ def _leaves(tree: Tree, place: int, columns: np.ndarray) -> np.ndarray:
     return right + node.goes_left(columns) * (left - right)
 
 
+def save_classifier(output: Output, table: DataFrame) -> None:
+    """Store a table of trees, and before it the number that each of its causes had in training."""
+    table = checkpoint(table)
+    causes = collect_bounded(table.select("cause").distinct(), MAX_TREES, "causes")
+    numbered = enumerate(sorted(row.cause for row in causes))
+    output.table(ENCODING, local_frame(output.spark, numbered, "label_index long, cause string"))
+    output.table(CAUSE_MODEL.name, table)
+
+
+def load_classifier(output: Output) -> TreeEnsemble:
+    """Read what ``save_classifier`` stored, and make sure that its two parts belong together."""
+    model = TreeEnsemble.load(output.read(CAUSE_MODEL.name))
+    encoding = sorted(collect_bounded(output.read(ENCODING), MAX_TREES, "causes"))
+    if [row.cause for row in encoding] != model.causes:
+        raise ValueError(f"The trees in {output.folder} do not fit their labels. Train again.")
+    return model
+
+
 def predict_cause(model: TreeEnsemble, rows: DataFrame) -> DataFrame:
     """Add the ``predicted_cause`` with the highest ``margin``, and its softmax ``probability``."""
 

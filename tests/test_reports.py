@@ -7,8 +7,9 @@ import pytest
 
 from cellkpi.plans.reports import dashboard, network
 from cellkpi.plans.star.mobility import approx_users_per_tower
+from cellkpi.schemas import CALLS
 from cellkpi.statements import statement
-from tests.support import database, write_readings
+from tests.support import database, write_readings, write_table
 
 
 def test_towers_are_ranked_on_unrounded_means(spark, tmp_path):
@@ -71,3 +72,8 @@ def test_users_per_tower_are_close(spark, request, tables):
     )
     expected = [(*row[:2], pytest.approx(row[2], rel=0.03)) for row in sorted(exact.fetchall())]
     assert sorted(approx_users_per_tower(spark, source).collect()) == expected
+
+
+def test_a_tower_with_only_anonymous_calls_has_no_users(spark, tmp_path):
+    source = write_table(tmp_path, CALLS, [{"ts_text": "2024-01-01", "source_tower_id": 5}] * 2)
+    assert approx_users_per_tower(spark, source).collect() == [(5, 2, 0)]
