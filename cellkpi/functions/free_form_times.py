@@ -5,12 +5,11 @@ tried in the usual orders. A zone is ignored, as everywhere in the library: the
 was written. A text without a whole date is never completed by a guess.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellkpi.functions.literals import texts
+from cellkpi.functions.reuse import using
 from cellkpi.functions.timestamps import DAY, MONTH, SHORT_YEAR, YEAR, TimeForm
 
 MONTH_NAMES = (
@@ -60,12 +59,7 @@ GUESSED_FORMS = (
 def guess_time(text: Column | str) -> Column:
     """A struct of ``ts``, the time that a text seems to name, and the ``order`` of its date."""
     lowered = F.regexp_replace(F.lower(F.trim(text)), _PACKED, "$1 $2:$3:$4")
-    return _using(F.regexp_replace(lowered, _FILLER, " "), _guess)
-
-
-def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
-    """``compute(value)``, with the value worked out once however often it is used."""
-    return F.transform(F.array(value), compute)[0]
+    return using(F.regexp_replace(lowered, _FILLER, " "), _guess)
 
 
 def _guess(text: Column) -> Column:
@@ -78,7 +72,7 @@ def _guess(text: Column) -> Column:
         order = F.get(texts(form.name for form in GUESSED_FORMS), F.array_position(found, date) - 1)
         return F.struct(time.alias("ts"), order.alias("order"))
 
-    return _using(_using(_date_words(text), dates), first_of)
+    return using(using(_date_words(text), dates), first_of)
 
 
 def _date_words(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellkpi.functions.draws import SEED, uniform
 from cellkpi.functions.literals import constant
+from cellkpi.functions.reuse import before_filters
 from cellkpi.ml.arrays import as_numpy
 from cellkpi.runtime.local import collect_bounded
 
@@ -43,7 +44,7 @@ def coresets(points: DataFrame, width: int, size: int, seed: int = SEED) -> dict
     distant = F.coalesce(F.try_divide(squared, own["variance"]), F.lit(1.0))
     chance = F.least(size * (1 + distant) / (2 * own["members"]), F.lit(1.0))
     sample = (
-        points.select("id", "group", "point", chance.alias("chance"))
+        points.select("id", "group", "point", before_filters(chance).alias("chance"))
         .where(uniform("id", "coreset", seed) < F.col("chance"))
         .toArrow()
         .sort_by("id")

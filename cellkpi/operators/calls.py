@@ -7,6 +7,7 @@ from cellkpi.functions.draws import SEED
 from cellkpi.functions.free_form_times import guess_time
 from cellkpi.functions.missing import nan_to_null
 from cellkpi.functions.numeric import clip
+from cellkpi.functions.reuse import before_filters
 from cellkpi.functions.rules import NO_INTERFERENCE
 from cellkpi.functions.timestamps import parse_timestamp
 from cellkpi.operators.aggregates import measured, value_counts
@@ -34,8 +35,7 @@ def timed_calls(calls: DataFrame, guess_formats: bool = False) -> DataFrame:
     time = parse_timestamp("ts_text")
     if guess_formats:
         time = F.coalesce(time, guess_time("ts_text")["ts"])
-    # A filter would be pushed below a plain projection and parse every text a second time.
-    return calls.withColumn("ts", F.explode_outer(F.array(time))).where(F.isnotnull("ts"))
+    return calls.withColumn("ts", before_filters(time)).where(F.isnotnull("ts"))
 
 
 def guess_times(calls: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ def spark():
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
