@@ -46,15 +46,7 @@ def nearest_neighbors(
     points = rows.select(
         F.col(key).alias("id"), F.col(label).alias("label"), F.array(*features).alias("point")
     )
-    # No cut can part copies of one point, and only the first few can be anyone's neighbours.
-    # Spark applies this filter before the shuffle too, so no task receives all the copies.
-    copies = Window.partitionBy(F.xxhash64("point"), "label", "point").orderBy("id")
-    first_ids = F.array(*[F.lag("id", back).over(copies) for back in range(count, 0, -1)])
-    leading = checkpoint(
-        points.withColumn("copy_no", F.row_number().over(copies))
-        .where(F.col("copy_no") <= count + 1)
-        .withColumn("first_ids", F.when(F.col("copy_no") > count, first_ids))
-    )
+    leading = checkpoint(_leading_copies(points, count))
     searched = _search(leading.select(*points.columns), len(features), count, thoroughness)
     return stack([searched, _among_copies(points, leading)]).select(
         F.col("id").alias(key),
@@ -65,6 +57,22 @@ def nearest_neighbors(
     )
 
 
+def _leading_copies(points: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` + 1 copies of each point, the last of them with the others' ids.
+
+    No cut can part copies, and only these can be anyone's neighbours. Spark applies the limit
+    before the shuffle too, so no task receives all the copies. The digest makes sorting cheap.
+    """
+    copies = Window.partitionBy("digest", "label", "point").orderBy("id")
+    first_ids = F.array(*[F.lag("id", back).over(copies) for back in range(count, 0, -1)])
+    return (
+        points.withColumn("digest", F.xxhash64("point"))
+        .withColumn("copy_no", F.row_number().over(copies))
+        .where(F.col("copy_no") <= count + 1)
+        .select(*points.columns, F.when(F.col("copy_no") > count, first_ids).alias("first_ids"))
+    )
+
+
 def _among_copies(points: DataFrame, leading: DataFrame) -> DataFrame:
     """The neighbours of the copies that were kept out of the search: the first of their kind."""
     crowded = leading.where(F.isnotnull("first_ids")).withColumnRenamed("id", "last_searched")

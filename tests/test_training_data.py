@@ -82,6 +82,13 @@ def test_neighbors_are_exact_across_cells_and_copies(spark, request, small_cells
     assert_same_rows(sorted(tuples(found)), sorted(expected), ordered=True)
 
 
+def test_copies_are_thinned_out_before_their_only_shuffle(spark, capsys):
+    points = spark.range(50).selectExpr("id", "string(id % 2) AS label", "array(id / 9) AS point")
+    neighbors._leading_copies(points, 3).explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
+
+
 def test_the_quick_search_nearly_always_finds_the_nearest(spark, small_data, small_cells):
     readings = complete_readings(small_data)
     nearest = brute_force_neighbors(readings)
