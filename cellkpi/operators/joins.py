@@ -24,6 +24,9 @@ from cellkpi.runtime.partitions import shuffle_partitions
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 
+# A key gets salts in proportion to its rows, so that one salt fills a fraction of a task.
+SALTS_PER_TASK = 4
+
 _BYTES_PER_FIELD = 16
 
 
@@ -78,12 +81,14 @@ def _salted(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
     sampled = rows.select(F.xxhash64(*on).alias("key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    frequent = sampled.groupBy("key").count().where("count > 1").orderBy(F.desc("count"))
-    hot = constant([row.key for row in frequent.take(HOT_KEYS)], "array<bigint>")
-    salts = 4 * shuffle_partitions(rows.sparkSession)
+    counts = sampled.rollup("key").count().where("count > 1")
+    frequent = dict(counts.orderBy(F.desc("count"), "key").take(HOT_KEYS + 1))
+    rows_per_salt = frequent.pop(None, 1) / (SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    hot = constant(list(frequent), "array<bigint>")
+    salts = constant([1, *(math.ceil(n / rows_per_salt) for n in frequent.values())], "array<long>")
 
     def salt_count(keys: Sequence[str]) -> Column:
-        return F.when(F.array_contains(hot, F.xxhash64(*keys)), salts).otherwise(1).cast("long")
+        return F.get(salts, F.array_position(hot, F.xxhash64(*keys)).cast("int"))
 
     all_salts = F.sequence(F.lit(0), salt_count([f"_other_{key}" for key in on]) - 1)
     return (
