@@ -3,16 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from cellkpi.jobs import all_jobs
 from cellkpi.runtime.session import build_session
 from cellkpi.runtime.workspace import Output
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    """Run one of the jobs, by default the network ones, and show the first rows of its result."""
+    jobs = jobs or all_jobs()
     summaries = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="cellkpi",
