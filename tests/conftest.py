@@ -7,7 +7,7 @@ import pytest
 
 from cellkpi.runtime.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import large_table_paths
+from tests.support import large_table_paths, recording_plans
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +65,16 @@ def as_if_large(spark):
     """Send small tables down the paths of large ones until the test ends."""
     with large_table_paths(spark):
         yield
+
+
+@pytest.fixture
+def written_plans():
+    """The physical plans of all that is written, staged or checkpointed during the test."""
+    with recording_plans() as plans:
+        yield plans
+
+
+@pytest.fixture
+def cores(spark, monkeypatch):
+    """A function that makes the cluster seem to have that many cores until the test ends."""
+    return lambda count: monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", count)

@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellkpi.operators import joins, ordering
+from cellkpi.runtime.workspace import Output
 from cellkpi.schemas import READINGS, Table
 from cellkpi.statements import statement
 
@@ -55,6 +57,26 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recording_plans() -> Iterator[list[str]]:
+    """Collect the plans that a job runs on its way, which its returned plan does not show."""
+    plans, write, checkpoint = [], Output.table, ClassicDataFrame.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Output, "table", lambda self, name, rows: write(self, name, recorded(rows)))
+        patch.setattr(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+        yield plans
+
+
 def write_table(folder: Path, table: Table, records: Iterable[Mapping]) -> str:
     """Store records as a table in the folder. Keys count from 1, and absent values are null."""
     key = table.schema.names[0]

@@ -8,10 +8,11 @@ import pytest
 
 from cellkpi.jobs import all_jobs
 from cellkpi.statements import statement_names
-from tests.support import assert_matches_statement, large_table_paths
+from tests.support import assert_matches_statement, large_table_paths, plan_of, recording_plans
 
 JOBS = all_jobs()
 STATED = [name for name in statement_names() if name in JOBS]
+UNSOUND = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.fixture(scope="module", params=["small_data", "awkward_data"])
@@ -21,17 +22,16 @@ def comparisons(request, spark):
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
-    def compare(name: str):
+    def compare(name: str) -> list[str]:
         result = JOBS[name](spark, source)
         assert_matches_statement(result, name, source)
-        return result
+        return [plan_of(result), *plans_so_far]
 
     paths = large_table_paths(spark) if request.param == "awkward_data" else nullcontext()
-    with paths, ThreadPoolExecutor(4) as pool:
+    with paths, recording_plans() as plans_so_far, ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement_with_a_sound_plan(comparisons, name, capsys):
-    comparisons[name].result().explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+def test_job_matches_its_statement_with_sound_plans(comparisons, name):
+    assert not list(filter(UNSOUND.search, comparisons[name].result()))
