@@ -7,7 +7,7 @@ over all points then moves the centres of every fit that has not yet come to res
 Points are rows with a unique ``id`` and a ``point``, an array of doubles.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import cycle
 from typing import NamedTuple
 
@@ -25,9 +25,6 @@ MAX_ITERATIONS = 300
 # A fit is at rest when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
 
-# A fit is given up when this many more steps as good as its last would not make it the cheapest.
-STEPS_TO_CATCH_UP = 10
-
 
 class Clustering(NamedTuple):
     """Centres with the number, mean and summed squared distance of the points nearest to each."""
@@ -37,6 +34,11 @@ class Clustering(NamedTuple):
     means: np.ndarray
     costs: np.ndarray
 
+    @property
+    def move(self) -> float:
+        """The summed squares of the distances that one more step would move the centres."""
+        return ((self.means - self.centers) ** 2).sum()
+
 
 def with_nearest(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
     """Add the nearest centre as ``cluster``, the lowest on a tie, and its ``squared_distance``.
@@ -85,27 +87,16 @@ def refine(
     iterations: int = MAX_ITERATIONS,
     tolerance: float = TOLERANCE,
 ) -> list[Clustering]:
-    """Run Lloyd's algorithm from each set of centres. A centre without points stays put.
-
-    Starts with equally many centres compete, and those that fall far behind are not pursued.
-    """
+    """Run Lloyd's algorithm from each set of centres until it rests. Empty centres stay put."""
     moving, fits = dict(enumerate(starts)), {}
     for _ in range(iterations):
         if not moving:
             break
         fits.update(zip(moving, _tally(points, list(moving.values()))))
-        pursued = [start for start in moving if _goes_on(fits[start], fits.values(), tolerance)]
-        moving = {start: fits[start].means for start in pursued}
+        moving = {start: fits[start].means for start in moving if fits[start].move > tolerance}
     return list(fits.values())
 
 
-def _goes_on(fit: Clustering, fits: Iterable[Clustering], tolerance: float) -> bool:
-    moves = ((fit.means - fit.centers) ** 2).sum(axis=1)
-    cheapest = min(rival.costs.sum() for rival in fits if len(rival.sizes) == len(moves))
-    within_reach = fit.costs.sum() - STEPS_TO_CATCH_UP * (fit.sizes @ moves) <= cheapest
-    return moves.sum() > tolerance and within_reach
-
-
 def _tally(points: DataFrame, fits: Sequence[np.ndarray]) -> list[Clustering]:
     """Assign all points under every fit in one pass."""
     means = ", ".join(f"avg(point[{axis}])" for axis in range(fits[0].shape[1]))

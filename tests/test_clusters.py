@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cellkpi.ml import kmeans
 from cellkpi.ml.clusterer import Clusterer
 from cellkpi.plans.clusters import readings as jobs
 from cellkpi.plans.clusters.towers import cluster_towers
@@ -146,6 +147,23 @@ def test_planted_clusters_are_found_named_and_stored(spark, tmp_path):
         assert row[1:-1] == pytest.approx([60, *means.loc[row.cluster_label]])
 
 
+def test_every_start_comes_to_rest_and_the_best_fit_is_well_separated(
+    spark, medium_data, tmp_path, monkeypatch
+):
+    refine, fits = kmeans.refine, []
+
+    def refine_and_record(points, starts):
+        fits.extend(refine(points, starts))
+        assert len(fits) == len(starts) > 5
+        return fits
+
+    monkeypatch.setattr(kmeans, "refine", refine_and_record)
+    jobs.cluster_readings(spark, medium_data, str(tmp_path))
+    assert max(fit.move for fit in fits) <= kmeans.TOLERANCE
+    best = Output(spark, str(tmp_path)).read("cluster_counts").where("is_best").first()
+    assert best.silhouette >= 0.4
+
+
 def test_there_are_no_more_clusters_than_different_points(spark, tmp_path):
     source = write_readings(tmp_path / "three", [{"sinr_proxy": x} for x in [1.0] * 9_000 + [2, 3]])
     clusters = jobs.kmeans_five_clusters(spark, source).collect()
