@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from cellkpi.jobs import all_jobs
 from cellkpi.runtime.session import build_session
 from cellkpi.runtime.workspace import Output
+from cellkpi.sources.tables import Source
 
 
 def main(
@@ -26,17 +27,26 @@ def main(
     parser.add_argument("source", help="the folder that holds the input tables")
     parser.add_argument("target", nargs="?", help="the folder for the job's tables and models")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
+    parser.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH"),
+        help="take a table, such as calls or cause_model, from this file or folder instead",
+    )
     options = parser.parse_args(arguments)
+    source = Source(options.source, **dict(options.table))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cellkpi").setLevel(logging.INFO)
     spark, job = build_session(), jobs[options.job]
     if "target" in inspect.signature(job).parameters:
-        result = job(spark, options.source, options.target)
+        result = job(spark, source, options.target)
     elif options.target:
-        result = Output(spark, options.target).table(options.job, job(spark, options.source))
+        result = Output(spark, options.target).table(options.job, job(spark, source))
     else:
-        result = job(spark, options.source)
+        result = job(spark, source)
     result.show(options.rows)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from cellkpi.runtime.workspace import Output
 from cellkpi.schemas import READINGS
-from cellkpi.sources.tables import tables_fingerprint
+from cellkpi.sources.tables import given_path, tables_fingerprint
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,11 @@ class ModelShelf:
     def trained(
         self, spark: SparkSession, source: str, target: str | None, train: Callable
     ) -> Output:
-        """The newest run that saved a model. If there is none, the job ``train`` is run first."""
+        """The newest run that saved a model. If there is none, the job ``train`` is run first.
+
+        A folder that the source gives for the model's table goes before the target.
+        """
+        target = given_path(source, self.table) or target
         if target is None:
             runs = Output.earlier(spark, self._job(spark, source))
         else:

@@ -28,6 +28,12 @@ def same(spark: SparkSession, *paths: str) -> bool:
     return len({system.makeQualified(location).toString() for system, location in resolved}) == 1
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, join(folder, "_SUCCESS"))

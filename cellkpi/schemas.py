@@ -1,6 +1,6 @@
 """The declared tables: five raw sources, the star schema and the saved classifier."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -107,6 +107,12 @@ CALLS = Table(
     ),
     raw=True,
 )
+
+# What network probes know of some calls. For the other calls these values are drawn.
+TRACES = {"tower_id": LONG, "bandwidth": DOUBLE, "interference_type": TEXT}
+
+TRACED_CALLS = Table("traced_calls", StructType([*CALLS.schema, *_columns(**TRACES)]), raw=True)
+CALLS_WITH_TRACES = replace(TRACED_CALLS, name=CALLS.name, optional=tuple(TRACES))
 TOWERS_404 = Table(
     "towers_404",
     _columns(**_LISTING, samples=LONG, updated_at=TIME),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cellkpi.functions.literals import named
-from cellkpi.functions.missing import word_to_null
 from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import running_total
+from cellkpi.runtime import folders
 from cellkpi.runtime.workspace import checkpoint, stage
 
 # A file with line breaks inside fields cannot be split, so each stays small enough for one task.
@@ -38,21 +38,28 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     return spark.read.options(**options).csv(folder, schema=schema, enforceSchema=False)
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw files of one layout as text, with missing-value words as null and a ``src_ord``."""
+def read_raw_csv(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read raw files of one layout as text. ``numbered`` adds a ``src_ord`` if they have none."""
     names = spark.read.options(**_HEADED).csv(path).columns
     # Every file's header is checked against the first's, in which Spark calls a blank name _cN.
     header = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
     schema = StructType([StructField(name, StringType()) for name in header])
     scan = spark.read.options(**_HEADED).csv(path, schema, enforceSchema=False)
     fields = scan.select([named(old).alias(new) for old, new in zip(header, names)])
-    rows = fields if "src_ord" in names else _number_in_file_order(fields, "src_ord", stage)
-    return rows.withColumns({name: word_to_null(named(name)) for name in names})
+    if numbered and "src_ord" not in names:
+        return _number_in_file_order(fields, "src_ord", stage)
+    return fields
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """A scan of text files and their ``_metadata`` as ``line_id``, ``file_name``, ``line_text``."""
-    lines = text.select("_metadata", "_metadata.file_name", F.col("value").alias("line_text"))
+def numbered_lines(text: DataFrame, folder: str) -> DataFrame:
+    """A scan of text files and their ``_metadata`` as ``line_id``, ``file_name``, ``line_text``.
+
+    A file's name is its path below ``folder``, so namesakes in different subfolders stay apart.
+    """
+    above = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folders.depth(text.sparkSession, folder)}}}/"
+    below = F.regexp_replace("_metadata.file_path", above, "")
+    name = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    lines = text.select("_metadata", name.alias("file_name"), F.col("value").alias("line_text"))
     numbered = _number_in_file_order(lines, "line_id", checkpoint)
     return numbered.select("line_id", "file_name", "line_text")
 

@@ -1,32 +1,58 @@
 """Opening a declared table in a source folder, stored as Parquet or as headed CSV."""
 
+import re
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from cellkpi.functions.csv_text import narrowest_type
 from cellkpi.functions.literals import named
+from cellkpi.functions.missing import word_to_null
+from cellkpi.functions.rules import NO_INTERFERENCE
+from cellkpi.operators.joins import stack
 from cellkpi.runtime import folders
 from cellkpi.runtime.concurrency import map_concurrently
-from cellkpi.schemas import CALL_LINES, RAW_HEADERS, Table
+from cellkpi.runtime.local import local_frame
+from cellkpi.schemas import CALL_LINES, LONG, RAW_HEADERS, TEXT, TIME, Table
 from cellkpi.sources.csv_files import numbered_lines, read_csv, read_raw_csv
 
+CALL_FILES = "call_files"
+
+_CSV_PATH = re.compile(r"\.csv(\.\w+)?/?\Z", re.IGNORECASE)
+
+
+class Source(str):
+    """A source folder for any job, in which some tables are taken from elsewhere.
+
+    ``Source("/data/raw", calls="/feeds/*.csv", cause_model="/data/classifier")`` gives for each of
+    these tables either its own path or another folder that holds it under its name.
+    """
+
+    def __new__(cls, folder: str, /, **elsewhere: str) -> "Source":
+        source = super().__new__(cls, folder)
+        source.elsewhere = {name: str(path) for name, path in elsewhere.items()}
+        return source
+
 
 def locate(spark: SparkSession, folder: str, table: Table) -> str:
     """The table's path: ``NAME.parquet``, a Parquet folder ``NAME``, or ``NAME.csv``."""
-    names = filter(None, (table.name, table.other_name))
+    names = list(filter(None, (table.name, table.other_name)))
+    given = given_path(folder, *names)
     candidates = [name + suffix for name in names for suffix in (".parquet", "", ".csv")]
     for candidate in candidates:
-        if folders.exists(spark, path := folders.join(folder, candidate)):
+        if folders.exists(spark, path := folders.join(given or folder, candidate)):
             return path
-    raise FileNotFoundError(f"{folder} holds none of {', '.join(candidates)}.")
+    if given is None:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(candidates)}.")
+    return given
 
 
 def stored_name(spark: SparkSession, folder: str, table: Table) -> str:
     """Which of its names the table has in the folder."""
-    return PurePosixPath(locate(spark, folder, table)).stem
+    is_other = PurePosixPath(locate(spark, folder, table)).stem == table.other_name
+    return table.other_name if is_other else table.name
 
 
 def tables_fingerprint(spark: SparkSession, folder: str, *tables: Table) -> str:
@@ -35,18 +61,28 @@ def tables_fingerprint(spark: SparkSession, folder: str, *tables: Table) -> str:
 
 
 def read_as_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The table with all the columns it is stored with. Undeclared CSV columns are typed too."""
+    """The table with all its stored columns. Those of a raw CSV get the types of their values."""
     path = locate(spark, folder, table)
     rows = _open(spark, path, table)
-    extra = [name for name in rows.columns if name not in table.schema.names]
-    if not extra or not path.endswith(".csv"):
+    if not (table.raw and _CSV_PATH.search(path)):
         return rows
-    types = rows.agg(*[narrowest_type(named(name)) for name in extra]).first()
-    return rows.withColumns({name: named(name).cast(to) for name, to in zip(extra, types) if to})
+    texts = [field.name for field in rows.schema if field.dataType == TEXT]
+    times = [field.name for field in table.schema if field.dataType == TIME]
+
+    def real_type(name: str) -> Column:
+        narrowest, text = narrowest_type(named(name)), named(name)
+        all_times = F.count(text.try_cast(TIME)) == F.count(text) if name in times else F.lit(False)
+        return F.when(all_times, TIME.simpleString()).otherwise(narrowest)
+
+    types = rows.agg(*map(real_type, texts)).first()
+    return rows.withColumns({name: named(name).cast(to) for name, to in zip(texts, types) if to})
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The table with exactly its declared columns. A needed column that is absent is an error."""
+    """The table with exactly its declared columns. A needed column that is absent is an error.
+
+    A value that cannot be read as its column's type is null; ``unreadable_counts`` shows them.
+    """
     rows = _open(spark, locate(spark, folder, table), table)
     absent = [name for name in table.schema.names if name not in (*rows.columns, *table.optional)]
     if absent:
@@ -61,29 +97,66 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return map_concurrently(spark, lambda table: read_table(spark, folder, table), tables)
 
 
+def unreadable_counts(spark: SparkSession, folder: str, *tables: Table) -> DataFrame:
+    """Per column with values that ``read_table`` cannot read, their number and the lowest of them.
+
+    Only the columns that are not stored in their declared type are scanned.
+    """
+    columns = "source_name string, column_name string, unreadable long, example string"
+    counts = [local_frame(spark, [], columns)]
+    for table in tables:
+        rows = _open(spark, locate(spark, folder, table), table, numbered=False)
+        stored, figures = rows.schema, []
+        for field in table.schema:
+            if field.name in stored.names and stored[field.name].dataType != field.dataType:
+                lost = F.when(_conformed(field, stored).isNull(), F.col(field.name).cast(TEXT))
+                figures.append(F.struct(F.lit(field.name), F.count(lost), F.min(lost)))
+        if figures:
+            found = rows.agg(F.array(*figures).alias("figures"))
+            found = found.select(F.lit(table.name), F.inline("figures"))
+            counts.append(found.toDF(*counts[0].columns))
+    return stack(counts).where("unreadable > 0")
+
+
 def read_call_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of delivered call files: of those in ``call_files``, or from a table of lines."""
-    if folders.exists(spark, delivered := folders.join(folder, "call_files")):
-        return numbered_lines(spark.read.text(delivered).select("*", "_metadata"))
+    """The lines of delivered call files: of all below ``call_files``, or from a table of lines."""
+    given = given_path(folder, CALL_FILES)
+    delivered = given or folders.join(folder, CALL_FILES)
+    if given or folders.exists(spark, delivered):
+        text = spark.read.text(delivered, recursiveFileLookup=True)
+        return numbered_lines(text.select("value", "_metadata"), delivered)
     return read_table(spark, folder, CALL_LINES)
 
 
-def _open(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    if not path.endswith(".csv"):
+def given_path(folder: str, *names: str) -> str | None:
+    """The path that a ``Source`` gives for any of a table's names."""
+    elsewhere = folder.elsewhere if isinstance(folder, Source) else {}
+    return next((elsewhere[name] for name in names if name in elsewhere), None)
+
+
+def _open(spark: SparkSession, path: str, table: Table, numbered: bool = True) -> DataFrame:
+    """The stored rows. Raw CSV stays text, under our column names and with missing values null."""
+    if not _CSV_PATH.search(path):
         return spark.read.parquet(path)
     if not table.raw:
         return read_csv(spark, path, table.schema)
-    rows = read_raw_csv(spark, path)
+    rows = read_raw_csv(spark, path, numbered)
     rows = rows.toDF(*[RAW_HEADERS.get(header, header) for header in rows.columns])
-    present = [field for field in table.schema if field.name in rows.columns]
-    return rows.withColumns({field.name: _conformed(field, rows.schema) for field in present})
+    texts = [field.name for field in rows.schema if field.dataType == TEXT]
+    return rows.withColumns({name: _present_text(name) for name in texts})
+
+
+def _present_text(name: str) -> Column:
+    """Null for a missing-value word, except that None is a kind of interference."""
+    is_kind = F.lit(name == "interference_type") & (named(name) == NO_INTERFERENCE)
+    return F.when(is_kind, NO_INTERFERENCE).otherwise(word_to_null(named(name)))
 
 
 def _conformed(field: StructField, stored: StructType) -> Column:
     if field.name not in stored.names:
         return F.lit(None).cast(field.dataType)
     value = F.col(field.name)
-    if (stored[field.name].dataType, field.dataType) == (StringType(), LongType()):
+    if (stored[field.name].dataType, field.dataType) == (TEXT, LONG):
         # Tools that hold gappy integers as floats export 404 as 404.0.
         value = F.regexp_replace(value, r"\.0*\z", "")
-    return value.cast(field.dataType)
+    return value.try_cast(field.dataType)

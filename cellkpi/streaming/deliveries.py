@@ -1,6 +1,6 @@
 """Loading call files as they are delivered, each exactly once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellkpi.functions.timestamps import parse_timestamp
@@ -9,7 +9,7 @@ from cellkpi.operators.joins import lookup
 from cellkpi.runtime.workspace import Output, checkpoint
 from cellkpi.sources.csv_files import numbered_lines
 from cellkpi.sources.tables import read_call_lines
-from cellkpi.streaming.job import StreamJob
+from cellkpi.streaming.job import BACKFILL_BATCHES, StreamJob
 
 BAD_TIME = "bad_time"
 
@@ -50,7 +50,7 @@ class CallDeliveries(StreamJob):
         files = rows.select("file_name").distinct()
         self.table.upsert(batch, files.join(outcomes, "file_name", "left").fillna(0))
 
-    def undelivered(self, rows: DataFrame, delivered: DataFrame, order: Column) -> DataFrame:
+    def undelivered(self, rows: DataFrame, delivered: DataFrame) -> DataFrame:
         """Files come in any order, so they are told apart by name."""
         seen = checkpoint(delivered.select("file_name", F.lit(True).alias("seen")).distinct())
         marked = lookup(rows, seen, ["file_name"], spread_by="line_id")
@@ -58,19 +58,27 @@ class CallDeliveries(StreamJob):
 
 
 class CallFolder(CallDeliveries):
-    """The same for files that land in a folder, given as ``spark.readStream.text(folder)``."""
+    """The same for the files that land anywhere below a folder."""
+
+    def __init__(self, output: Output, landing: str) -> None:
+        super().__init__(output)
+        self.landing = str(landing)
+
+    def files(self) -> DataFrame:
+        """The stream to start the job on."""
+        return self.output.spark.readStream.text(self.landing, recursiveFileLookup=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("value", "_metadata")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         line_id = F.col("line_id") + batch * LINES_PER_BATCH
-        super().store(numbered_lines(rows).withColumn("line_id", line_id), batch)
+        super().store(numbered_lines(rows, self.landing).withColumn("line_id", line_id), batch)
 
 
 def stream_call_deliveries(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Stream the delivered call files into a call table and a quarantine, and log each file."""
     job = CallDeliveries(Output.of(spark, target, "call_deliveries"))
-    return job.backfill(read_call_lines(spark, source), F.crc32("file_name"))
+    return job.backfill(read_call_lines(spark, source), F.crc32("file_name"), batches)

@@ -3,11 +3,10 @@
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellkpi.runtime.partitions import cut_batches, shuffling_into, task_count
-from cellkpi.runtime.workspace import Output
+from cellkpi.runtime.workspace import Output, stage
 from cellkpi.sources.upserts import UpsertTable
 
 BACKFILL_BATCHES = 3
@@ -19,11 +18,13 @@ class StreamJob:
 
     The stream's checkpoint lies in the same folder. After a stop, Spark offers the unfinished
     batch again under the same number. ``store`` writes under that number, so each row counts once.
+    The column ``identity`` tells the rows of the stream apart.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...]
+    identity = "reading_id"
     output_mode = "update"
 
     def __init__(self, output: Output) -> None:
@@ -72,7 +73,7 @@ class StreamJob:
         inbox = self.output.below("inbox")
         done = list(takewhile(inbox.has, (f"batch-{number}" for number in count())))
         if done:
-            rows = self.undelivered(rows, inbox.spark.read.parquet(*map(inbox.path, done)), order)
+            rows = self.undelivered(rows, inbox.spark.read.parquet(*map(inbox.path, done)))
         reader = inbox.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         partitions = task_count(inbox.spark, rows.count() // batches, ROWS_PER_PARTITION)
         for number, delivery in enumerate(cut_batches(rows, order, batches), start=len(done)):
@@ -81,7 +82,6 @@ class StreamJob:
             query.awaitTermination()
         return self.result()
 
-    def undelivered(self, rows: DataFrame, delivered: DataFrame, order: Column) -> DataFrame:
-        """The rows that come after all the delivered ones in ``order``."""
-        (last,) = delivered.agg(F.max(order)).first()
-        return rows if last is None else rows.where(order > last)
+    def undelivered(self, rows: DataFrame, delivered: DataFrame) -> DataFrame:
+        """The rows that are not among the delivered ones, wherever they stand in the order."""
+        return stage(rows.join(delivered, self.identity, "left_anti").select(*rows.columns))
