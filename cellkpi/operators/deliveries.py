@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellkpi.functions.csv_text import narrowest_type, parse_field, split_fields
 from cellkpi.functions.missing import word_to_null
+from cellkpi.functions.timestamps import parse_timestamp
 from cellkpi.operators.joins import lookup
 from cellkpi.runtime.workspace import checkpoint
 from cellkpi.schemas import CALL_HEADERS, CALLS
@@ -21,17 +22,13 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     A record with too many fields or an unreadable number is rejected and has no call values.
     """
-    headers = _headers(lines)
-    places = [F.array_position("header", header).cast("int") - 1 for header in CALL_HEADERS]
-    records = _records(lines, headers.withColumn("places", F.array(*places)))
-    in_call_order = F.transform("places", lambda place: word_to_null(F.get("fields", place)))
     texts = {name: F.get("texts", place) for place, name in enumerate(CALL_COLUMNS)}
     values = {name: parse_field(text, CALLS.schema[name].dataType) for name, text in texts.items()}
     failed = F.greatest(*[text.isNotNull() & F.isnull(name) for name, text in texts.items()])
     reason = F.when(_too_many_fields(), "too_many_fields").when(failed, "bad_number")
     accepted = F.isnull("reject_reason")
     return (
-        records.withColumn("texts", in_call_order)
+        _call_texts(lines)
         .withColumns(values)
         .withColumn("reject_reason", reason)
         .select(
@@ -56,6 +53,29 @@ def rejected_lines(records: DataFrame) -> DataFrame:
     return rejected.select("line_id", "file_name", "line_text", "reject_reason")
 
 
+def unreadable_values(lines: DataFrame) -> DataFrame:
+    """Each text that its column cannot read as a number or time: how often and where it occurs."""
+
+    def if_unreadable(place: int, name: str) -> Column:
+        text, declared = F.get("texts", place), CALLS.schema[name].dataType
+        value = parse_timestamp(text) if name == "ts_text" else parse_field(text, declared)
+        return F.when(value.isNull(), text)
+
+    bad_texts = F.array(*[if_unreadable(place, name) for place, name in enumerate(CALL_COLUMNS)])
+    return (
+        _call_texts(lines)
+        .where(~_too_many_fields())
+        .select("line_id", "file_name", F.posexplode(bad_texts).alias("place", "bad_text"))
+        .where(F.isnotnull("bad_text"))
+        .groupBy(F.get(F.lit(list(CALL_COLUMNS)), "place").alias("column_name"), "bad_text")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+
+
 def infer_types(lines: DataFrame) -> DataFrame:
     """Each header column of each file with the narrowest type that holds all its values."""
     headers = _headers(lines)
@@ -100,5 +120,13 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _call_texts(lines: DataFrame) -> DataFrame:
+    """The records with ``texts``: a field for each call column, null if missing."""
+    places = [F.array_position("header", header).cast("int") - 1 for header in CALL_HEADERS]
+    records = _records(lines, _headers(lines).withColumn("places", F.array(*places)))
+    in_call_order = F.transform("places", lambda place: word_to_null(F.get("fields", place)))
+    return records.withColumn("texts", in_call_order)
+
+
 def _too_many_fields() -> Column:
     return F.size("fields") > F.col("header_size")

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellkpi.operators.deliveries import accepted_calls, infer_types, parse_records, rejected_lines
+from cellkpi.operators.deliveries import (
+    accepted_calls,
+    infer_types,
+    parse_records,
+    rejected_lines,
+    unreadable_values,
+)
 from cellkpi.runtime.workspace import Output, stage
 from cellkpi.sources.tables import read_call_lines
 
@@ -22,3 +28,11 @@ def ingest_call_files(spark: SparkSession, source: str, target: str | None = Non
 def infer_call_file_types(spark: SparkSession, source: str) -> DataFrame:
     """Find the columns, types and missing values of each delivered file, to spot layout changes."""
     return infer_types(read_call_lines(spark, source))
+
+
+def report_unreadable_values(spark: SparkSession, source: str) -> DataFrame:
+    """List by column the texts in delivered files that are no number or time, to have them mended.
+
+    Every such field counts, except in records with more fields than their header.
+    """
+    return unreadable_values(read_call_lines(spark, source))
