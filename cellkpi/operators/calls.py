@@ -13,6 +13,8 @@ from cellkpi.functions.timestamps import parse_timestamp
 from cellkpi.operators.aggregates import measured, value_counts
 from cellkpi.operators.impute import impute_category, impute_foreign_key, impute_numeric
 from cellkpi.operators.joins import lookup
+from cellkpi.runtime.workspace import checkpoint
+from cellkpi.schemas import TRACES
 
 # The narrowest and widest channel in Hz, and the points of load that duration and a narrow
 # channel can each contribute.
@@ -54,18 +56,43 @@ def guess_times(calls: DataFrame) -> DataFrame:
     )
 
 
+def with_warehouse_names(calls: DataFrame) -> DataFrame:
+    """Add the measures under their warehouse names, with NaN as null."""
+    return calls.withColumns({name: nan_to_null(raw) for raw, name in MEASURE_NAMES.items()})
+
+
 def clean(calls: DataFrame, guess_formats: bool = False) -> DataFrame:
-    """The timed calls with their measures under warehouse names, and NaN as null."""
-    return timed_calls(calls, guess_formats).select(
+    """The timed calls with their measures under warehouse names, NaN as null, and any traces."""
+    return with_warehouse_names(timed_calls(calls, guess_formats)).select(
         "src_ord",
         "ts",
         "user_id",
         "source_tower_id",
-        *[nan_to_null(raw).alias(name) for raw, name in MEASURE_NAMES.items()],
+        *MEASURE_NAMES.values(),
         "environment_type",
         "call_type",
         "call_direction",
+        *[name for name in TRACES if name in calls.columns],
+    )
+
+
+def fill_traces(
+    calls: DataFrame, rf_signals: DataFrame, towers: DataFrame, seed: int = SEED
+) -> DataFrame:
+    """Draw the tower, bandwidth and interference that a call lacks, and add which were drawn.
+
+    Known values stay as they are, however odd. Without donors, missing ones stay null.
+    """
+    marked = calls.select(
+        "*",
+        F.isnull("tower_id").alias("tower_drawn"),
+        nan_to_null("bandwidth").isNull().alias("bandwidth_drawn"),
+        F.isnull("interference_type").alias("type_drawn"),
     )
+    filled = with_bandwidth(marked, rf_signals, seed).select(*marked.columns)
+    filled = impute_foreign_key(filled, towers, "tower_id", "src_ord", seed)
+    kinds = _interference_types(rf_signals)
+    return impute_category(filled, kinds, "interference_type", "src_ord", seed)
 
 
 def interference_shares(rf_signals: DataFrame) -> DataFrame:
@@ -106,10 +133,16 @@ def with_load(calls: DataFrame) -> DataFrame:
 def with_tower(
     calls: DataFrame, towers: DataFrame, operators: DataFrame, seed: int = SEED
 ) -> DataFrame:
-    """Add a uniformly drawn ``tower_id`` and that tower's ``operator_id``."""
-    run_by = lookup(towers, operators, ["operator_name", "circle"], spread_by="tower_id")
+    """Add ``tower_id``, drawn uniformly where it is not known, and that tower's ``operator_id``."""
     drawn = impute_foreign_key(calls, towers, "tower_id", "src_ord", seed)
-    return lookup(drawn, run_by.select("tower_id", "operator_id"), ["tower_id"], spread_by=None)
+    return with_operator(drawn, towers, operators)
+
+
+def with_operator(calls: DataFrame, towers: DataFrame, operators: DataFrame) -> DataFrame:
+    """Add the ``operator_id`` of each call's ``tower_id``; null if there is no such tower."""
+    run_by = lookup(towers, operators, ["operator_name", "circle"], spread_by="tower_id")
+    run_by = checkpoint(run_by.select("tower_id", "operator_id"))
+    return lookup(calls, run_by, ["tower_id"], spread_by="src_ord")
 
 
 def _interference_types(rf_signals: DataFrame) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellkpi.functions.missing import nan_to_null
-from cellkpi.operators.joins import lookup
 from cellkpi.operators.ordering import with_previous
-from cellkpi.runtime.workspace import checkpoint
 
 CALL_ORDER = ("ts", "src_ord")
 
@@ -45,12 +43,6 @@ def handover_rates(calls: DataFrame, at_most: int | None = None) -> DataFrame:
     )
 
 
-def with_handover_rate(calls: DataFrame) -> DataFrame:
-    """Add the user's ``handover_rate`` to each call; 0 for a call without a user."""
-    rates = checkpoint(handover_rates(calls).select("user_id", "handover_rate"))
-    return lookup(calls, rates, ["user_id"], spread_by="src_ord").fillna({"handover_rate": 0.0})
-
-
 def tower_switches(calls: DataFrame, at_most: int | None = None) -> DataFrame:
     """Each directed pair of known towers with its switches, users and mean change in signal."""
     calls = calls.withColumn("signal_dbm", nan_to_null("signal_dbm"))

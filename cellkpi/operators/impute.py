@@ -12,7 +12,7 @@ from cellkpi.functions.missing import nan_to_null
 from cellkpi.functions.numeric import clip, whole_quotient
 from cellkpi.operators.aggregates import measured
 from cellkpi.operators.joins import lookup
-from cellkpi.operators.ordering import running_total
+from cellkpi.operators.ordering import number_rows, running_total
 from cellkpi.runtime.workspace import checkpoint
 
 MIN_TICKET_BLOCKS = 1_024
@@ -69,7 +69,7 @@ def impute_category(
     )
     ticket = uniform_index(key, tickets, column, seed)
     drawn = rows.withColumn("_block", whole_quotient(ticket, width))
-    offered = lookup(drawn, owners, ["_block"], spread_by=key)
+    offered = lookup(drawn, checkpoint(owners), ["_block"], spread_by=key)
     owner = F.col("_owner")
     matched = offered.where(owner.isNull() | ticket.between(owner["first"], owner["last"]))
     return _fill(matched, column, owner["_value"]).drop("_block", "_owner")
@@ -78,7 +78,14 @@ def impute_category(
 def impute_foreign_key(
     rows: DataFrame, dimension: DataFrame, column: str, key: str, seed: int = SEED
 ) -> DataFrame:
-    """Draw uniformly, with replacement, from a dimension whose ids run from 1 without gaps."""
-    size = dimension.count()
-    drawn = 1 + uniform_index(key, size, column, seed) if size else F.lit(None).cast("long")
-    return _fill(rows, column, drawn)
+    """Draw uniformly, with replacement, from the different ids in the dimension's ``column``.
+
+    A row draws a place among the sorted ids. Only ids with gaps need a join to find it.
+    """
+    size, lowest, highest = dimension.agg(F.count(column), F.min(column), F.max(column)).first()
+    place = uniform_index(key, size, column, seed)
+    if not size or highest - lowest + 1 == size:
+        return _fill(rows, column, F.lit(lowest).cast("long") + place)
+    ids = number_rows(dimension.select(F.col(column).alias("_id")), ["_id"], "_place", size)
+    drawn = lookup(rows.withColumn("_place", place + 1), checkpoint(ids), ["_place"], key)
+    return _fill(drawn, column, F.col("_id")).drop("_place", "_id")

@@ -31,14 +31,19 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str | None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str | None,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``table``, which has few rows per key, to ``rows``. Null matches null.
 
     The table is broadcast if its measured size is within the session's broadcast threshold.
     Otherwise both sides are shuffled: the rows of the most frequent keys are scattered by the
     unique column ``spread_by``, and only those keys' table rows are repeated to meet them. Where
-    no key can be frequent, a ``spread_by`` of None saves looking for them.
+    no key can be frequent, a ``spread_by`` of None saves looking for them. ``keys_as_in`` is a
+    cheaper frame to look in, such as the rows before earlier lookups.
     """
     other = table.withColumnsRenamed({key: f"_other_{key}" for key in on})
     keys, share = list(on), broadcast_share(table)
@@ -46,7 +51,7 @@ def lookup(
         other = F.broadcast(other)
     else:
         if spread_by is not None:
-            rows, other = _salted(rows, other, on, spread_by)
+            rows, other = _salted(rows, other, on, spread_by, keys_as_in or rows)
             keys.append("_salt")
         # If each task's part of the table is small, the many rows need not be sorted to meet it.
         if share <= shuffle_partitions(rows.sparkSession):
@@ -78,17 +83,17 @@ def _bytes(value: Column, data_type: DataType) -> Column | int:
 
 
 def _salted(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, keys: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    sampled = rows.select(F.xxhash64(*on).alias("key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    sampled = keys.select(F.xxhash64(*on).alias("key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
     counts = sampled.rollup("key").count().where("count > 1")
     frequent = dict(counts.orderBy(F.desc("count"), "key").take(HOT_KEYS + 1))
     rows_per_salt = frequent.pop(None, 1) / (SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
     hot = constant(list(frequent), "array<bigint>")
     salts = constant([1, *(math.ceil(n / rows_per_salt) for n in frequent.values())], "array<long>")
 
-    def salt_count(keys: Sequence[str]) -> Column:
-        return F.get(salts, F.array_position(hot, F.xxhash64(*keys)).cast("int"))
+    def salt_count(names: Sequence[str]) -> Column:
+        return F.get(salts, F.array_position(hot, F.xxhash64(*names)).cast("int"))
 
     all_salts = F.sequence(F.lit(0), salt_count([f"_other_{key}" for key in on]) - 1)
     return (

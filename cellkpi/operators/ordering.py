@@ -95,24 +95,39 @@ def _total_before(placed: DataFrame, weight: Column, ranges: int) -> Column:
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str,
-    at_most: int | None = None,
-    same_keys: DataFrame | None = None,
+    rows: DataFrame, order: Sequence[str], name: str, at_most: int | None = None
 ) -> DataFrame:
-    """Number the rows from 1 without gaps by a unique ``order``.
-
-    ``same_keys`` is a cheaper frame with exactly these keys, such as the rows before a lookup.
-    """
-    keys = rows if same_keys is None else same_keys
-    ranges = _Ranges.of(keys, order, at_most=at_most)
+    """Number the rows from 1 without gaps by a unique ``order``."""
+    ranges = _Ranges.of(rows, order, at_most=at_most)
+    placed = ranges.place(rows)
     within = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    number = _total_before(ranges.place(keys), F.lit(1), ranges.count) + within + 1
-    in_order = ranges.one_per_task(ranges.place(rows)).sortWithinPartitions(*order)
+    number = _total_before(placed, F.lit(1), ranges.count) + within + 1
+    in_order = ranges.one_per_task(placed).sortWithinPartitions(*order)
     return in_order.withColumn(name, number).drop("_range")
 
 
+def join_and_number(rows: DataFrame, more: DataFrame, key: str, name: str) -> DataFrame:
+    """``number_rows`` by a unique key, adding in the same shuffle the columns of ``more``.
+
+    That table must have exactly one row for each key, which is sorted in just before its partner.
+    """
+    ranges = _Ranges.of(rows, [key])
+    in_range = Window.partitionBy("_range").orderBy(key, F.isnull("_more"))
+    before = _total_before(ranges.place(rows), F.lit(1), ranges.count)
+    partners = more.select(key, F.struct("*").alias("_more"))
+    both = rows.unionByName(partners, allowMissingColumns=True)
+    partner = F.when(F.col("_partner")[key] == F.col(key), F.col("_partner"))
+    partner = F.coalesce(partner, F.raise_error(f"A {key} has no row to join."))
+    return (
+        ranges.one_per_task(ranges.place(both))
+        .withColumn("_partner", F.lag("_more").over(in_range))
+        .withColumn("_place", F.row_number().over(in_range))
+        .where(F.isnull("_more"))
+        .withColumns({"_partner": partner, name: before + F.shiftright("_place", 1)})
+        .select(*rows.columns, *[f"_partner.{column}" for column in more.drop(key).columns], name)
+    )
+
+
 def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the sum of an integer column up to and including each row, by a unique ``order``."""
     ranges = _Ranges.of(rows, order)

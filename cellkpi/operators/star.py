@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellkpi.functions.draws import SEED
 from cellkpi.functions.rules import degradation_cause
 from cellkpi.functions.timestamps import day_name
 from cellkpi.operators.aggregates import number_by_first_seen
-from cellkpi.operators.calls import with_bandwidth, with_interference, with_load, with_tower
-from cellkpi.operators.handovers import with_handover_rate
+from cellkpi.operators.calls import with_load
+from cellkpi.operators.handovers import handover_rates
 from cellkpi.operators.joins import lookup
-from cellkpi.operators.ordering import number_rows
+from cellkpi.operators.ordering import join_and_number
 from cellkpi.operators.towers import OPERATOR
-from cellkpi.schemas import CAUSE, READINGS
+from cellkpi.runtime.workspace import checkpoint
+from cellkpi.schemas import CAUSE
 
 # The date dimension has one row per day, and each day is represented by its noon.
 REPRESENTATIVE_HOUR = 12
 
 
-def dim_operator(towers: DataFrame) -> DataFrame:
+def dim_operator(towers: DataFrame, order: str = "tower_id") -> DataFrame:
     """The pairs of operator and circle that have towers, in order of first appearance."""
-    return number_by_first_seen(towers, OPERATOR, "tower_id", "operator_id")
+    return number_by_first_seen(towers, OPERATOR, order, "operator_id")
 
 
 def dim_date(calls: DataFrame) -> DataFrame:
@@ -39,32 +39,38 @@ def dim_environment(calls: DataFrame) -> DataFrame:
     return number_by_first_seen(calls, ["environment_type"], "src_ord", "env_id")
 
 
-def labelled_calls(calls: DataFrame, rf_signals: DataFrame, seed: int = SEED) -> DataFrame:
-    """Clean calls with handover rate, load, interference and the cause that these point to."""
-    loaded = with_load(with_bandwidth(calls, rf_signals, seed))
-    featured = with_interference(with_handover_rate(loaded), rf_signals, seed)
-    return featured.withColumn(CAUSE, degradation_cause())
+def user_rates(calls: DataFrame) -> DataFrame:
+    """The stored ``handover_rate`` of each user of the clean calls."""
+    return checkpoint(handover_rates(calls).select("user_id", "handover_rate"))
 
 
-def with_dimension_keys(
-    calls: DataFrame,
-    towers: DataFrame,
-    operators: DataFrame,
-    dates: DataFrame,
-    environments: DataFrame,
-    seed: int = SEED,
+def natural_keys(calls: DataFrame) -> DataFrame:
+    """The few columns of clean calls that lookups go by, so that these move no measures."""
+    known = [name for name in ("tower_id", "interference_type") if name in calls.columns]
+    day = F.to_date("ts").alias("full_date")
+    return calls.select("src_ord", "user_id", day, "environment_type", *known)
+
+
+def with_ids_and_rates(
+    keys: DataFrame, calls: DataFrame, dates: DataFrame, environments: DataFrame, rates: DataFrame
 ) -> DataFrame:
-    """Clean calls with the ids of their day and environment and of a drawn tower and operator."""
-    keyed = calls.withColumn("full_date", F.to_date("ts"))
-    keyed = lookup(keyed, dates.select("full_date", "date_id"), ["full_date"], spread_by="src_ord")
-    keyed = lookup(keyed, environments, ["environment_type"], spread_by="src_ord")
-    return with_tower(keyed.drop("full_date"), towers, operators, seed)
+    """Replace the day, environment and user in the ``natural_keys`` of calls by their ids and rate.
+
+    A call without a user has the handover rate 0.
+    """
+    days = dates.select("full_date", "date_id")
+    tables = {"full_date": days, "environment_type": environments, "user_id": rates}
+    for key, table in tables.items():
+        keys = lookup(keys, table, [key], "src_ord", keys_as_in=natural_keys(calls)).drop(key)
+    return keys.fillna({"handover_rate": 0.0})
 
 
-def fact_rf_readings(enriched: DataFrame, calls: DataFrame) -> DataFrame:
-    """The fact table from the clean ``calls``, once they are ``enriched`` with labels and keys.
+def labelled_readings(calls: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """Clean calls with a bandwidth as numbered readings: with load, cause and what was looked up.
 
-    Numbering comes last and leaves the rows in source order, so readers can skip by id and time.
+    The measures are shuffled only once, to be numbered, and meet the rest there. That leaves the
+    rows in source order, so readers can skip by id and time.
     """
-    numbered = number_rows(enriched, ["src_ord"], "reading_id", same_keys=calls)
-    return numbered.select(*READINGS.schema.names)
+    wide = with_load(calls).drop(*[name for name in looked_up.columns if name != "src_ord"])
+    numbered = join_and_number(wide, looked_up, "src_ord", "reading_id")
+    return numbered.withColumn(CAUSE, degradation_cause())

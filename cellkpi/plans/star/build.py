@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from cellkpi.operators import star
 from cellkpi.operators.aggregates import value_counts
-from cellkpi.operators.calls import clean, interference_shares, timed_calls
+from cellkpi.operators.calls import (
+    clean,
+    interference_shares,
+    timed_calls,
+    with_bandwidth,
+    with_interference,
+    with_tower,
+)
 from cellkpi.operators.joins import stack
 from cellkpi.operators.towers import code_listings, dim_tower
 from cellkpi.plans.star.towers import read_listings
@@ -14,6 +21,7 @@ from cellkpi.runtime.partitions import spread
 from cellkpi.runtime.workspace import Output, stage
 from cellkpi.schemas import (
     CALLS,
+    CALLS_WITH_TRACES,
     CAUSE,
     DATES,
     ENVIRONMENTS,
@@ -22,9 +30,10 @@ from cellkpi.schemas import (
     READINGS,
     RF_SIGNALS,
     STAR_TABLES,
+    TOWER_FILES,
     TOWERS,
 )
-from cellkpi.sources.tables import read_table, read_tables
+from cellkpi.sources.tables import read_table, read_tables, unreadable_counts
 
 
 def build_dim_tower(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -60,35 +69,47 @@ def build_star_schema(
     """Store the fact table and its four dimensions, and return the fact.
 
     Load is relative to the longest of all calls, so this is always a full rebuild. The stored fact
-    also keeps each call's time, which the charts and forecasts need. Table sizes, interference
-    shares and cause counts are reported beside the tables. Calls whose time has none of the listed
-    formats are dropped, unless ``guess_formats`` recovers it.
+    also keeps each call's time, which the charts and forecasts need. Calls with a ``tower_id``,
+    ``bandwidth`` or ``interference_type`` keep it, and the others draw one. Calls whose time has
+    none of the listed formats are dropped, unless ``guess_formats`` recovers it. Table sizes,
+    interference shares, cause counts and unreadable values are reported beside the tables.
     """
     output = Output.of(spark, target, "star")
+    others = (OPERATOR_CODES, CALLS_WITH_TRACES, RF_SIGNALS)
     listings = read_listings(spark, source)
-    codes, raw_calls, rf_signals = read_tables(spark, source, OPERATOR_CODES, CALLS, RF_SIGNALS)
-    towers, calls = run_concurrently(
+    codes, raw_calls, rf_signals = read_tables(spark, source, *others)
+    towers, calls, unreadable = run_concurrently(
         spark,
         lambda: _store_towers(output, listings, codes),
         lambda: stage(clean(spread(raw_calls), guess_formats)),
+        lambda: unreadable_counts(spark, source, *TOWER_FILES, *others),
     )
-    labelled, *small_dimensions = run_concurrently(
+
+    def link_towers() -> tuple[DataFrame, DataFrame]:
+        operators = output.table(OPERATORS.name, star.dim_operator(towers))
+        return operators, with_tower(star.natural_keys(calls), towers, operators)
+
+    (operators, keys), dates, environments, rates, with_widths = run_concurrently(
         spark,
-        lambda: star.labelled_calls(calls, rf_signals),
-        lambda: output.table(OPERATORS.name, star.dim_operator(towers)),
+        link_towers,
         lambda: output.table(DATES.name, star.dim_date(calls)),
         lambda: output.table(ENVIRONMENTS.name, star.dim_environment(calls)),
+        lambda: star.user_rates(calls),
+        lambda: with_bandwidth(calls, rf_signals),
     )
-    enriched = star.with_dimension_keys(labelled, towers, *small_dimensions)
-    fact = output.table(READINGS.name, star.fact_rf_readings(enriched, calls))
+    keys = with_interference(keys, rf_signals)
+    looked_up = star.with_ids_and_rates(keys, calls, dates, environments, rates)
+    readings = star.labelled_readings(with_widths, looked_up)
+    fact = output.table(READINGS.name, readings.select(*READINGS.schema.names))
     sizes = stack(
         rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table, rows in zip(STAR_TABLES, [towers, *small_dimensions, fact])
+        for table, rows in zip(STAR_TABLES, [towers, operators, dates, environments, fact])
     )
     output.reports(
         table_sizes=sizes,
         interference_shares=interference_shares(rf_signals),
         cause_counts=value_counts(fact, CAUSE),
+        unreadable_values=unreadable,
     )
     return fact.select(*fact.drop("reading_id", "ts").columns, "reading_id")
 

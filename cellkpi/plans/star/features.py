@@ -9,7 +9,7 @@ from cellkpi.operators.star import dim_operator
 from cellkpi.operators.towers import dim_tower
 from cellkpi.plans.star.towers import read_listings
 from cellkpi.runtime.workspace import checkpoint
-from cellkpi.schemas import CALLS, CAUSE, OPERATOR_CODES, READINGS, RF_SIGNALS
+from cellkpi.schemas import CALLS_WITH_TRACES, CAUSE, OPERATOR_CODES, READINGS, RF_SIGNALS
 from cellkpi.sources.tables import read_table
 
 
@@ -51,4 +51,4 @@ def label_degradation_causes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _timed_calls(spark: SparkSession, source: str) -> DataFrame:
-    return calls.timed_calls(read_table(spark, source, CALLS))
+    return calls.timed_calls(read_table(spark, source, CALLS_WITH_TRACES))

@@ -9,6 +9,8 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
+
 from cellkpi import schemas
 from tests.support import ORDINARY_READING, write_table
 
@@ -72,6 +74,7 @@ def write_awkward_tables(folder: Path) -> None:
     trees = [{"cause": cause, "nodes": random_tree(random, 4)} for cause in CAUSES * 2]
     stump = {"cause": "congestion", "nodes": random_tree(random, 0)}
     write_table(folder, schemas.CAUSE_MODEL, [*trees, stump])
+    _write_traced_calls(folder, random)
 
 
 def random_tree(random: Random, depth: int) -> list[dict]:
@@ -169,6 +172,20 @@ def _write_raw_sources(folder: Path, random: Random) -> None:
     write_table(folder, schemas.CALL_LINES, _records(schemas.CALL_LINES, lines))
 
 
+def _write_traced_calls(folder: Path, random: Random) -> None:
+    def traced(call: dict) -> dict:
+        return {
+            **call,
+            "environment_type": random.choice((*TEXTS, "tunnel", "ferry")),
+            "tower_id": _hot_or(random, 3, (None, None, None, 1, 70, 999)),
+            "bandwidth": random.choice((None, math.nan, 0.0, 1e3, 3e6, 9e7)),
+            "interference_type": random.choice((None, None, "None", "odd ")),
+        }
+
+    calls = pq.read_table(folder / "calls.parquet").to_pylist()
+    write_table(folder, schemas.TRACED_CALLS, map(traced, calls))
+
+
 def _write_warehouse(folder: Path, random: Random) -> None:
     def reading(number: int) -> dict:
         measures = {name: random.choice(values) for name, values in MEASURE_VALUES.items()}

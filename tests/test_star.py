@@ -1,8 +1,10 @@
 """The star build, the draws it rests on, and the refresh from raw sources."""
 
 import math
+import re
 import shutil
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from statistics import NormalDist
 
@@ -10,22 +12,25 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellkpi.ml.boosting import Boosting
 from cellkpi.ml.forecaster import Training
-from cellkpi.operators.calls import clean, with_load
+from cellkpi.operators.calls import clean, with_load, with_tower
 from cellkpi.operators.impute import impute_category, impute_foreign_key, impute_numeric
 from cellkpi.plans import refresh
+from cellkpi.plans.ingest.calls import parse_free_form_timestamps
+from cellkpi.plans.ingest.profiles import profile_raw_sources
 from cellkpi.plans.star import features
 from cellkpi.plans.star.build import build_star_schema
 from cellkpi.plans.star.towers import upsert_towers
 from cellkpi.plans.star.warehouse import check_warehouse_keys
 from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output
-from cellkpi.schemas import CALLS, RAW_HEADERS, RAW_SOURCES, STAR_TABLES
-from cellkpi.sources.tables import read_table
+from cellkpi.schemas import CALL_HEADERS, CALLS, RAW_HEADERS, RAW_SOURCES, STAR_TABLES
+from cellkpi.sources.tables import Source, read_table
 from cellkpi.statements import statement
-from tests.support import assert_matches_statement, assert_same_rows, database, tuples
+from tests.support import assert_matches_statement, assert_same_rows, database, tuples, write_table
 
 
 def as_stored_warehouse(star: Path, folder: Path) -> str:
@@ -69,7 +74,7 @@ def test_categories_are_drawn_from_any_number_of_values(spark, as_if_large):
 def test_imputing_keeps_present_values_and_survives_empty_donors(spark):
     records = [(1, 7.0, "kept", 9), (2, math.nan, None, None)]
     rows = local_frame(spark, records, "id long, x double, kind string, ref long")
-    donor = local_frame(spark, [(3.0, "given")] * 2, "x double, kind string")
+    donor = local_frame(spark, [(3.0, "given", 1)] * 2, "x double, kind string, ref long")
     for given, last in ((donor, (2, 3.0, "given", 1)), (donor.limit(0), (2, None, None, None))):
         filled = impute_numeric(rows, given, "x", "id", (0, 10)).select(*rows.columns)
         filled = impute_category(filled, given, "kind", "id")
@@ -93,6 +98,17 @@ def test_guessing_formats_keeps_the_calls_with_a_month_name(spark, awkward_data)
     assert gained == calls.where("ts_text = '1 Mar 2024'").count() > 0
 
 
+def test_free_form_times_say_how_they_were_read(spark, tmp_path):
+    texts = ["2024-03-01 07:05", "March 2, 2024 7:05 pm", "13.03.2024", "junk", None]
+    source = write_table(tmp_path, CALLS, [{"ts_text": text} for text in texts])
+    assert [row[2:] for row in sorted(tuples(parse_free_form_timestamps(spark, source)))] == [
+        (datetime(2024, 3, 1, 7, 5), "listed", None),
+        (datetime(2024, 3, 2, 19, 5), "guessed", "month day year"),
+        (datetime(2024, 3, 13), "guessed", "day month year"),
+        *[(None, "unreadable", None)] * 2,
+    ]
+
+
 def test_the_fact_is_made_of_its_parts(spark, awkward_data, as_if_large, tmp_path):
     fact = build_star_schema(spark, awkward_data, str(tmp_path / "star"))
     sql = database(awkward_data)
@@ -124,6 +140,75 @@ def test_the_fact_is_made_of_its_parts(spark, awkward_data, as_if_large, tmp_pat
     assert not any(row[-1] for row in stored.sql(statement("label_degradation_causes")).fetchall())
     own_operator = "FROM wh_readings NATURAL JOIN wh_towers NATURAL JOIN wh_operators"
     assert len(stored.sql(own_operator)) == fact.count()
+    causes = Counter(row.degradation_cause for row in fact.collect())
+    assert {row[0]: row[1] for row in tuples(star.read("cause_counts"))} == causes
+    shares = star.read("interference_shares")
+    assert_same_rows(tuples(shares), sql.sql(statement("interference_distribution")).fetchall())
+
+
+def test_the_measures_are_shuffled_once_without_broadcasts(
+    spark, small_data, as_if_large, monkeypatch
+):
+    def exchanged(node) -> list[str]:
+        below = [node.children().apply(place) for place in range(node.children().size())]
+        own = [node.output().toString()] if node.nodeName() == "Exchange" else []
+        return own + [columns for child in below for columns in exchanged(child)]
+
+    exchanges, write = [], Output.table
+
+    def record_and_write(self, name, rows):
+        if name == "fact_rf_readings":
+            exchanges.extend(exchanged(rows._jdf.queryExecution().executedPlan().initialPlan()))
+        return write(self, name, rows)
+
+    monkeypatch.setattr(Output, "table", record_and_write)
+    build_star_schema(spark, small_data)
+    wide = [text for text in exchanges if re.search("proxy|duration|bandwidth|call_type", text)]
+    assert len(wide) == 1 < len(exchanges)
+
+
+def test_the_build_keeps_real_towers_bandwidths_and_interference(spark, awkward_data):
+    source = Source(awkward_data, calls=f"{awkward_data}/traced_calls.parquet")
+    fact = build_star_schema(spark, source).toPandas().sort_values("reading_id", ignore_index=True)
+    sql = database(awkward_data)
+    timed = f"FROM traced_calls SEMI JOIN ({statement('clean_calls')}) USING (src_ord) ORDER BY 1"
+    calls = sql.sql(timed).df()
+    for name in ("tower_id", "interference_type"):
+        known = calls[name].notna()
+        assert (fact[name][known] == calls[name][known]).all() and fact[name].notna().all()
+    assert fact.tower_id[calls.tower_id.isna()].nunique() > 100
+    assert (fact.operator_id.isna() == (fact.tower_id == 999)).all()
+    load = 70 * calls.call_duration / 900 + 30 * (1 - calls.bandwidth / 9e7)
+    assert np.allclose(fact.prb_utilization[load.notna()], load.dropna().clip(0, 100))
+
+
+def test_a_hot_real_tower_is_spread_over_tasks(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    calls = spark.range(6_000).selectExpr("id AS src_ord", "if(id % 3 = 0, 7L, NULL) AS tower_id")
+    towers = spark.range(1, 500).selectExpr("id AS tower_id", "'a' AS operator_name", "'b' circle")
+    operators = towers.limit(1).withColumnRenamed("tower_id", "operator_id")
+    linked = with_tower(calls, towers, operators).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in linked.collect() if row.tower_id == 7)
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_a_word_in_a_number_field_is_profiled_and_reported(spark, small_data, tmp_path):
+    lines = [
+        ",".join([*CALL_HEADERS, "Interference Type"]),
+        "2024-01-01,1,2,-90,weak,10,1.5,3,urban,voice,incoming,None",
+        "2024-01-02,x,2,-91,12.5,20,NA,3,urban,voice,incoming,None",
+    ]
+    (tmp_path / "today.csv").write_text("\n".join(lines))
+    source, star = Source(small_data, calls=tmp_path / "*.csv"), Output(spark, f"{tmp_path}/star")
+    profile = profile_raw_sources(spark, source).where("source_name = 'calls'").collect()
+    found = {row.column_name: (row.column_type, row.missing_count) for row in profile}
+    assert found["snr"] == found["user_id"] == ("string", 0)
+    assert (found["signal_dbm"], found["distance_to_tower"]) == (("bigint", 0), ("double", 1))
+    fact = build_star_schema(spark, source, star.folder).orderBy("reading_id")
+    read = tuples(fact.select("sinr_proxy", "interference_type"))
+    assert read == [(None, "None"), (12.5, "None")]
+    expected = [("calls", "snr", 1, "weak"), ("calls", "user_id", 1, "x")]
+    assert_same_rows(tuples(star.read("unreadable_values")), expected)
 
 
 def test_csv_sources_in_any_split_give_the_same_star(spark, small_data, tmp_path, configure):
@@ -177,8 +262,15 @@ def test_a_stopped_refresh_resumes_and_writes_all_reports(spark, small_data, tmp
         assert_same_rows(tuples(spark.read.parquet(str(report))), expected)
 
 
-def test_the_model_refresh_hands_each_stage_to_the_next(spark, small_data, tmp_path):
+def test_the_model_refresh_resumes_and_hands_each_stage_to_the_next(
+    spark, small_data, tmp_path, monkeypatch
+):
     brief = Boosting(iterations=5), Training(epochs=2)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(refresh, "cluster_readings", None)
+        refresh.refresh_raw_to_models(spark, small_data, str(tmp_path), *brief)
+    monkeypatch.setattr(refresh, "build_star_schema", None)
+    monkeypatch.setattr(refresh, "train_cause_classifier", None)
     figures = refresh.refresh_raw_to_models(spark, small_data, str(tmp_path), *brief).collect()
     stages = {"star", "classifier", "clusters", "explanation", "forecaster"}
     assert {row.stage for row in figures} == stages
