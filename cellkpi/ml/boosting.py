@@ -1,5 +1,6 @@
 """Training gradient-boosted trees with MLlib, one ensemble per class against all the others."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,21 +16,25 @@ from cellkpi.functions.literals import constant, texts
 from cellkpi.ml.labels import class_index, class_sizes
 from cellkpi.operators.joins import stack
 from cellkpi.runtime.concurrency import map_concurrently
-from cellkpi.runtime.partitions import task_count
 from cellkpi.runtime.workspace import Output, checkpoint, scratch
 
-ROWS_PER_TASK = (10_000, 2_000_000)
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of the classifier. Each iteration adds one tree per class."""
+    """The settings of the classifier. Each iteration adds one tree per class.
+
+    Every level of every tree is a pass over the training rows. So these are thinned, each class to
+    at most its equal share of ``max_training_rows``, which then also bounds the balanced set.
+    """
 
     depth: int = 5
     learning_rate: float = 0.1
     iterations: int = 200
     bins: int = 128
     seed: int = SEED
+    max_training_rows: int = 100_000
 
 
 def train_classifier(
@@ -41,9 +46,8 @@ def train_classifier(
     classes = list(sizes)
     if not classes:
         raise ValueError("There are no complete rows to train on.")
-    tasks = task_count(spark, sum(sizes.values()), ROWS_PER_TASK, sharing=len(classes))
-    # MLlib samples its bin edges by partition, so a repeatable model needs a fixed layout.
-    laid_out = rows.repartition(tasks, *features)
+    # MLlib samples its bin edges by partition, so the layout must follow from the rows alone.
+    laid_out = rows.repartition(math.ceil(sum(sizes.values()) / ROWS_PER_TASK), *features)
     examples = checkpoint(
         VectorAssembler(inputCols=list(features), outputCol="features")
         .transform(laid_out.sortWithinPartitions(*features, label))

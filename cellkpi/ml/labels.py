@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,19 +61,43 @@ def holdout_quotas(sizes: Mapping[str, int], share: float) -> dict[str, int]:
 def stratified_split(
     rows: DataFrame, label: str, key: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
-    """Add each class's ``test_quota`` and a ``split_name`` that is test for just so many rows.
+    """Add each class's ``test_quota`` and a ``split_name`` that is test for just so many rows."""
+    quotas, held_out = _lowest_lots(
+        rows, label, key, random_bits(key, "split", seed), partial(holdout_quotas, share=test_share)
+    )
+    return rows.withColumns(
+        {
+            "test_quota": per_class(label, quotas),
+            "split_name": F.when(held_out, "test").otherwise("train"),
+        }
+    )
+
+
+def stratified_sample(
+    rows: DataFrame, label: str, key: str, max_rows: int, seed: int = SEED
+) -> DataFrame:
+    """Random rows of each class, up to its equal share of ``max_rows``. Small ones stay whole."""
 
-    Every row draws a lot, and the lowest lots of a class are held out. Counting the lots by band
-    shows in which band a quota is reached, and only that band is sorted to find the last lot to
-    hold out. The split is then a comparison with it, so the rows are never shuffled.
+    def shares(sizes: Mapping[str, int]) -> dict[str, int]:
+        return {name: min(size, max_rows // len(sizes)) for name, size in sizes.items()}
+
+    return rows.where(_lowest_lots(rows, label, key, random_bits(key, "sample", seed), shares)[1])
+
+
+def _lowest_lots(
+    rows: DataFrame, label: str, key: str, lot: Column, quotas_for: Callable[[Counter], dict]
+) -> tuple[dict[str, int], Column]:
+    """The quotas for the classes' sizes, and whether a row's lot is within its class's quota.
+
+    Counting the lots by band shows in which band a quota is reached, and only that band is sorted
+    to find the last lot to take. The answer is a comparison with it, so rows are never shuffled.
     """
-    lot = random_bits(key, "split", seed)
     band = F.shiftright(lot, 64 - BAND_BITS)
     counts = collect_bounded(rows.groupBy(label, band).count(), MAX_CLASSES << BAND_BITS, "bands")
     sizes = Counter()
     for name, _, size in counts:
         sizes[name] += size
-    quotas = holdout_quotas(sizes, test_share)
+    quotas = quotas_for(sizes)
 
     last_bands, last_places = _where_quotas_end(sorted(counts), quotas)
     lots = rows.where(band == per_class(label, last_bands)).select(label, lot.alias("_lot"), key)
@@ -81,13 +106,7 @@ def stratified_split(
 
     last_lot = per_class(label, {row[label]: row["_lot"] for row in last})
     last_key = per_class(label, {row[label]: row[key] for row in last})
-    held_out = (lot < last_lot) | ((lot == last_lot) & (F.col(key) <= last_key))
-    return rows.withColumns(
-        {
-            "test_quota": per_class(label, quotas),
-            "split_name": F.when(held_out, "test").otherwise("train"),
-        }
-    )
+    return quotas, (lot < last_lot) | ((lot == last_lot) & (F.col(key) <= last_key))
 
 
 def _where_quotas_end(

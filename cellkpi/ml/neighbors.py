@@ -17,11 +17,14 @@ from cellkpi.functions.draws import uniform
 from cellkpi.ml import kdtree
 from cellkpi.ml.arrays import as_lists, as_numpy
 from cellkpi.operators.joins import lookup, stack
-from cellkpi.runtime.partitions import task_count
+from cellkpi.runtime.partitions import part_count, task_count
 from cellkpi.runtime.workspace import checkpoint
 
 ROWS_PER_TASK = (2_000, 250_000)
-CELLS_PER_TASK = 6
+
+# The cells follow the number of rows alone, so a quick search finds the same on every cluster.
+ROWS_PER_CELL = (330, 40_000)
+USUAL_CELLS = 48
 MAX_CELLS = 200_000
 SAMPLES_PER_CELL = 24
 
@@ -86,8 +89,9 @@ def _among_copies(points: DataFrame, leading: DataFrame) -> DataFrame:
 
 def _search(points: DataFrame, width: int, count: int, thoroughness: float) -> DataFrame:
     size = points.count()
-    tasks = min(task_count(points.sparkSession, size, ROWS_PER_TASK), MAX_CELLS // CELLS_PER_TASK)
-    sampled = uniform("id", "cells") * size < tasks * CELLS_PER_TASK * SAMPLES_PER_CELL
+    cell_count = min(part_count(size, ROWS_PER_CELL, USUAL_CELLS), MAX_CELLS)
+    tasks = min(task_count(points.sparkSession, size, ROWS_PER_TASK), cell_count)
+    sampled = uniform("id", "cells") * size < cell_count * SAMPLES_PER_CELL
     cells = _Cells(points.where(sampled).toArrow().sort_by("id"), width, count, thoroughness)
 
     def by_cell(frame: DataFrame) -> GroupedData:

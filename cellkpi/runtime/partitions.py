@@ -30,16 +30,15 @@ def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None
             spark.conf.set(_SHUFFLE_SETTING, usual)
 
 
-def task_count(
-    spark: SparkSession, rows: int, rows_per_task: tuple[int, int], sharing: int = 1
-) -> int:
-    """One task per core, as far as that keeps a task's share of the rows within the given range.
+def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, as far as that keeps a task's share of the rows within the given range."""
+    return part_count(rows, rows_per_task, spark.sparkContext.defaultParallelism)
 
-    ``sharing`` is the number of such jobs that use the cores at the same time.
-    """
-    fewest_rows, most_rows = rows_per_task
-    cores = spark.sparkContext.defaultParallelism // sharing
-    return max(1, min(cores, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
+
+def part_count(rows: int, rows_per_part: tuple[int, int], usual: int) -> int:
+    """The ``usual`` number of parts, as far as that keeps their sizes within the given range."""
+    fewest_rows, most_rows = rows_per_part
+    return max(1, min(usual, math.ceil(rows / fewest_rows)), math.ceil(rows / most_rows))
 
 
 def spread(scan: DataFrame) -> DataFrame:

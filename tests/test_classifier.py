@@ -1,5 +1,6 @@
 """Shapley values against their definition, and the trained classifier on held-out readings."""
 
+from collections import Counter
 from itertools import combinations
 from math import factorial
 from random import Random
@@ -10,10 +11,13 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from cellkpi.__main__ import main
+from cellkpi.ml import boosting
 from cellkpi.ml.boosting import Boosting, tree_table
 from cellkpi.ml.metrics import classification_report, confusion_matrix
 from cellkpi.ml.shapley import shap_values
 from cellkpi.ml.trees import TreeEnsemble, predict_cause
+from cellkpi.plans.causes.diagnosis import diagnose_new_calls
 from cellkpi.plans.causes.training import explain_trained_classifier, train_cause_classifier
 from cellkpi.plans.causes.training_data import stratified_split
 from cellkpi.runtime.local import local_frame
@@ -94,8 +98,13 @@ def test_the_tree_table_scores_like_the_ensemble_it_came_from(spark, small_data,
         assert row.margin == pytest.approx(row.rawPrediction[1])
 
 
-def test_held_out_readings_do_not_shape_the_model(spark, awkward_data, tmp_path):
-    def trees(source: str, name: str) -> list:
+def test_neither_held_out_readings_nor_the_cluster_shape_the_model(
+    spark, awkward_data, tmp_path, cores, monkeypatch
+):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 300)
+
+    def trees(source: str, name: str, core_count: int) -> list:
+        cores(core_count)
         train_cause_classifier(spark, source, str(tmp_path / name), Boosting(iterations=2))
         return sorted(tuples(read_table(spark, str(tmp_path / name), CAUSE_MODEL)))
 
@@ -103,11 +112,44 @@ def test_held_out_readings_do_not_shape_the_model(spark, awkward_data, tmp_path)
     split = stratified_split(spark, awkward_data).where("split_name = 'test'").toPandas()
     readings.loc[readings.reading_id.isin(split.reading_id), list(MEASURES)] = 1234.5
     readings.sample(frac=1).to_parquet(tmp_path / "wh_readings.parquet", index=False)
-    assert trees(str(tmp_path), "altered") == trees(awkward_data, "original")
+    assert trees(str(tmp_path), "altered", 2) == trees(awkward_data, "original", 12)
+
+
+def test_a_bounded_run_reports_its_steps_and_scores_other_folders(
+    spark, medium_data, small_data, tmp_path
+):
+    run = Output(spark, str(tmp_path / "run"))
+    settings = Boosting(iterations=3, max_training_rows=800)
+    predictions = train_cause_classifier(spark, medium_data, run.folder, settings).toPandas()
+    assert len(predictions) == 10_000 and predictions.predicted_cause.notna().all()
+
+    readings = pd.read_parquet(f"{medium_data}/wh_readings.parquet").merge(predictions)
+    usable = readings[readings.split_name == "train"].dropna(subset=list(MEASURES))
+    counts = [(cause, size, min(size, 200), 200) for cause, size in Counter(usable[CAUSE]).items()]
+    assert_same_rows(tuples(run.read("class_counts")), counts)
+    assert min(row[1] for row in counts) < 200 < max(row[1] for row in counts)
+
+    held_out = predictions[predictions.split_name == "test"]
+    confusion = {row[:2]: row[2] for row in tuples(run.read("test_confusion")) if row[2]}
+    assert confusion == Counter(zip(held_out.actual_cause, held_out.predicted_cause))
+    accuracy = run.read("test_report").where("row_name = 'accuracy'").first().f1_score
+    assert accuracy == pytest.approx((held_out.actual_cause == held_out.predicted_cause).mean())
+    importance = run.read("feature_importance").toPandas()
+    assert set(importance.feature) == set(MEASURES)
+    assert importance.importance.is_monotonic_decreasing
+    assert importance.importance.sum() == pytest.approx(1)
+
+    main(["predict_causes", small_data, str(tmp_path), "--table", "cause_model", run.folder])
+    model = TreeEnsemble.load(run.read("cause_model"))
+    others = read_table(spark, small_data, READINGS)
+    scored = Output(spark, str(tmp_path)).read("predict_causes")
+    assert_same_rows(tuples(scored), tuples(predict_cause(model, others).select(*scored.columns)))
 
 
 @pytest.mark.slow
-def test_the_trained_classifier_is_accurate_and_explainable(spark, medium_data, tmp_path):
+def test_the_trained_classifier_is_accurate_explainable_and_fit_for_new_calls(
+    spark, medium_data, tmp_path
+):
     predictions = train_cause_classifier(spark, medium_data, str(tmp_path))
     split = stratified_split(spark, medium_data).select("reading_id", "split_name", CAUSE)
     assert_same_rows(tuples(predictions.drop("predicted_cause")), tuples(split))
@@ -131,3 +173,13 @@ def test_the_trained_classifier_is_accurate_and_explainable(spark, medium_data,
         ("congestion", "prb_utilization"),
         ("hardware_fault", "attenuation"),
     }
+
+    saved, target = sorted(tmp_path.glob("cause_model/*")), Output(spark, str(tmp_path / "new"))
+    diagnoses = diagnose_new_calls(spark, medium_data, target.folder, model=str(tmp_path))
+    fact = target.read("star/fact_rf_readings").select("reading_id", *MEASURES, CAUSE)
+    expected = predict_cause(model, fact).drop("margin", "probability")
+    assert_same_rows(tuples(diagnoses), tuples(expected))
+    diagnoses = diagnoses.toPandas()
+    agree = diagnoses.predicted_cause == diagnoses.rule_cause
+    assert agree.mean() >= 0.8 and agree.groupby(diagnoses.rule_cause).mean().mean() >= 0.7
+    assert sorted(tmp_path.glob("cause_model/*")) == saved

@@ -37,7 +37,7 @@ def brute_force_neighbors(readings: pd.DataFrame) -> dict[int, dict[int, float]]
 @pytest.fixture
 def small_cells(monkeypatch):
     """Cut even small classes into many cells, so that many neighbours lie in another one."""
-    monkeypatch.setattr(neighbors, "ROWS_PER_TASK", (120, 240))
+    monkeypatch.setattr(neighbors, "ROWS_PER_CELL", (20, 40))
     monkeypatch.setattr(neighbors, "SAMPLES_PER_CELL", 10)
 
 
@@ -100,6 +100,14 @@ def test_the_quick_search_nearly_always_finds_the_nearest(spark, small_data, sma
     assert (found.distance <= third + 1e-9).groupby(found[CAUSE]).mean().min() >= 0.9
 
 
+def test_the_quick_search_finds_the_same_on_any_cluster(spark, medium_data, cores):
+    found = []
+    for count in (2, 5):
+        cores(count)
+        found.append(sorted(tuples(training_data.approx_cause_neighbors(spark, medium_data))))
+    assert found[0] == found[1]
+
+
 def test_small_classes_have_fewer_neighbors_and_are_still_balanced(spark, tmp_path):
     sizes = {"distance": 10, "congestion": 10, "interference": 3, "hardware_fault": 1}
     records = [{CAUSE: c, "attenuation": n} for c, size in sizes.items() for n in range(size)]
