@@ -1,6 +1,6 @@
 """Training one network on the windows of many series by model averaging (McMahan et al., 2017).
 
-Windows are dealt at random into shards of a few batches each. In every epoch each shard runs Adam
+Windows are dealt at random into a fixed number of shards. In every epoch each shard runs Adam
 from the same state, and Spark averages the results by shard size. A task streams through its shard,
 and only the averaged state returns from the executors.
 """
@@ -23,16 +23,18 @@ from cellkpi.ml.metrics import forecast_errors
 from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output, checkpoint
 
-BATCHES_PER_SHARD = 24
-MAX_SHARDS = 10_000
-
 
 @dataclass(frozen=True)
 class Training:
-    """The settings of a training run."""
+    """The settings of a training run, which mean the same at every size of data and cluster.
+
+    Each of the ``shards`` is one task, and takes one step for every ``batch`` of its windows. More
+    shards make an epoch faster, and leave fewer steps in a row between two averagings.
+    """
 
     epochs: int = 30
     batch: int = 16
+    shards: int = 2
     seed: int = SEED
 
 
@@ -69,6 +71,19 @@ class Epoch(NamedTuple):
     loss: float
 
 
+def save_epochs(output: Output, epochs: Sequence[Epoch]) -> None:
+    """Store the weights and the training loss of every epoch."""
+    rows = [(place, epoch.forecaster.weights, epoch.loss) for place, epoch in enumerate(epochs)]
+    columns = "place long, weights array<float>, loss double"
+    output.table("epochs", local_frame(output.spark, rows, columns))
+
+
+def load_epochs(output: Output) -> list[Epoch]:
+    """Read what ``save_epochs`` stored."""
+    rows = sorted(output.read("epochs").collect())
+    return [Epoch(Forecaster(np.array(row.weights, np.float32)), row.loss) for row in rows]
+
+
 def train_forecaster(
     windows: DataFrame, keys: Sequence[str], settings: Training = Training()
 ) -> list[Epoch]:
@@ -76,15 +91,14 @@ def train_forecaster(
     size = windows.count()
     if not size:
         return []
-    shard_count = min(math.ceil(size / (BATCHES_PER_SHARD * settings.batch)), MAX_SHARDS)
     dealt = windows.select(
         F.flatten("history").cast("array<float>").alias("history"),
         F.col("target").cast("float"),
         F.shiftrightunsigned(random_bits(F.struct(*keys), "shards", settings.seed), 1).alias("lot"),
     )
-    shard = F.pmod("lot", F.lit(shard_count)).cast("int")
-    shards = checkpoint(dealt.repartitionById(shard_count, shard).sortWithinPartitions("lot"))
-    steps_per_epoch = math.ceil(size / shard_count / settings.batch)
+    shard = F.pmod("lot", F.lit(settings.shards)).cast("int")
+    shards = checkpoint(dealt.repartitionById(settings.shards, shard).sortWithinPartitions("lot"))
+    steps_per_epoch = math.ceil(size / settings.shards / settings.batch)
     state, epochs = lstm.initial_state(np.random.default_rng(settings.seed)), []
     for _ in range(settings.epochs):
         averaged = _average_epoch(shards, state, settings.batch)

@@ -1,8 +1,8 @@
 """Hourly series of load and SINR, and the windows that the forecaster learns from.
 
-There is one series per value of ``keys``. Readings are reduced to hours before anything else, so a
-series is as long as the calendar, however many readings it has. All later steps are windows over a
-series and share one shuffle.
+There is one series per value of ``keys``. A single reading with a wrong year makes a series
+millions of hours long, so no task holds a whole one: gaps are filled and windows cut in blocks of
+time, and figures of a whole series are aggregated and joined back.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from cellkpi.functions.numeric import unit_scale, whole_quotient
 from cellkpi.functions.rules import call_drop_score
 from cellkpi.functions.timestamps import add_hours, hours_between, start_of_hour
+from cellkpi.operators.aggregates import mean_parts, merged_mean
+from cellkpi.operators.joins import lookup
+from cellkpi.runtime.partitions import shuffle_partitions
+from cellkpi.runtime.workspace import checkpoint
+
+BLOCK_HOURS = 4_096
+
+# A series is suspect if it spans over a year and has readings in under this share of its hours.
+SUSPECT_HOURS = 366 * 24
+SUSPECT_COVERAGE = 0.1
 
 LOOKBACK_HOURS = 24
 HORIZON_HOURS = 24
@@ -33,32 +43,95 @@ def hourly_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A missing mean takes the series' mean for that hour of day, or else its overall mean.
     """
-    observed = readings.groupBy(*keys, start_of_hour("ts").alias("observed_hour")).agg(
-        F.count("*").alias("readings"), *[F.avg(name).alias(name) for name in HOURLY_MEASURES]
+    means = [F.avg(name).alias(name) for name in HOURLY_MEASURES]
+    by_hour = readings.groupBy(*keys, _hour_number("ts").alias("hour"))
+    observed = checkpoint(by_hour.agg(F.count("*").alias("readings"), *means))
+    usual = checkpoint(_usual_values(observed, keys))
+    first, last = F.col("first_hour"), F.col("last_hour")
+    block_starts = (
+        usual.withColumn("block", F.explode(F.sequence(_block(first), _block(last))))
+        .select(*keys, F.greatest(first, F.col("block") * BLOCK_HOURS).alias("hour"))
+        .withColumn("readings", F.lit(0).cast("long"))
     )
-    next_hour = F.lead("observed_hour").over(Window.partitionBy(*keys).orderBy("observed_hour"))
-    until_next = F.coalesce(hours_between("observed_hour", "next_hour"), F.lit(1))
-    is_observed = F.col("later") == 0
-    hours = (
-        observed.withColumn("next_hour", next_hour)
-        .withColumn("later", F.explode(F.sequence(F.lit(0), until_next - 1)))
+    marks = observed.unionByName(block_starts, allowMissingColumns=True)
+    marks = lookup(marks, usual, keys, spread_by="hour").withColumn("block", _block(F.col("hour")))
+
+    next_mark = F.lead("hour").over(Window.partitionBy(*keys, "block").orderBy("hour", "readings"))
+    block_end = F.least((F.col("block") + 1) * BLOCK_HOURS, last + 1)
+    is_marked = F.col("each") == F.col("hour")
+    measured = {name: F.when(is_marked, F.col(name)) for name in HOURLY_MEASURES}
+    filled = [
+        F.coalesce(value, F.col(f"{name}_by_hour")[F.col("each") % 24], f"{name}_mean").alias(name)
+        for name, value in measured.items()
+    ]
+    return (
+        _by_block(marks, keys)
+        .withColumn("until", F.coalesce(next_mark, block_end))
+        .where(F.col("until") > F.col("hour"))
+        .withColumn("each", F.explode(F.sequence("hour", F.col("until") - 1)))
         .select(
             *keys,
-            add_hours("observed_hour", F.col("later")).alias("hour_start"),
-            F.when(is_observed, F.col("readings")).otherwise(0).alias("readings"),
-            *[F.when(is_observed, F.col(name)).alias(name) for name in HOURLY_MEASURES],
+            add_hours(_origin(), F.col("each")).alias("hour_start"),
+            F.when(is_marked, F.col("readings")).otherwise(0).alias("readings"),
+            *filled,
+            F.greatest(*map(F.isnull, measured.values())).alias("is_filled"),
         )
     )
-    scopes = (Window.partitionBy(*keys, "hour_of_day"), Window.partitionBy(*keys))
-    filled = {
-        name: F.coalesce(name, *[F.avg(name).over(scope) for scope in scopes])
-        for name in HOURLY_MEASURES
-    }
+
+
+def series_spans(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' first, last and number of observed hours, and whether a stray date is likely."""
+    hours = hours_between("first_hour", "last_hour") + 1
+    sparse = F.col("observed_hours") < SUSPECT_COVERAGE * hours
     return (
-        hours.withColumn("hour_of_day", F.hour("hour_start"))
-        .withColumns({**filled, "is_filled": F.greatest(*map(F.isnull, HOURLY_MEASURES))})
-        .drop("hour_of_day")
+        readings.withColumn("hour", start_of_hour("ts"))
+        .groupBy(*keys)
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.count_distinct("hour").alias("observed_hours"),
+        )
+        .withColumn("is_suspect", (hours > SUSPECT_HOURS) & sparse)
+    )
+
+
+def _origin() -> Column:
+    return F.lit("0001-01-01").cast("timestamp_ntz")
+
+
+def _hour_number(time: Column | str) -> Column:
+    return hours_between(_origin(), time).cast("long")
+
+
+def _block(hour_number: Column) -> Column:
+    return whole_quotient(hour_number, BLOCK_HOURS)
+
+
+def _by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stated number of tasks, as Spark would merge the few rows that are about to multiply."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys, "block")
+
+
+def _usual_values(observed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each series' first and last hour, and each measure's mean by hour of day and overall."""
+    span = F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour")
+    by_hour_of_day = (
+        observed.withColumns({"first_hour": F.col("hour"), "last_hour": F.col("hour")})
+        .groupBy(*keys, (F.col("hour") % 24).alias("hour_of_day"))
+        .agg(*span, *mean_parts(HOURLY_MEASURES))
     )
+    means = []
+    for name in HOURLY_MEASURES:
+        entry = F.struct("hour_of_day", F.try_divide(f"{name}_sum", f"{name}_count"))
+        means.append(F.map_from_entries(F.collect_list(entry)).alias(f"{name}_by_hour"))
+        means.append(merged_mean(name).alias(f"{name}_mean"))
+    return by_hour_of_day.groupBy(*keys).agg(*span, *means)
+
+
+def _with_figures(rows: DataFrame, keys: Sequence[str], hour: str, **figures: Column) -> DataFrame:
+    """Add aggregates over each whole series to its rows, which the column ``hour`` tells apart."""
+    whole = rows.groupBy(*keys).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return lookup(rows, checkpoint(whole), keys, spread_by=hour)
 
 
 def with_call_drop_score(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,13 +148,13 @@ def minmax_scale(
 
     With ``fit_on``, only the hours that meet this condition set the range.
     """
-    whole = Window.partitionBy(*keys)
-
-    def scaled(value: Column) -> Column:
+    ranges, scaled = {}, {}
+    for name, measure in columns.items():
+        value, low, high = F.col(measure), f"_lowest_{name}", f"_highest_{name}"
         fitted = value if fit_on is None else F.when(fit_on, value)
-        return unit_scale(value, F.min(fitted).over(whole), F.max(fitted).over(whole))
-
-    return series.withColumns({name: scaled(F.col(measure)) for name, measure in columns.items()})
+        ranges |= {low: F.min(fitted), high: F.max(fitted)}
+        scaled[name] = unit_scale(value, F.col(low), F.col(high))
+    return _with_figures(series, keys, "hour_start", **ranges).withColumns(scaled).drop(*ranges)
 
 
 def scaled_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,17 +174,22 @@ def sequence_windows(
 
     With ``drop_last``, a series' final and usually unfinished hour is never a target.
     """
-    target = F.lead("scaled_drop", horizon).over(Window.partitionBy(*keys).orderBy("hour_start"))
+    reach, hour = lookback + horizon - 1, _hour_number("hour_start")
+    needed_in = F.explode(F.sequence(_block(hour), _block(hour + reach)))
+    in_block = Window.partitionBy(*keys, "block").orderBy("hour_start")
+    history = F.collect_list(F.array(*SCALED)).over(in_block.rowsBetween(-reach, -horizon))
+    is_target = (F.col("hour_no") >= reach) & (F.col("hours_left") >= int(drop_last))
     return (
-        _histories(scaled.withColumn("target", target), keys, lookback)
-        .where(F.col("hours_left") >= horizon + drop_last)
+        _by_block(_counted_hours(scaled, keys).withColumn("block", needed_in), keys)
+        .withColumn("history", history)
+        .where(is_target & (F.col("block") == _block(hour)))
         .select(
             *keys,
-            "window_no",
-            add_hours("hour_start", 1 - lookback).alias("start_hour"),
-            add_hours("hour_start", horizon).alias("target_hour"),
+            (F.col("hour_no") - reach).alias("window_no"),
+            add_hours("hour_start", -reach).alias("start_hour"),
+            F.col("hour_start").alias("target_hour"),
             "history",
-            "target",
+            F.col("scaled_drop").alias("target"),
         )
     )
 
@@ -123,10 +201,14 @@ def latest_windows(
     horizon: int = HORIZON_HOURS,
 ) -> DataFrame:
     """The histories for the ``horizon`` hours after each series, if it is long enough for all."""
-    whole_horizon = F.col("window_no") + F.col("hours_left") + 1 >= horizon
+    needed = lookback + horizon - 1
+    recent = Window.partitionBy(*keys).orderBy("hour_start").rowsBetween(1 - lookback, 0)
+    long_enough = F.col("hour_no") + F.col("hours_left") + 1 >= needed
     return (
-        _histories(scaled, keys, lookback)
-        .where((F.col("hours_left") < horizon) & whole_horizon)
+        _counted_hours(scaled, keys)
+        .where((F.col("hours_left") < needed) & long_enough)
+        .withColumn("history", F.collect_list(F.array(*SCALED)).over(recent))
+        .where(F.col("hours_left") < horizon)
         .select(
             *keys,
             (horizon - F.col("hours_left")).alias("hours_ahead"),
@@ -137,19 +219,15 @@ def latest_windows(
     )
 
 
-def _histories(scaled: DataFrame, keys: Sequence[str], lookback: int) -> DataFrame:
-    """The hours that end a whole history, in series without nulls."""
-    ordered = Window.partitionBy(*keys).orderBy("hour_start")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hour_no = F.row_number().over(ordered).cast("long")
-    return scaled.withColumns(
-        {
-            "history": F.collect_list(F.array(*SCALED)).over(ordered.rowsBetween(1 - lookback, 0)),
-            "window_no": hour_no - lookback,
-            "hours_left": F.count("*").over(whole) - hour_no,
-            "has_nulls": F.bool_or(F.greatest(*map(F.isnull, SCALED))).over(whole),
-        }
-    ).where((F.col("window_no") >= 0) & ~F.col("has_nulls"))
+def _counted_hours(scaled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hours of the series without nulls, with ``hour_no`` from 0 and the ``hours_left``."""
+    hour, has_nulls = _hour_number("hour_start"), F.bool_or(F.greatest(*map(F.isnull, SCALED)))
+    figures = {"first": F.min(hour), "last": F.max(hour), "has_nulls": has_nulls}
+    return (
+        _with_figures(scaled, keys, "hour_start", **figures)
+        .where(~F.col("has_nulls"))
+        .withColumns({"hour_no": hour - F.col("first"), "hours_left": F.col("last") - hour})
+    )
 
 
 def chronological_split(
@@ -157,9 +235,10 @@ def chronological_split(
 ) -> DataFrame:
     """Add ``split_name``: train for the first share of each series' windows, rounded down."""
     share = Fraction(str(train_share))
-    count = F.count("*").over(Window.partitionBy(*keys))
-    early = F.col("window_no") < whole_quotient(count * share.numerator, share.denominator)
-    return windows.withColumn("split_name", F.when(early, "train").otherwise("test"))
+    quota = whole_quotient(F.count("*") * share.numerator, share.denominator)
+    split_name = F.when(F.col("window_no") < F.col("_quota"), "train").otherwise("test")
+    counted = _with_figures(windows, keys, "window_no", _quota=quota)
+    return counted.withColumn("split_name", split_name).drop("_quota")
 
 
 def split_windows(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -170,11 +249,10 @@ def split_windows(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 def baseline_forecasts(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each test window with what two simple baselines ``predicted`` for its ``target``."""
     is_train = F.col("split_name") == "train"
-    training_mean = F.avg(F.when(is_train, F.col("target"))).over(Window.partitionBy(*keys))
-    previous_day = F.element_at(F.element_at("history", -1), -1)
-    baselines = {"previous_day": previous_day, "training_mean": training_mean}
+    training_mean = F.avg(F.when(is_train, F.col("target")))
     return (
-        split.withColumns(baselines)
+        _with_figures(split, keys, "window_no", training_mean=training_mean)
+        .withColumn("previous_day", F.element_at(F.element_at("history", -1), -1))
         .where(~is_train & F.isnotnull("training_mean"))
-        .unpivot([*keys, "target"], list(baselines), "baseline", "predicted")
+        .unpivot([*keys, "target"], ["previous_day", "training_mean"], "baseline", "predicted")
     )

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellkpi.ml.forecaster import Forecaster, Training, loss_history, train_forecaster
+from cellkpi.ml.forecaster import (
+    Forecaster,
+    Training,
+    load_epochs,
+    loss_history,
+    save_epochs,
+    train_forecaster,
+)
 from cellkpi.ml.metrics import forecast_errors
-from cellkpi.operators.timeseries import latest_windows, split_windows
+from cellkpi.operators.timeseries import latest_windows, series_spans, split_windows
 from cellkpi.plans.forecast.series import BY_OPERATOR, scale_series
 from cellkpi.plans.models import ModelShelf
 from cellkpi.runtime.partitions import spread
@@ -13,6 +20,8 @@ from cellkpi.runtime.workspace import Output, checkpoint
 from cellkpi.schemas import READINGS
 from cellkpi.sources.tables import read_table
 
+WHOLE_NETWORK = ("series",)
+
 NETWORK_FORECASTERS = ModelShelf("network_forecaster", "forecaster")
 OPERATOR_FORECASTERS = ModelShelf("operator_forecaster", "forecaster")
 
@@ -23,18 +32,18 @@ def train_drop_forecaster(
     """Train the day-ahead forecast of the whole network's call-drop risk and test it.
 
     Returns the actual and predicted score of each held-out hour. The network is saved as
-    ``forecaster``, with ``loss_history`` and ``test_errors`` beside it.
+    ``forecaster``, with ``loss_history``, ``test_errors`` and ``series_spans`` beside it.
     """
-    readings = read_table(spark, source, READINGS).withColumn("series", F.lit("network"))
     output = NETWORK_FORECASTERS.new_run(spark, source, target)
-    return _train_and_test(readings, ("series",), settings, output).drop("series")
+    readings = _as_one_series(spark, source)
+    return _train_and_test(readings, WHOLE_NETWORK, settings, output).drop(*WHOLE_NETWORK)
 
 
 def train_operator_forecaster(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Training = Training(batch=128),
+    settings: Training = Training(batch=128, shards=8),
 ) -> DataFrame:
     """Train one day-ahead forecaster on the series of all operators and test it on each.
 
@@ -58,10 +67,16 @@ def forecast_next_day(spark: SparkSession, source: str, target: str | None = Non
 def forecast_loss_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Give the network-wide forecaster's training and test loss per epoch, to chart its learning.
 
-    The forecaster is trained first if none is saved.
+    The saved network of each epoch is tested on the held-out hours of the source's readings, which
+    may be newer than those it learned from. The forecaster is trained first if none is saved.
     """
     run = NETWORK_FORECASTERS.trained(spark, source, target, train_drop_forecaster)
-    return run.read("loss_history").orderBy("epoch")
+    windows = split_windows(_as_one_series(spark, source), WHOLE_NETWORK)
+    return loss_history(load_epochs(run), windows.where(F.col("split_name") == "test"))
+
+
+def _as_one_series(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, READINGS).withColumn("series", F.lit("network"))
 
 
 def _train_and_test(
@@ -81,6 +96,8 @@ def _train_and_test(
     output.reports(
         loss_history=loss_history(epochs, held_out),
         test_errors=forecasts.agg(*forecast_errors("actual", "predicted")),
+        series_spans=series_spans(readings, keys),
     )
+    save_epochs(output, epochs)
     forecaster.save(output)
     return forecasts

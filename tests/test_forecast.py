@@ -7,13 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellkpi.ml import lstm
+from cellkpi.ml import forecaster, lstm
 from cellkpi.ml.forecaster import Forecaster, Training
-from cellkpi.operators.timeseries import minmax_scale
+from cellkpi.operators import timeseries
 from cellkpi.plans.forecast import series, training
 from cellkpi.runtime.workspace import Output
+from cellkpi.schemas import READINGS
+from cellkpi.sources.tables import read_table
 from cellkpi.statements import statement
-from tests.support import assert_same_rows, database, tuples, write_readings
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    database,
+    tuples,
+    write_readings,
+)
 
 START = datetime(2024, 3, 1)
 
@@ -52,11 +60,44 @@ def test_a_constant_measure_scales_to_zero_across_gaps(spark, tmp_path):
 
 
 def test_a_scale_can_be_fitted_on_early_hours_alone(spark):
-    hours = spark.range(5).withColumn("series", F.lit("a"))
-    scaled = minmax_scale(hours, {"scaled": "id"}, ["series"], fit_on=F.col("id") <= 2)
+    hours = spark.range(5).selectExpr("id", "id AS hour_start", "'a' AS series")
+    scaled = timeseries.minmax_scale(hours, {"scaled": "id"}, ["series"], fit_on=F.col("id") <= 2)
     assert sorted(row.scaled for row in scaled.collect()) == [0, 0.5, 1, 1.5, 2]
 
 
+@pytest.mark.parametrize("name", ["hourly_series", "sequence_windows"])
+@pytest.mark.parametrize("block_hours", [7, 100])
+def test_the_size_of_blocks_changes_no_row(spark, awkward_data, monkeypatch, name, block_hours):
+    monkeypatch.setattr(timeseries, "BLOCK_HOURS", block_hours)
+    assert_matches_statement(getattr(series, name)(spark, awkward_data), name, awkward_data)
+
+
+def test_a_series_with_a_stray_year_is_spread_over_tasks_and_reported(spark, tmp_path):
+    stray = {"ts": START + timedelta(hours=200_000)}
+    source = write_readings(tmp_path, [*daily_wave(100), stray, *daily_wave(30, 2)])
+    windows = series.sequence_windows(spark, source)
+    per_task = windows.groupBy(F.spark_partition_id()).agg(F.count_if(F.size("history") == 24))
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 200_001 - 48 and max(sizes) < sum(sizes) / 3
+    spans = timeseries.series_spans(read_table(spark, source, READINGS), ["operator_id"])
+    assert sorted(row[-2:] for row in tuples(spans)) == [(30, False), (101, True)]
+
+
+@pytest.mark.parametrize("size", [40, 2_000])
+def test_the_shards_are_the_same_and_the_steps_grow_with_the_windows(spark, size, monkeypatch):
+    average, seen = forecaster._average_epoch, []
+
+    def average_and_record(shards, state, batch):
+        seen.append((shards.rdd.getNumPartitions(), state.steps))
+        return average(shards, state, batch)
+
+    monkeypatch.setattr(forecaster, "_average_epoch", average_and_record)
+    history = "array_repeat(array(0.1D, 0.2D, 0.3D), 24) AS history"
+    windows = spark.range(size).selectExpr("id", history, "0.5D AS target")
+    forecaster.train_forecaster(windows, ["id"], Training(epochs=2, batch=10, shards=4))
+    assert seen == [(4, 0), (4, size // 40)]
+
+
 def test_the_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights = lstm.initial_state(random).weights + random.normal(0, 0.1, lstm.WEIGHT_COUNT)
