@@ -17,7 +17,9 @@ from cellkpi.operators.aggregates import (
     percent_of_group,
 )
 from cellkpi.operators.ordering import number_rows
-from cellkpi.runtime.partitions import shuffle_partitions
+
+# The number of tasks that share the first merge of one operator's quantile sketches.
+SALTS = 256
 from cellkpi.schemas import CAUSE
 
 # The column of the hotspot report that counts each cause.
@@ -107,21 +109,25 @@ def congestion_deciles(readings: DataFrame) -> DataFrame:
     )
 
 
-def congestion_bounds(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def congestion_bounds(readings: DataFrame, sketch_size: int = 4_000) -> DataFrame:
     """The nine loads between the deciles, per operator and, under a null id, for all of them.
 
-    Each bound's rank is off by at most 1 / ``accuracy`` of the group's readings.
+    A bound's rank is off by about 3 / ``sketch_size`` of the group's readings at most. Every split
+    makes its own sketches, and they are merged in two levels so that no task receives them all.
     """
     shares = [step / 10 for step in range(1, 10)]
-    # A group's sketches are merged in one task, so there must not be one per input split.
-    return (
+    merged = F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")
+    by_split = (
         readings.where(F.isnotnull("prb_utilization"))
-        .coalesce(shuffle_partitions(readings.sparkSession))
-        .rollup("operator_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.percentile_approx("prb_utilization", shares, accuracy).alias("bounds"),
-        )
+        .withColumn("salt", F.pmod(F.hash(F.input_file_name(), F.input_file_block_start()), SALTS))
+        .groupBy("operator_id", "salt")
+        .agg(F.kll_sketch_agg_double("prb_utilization", sketch_size).alias("sketch"))
+    )
+    return (
+        by_split.rollup("operator_id")
+        .agg(merged)
+        .withColumn("readings", F.kll_sketch_get_n_double("sketch"))
+        .withColumn("bounds", F.kll_sketch_get_quantile_double("sketch", F.lit(shares)))
         .select("*", F.posexplode("bounds").alias("place", "prb_bound"))
         .withColumn("percentile_no", (10 * (F.col("place") + 1)).cast("long"))
         .select("operator_id", "percentile_no", "readings", "prb_bound")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellkpi.operators import dashboard
 from cellkpi.runtime.workspace import Output
 from cellkpi.schemas import DIMENSIONS, READINGS, TOWERS
-from cellkpi.sources.csv_files import write_csv
+from cellkpi.sources.csv_files import read_csv, write_csv
 from cellkpi.sources.tables import read_table, read_tables
 
 
@@ -15,8 +15,9 @@ def export_dashboard_extract(
     """Flatten the star schema into one row per reading and write it as headed CSV files."""
     readings, *dimensions = read_tables(spark, source, READINGS, *DIMENSIONS.values())
     extract = dashboard.flat_extract(readings, dict(zip(DIMENSIONS, dimensions)))
-    write_csv(extract, Output.of(spark, target, "dashboard").path("dashboard_extract.csv"))
-    return extract
+    folder = Output.of(spark, target, "dashboard").path("dashboard_extract.csv")
+    write_csv(extract, folder)
+    return read_csv(spark, folder, extract.schema)
 
 
 def geo_cause_feed(spark: SparkSession, source: str) -> DataFrame:

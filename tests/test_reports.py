@@ -5,11 +5,91 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pytest
 
-from cellkpi.plans.reports import dashboard, network
+from cellkpi.plans.reports import dashboard, network, towers
 from cellkpi.plans.star.mobility import approx_users_per_tower
-from cellkpi.schemas import CALLS
+from cellkpi.schemas import CALLS, CAUSE, DATES, ENVIRONMENTS, OPERATORS, TOWERS
 from cellkpi.statements import statement
-from tests.support import database, write_readings, write_table
+from tests.support import assert_same_rows, database, plan_of, tuples, write_readings, write_table
+
+MIDNIGHT, ONE_AM = datetime(2024, 1, 1), datetime(2024, 1, 1, 1)
+
+BY_HAND = {
+    network.operator_cause_mix: [
+        ("A", "distance", 2, 66.67),
+        ("A", "congestion", 1, 33.33),
+        ("B", "congestion", 2, 100.0),
+    ],
+    network.environment_quality: [
+        ("urban", 2, -106.0, 7.5, 3.0, "congestion"),
+        (None, 3, -85.0, 21.67, 3.0, "congestion"),
+    ],
+    network.weekday_trend: [("Friday", 3, 15.0, 46.67, None), ("Monday", 2, 17.5, 60.0, 15.0)],
+    network.circle_hotspots: [
+        ("North", "A", 2, 0, 1, 1, 0),
+        ("North", "B", 2, 0, 2, 0, 0),
+        ("South", "A", 1, 0, 0, 1, 0),
+    ],
+    dashboard.geo_cause_feed: [
+        (1, "congestion", 10.1, -0.1, "A", "North", 1),
+        (1, "distance", 10.1, -0.1, "A", "North", 1),
+        (2, "distance", 10.2, -0.25, "A", "North", 1),
+        (3, "congestion", 91.0, 5.0, "B", "North", 2),
+        (4, None, 0.0, 0.0, "B", "South", 0),
+    ],
+    dashboard.geo_heatmap_grid: [
+        (10.0, -0.25, 2, 3, -292 / 3, "distance"),
+        (0.0, 0.0, 1, 0, None, None),
+    ],
+    towers.tower_scorecard: [
+        (1, 2, -106.0, 7.5, 30.0, 0.5, "congestion", 1, "Poor coverage zone"),
+        (2, 1, -80.0, 20.0, 50.0, 0.75, "distance", 4, "High mobility zone"),
+        (3, 2, -90.0, 22.5, 75.0, 0.25, "congestion", 2, "Congested tower"),
+        (9, 1, -90.0, 15.0, 10.0, 0.5, "interference", 2, "Healthy tower"),
+    ],
+    towers.tower_drop_risk: [
+        (1, 2, 0.53, 0.54, ONE_AM),
+        (2, 1, 0.4, 0.4, MIDNIGHT),
+        (3, 2, 0.5, 0.52, MIDNIGHT),
+        (9, 1, 0.26, 0.26, MIDNIGHT),
+    ],
+    towers.handover_congestion_correlation: [("North", 3, 0.5, 0.5, -1.0)],
+}
+
+
+@pytest.fixture(scope="module")
+def tiny_star(tmp_path_factory) -> str:
+    """Five readings whose ids are in the dimensions, and one whose ids are not."""
+    folder = tmp_path_factory.mktemp("tiny")
+    places = [
+        (10.1, -0.1, "A", "North"),
+        (10.2, -0.25, "A", "North"),
+        (91.0, 5.0, "B", "North"),
+        (0.0, 0.0, "B", "South"),
+    ]
+    for table, names, rows in (
+        (OPERATORS, "operator_name circle", [("A", "North"), ("A", "South"), ("B", "North")]),
+        (ENVIRONMENTS, "environment_type", [("urban",), (None,), ("open",)]),
+        (DATES, "day_of_week", [("Friday",), ("Monday",), ("Friday",)]),
+        (TOWERS, "latitude longitude operator_name circle", places),
+    ):
+        write_table(folder, table, [dict(zip(names.split(), row)) for row in rows])
+    names = "tower_id operator_id date_id env_id ts rsrp_proxy sinr_proxy prb_utilization".split()
+    readings = [
+        (1, 1, 1, 1, MIDNIGHT, -110.0, 5.0, 20.0, 0.25, "distance"),
+        (1, 1, 2, 1, ONE_AM, -102.0, 10.0, 40.0, 0.75, "congestion"),
+        (2, 2, 3, 2, MIDNIGHT, -80.0, 20.0, 50.0, 0.75, "distance"),
+        (3, 3, 3, 2, MIDNIGHT, None, 20.0, 70.0, 0.25, "congestion"),
+        (3, 3, 2, 2, ONE_AM, -90.0, 25.0, 80.0, 0.25, "congestion"),
+        (9, 9, 9, 9, MIDNIGHT, -90.0, 15.0, 10.0, 0.5, "interference"),
+    ]
+    names += ["handover_rate", CAUSE]
+    return write_readings(folder, [dict(zip(names, row)) for row in readings])
+
+
+@pytest.mark.parametrize("report", BY_HAND)
+def test_a_report_gives_the_answer_worked_out_by_hand(spark, tiny_star, report):
+    is_sorted = report.__module__ == network.__name__
+    assert_same_rows(tuples(report(spark, tiny_star)), BY_HAND[report], ordered=is_sorted)
 
 
 def test_towers_are_ranked_on_unrounded_means(spark, tmp_path):
@@ -47,6 +127,7 @@ def test_reports_read_only_what_they_need(spark, small_data, capsys):
     plan = capsys.readouterr().out
     assert "TakeOrderedAndProject" in plan and "PushedFilters: [IsNotNull(prb_utilization)]" in plan
     assert "degradation_cause" not in plan
+    assert "Coalesce" not in plan_of(network.approx_congestion_bounds(spark, small_data))
 
 
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
