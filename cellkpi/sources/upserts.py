@@ -2,22 +2,36 @@
 
 A batch writes only the rows it changes, into a folder named by its number, and the table is the
 newest row of each key. Writing a batch again replaces that folder, and readers pass over a folder
-that is unfinished. Every few batches the whole table is written instead, so that reads stay short.
-Folders older than the newest such snapshot are no longer read and are left to the owner to expire.
+that is unfinished. So that reads stay short, every fourth batch also takes in the three before it,
+every sixteenth the fifteen before it, and so on: a row is rewritten only a logarithmic number of
+times. Folders that a later one covers are no longer read and are left to the owner to expire.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellkpi.operators.aggregates import measured
 from cellkpi.runtime import folders
 from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output
 
 
+class _Version(NamedTuple):
+    """A folder with the changes of the batches from ``first`` to ``last``."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:012d}.from.{self.first}"
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """The table in ``output``'s folder, with the DDL text ``columns`` as its schema."""
@@ -25,52 +39,64 @@ class UpsertTable:
     output: Output
     columns: str
     keys: tuple[str, ...]
-    snapshot_every: int = 16
+    merge_every: int = 4
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = self._versions()
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` a batch."""
+        versions = self._versions(before)
         stored = self._stored(versions)
         current = self._newest(stored) if len(versions) > 1 else stored
         return current.where(~F.col("_removed")).drop("_batch", "_removed")
 
+    def read_for(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows whose keys are in ``wanted``. Files outside their range are skipped."""
+        keys = [key for key in self.keys if key in wanted.columns]
+        bounds = measured(wanted, *[bound(key) for key in keys for bound in (F.min, F.max)])
+        rows = self.read(before)
+        for key, lowest, highest in zip(keys, bounds[::2], bounds[1::2]):
+            rows = rows.where(F.col(key).between(lowest, highest))
+        return rows.join(wanted, keys, "left_semi")
+
     def next_batch(self) -> int:
         """The number after that of the newest batch that was stored completely; 0 at first."""
-        return max(map(_batch_of, self._versions()), default=-1) + 1
+        return max((version.last for version in self._versions()), default=-1) + 1
 
     def upsert(self, batch: int, rows: DataFrame, remove: Column | bool = False) -> None:
         """Set the rows of these keys, or drop them where ``remove`` holds. One row per key."""
-        changes = self._marked(batch, rows, remove)
-        earlier = self._versions(before=batch)
-        if len(earlier) < self.snapshot_every:
-            self.output.table(f"{batch:012d}.changes", changes)
-        else:
-            merged = self._newest(self._stored(earlier).unionByName(changes))
-            self.replace(batch, merged.where(~F.col("_removed")))
+        span = 1
+        while (batch + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        changes, first = self._marked(batch, rows, remove), batch + 1 - span
+        if taken_in := [version for version in self._versions(batch) if version.last >= first]:
+            changes = self._newest(self._stored(taken_in).unionByName(changes))
+            first = min(first, taken_in[-1].first)
+        kept = changes if first else changes.where(~F.col("_removed"))
+        self.output.table(_Version(batch, first).name, kept)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self.output.table(f"{batch:012d}.snapshot", self._marked(batch, rows, False))
+        self.output.table(_Version(batch, 0).name, self._marked(batch, rows, False))
 
     @property
     def _schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, _batch long, _removed boolean")
 
-    def _versions(self, before: float = math.inf) -> list[str]:
-        """The finished folders back to the last snapshot, newest first."""
+    def _versions(self, before: float = math.inf) -> list[_Version]:
+        """The finished folders that cover the batches ``before`` one, newest first."""
         versions = []
         for name in reversed(folders.children(self.output.spark, self.output.folder)):
-            if name[:1].isdigit() and _batch_of(name) < before and self.output.has(name):
-                versions.append(name)
-                if name.endswith(".snapshot"):
-                    break
+            last, is_version, first = name.partition(".from.")
+            if is_version and int(last) < before and self.output.has(name):
+                versions.append(_Version(int(last), int(first)))
+                before = int(first)
         return versions
 
-    def _stored(self, versions: list[str]) -> DataFrame:
+    def _stored(self, versions: list[_Version]) -> DataFrame:
         spark = self.output.spark
         if not versions:
             return local_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*map(self.output.path, versions))
+        paths = [self.output.path(version.name) for version in versions]
+        return spark.read.schema(self._schema).parquet(*paths)
 
     def _marked(self, batch: int, rows: DataFrame, removed: Column | bool) -> DataFrame:
         marks = {"_batch": F.lit(batch).cast("long"), "_removed": F.lit(removed)}
@@ -79,7 +105,3 @@ class UpsertTable:
     def _newest(self, stored: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
         return stored.withColumn("_age", age).where("_age = 1").drop("_age")
-
-
-def _batch_of(version: str) -> int:
-    return int(version.partition(".")[0])

@@ -1,17 +1,20 @@
 """Daily figures per tower, kept current by merging batches of readings into a stored table.
 
 There are far more tower days than streaming state should hold, so the table itself is the state:
-it keeps sums and counts, and a batch rewrites only the tower days that it has readings for.
+it keeps sums and counts, and a batch rewrites only the tower days that it has readings for. A
+second table has one bit for every merged reading, so each counts once, whoever offers it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellkpi.operators.aggregates import mean_parts, merged_parts
+from cellkpi.runtime.concurrency import run_concurrently
 from cellkpi.runtime.partitions import cut_batches
 from cellkpi.runtime.workspace import Output, checkpoint
 from cellkpi.schemas import READINGS
 from cellkpi.sources.tables import read_table
+from cellkpi.sources.upserts import UpsertTable
 from cellkpi.streaming.job import BACKFILL_BATCHES, StreamJob
 
 MEANS = {"avg_rsrp": "rsrp_proxy", "avg_sinr": "sinr_proxy", "avg_prb": "prb_utilization"}
@@ -22,35 +25,40 @@ class DailyTowerKpis(StreamJob):
 
     name = "daily_tower_kpis"
     keys = ("tower_id", "full_date")
-    columns = "tower_id long, full_date date, readings long, last_reading_id long, " + ", ".join(
+    columns = "tower_id long, full_date date, readings long, " + ", ".join(
         f"{measure}_sum double, {measure}_count long" for measure in MEANS.values()
     )
 
+    def __init__(self, output: Output) -> None:
+        super().__init__(output)
+        self.merged = UpsertTable(output.below("merged_ids"), "word long, bits long", ("word",))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Merge a batch of readings. Numbers must rise, and one merged before is passed over."""
-        if batch < self.table.next_batch():
-            return
-        arrived = checkpoint(
-            rows.groupBy("tower_id", F.to_date("ts").alias("full_date")).agg(
-                F.count("*").alias("readings"),
-                F.max("reading_id").alias("last_reading_id"),
-                *mean_parts(MEANS.values()),
+        """Merge the readings that are new. The table counts its versions apart from ``batch``.
+
+        The bits of a version are written first and are in force only once its figures are too.
+        """
+        version, spark = self.table.next_batch(), rows.sparkSession
+        offered = checkpoint(
+            rows.select(
+                "tower_id",
+                F.to_date("ts").alias("full_date"),
+                *MEANS.values(),
+                F.shiftright("reading_id", 6).alias("word"),
+                F.expr("shiftleft(1L, int(reading_id & 63))").alias("bit"),
             )
         )
-        days = arrived.agg(F.collect_set("full_date")).first()[0]
-        merged = (
-            self.table.read()
-            .where(F.col("full_date").isin(days))
-            .join(arrived, list(self.keys), "left_semi")
-            .unionByName(arrived)
-            .groupBy(*self.keys)
-            .agg(
-                F.sum("readings").alias("readings"),
-                F.max("last_reading_id").alias("last_reading_id"),
-                *merged_parts(MEANS.values()),
-            )
+        marked = offered.join(self.merged.read_for(offered, before=version), "word", "left")
+        bits = F.zeroifnull("bits")
+        new = marked.where(bits.bitwiseAND(F.col("bit")) == 0).groupBy(*self.keys)
+        words = marked.groupBy("word").agg(F.bit_or(bits.bitwiseOR(F.col("bit"))).alias("bits"))
+        days = new.agg(F.count("*").alias("readings"), *mean_parts(MEANS.values()))
+        arrived, _ = run_concurrently(
+            spark, lambda: checkpoint(days), lambda: self.merged.upsert(version, words)
         )
-        self.table.upsert(batch, merged)
+        both = self.table.read_for(arrived).unionByName(arrived).groupBy(*self.keys)
+        sums = F.sum("readings").alias("readings"), *merged_parts(MEANS.values())
+        self.table.upsert(version, both.agg(*sums))
 
     def result(self) -> DataFrame:
         means = [
@@ -65,13 +73,10 @@ def merge_daily_tower_kpis(
 ) -> DataFrame:
     """Merge the stored readings batch by batch into daily figures per tower, late ones included.
 
-    Only readings beyond the highest id already merged into the target are read.
+    Readings that the target already has are passed over, whatever their ids.
     """
-    job, order = DailyTowerKpis(Output.of(spark, target, "daily_tower_kpis")), F.col("reading_id")
-    readings, first = read_table(spark, source, READINGS), job.table.next_batch()
-    if first:
-        merged = job.table.read().withColumnRenamed("last_reading_id", "reading_id")
-        readings = job.undelivered(readings, merged, order)
-    for number, batch in enumerate(cut_batches(readings, order, batches), start=first):
+    job = DailyTowerKpis(Output.of(spark, target, "daily_tower_kpis"))
+    readings = read_table(spark, source, READINGS)
+    for number, batch in enumerate(cut_batches(readings, F.col("reading_id"), batches)):
         job.store(batch, number)
     return job.result()

@@ -1,13 +1,17 @@
 """Each user's handover rate, kept current from a stream of calls.
 
-A late call falls between two earlier ones and changes whether the later of them is a handover, so
-the calls must be kept. They are kept in a table, as one user's calls may not fit into streaming
-state. A batch recounts only the days on which its users called, then joins up those users' days.
+A run of calls is summed up by its counts and its first and last call, and runs that do not overlap
+in time can be joined from these alone. So calls in order only extend the stored runs of their user
+and their user's day. A late call falls between two earlier ones: then that one day of the user is
+counted again, from the batches that hold it, and the user from the runs of all their days.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellkpi.operators.aggregates import measured
 from cellkpi.operators.calls import timed_calls
 from cellkpi.operators.handovers import CALL_ORDER, is_handover
 from cellkpi.operators.joins import lookup
@@ -16,14 +20,12 @@ from cellkpi.runtime.workspace import Output, checkpoint
 from cellkpi.schemas import CALLS
 from cellkpi.sources.tables import read_table
 from cellkpi.sources.upserts import UpsertTable
-from cellkpi.streaming.job import StreamJob
+from cellkpi.streaming.job import BACKFILL_BATCHES, StreamJob
 
 USER_DAY = ("user_id", "day")
 
-_DAY_COLUMNS = (
-    "user_id long, day date, call_count long, handovers long, first_tower_id long, "
-    "last_ts timestamp_ntz, last_tower_id long"
-)
+_CALL = "struct<ts timestamp_ntz, src_ord long, source_tower_id long>"
+_RUN = f"call_count long, handovers long, first {_CALL}, last {_CALL}, first_batch long"
 
 
 class HandoverRates(StreamJob):
@@ -31,65 +33,93 @@ class HandoverRates(StreamJob):
 
     name = "handover_rates"
     keys = ("user_id",)
-    columns = (
-        "user_id long, call_count long, handovers long, handover_rate double, "
-        "last_ts timestamp_ntz, last_tower_id long"
-    )
+    identity = "src_ord"
+    columns = f"user_id long, {_RUN}"
 
     def __init__(self, output: Output) -> None:
         super().__init__(output)
-        self.days = UpsertTable(output.below("user_days"), _DAY_COLUMNS, USER_DAY)
+        self.days = UpsertTable(output.below("user_days"), f"day date, {self.columns}", USER_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         calls = timed_calls(stream.where(F.isnotnull("user_id")))
         return calls.select("user_id", F.to_date("ts").alias("day"), *CALL_ORDER, "source_tower_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Sorted by day, so that later batches can skip old days by Parquet's statistics.
-        arrived = self.output.table(f"calls/batch={batch}", rows.sortWithinPartitions("day"))
-        touched = checkpoint(arrived.select(*USER_DAY, F.lit(True).alias("touched")).distinct())
-        days = touched.agg(F.collect_set("day")).first()[0]
-        kept = self.output.read("calls").where(F.col("day").isin(days))
-        calls = checkpoint(lookup(kept, touched, USER_DAY, spread_by="src_ord").where("touched"))
-        self.days.upsert(batch, _count_days(calls))
-        user_days = self.days.read().join(touched, "user_id", "left_semi")
-        self.table.upsert(batch, _join_days(user_days))
-
-
-def stream_handover_rates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Stream the stored calls into each user's handover rate, late calls in their place by time."""
-    job = HandoverRates(Output.of(spark, target, "handover_rates"))
-    needed = ("src_ord", "ts_text", "user_id", "source_tower_id")
-    return job.backfill(read_table(spark, source, CALLS).select(*needed), F.col("src_ord"))
-
-
-def _count_days(calls: DataFrame) -> DataFrame:
-    """Each day of a user on its own, so that its first call counts as a handover."""
-    tower, order = F.col("source_tower_id"), F.struct(*CALL_ORDER)
-    return (
-        with_previous(calls, USER_DAY, CALL_ORDER, ["source_tower_id"])
-        .groupBy(*USER_DAY)
-        .agg(
-            F.count("*").alias("call_count"),
-            F.sum(is_handover(tower, F.col("previous.source_tower_id"))).alias("handovers"),
-            F.min_by(tower, order).alias("first_tower_id"),
-            F.max("ts").alias("last_ts"),
-            F.max_by(tower, order).alias("last_tower_id"),
+        # Sorted, so that a recount can skip other days by Parquet's statistics.
+        arrived = rows.sortWithinPartitions("day").withColumn("batch", F.lit(batch).cast("long"))
+        runs = checkpoint(_daily_runs(self.output.table(f"calls/{batch}", arrived)))
+        _extend(self.days, runs, batch, lambda days: _daily_runs(self.stored_calls(days, batch)))
+        _extend(self.table, runs, batch, lambda late: _joined(self.days.read_for(late), self.keys))
+
+    def stored_calls(self, user_days: DataFrame, batch: int) -> DataFrame:
+        """The calls of some users' days, from the first batch that had any of them to this one."""
+        (first_batch,) = user_days.agg(F.min("first_batch")).first()
+        paths = [self.output.path(f"calls/{number}") for number in range(first_batch, batch + 1)]
+        in_range = F.col("day").between(*measured(user_days, F.min("day"), F.max("day")))
+        calls = self.output.spark.read.parquet(*paths).where(in_range)
+        wanted = user_days.select(*USER_DAY, F.lit(True).alias("wanted"))
+        return checkpoint(lookup(calls, wanted, USER_DAY, spread_by="src_ord").where("wanted"))
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(
+            "user_id",
+            "call_count",
+            "handovers",
+            (F.col("handovers") / F.col("call_count")).alias("handover_rate"),
+            F.col("last.ts").alias("last_ts"),
+            F.col("last.source_tower_id").alias("last_tower_id"),
         )
-    )
 
 
-def _join_days(days: DataFrame) -> DataFrame:
-    """Sum a user's days. One that begins on the tower where the last ended has a handover less."""
-    last_before = F.lag("last_tower_id").over(Window.partitionBy("user_id").orderBy("day"))
+def stream_handover_rates(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
+    """Stream the stored calls into each user's handover rate, late calls in their place by time."""
+    job = HandoverRates(Output.of(spark, target, "handover_rates"))
+    needed = ("src_ord", "ts_text", "user_id", "source_tower_id")
+    return job.backfill(read_table(spark, source, CALLS).select(*needed), F.col("src_ord"), batches)
+
+
+def _extend(
+    table: UpsertTable, runs: DataFrame, batch: int, recount: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Join new runs to the stored ones of their keys, and ``recount`` keys where they overlap."""
+    stored = table.read_for(runs, before=batch)
+    joined = checkpoint(_joined(stored.unionByName(runs.select(*stored.columns)), table.keys))
+    rows, late = joined.where(~F.col("overlaps")), joined.where(F.col("overlaps"))
+    if not late.isEmpty():
+        rows = rows.unionByName(recount(late), allowMissingColumns=True)
+    table.upsert(batch, rows)
+
+
+def _summary(calls: Column, handovers: Column, first: Column, last: Column, batch: str) -> list:
+    return [
+        F.sum(calls).alias("call_count"),
+        F.sum(handovers).alias("handovers"),
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
+        F.min(batch).alias("first_batch"),
+    ]
+
+
+def _daily_runs(calls: DataFrame) -> DataFrame:
+    """Each day of a user as a run of its own, so that its first call counts as a handover."""
+    call = F.struct(*CALL_ORDER, "source_tower_id")
+    handover = is_handover(F.col("source_tower_id"), F.col("previous.source_tower_id"))
+    paired = with_previous(calls, USER_DAY, CALL_ORDER, ["source_tower_id"])
+    return paired.groupBy(*USER_DAY).agg(*_summary(F.lit(1), handover, call, call, "batch"))
+
+
+def _joined(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The runs of each key as one, which is right unless one ``overlaps`` the run before it.
+
+    A run that begins on the tower where the last ended has one handover less.
+    """
+    first, last, before = F.col("first"), F.col("last"), F.col("before")
+    handovers = F.col("handovers") - 1 + is_handover(first.source_tower_id, before.source_tower_id)
+    overlaps = (F.count_if(before > first) > 0).alias("overlaps")
     return (
-        days.withColumn("opening", is_handover(F.col("first_tower_id"), last_before))
-        .groupBy("user_id")
-        .agg(
-            F.sum("call_count").alias("call_count"),
-            F.sum(F.col("handovers") - 1 + F.col("opening")).alias("handovers"),
-            F.max("last_ts").alias("last_ts"),
-            F.max_by("last_tower_id", "day").alias("last_tower_id"),
-        )
-        .withColumn("handover_rate", F.col("handovers") / F.col("call_count"))
+        runs.withColumn("before", F.lag(last).over(Window.partitionBy(*keys).orderBy(first)))
+        .groupBy(*keys)
+        .agg(*_summary(F.col("call_count"), handovers, first, last, "first_batch"), overlaps)
     )

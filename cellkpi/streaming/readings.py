@@ -14,7 +14,7 @@ from cellkpi.operators.dashboard import control_chart, outside_limits
 from cellkpi.runtime.workspace import Output
 from cellkpi.schemas import CAUSE, CAUSE_MODEL, MEASURES, OPERATORS, READINGS
 from cellkpi.sources.tables import read_table, read_tables
-from cellkpi.streaming.job import StreamJob
+from cellkpi.streaming.job import BACKFILL_BATCHES, StreamJob
 
 
 class HourlyKpis(StreamJob):
@@ -96,19 +96,19 @@ class TowerStatus(StreamJob):
         self.model = model
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("ts", "reading_id", *MEASURES)).alias("latest")
-        return stream.groupBy("tower_id").agg(F.count("*").alias("readings"), latest)
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        # Only a tower's latest reading can show in its status, so only that one is scored.
-        scored = predict_cause(self.model, rows.select("tower_id", "readings", "latest.*"))
-        names = {
-            "reading_id": "last_reading_id",
-            "ts": "last_ts",
-            "rsrp_proxy": "last_rsrp",
-            "sinr_proxy": "last_sinr",
-        }
-        self.table.upsert(batch, scored.withColumnsRenamed(names))
+        status = F.struct(
+            F.col("ts").alias("last_ts"),
+            F.col("reading_id").alias("last_reading_id"),
+            "predicted_cause",
+            F.col("rsrp_proxy").alias("last_rsrp"),
+            F.col("sinr_proxy").alias("last_sinr"),
+        )
+        return (
+            predict_cause(self.model, stream)
+            .groupBy("tower_id")
+            .agg(F.count("*").alias("readings"), F.max(status).alias("latest"))
+            .select("tower_id", "readings", "latest.*")
+        )
 
 
 def sinr_limits(readings: DataFrame) -> DataFrame:
@@ -117,38 +117,47 @@ def sinr_limits(readings: DataFrame) -> DataFrame:
     return chart.select("operator_id", "lower_limit", "upper_limit").distinct()
 
 
-def stream_hourly_kpis(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_hourly_kpis(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the stored readings into hourly load and SINR per operator."""
     job = HourlyKpis(Output.of(spark, target, "hourly_kpis"))
-    return _backfill(job, read_table(spark, source, READINGS), "prb_utilization", "sinr_proxy")
+    readings = read_table(spark, source, READINGS)
+    return _backfill(job, readings, batches, "prb_utilization", "sinr_proxy")
 
 
-def stream_sinr_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_sinr_alerts(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Set limits from the stored readings, stream them, and return the hours still on alert."""
     output = Output.of(spark, target, "sinr_alerts")
     readings = read_table(spark, source, READINGS)
     if not output.has("limits"):
         output.table("limits", sinr_limits(readings))
-    return _backfill(SinrAlerts(output, output.read("limits")), readings, "sinr_proxy")
+    return _backfill(SinrAlerts(output, output.read("limits")), readings, batches, "sinr_proxy")
 
 
-def stream_circle_causes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_circle_causes(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the stored readings into the dashboard's cause counts per circle and operator."""
     readings, operators = read_tables(spark, source, READINGS, OPERATORS)
     job = CircleCauses(Output.of(spark, target, "circle_causes"), operators)
-    return _backfill(job, readings, CAUSE)
+    return _backfill(job, readings, batches, CAUSE)
 
 
-def stream_tower_status(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def stream_tower_status(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the stored readings into each tower's latest reading and its predicted cause."""
     readings, trees = read_tables(spark, source, READINGS, CAUSE_MODEL)
     job = TowerStatus(Output.of(spark, target, "tower_status"), TreeEnsemble.load(trees))
-    return _backfill(job, readings, "tower_id", *MEASURES)
+    return _backfill(job, readings, batches, "tower_id", *MEASURES)
 
 
-def _backfill(job: StreamJob, readings: DataFrame, *needed: str) -> DataFrame:
+def _backfill(job: StreamJob, readings: DataFrame, batches: int, *needed: str) -> DataFrame:
     rows = readings.select("reading_id", "ts", "operator_id", *needed)
-    return job.backfill(rows, F.col("reading_id"))
+    return job.backfill(rows, F.col("reading_id"), batches)
 
 
 def _hourly_means(readings: DataFrame, **means: str) -> DataFrame:

@@ -39,7 +39,8 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
 def test_the_written_extract_holds_the_returned_rows(spark, awkward_data, tmp_path):
     extract = export_dashboard_extract(spark, awkward_data, str(tmp_path))
     written = read_csv(spark, str(tmp_path / "dashboard_extract.csv"), extract.schema)
-    assert_same_rows(tuples(written), tuples(extract))
+    assert_matches_statement(written, "export_dashboard_extract", awkward_data)
+    assert sorted(extract.inputFiles()) == sorted(written.inputFiles())
 
 
 def test_raw_csv_keeps_file_order_across_splits(spark, tmp_path, configure):
@@ -140,16 +141,21 @@ def test_loading_over_jdbc_twice_leaves_each_row_once(spark, small_data, tmp_pat
 
 
 def test_upsert_table_follows_a_dictionary(spark, tmp_path):
-    table = UpsertTable(Output(spark, str(tmp_path)), "k long, v long", ("k",), snapshot_every=2)
+    table = UpsertTable(Output(spark, str(tmp_path)), "k long, v long", ("k",), merge_every=2)
     assert (tuples(table.read()), table.next_batch()) == ([], 0)
     expected = {}
-    batches = [{1: 1, 2: 1, None: 1}, {2: None, 3: 2}, {1: 3}, {2: 4, None: None}, {}]
+    batches = [{1: 1, 2: 1, None: 1}, {2: None, 3: 2}, {1: 3}, {2: 4, None: None}, {}, {1: None}]
     for number, changes in enumerate(batches):
         rows = local_frame(spark, changes.items(), "k long, v long")
         for _ in range(2):
             table.upsert(number, rows, remove=F.isnull("v"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(tuples(table.read()), expected.items())
+    assert_same_rows(tuples(table.read(before=2)), [(1, 1), (None, 1), (3, 2)])
+    assert tuples(table.read_for(spark.range(3, 9).toDF("k"))) == [(3, 2)]
+    newest_merge = max(tmp_path.iterdir())
+    assert newest_merge.name.endswith("5.from.4")
+    assert spark.read.parquet(str(newest_merge)).count() == 1
 
 
 def test_upsert_table_ignores_an_unfinished_batch(spark, tmp_path):

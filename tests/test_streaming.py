@@ -5,16 +5,17 @@ from datetime import datetime, timedelta
 import pytest
 
 from cellkpi.jobs import all_jobs
+from cellkpi.ml.trees import TreeEnsemble
 from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output
-from cellkpi.schemas import CALLS, READINGS
+from cellkpi.schemas import CALLS, CAUSE_MODEL, READINGS
 from cellkpi.sources.tables import read_table
-from cellkpi.streaming.daily_kpis import DailyTowerKpis
+from cellkpi.streaming.daily_kpis import DailyTowerKpis, merge_daily_tower_kpis
 from cellkpi.streaming.deliveries import CallDeliveries, CallFolder
 from cellkpi.streaming.handovers import HandoverRates
 from cellkpi.streaming.readings import CircleCauses, HourlyKpis, SinrAlerts, TowerStatus
 from tests.awkward import CALL_FILES
-from tests.support import assert_matches_statement, database, write_readings
+from tests.support import assert_matches_statement, database, plan_of, write_readings
 
 STREAMS = {
     "merge_daily_tower_kpis": DailyTowerKpis,
@@ -43,24 +44,72 @@ def test_a_stop_after_storing_a_batch_counts_nothing_twice(
     with pytest.raises(Exception, match="stopped"):
         job(spark, awkward_data, str(tmp_path))
     assert_matches_statement(job(spark, awkward_data, str(tmp_path)), name, awkward_data)
-    # A stream is offered the stopped batch again. The merge finds it stored and goes on.
-    assert offered.count(1) == (2 if name.startswith("stream") else 1)
+    assert offered.count(1) == 2
 
 
 def test_a_batch_that_is_merged_twice_counts_once(spark, awkward_data, tmp_path):
     job = DailyTowerKpis(Output(spark, str(tmp_path)))
     readings = read_table(spark, awkward_data, READINGS)
     batches = [readings.where("reading_id < 100"), readings.where("reading_id >= 100")]
-    for number in (0, 0, 1, 0, 1):
-        job.store(batches[number], number)
+    for part, number in ((1, 0), (1, 0), (1, 1), (0, 0)):
+        job.store(batches[part], number)
     assert_matches_statement(job.result(), "merge_daily_tower_kpis", awkward_data)
 
 
+def test_a_live_stream_goes_on_from_a_backfill(spark, awkward_data, tmp_path):
+    sql, target = database(awkward_data), str(tmp_path / "target")
+    (tmp_path / "live").mkdir()
+    for name, rows in {"wh_readings": "reading_id > 400", "live/0": "reading_id < 600"}.items():
+        sql.sql(f"FROM wh_readings WHERE {rows}").write_parquet(f"{tmp_path}/{name}.parquet")
+    merge_daily_tower_kpis(spark, str(tmp_path), target)
+    job, stream = DailyTowerKpis(Output(spark, target)), spark.readStream.schema(READINGS.schema)
+    job.start(stream.parquet(f"{tmp_path}/live"), availableNow=True).awaitTermination()
+    assert_matches_statement(job.result(), "merge_daily_tower_kpis", awkward_data)
+
+
+def test_a_stop_between_marking_and_merging_loses_nothing(spark, awkward_data, tmp_path):
+    job = DailyTowerKpis(Output(spark, str(tmp_path)))
+    job.merged.upsert(0, spark.range(40).selectExpr("id AS word", "-1L AS bits"))
+    job.store(read_table(spark, awkward_data, READINGS), 0)
+    assert_matches_statement(job.result(), "merge_daily_tower_kpis", awkward_data)
+
+
+def test_only_a_late_call_makes_stored_calls_be_read_again(spark, tmp_path, monkeypatch):
+    job, reread = HandoverRates(Output(spark, str(tmp_path))), []
+    stored_calls = job.stored_calls
+
+    def read_and_record(user_days, batch):
+        calls = stored_calls(user_days, batch)
+        reread.append((batch, sorted(row.src_ord for row in calls.collect())))
+        return calls
+
+    monkeypatch.setattr(job, "stored_calls", read_and_record)
+    batches = [
+        [(1, "2024-01-01 08:00", 7, 1), (2, "2024-01-01 09:00", 8, 1)],
+        [(3, "2024-01-01 10:00", 7, 1), (4, "2024-01-02 10:00", 7, 1)],
+        [(5, "2024-01-01 09:00", 7, 2), (6, "2024-01-01 09:00", 8, 1)],
+    ]
+    counts = []
+    for number, calls in enumerate(batches):
+        rows = local_frame(spark, calls, CALLS.schema[:4])
+        job.store(job.transform(rows), number)
+        counts.append({row.user_id: row[1:3] for row in job.result().collect()})
+    assert counts == [{7: (1, 1), 8: (1, 1)}, {7: (3, 1), 8: (1, 1)}, {7: (4, 3), 8: (2, 1)}]
+    assert reread == [(2, [1, 3, 5])]
+
+
+def test_readings_are_scored_before_they_are_grouped_by_tower(spark, small_data, tmp_path):
+    model = TreeEnsemble.load(read_table(spark, small_data, CAUSE_MODEL))
+    job = TowerStatus(Output(spark, str(tmp_path)), model)
+    plan = plan_of(job.transform(read_table(spark, small_data, READINGS)))
+    assert plan.rindex("Aggregate") < plan.index("ArrowEvalPython")
+
+
 @pytest.mark.parametrize(
     ("name", "table", "earlier_rows"),
     [
-        ("merge_daily_tower_kpis", "wh_readings", "reading_id < 500"),
-        ("stream_hourly_kpis", "wh_readings", "reading_id < 500"),
+        ("merge_daily_tower_kpis", "wh_readings", "reading_id BETWEEN 100 AND 500"),
+        ("stream_hourly_kpis", "wh_readings", "reading_id BETWEEN 100 AND 500"),
         ("stream_call_deliveries", "call_file_lines", "file_name = 'quoted.csv'"),
     ],
 )
@@ -93,13 +142,30 @@ def test_late_readings_raise_and_withdraw_alerts(spark, tmp_path):
 def test_files_that_land_in_a_folder_are_loaded_once(spark, awkward_data, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = CallFolder(Output(spark, str(tmp_path / "target")))
+    job = CallFolder(Output(spark, str(tmp_path / "target")), landing)
     for names in (list(CALL_FILES)[:1], list(CALL_FILES)[1:], []):
         for name in names:
             (landing / name).write_text("\n".join(CALL_FILES[name]))
-        job.start(spark.readStream.text(str(landing)), availableNow=True).awaitTermination()
+        job.start(job.files(), availableNow=True).awaitTermination()
     assert_matches_statement(job.result(), "stream_call_deliveries", awkward_data)
     log = job.result().toPandas()
     calls = read_table(spark, job.output.folder, CALLS).toPandas()
     assert len(calls) == calls.src_ord.nunique() == log.loaded_rows.sum()
     assert job.output.read("quarantine").count() == (log.rejected_rows + log.bad_time_rows).sum()
+
+
+def test_namesakes_in_subfolders_are_read_by_their_own_headers(spark, tmp_path):
+    files = {
+        "day=1/calls.csv": "Timestamp,User ID,Tower ID\n2024-01-01,1,100",
+        "day 2+%/calls.csv": "Timestamp,Tower ID,User ID\n2024-01-02,200,2",
+    }
+    landing = tmp_path / "our files" / "call_files"
+    for name, text in files.items():
+        (landing / name).parent.mkdir(parents=True)
+        (landing / name).write_text(text)
+    records = all_jobs()["ingest_call_files"](spark, str(landing.parent))
+    job = CallFolder(Output(spark, str(tmp_path / "target")), landing)
+    job.start(job.files(), availableNow=True).awaitTermination()
+    for named, calls in ((records, records), (job.result(), job.output.read("calls"))):
+        assert {row.file_name for row in named.collect()} == set(files)
+        assert sorted(calls.select("user_id", "source_tower_id").collect()) == [(1, 100), (2, 200)]
