@@ -146,7 +146,7 @@ class Grammar:
 def clause_weights(machine: Transducer, tokens: Iterable[tuple[int, float]]) -> Iterator[float]:
     """The weight of each matched clause, from symbols and their words' weights.
 
-    It is the sum over the clause's acts, times the weight of its end, which must be among the tokens.
+    It is the sum over the clause's acts times the weight of its end, so the tokens must end one.
     """
     arcs, first_act, end = machine.arcs, int(min(ACTS)), int(Symbol.CLAUSE_END)
     state, acts = 0, 0.0

@@ -56,8 +56,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     phrase does not pair every document with every item.
     """
     index = stage(_index(benchmark, matching))
-    sizes = index.select(F.size("item_words")).distinct()
-    lengths = {matching.window, *(row[0] for row in collect_bounded(sizes, matching.window, "sizes"))}
+    sizes = collect_bounded(index.select(F.size("item_words")).distinct(), matching.window, "sizes")
+    lengths = {matching.window, *(size for (size,) in sizes)}
     form = F.get(F.array(*_FORMS), "form")
     keys = [F.xxhash64(F.slice(form, 1, length)) for length in sorted(lengths)]
     suspects = stage(_suspect_windows(docs, index, matching))
@@ -126,7 +126,7 @@ def _opening(codes: str, start: Column, matching: Matching) -> Column:
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The benchmark's windows by ``key``. A key keeps one template, in each of its slot patterns."""
+    """The benchmark's windows by ``key``. A key keeps one template, in all its slot patterns."""
     first_uses = F.zip_with(
         "template",
         "words",

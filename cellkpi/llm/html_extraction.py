@@ -40,6 +40,7 @@ MIN_REGION_SHARE = 0.3
 # A block counts as a list of links if more than this share of its characters are in links.
 MAX_LINK_SHARE = 0.5
 
+_TITLE_TAGS = ("h1", "main")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -102,7 +103,7 @@ def composite_density(
 
 def _measure(nodes: list[Node]) -> list[_Subtree]:
     trees = [
-        _Subtree(len(node.text), node.link_chars, node.links, node.links, node.tag in ("h1", "main"))
+        _Subtree(len(node.text), node.link_chars, node.links, node.links, node.tag in _TITLE_TAGS)
         for node in nodes
     ]
     for node, tree in zip(nodes[:0:-1], trees[:0:-1]):

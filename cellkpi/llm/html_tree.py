@@ -1,4 +1,4 @@
-"""Reading any HTML, however broken, into a flat tree of block elements and texts, in linear time."""
+"""Reading any HTML, however broken, into a flat tree of blocks and texts, in linear time."""
 
 import html
 import re

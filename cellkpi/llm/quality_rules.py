@@ -175,7 +175,8 @@ def _profiles(docs: DataFrame, vocabulary: list[str], rules: QualityRules) -> Da
         by_text = np.split(classes, utf8.offsets[1:-1])
         chars = np.stack([np.bincount(own, minlength=len(Char) + 1)[:-1] for own in by_text])
         places = _plain(words).places_in(vocabulary)
-        owners, places, counts = _tallies(owners_of(words.offsets)[places >= 0], places[places >= 0])
+        common = places >= 0
+        owners, places, counts = _tallies(owners_of(words.offsets)[common], places[common])
         return [
             np.diff(words.offsets),
             chars.sum(axis=1) - row_counts(utf8.blanks(), utf8.offsets),

@@ -185,7 +185,8 @@ def _parts(docs: DataFrame) -> DataFrame:
         .distinct()
         .repartition("row_key")
         .withColumn("end", F.sum("advance").over(of_pattern))
-        .withColumns({"start": F.col("end") - F.col("length"), "about": F.get(described, "pattern")})
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("about", F.get(described, "pattern"))
         .select("*", "about.*")
         .where(F.col("length") >= F.col("min_length"))
         .withColumn("scope", F.count_if(F.col("role") == SCOPE_END).over(earlier))

@@ -43,7 +43,7 @@ was we what when where which while who why with you
 
 
 def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by two arrays of one length: its lower-case ``words`` and its ``template``."""
+    """Replace ``text`` by two arrays of one length: lower-case ``words`` and the ``template``."""
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
     return (
         rows.withColumn("text", tokens)

@@ -8,7 +8,7 @@ Arc = tuple[Hashable, int, float]
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arcs[state][symbol]`` is the next state, the symbol written and a weight. 0 is the start."""
+    """``arcs[state][symbol]`` is the next state, the symbol written and a weight. Start at 0."""
 
     arcs: list[list[Arc]]
 
