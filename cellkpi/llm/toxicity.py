@@ -1,7 +1,7 @@
 """Scoring documents for toxicity by the weight of the abusive clauses that a grammar matches.
 
-The grammar works without training. Labels adapt it to a corpus: they add insults that the built-in
-lists lack, in any language, and set how much weight makes a document toxic.
+The grammar works without training. Labels adapt it to a corpus: they add insults and their stems
+that the built-in lists lack, in any language, and set how much weight makes a document toxic.
 """
 
 import math
@@ -11,6 +11,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
@@ -19,6 +20,7 @@ from cellkpi.llm.abuse_grammar import SYMBOLS, Grammar, Symbol, clause_weights
 from cellkpi.llm.documents import map_texts, summarise_texts, unused_name
 from cellkpi.llm.labelled import examples
 from cellkpi.llm.text_arrays import owners_of, row_counts, split_tokens
+from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import stage
 
 MAX_TRAINING_ROWS = 50_000
@@ -29,6 +31,11 @@ PRIOR_OF_INSULT = 1e-3
 TOXIC_SHARE_OF_INSULT = 0.9
 MIN_WORD_WEIGHT = 0.1
 
+# The first letters of a longer word are its stems. Few stems insult, but then most of their forms.
+STEM_LENGTHS = (3, 4, 5, 6)
+PRIOR_OF_STEM = 1e-5
+PRIOR_OF_FORM = 0.8
+
 # Thresholds are chosen from a grid with this many steps per unit of evidence, up to this evidence.
 STEPS_PER_UNIT = 20
 HIGHEST_THRESHOLD = 50
@@ -36,10 +43,14 @@ HIGHEST_THRESHOLD = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A grammar, further insults with their weights, and the evidence at which a score is 0.5."""
+    """A grammar, further insults with their weights, and the evidence at which a score is 0.5.
+
+    A word that is not among the ``insults`` has the greatest weight of its ``stems``.
+    """
 
     grammar: Grammar = Grammar()
     insults: Mapping[str, float] = field(default_factory=dict)
+    stems: Mapping[str, float] = field(default_factory=dict)
     threshold: float = 2.0
 
 
@@ -52,19 +63,16 @@ def score_toxicity(
     empty text, like any without a matched clause, scores 0.
     """
     machine = model.grammar.compile()
-    lexicon = {**dict.fromkeys(model.insults, Symbol.INSULT), **SYMBOLS}
-    symbol_at = np.array([*lexicon.values(), Symbol.WORD], np.uint8)
-    weight_at = np.array([*(model.insults.get(word, 1.0) for word in lexicon), 1.0])
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
         tokens = split_tokens(texts).lowered()
-        places = tokens.places_in(list(lexicon))
-        symbols = symbol_at[places]
+        symbol_of, weight_of = _look_up(tokens.vocabulary, model)
+        symbols = symbol_of[tokens.codes]
         abusive = (symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE)
         evidence, clauses = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for row in np.flatnonzero(row_counts(abusive, tokens.offsets)):
             own = slice(*tokens.offsets[row : row + 2])
-            read = zip(symbols[own].tolist(), weight_at[places[own]].tolist())
+            read = zip(symbols[own].tolist(), weight_of[tokens.codes[own]].tolist())
             weights = list(clause_weights(machine, chain(read, [(Symbol.LINE_END, 1.0)])))
             evidence[row], clauses[row] = sum(weights), len(weights)
         return [evidence**2 / (evidence**2 + model.threshold**2), evidence, clauses]
@@ -72,6 +80,23 @@ def score_toxicity(
     return map_texts(docs, compute, "score double, evidence double, n_clauses long", keep)
 
 
+def _look_up(words: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol and the weight of each word."""
+
+    def values(table: Mapping[str, float], keys: pa.Array) -> np.ndarray:
+        places = pc.index_in(keys, pa.array(list(table), keys.type)).fill_null(-1)
+        return np.array([*table.values(), -1])[places]
+
+    by_stem, lengths = np.zeros(len(words)), pc.utf8_length(words).to_numpy()
+    for length in STEM_LENGTHS:
+        weights = values(model.stems, pc.utf8_slice_codeunits(words, 0, length))
+        by_stem = np.maximum(by_stem, weights * (lengths > length))
+    listed, learned = values(SYMBOLS, words), values(model.insults, words)
+    weights = np.select([listed >= 0, learned >= 0], [1.0, learned], by_stem)
+    symbols = np.select([listed >= 0, weights >= MIN_WORD_WEIGHT], [listed, Symbol.INSULT])
+    return symbols.astype(np.uint8), weights
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """The rows that score below 0.5, with all their columns."""
     others = unused_name(docs)
@@ -94,42 +119,58 @@ def fit_toxicity(
     model = ToxicityModel(grammar)
     sample = examples(docs, labels, label, max_rows)
     sample = stage(score_toxicity(sample, model, keep=["text", "label"]))
+    (toxic_share,) = sample.agg(F.zeroifnull(F.avg("label"))).first()
+    if not 0 < toxic_share < 1:
+        return model
     unexplained = sample.where("label = 0 OR evidence < 1")
-    model = replace(model, insults=_learn_insults(unexplained))
-    threshold = _best_threshold(score_toxicity(sample, model, keep=["label"]))
-    return replace(model, threshold=threshold or model.threshold)
+    model = ToxicityModel(grammar, *_learn_insults(unexplained, toxic_share))
+    return replace(model, threshold=_best_threshold(score_toxicity(sample, model, keep=["label"])))
 
 
-def _learn_insults(sample: DataFrame) -> dict[str, float]:
-    """The words that account for the toxic examples, each with its probability of being an insult.
+def _learn_insults(sample: DataFrame, toxic_share: float) -> list[dict[str, float]]:
+    """The words and the stems that account for the toxic examples, with their weights.
 
     Toxic uses count once per pair of neighbouring tokens, so that the copies of one toxic document
     do not make all its rare words look like insults.
     """
+
+    def most_used(rows: DataFrame, key: str) -> dict[str, float]:
+        in_order = rows.orderBy(F.desc(F.col("toxic") + F.col("clean")), key)
+        return dict(in_order.select(key, "weight").take(MAX_LEARNED_INSULTS))
+
     uses = summarise_texts(sample, _word_uses, "word string, context long, clean long", "label")
     words = stage(
-        uses.groupBy("word").agg(
-            F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")
-        )
+        uses.where(~F.col("word").isin(list(SYMBOLS)))
+        .groupBy("word")
+        .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+    forms = words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS))))
+    forms = forms.where("length < length(word)").withColumn("stem", F.left("word", "length"))
+    stems = most_used(
+        forms.groupBy("stem")
+        .agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") > 0))
+        .toDF("stem", "toxic", "clean", "toxic_forms")
+        .withColumn("weight", PRIOR_OF_FORM * _belief(F.lit(PRIOR_OF_STEM), toxic_share))
+        .where((F.col("weight") >= MIN_WORD_WEIGHT) & (F.col("toxic_forms") > 2)),
+        "stem",
     )
-    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
-        return {}
-    likely = (
-        words.select("word", _probability_of_insult(toxic / (toxic + clean)).alias("weight"))
-        .where((F.col("weight") >= MIN_WORD_WEIGHT) & ~F.col("word").isin(list(SYMBOLS)))
-        .orderBy(F.desc("weight"), "word")
+    priors = local_frame(sample.sparkSession, stems.items(), "stem string, prior double")
+    by_word = forms.join(F.broadcast(priors), "stem").groupBy("word")
+    priors = by_word.agg(F.max("prior").alias("prior"))
+    weighed = words.join(priors, "word", "left").withColumn(
+        "weight", _belief(F.coalesce("prior", F.lit(PRIOR_OF_INSULT)), toxic_share)
     )
-    return dict(likely.take(MAX_LEARNED_INSULTS))
+    telling = (F.col("weight") >= MIN_WORD_WEIGHT) | F.isnotnull("prior")
+    return [most_used(weighed.where(telling), "word"), stems]
 
 
-def _probability_of_insult(usual_share: float) -> Column:
-    """Bayes' rule between an insult and a word whose uses are toxic as often as any word's."""
+def _belief(prior: Column, usual_share: float) -> Column:
+    """Bayes' rule between an insult and a word whose uses are toxic as often as documents are."""
     share = max(TOXIC_SHARE_OF_INSULT, (1 + usual_share) / 2)
     log_odds = (
         F.col("toxic") * math.log(share / usual_share)
         + F.col("clean") * math.log((1 - share) / (1 - usual_share))
-        + math.log(PRIOR_OF_INSULT)
+        + F.log(prior / (1 - prior))
     )
     return 1 / (1 + F.exp(-log_odds))
 
@@ -155,15 +196,13 @@ def _word_uses(texts: pa.Array, labels: pa.Array) -> list:
     ]
 
 
-def _best_threshold(scored: DataFrame) -> float | None:
-    """The middle one of the thresholds with the fewest errors; None unless both labels occur."""
+def _best_threshold(scored: DataFrame) -> float:
+    """The middle one of the thresholds with the fewest errors."""
     steps = STEPS_PER_UNIT * HIGHEST_THRESHOLD
     step = F.least(F.floor(F.col("evidence") * STEPS_PER_UNIT), F.lit(steps))
     counts = np.zeros((2, steps + 1), np.int64)
     for label, place, count in scored.groupBy("label", step).count().collect():
         counts[label, place] = count
-    if not counts.any(axis=1).all():
-        return None
     extra_errors = np.cumsum(counts[1] - counts[0])[:-1]
     best = np.flatnonzero(extra_errors == extra_errors.min())
     return float(best[len(best) // 2] + 1) / STEPS_PER_UNIT

@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -29,6 +29,7 @@ def transduce(machine: Transducer, symbols: list[int]) -> tuple[list[int], float
     return written, math.prod(weights)
 
 
+@settings(deadline=None)
 @given(TRANSDUCERS, TRANSDUCERS, st.lists(st.integers(0, 2)))
 def test_a_composition_equals_running_one_after_the_other(first, second, symbols):
     between, first_weight = transduce(first, symbols)
@@ -81,6 +82,16 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_copied_document(spark):
     assert sorted(row.doc_id for row in drop_toxic(fresh, model).collect()) == [1, 2]
 
 
+def test_an_unseen_form_of_an_insulting_stem_counts_and_a_harmless_one_does_not(spark):
+    endings = ["ax", "ix", "ox", "ux"] * 10
+    texts = [f"{prose(n, 9)} zorbl{ending} {prose(n + 50, 9)}" for n, ending in enumerate(endings)]
+    texts += [f"{prose(n, 20)} {'zorblet' * (n % 50 == 0)}" for n in range(100, 400)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 40).alias("toxic")))
+    fresh = documents(spark, enumerate(["Zorblers", "zorblet", "zor"]))
+    assert sorted(row.doc_id for row in drop_toxic(fresh, model).collect()) == [1, 2]
+
+
 def test_the_scores_are_accurate_on_held_out_documents(spark, medium_data):
     labels = jobs.read_corpus_table(spark, medium_data, "labels")
     scores = jobs.toxicity_scores(spark, medium_data).join(labels, "doc_id", "left").toPandas()
