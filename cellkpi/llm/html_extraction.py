@@ -120,9 +120,10 @@ def _measure(nodes: list[Node]) -> list[_Subtree]:
         if place:
             parent, marks = trees[node.parent], _marks(node)
             is_article = not marks.isdisjoint(("<article>", "<main>"))
-            wraps_page = tree.has_title and 2 * tree.chars > body.chars - body.link_chars
+            most_prose = 2 * tree.chars > body.chars - body.link_chars
+            holds_story = tree.has_title and (is_article or most_prose)
             tree.article = place if is_article else parent.article
-            tree.furniture = parent.furniture or (_is_furniture(marks, tree) and not wraps_page)
+            tree.furniture = parent.furniture or (_is_furniture(marks, tree) and not holds_story)
             parent.density_sum += 0 if tree.furniture else tree.density
     return trees
 

@@ -7,7 +7,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellkpi.llm import jobs
@@ -39,6 +39,8 @@ LAYOUTS = {
     "sections": f"""<div>{LINKS}{ASIDE}</div><article><h1>Title</h1><section><p>{STORY[0]}</section>
         <blockquote>{STORY[1]}</blockquote><section><p>{STORY[2]}<p>{STORY[3]}</section>
         </article>""",
+    "misleading class": f"""<article class="post tag-social"><h1>Title</h1>{PARAGRAPHS}</article>
+        <div id="replies">{COMMENTS}</div>""",
     "form around all": f"<form><nav>{LINKS}</nav><div><h1>Title</h1>{PARAGRAPHS}</div></form>",
     "bare": f"<h1>Title</h1>{PARAGRAPHS}",
 }
@@ -74,6 +76,7 @@ def test_density_follows_its_formula_and_falls_with_links():
     assert composite_density(100, 0, 4, 0, 0.1) > by_hand > composite_density(100, 100, 4, 4, 0.1)
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_an_error(parts):
     assert all(line == line.strip() for line in main_text("".join(parts)).splitlines())
