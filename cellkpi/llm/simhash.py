@@ -11,7 +11,7 @@ over many tasks and is never listed pair by pair.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,14 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 
-FINGERPRINTS_PER_BLOCK = 512
+FINGERPRINTS_PER_BLOCK = 4_096
+VISITORS_AT_ONCE = 64
 
 # Blocks that hold at most this many pairs are verified in the join itself.
 PAIRS_IN_JOIN = 64
 
+_VOTES_AT_ONCE = np.iinfo(np.uint16).max
+
 
 def simhash_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -98,9 +101,12 @@ def fingerprints(
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     """The bits that are set in more than half of the hashes of the text's word shingles."""
     words = text.lower().split()
-    shingles = zip(*[words[skip:] for skip in range(min(shingle_words, len(words)))])
+    shingles = zip(*[islice(words, skip, None) for skip in range(min(shingle_words, len(words)))])
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
@@ -156,8 +162,10 @@ def links(different: DataFrame, max_distance: int) -> DataFrame:
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[np.ndarray]:
     for batch in batches:
         for visitors, members in zip(batch["visitors"], batch["members"]):
-            left, right = visitors.values.to_numpy(), members.values.to_numpy()
-            distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-            rows, columns = np.nonzero(distances <= max_distance)
-            if len(rows):
-                yield np.stack([left[rows], right[columns]])
+            right = members.values.to_numpy()
+            for start in range(0, len(visitors), VISITORS_AT_ONCE):
+                left = visitors.values[start : start + VISITORS_AT_ONCE].to_numpy()
+                distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
+                rows, columns = np.divmod(np.flatnonzero(distances <= max_distance), len(right))
+                if len(rows):
+                    yield np.stack([left[rows], right[columns]])

@@ -47,6 +47,7 @@ def test_groups_equal_those_of_all_pairs(spark, corpus):
 @pytest.mark.parametrize("max_distance", [1, 4, 5])
 def test_no_link_is_lost_in_chains_or_crowded_blocks(spark, max_distance, monkeypatch, as_if_large):
     monkeypatch.setattr(simhash, "FINGERPRINTS_PER_BLOCK", 12)
+    monkeypatch.setattr(simhash, "VISITORS_AT_ONCE", 5)
     draw = random.Random(max_distance)
 
     def flipped(value: int, bits: int) -> int:
