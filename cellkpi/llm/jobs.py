@@ -48,8 +48,8 @@ def training_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Flag the documents that hold a benchmark item, as it is or with other values filled in."""
-    benchmark = read_corpus_table(spark, source, "benchmark")
-    return flag_contamination(read_documents(spark, source), benchmark)
+    docs = read_corpus_table(spark, source, "documents")
+    return flag_contamination(docs, read_corpus_table(spark, source, "benchmark"))
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +74,7 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
         return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     strong = F.filter("spans", lambda span: span.strong)
-    return secret_spans(read_documents(spark, source)).select(
+    return secret_spans(read_corpus_table(spark, source, "documents")).select(
         "doc_id",
         *[count(pattern.kind) for pattern in PATTERNS if pattern.strong],
         F.sha2(listed(strong), 256).alias("base_sha256"),

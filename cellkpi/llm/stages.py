@@ -15,6 +15,7 @@ from cellkpi.llm.jobs import placed_pieces, read_corpus_table, read_documents, t
 from cellkpi.llm.secret_scan import MASK, redact_secrets
 from cellkpi.llm.simhash import drop_near_duplicates
 from cellkpi.llm.toxicity import drop_toxic, fit_toxicity
+from cellkpi.runtime import folders
 from cellkpi.runtime.partitions import spread
 from cellkpi.runtime.workspace import Output, scratch
 
@@ -34,12 +35,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    return drop_contaminated(spread(docs), read_corpus_table(spark, source, "benchmark"))
+    return drop_contaminated(docs, read_corpus_table(spark, source, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Mask every credential and correct ``n_chars`` for it. All rows stay."""
-    masked = redact_secrets(spread(docs))
+    masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
     length = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
@@ -59,9 +60,11 @@ def run_stages(
 ) -> DataFrame:
     """Apply the stages to the source's documents. Each result is stored and read by the next.
 
-    Without a target, the stored results last only as long as the application.
+    The target must be a new folder. Without one, the results last only as long as the application.
     """
-    output = Output(spark, str(target)).apart_from(source) if target else scratch(spark)
+    if target and folders.exists(spark, str(target)):
+        raise FileExistsError(target)
+    output = Output(spark, str(target)) if target else scratch(spark)
     docs = read_corpus_table(spark, source, "documents")
     for name, apply in stages:
         docs = output.table(name, apply(spark, docs, source))
