@@ -4,15 +4,16 @@ The grammar works without training. Labels adapt it to a corpus: they add insult
 that the built-in lists lack, in any language, and set how much weight makes a document toxic.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -20,6 +21,7 @@ from cellkpi.llm.abuse_grammar import SYMBOLS, Grammar, Symbol, clause_weights
 from cellkpi.llm.documents import map_texts, summarise_texts, unused_name
 from cellkpi.llm.labelled import examples
 from cellkpi.llm.text_arrays import owners_of, row_counts, split_tokens
+from cellkpi.runtime import folders
 from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import stage
 
@@ -53,6 +55,18 @@ class ToxicityModel:
     stems: Mapping[str, float] = field(default_factory=dict)
     threshold: float = 2.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a JSON file that people can read and edit."""
+        folders.write_note(spark, path, json.dumps(asdict(self), ensure_ascii=False, indent=1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what ``save`` stored."""
+        if not folders.exists(spark, path):
+            raise FileNotFoundError(path)
+        parts = json.loads(folders.read_note(spark, path))
+        return cls(Grammar(**parts.pop("grammar")), **parts)
+
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel = ToxicityModel(), keep: Sequence[str] = ("doc_id",)

@@ -82,12 +82,14 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_copied_document(spark):
     assert sorted(row.doc_id for row in drop_toxic(fresh, model).collect()) == [1, 2]
 
 
-def test_an_unseen_form_of_an_insulting_stem_counts_and_a_harmless_one_does_not(spark):
+def test_unseen_forms_of_an_insulting_stem_count_and_harmless_ones_do_not(spark, tmp_path):
     endings = ["ax", "ix", "ox", "ux"] * 10
     texts = [f"{prose(n, 9)} zorbl{ending} {prose(n + 50, 9)}" for n, ending in enumerate(endings)]
     texts += [f"{prose(n, 20)} {'zorblet' * (n % 50 == 0)}" for n in range(100, 400)]
     docs = documents(spark, enumerate(texts))
     model = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 40).alias("toxic")))
+    model.save(spark, f"{tmp_path}/model.json")
+    assert ToxicityModel.load(spark, f"{tmp_path}/model.json") == model
     fresh = documents(spark, enumerate(["Zorblers", "zorblet", "zor"]))
     assert sorted(row.doc_id for row in drop_toxic(fresh, model).collect()) == [1, 2]
 
