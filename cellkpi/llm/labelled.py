@@ -1,6 +1,6 @@
 """Choosing the labelled documents that a model may learn from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
@@ -14,8 +14,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and a 0 or 1 ``label`` for at most ``max_rows`` ids, chosen by hash.
 
-    The bound lets the labels be broadcast, so the corpus is not shuffled. Labels other than 0 and
-    1 are ignored, and a document with both counts as 1.
+    ``example`` numbers these ids from 0. The bound lets the labels be broadcast, so the corpus is
+    not shuffled. Labels other than 0 and 1 are ignored, and a document with both counts as 1.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -24,5 +24,6 @@ def examples(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> D
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_rows)
+        .withColumn("example", F.row_number().over(Window.orderBy("doc_id")) - 1)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -3,14 +3,16 @@
 Each n-gram indicator is scaled by the log of how much likelier it is in good texts than in bad ones
 (Wang and Manning, 2012), and each text's vector is then given length 1. The hinge loss is minimised
 by dual coordinate descent (Hsieh et al., 2008). Shards descend on their own rows side by side and
-their steps are added, each damped by the number of shards so that the sum is safe (Ma et al., 2015).
+their steps are added, each damped by the number of shards to make that safe (Ma et al., 2015).
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cellkpi.llm.documents import map_texts
 from cellkpi.llm.labelled import examples
 from cellkpi.llm.ngrams import NGrams
 from cellkpi.ml.arrays import as_lists
-from cellkpi.runtime.partitions import cached
+from cellkpi.runtime.workspace import checkpoint
 
 # One in so many training rows is not fitted, but used to turn margins into probabilities.
 CALIBRATION_ONE_IN = 5
@@ -100,86 +102,113 @@ def fit_quality(
 
     sample = examples(docs, labels, label, training.max_rows)
     same_id = Window.partitionBy("shard", "doc_id").orderBy(F.xxhash64("features"))
-    rows = (
-        map_texts(sample, featurize, "features array<int>", ["doc_id", "label"])
+    rows = checkpoint(
+        map_texts(sample, featurize, "features array<int>", ["doc_id", "example", "label"])
         .withColumn("shard", F.pmod(F.hash("doc_id"), training.shards))
         .repartitionById(training.shards, "shard")
         .withColumn("copy", F.row_number().over(same_id))
         .where("copy = 1")
         .withColumn("fitted", F.pmod(F.hash("doc_id", F.lit("fitted")), CALIBRATION_ONE_IN) > 0)
     )
-    with cached(rows):
-        fitted = rows.where("fitted")
-        ratios = _log_count_ratios(fitted, training)
-        model = QualityModel(training.ngrams, ratios, _descend(fitted, ratios, training))
-        return _calibrated(model, rows.where("NOT fitted"))
+    ratios = _log_count_ratios(rows.where("fitted"), training)
+    vectors = checkpoint(_scaled(rows, ratios))
+    weights = _descend(vectors.where("fitted"), training)
+    sigmoid = _calibration(vectors.where("NOT fitted"), weights)
+    return QualityModel(training.ngrams, ratios, weights, *sigmoid)
+
+
+class _Shard(NamedTuple):
+    """The rows of one task in order of id, with their labels as -1 and 1."""
+
+    signs: np.ndarray
+    rows: pa.Table
+
+    def vectors(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return list(zip(self.rows["features"].to_numpy(), self.rows["values"].to_numpy()))
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _per_shard(rows: DataFrame, shared: tuple, work: Callable) -> dict[int, list[np.ndarray]]:
-    """By shard, the arrays that ``work(shard, signs, features of each row, *shared)`` returns."""
+def _summed(
+    rows: DataFrame, sizes: Sequence[int], work: Callable[..., Sequence[np.ndarray]], *shared
+) -> list[np.ndarray]:
+    """The sums over all shards of the arrays, of these ``sizes``, from ``work(shard, *shared)``.
+
+    Spark adds them up, so only the non-zero entries of one set of arrays leave the executors.
+    """
     sent = rows.sparkSession.sparkContext.broadcast(shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := [batch for batch in batches if len(batch)]:
             own = pa.Table.from_batches(batches).sort_by("doc_id")
-            shard, signs = own["shard"][0].as_py(), 2.0 * own["label"].to_numpy() - 1
-            arrays = work(shard, signs, own["features"].to_numpy(), *sent.value)
-            packed = [np.asarray(array, np.float32).tobytes() for array in arrays]
-            yield pa.record_batch([[shard], [packed]], ["shard", "arrays"])
+            shard = _Shard(2.0 * own["label"].to_numpy() - 1, own)
+            entries = np.concatenate(work(shard, *sent.value), dtype=np.float32)
+            (places,) = entries.nonzero()
+            yield pa.record_batch({"place": places.astype(np.int32), "entry": entries[places]})
 
-    results = rows.mapInArrow(run, "shard long, arrays array<binary>").collect()
+    parts = rows.mapInArrow(run, "place int, entry float")
+    found = parts.groupBy("place").agg(F.sum("entry").cast("float").alias("total")).toArrow()
     sent.destroy()
-    return {n: [np.frombuffer(a, np.float32) for a in arrays] for n, arrays in sorted(results)}
+    totals = np.zeros(sum(sizes), np.float32)
+    totals[found["place"]] = found["total"]
+    return np.split(totals, np.cumsum(sizes)[:-1])
 
 
 def _log_count_ratios(rows: DataFrame, training: SvmTraining) -> np.ndarray:
     """The smoothing is shared out like all counts, so that an unseen n-gram has ratio 0."""
     size = 1 << training.ngrams.bits
 
-    def count(shard: int, signs: np.ndarray, features: np.ndarray) -> list[np.ndarray]:
-        of_class = [[np.zeros(0, np.int32), *features[signs == sign]] for sign in (-1, 1)]
-        return [np.bincount(np.concatenate(own), minlength=size) for own in of_class]
+    def count(shard: _Shard) -> list[np.ndarray]:
+        of_class = [shard.rows["features"].filter(shard.signs == sign) for sign in (-1, 1)]
+        return [np.bincount(pc.list_flatten(own), minlength=size) for own in of_class]
 
-    counts = sum(map(np.array, _per_shard(rows, (), count).values()), np.zeros((2, size)))
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    bad, good = counts / totals + training.smoothing / totals.sum()
-    return np.log(good / bad).astype(np.float32)
+    bad, good = _summed(rows, [size, size], count)
+    all_bad, all_good = float(bad.sum() + 1), float(good.sum() + 1)
+    smoothing = training.smoothing / (all_bad + all_good)
+    return np.log((good / all_good + smoothing) / (bad / all_bad + smoothing))
 
 
-def _descend(rows: DataFrame, ratios: np.ndarray, training: SvmTraining) -> np.ndarray:
+def _scaled(rows: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """Add the ``values`` of the features: their ratios at length 1, and last a 1 for the bias."""
+    sent = rows.sparkSession.sparkContext.broadcast(ratios)
+
+    @F.arrow_udf("array<float>")
+    def values(features: pa.Array) -> pa.Array:
+        scaled = (sent.value[places] for places in features.to_numpy(zero_copy_only=False))
+        of_length_one = [own / (np.linalg.norm(own) or 1) for own in scaled]
+        return pa.array(of_length_one, pa.list_(pa.float32()))
+
+    with_bias = {
+        "values": F.array_append(values("features"), F.lit(1).cast("float")),
+        "features": F.array_append("features", len(ratios)),
+    }
+    return rows.withColumns(with_bias)
+
+
+def _descend(vectors: DataFrame, training: SvmTraining) -> np.ndarray:
     """The weights, with the bias last."""
 
-    def improve(shard: int, signs, features, ratios, weights, duals) -> list[np.ndarray]:
-        own = duals.get(shard, np.zeros(len(signs)))
-        return dual_coordinate_descent(_vectors(features, ratios), signs, weights, own, training)
+    def improve(shard: _Shard, weights: np.ndarray, duals: np.ndarray) -> list[np.ndarray]:
+        own, new_duals = shard.rows["example"].to_numpy(), np.zeros_like(duals)
+        step, new_duals[own], loss = dual_coordinate_descent(
+            shard.vectors(), shard.signs, weights, duals[own], training
+        )
+        return [step, new_duals, loss]
 
-    weights, duals = np.zeros(len(ratios) + 1, np.float32), {}
+    sizes = [(1 << training.ngrams.bits) + 1, training.max_rows, 1]
+    weights, duals, _ = (np.zeros(size, np.float32) for size in sizes)
     for _ in range(training.max_exchanges):
-        results = _per_shard(rows, (ratios, weights, duals), improve)
+        step, new_duals, (loss,) = _summed(vectors, sizes, improve, weights, duals)
         penalty = float(weights @ weights) / 2
-        primal = penalty + training.cost * sum(loss[0] for _, _, loss in results.values())
-        dual = sum(own.sum() for own in duals.values()) - penalty
+        primal, dual = penalty + training.cost * loss, duals.sum() - penalty
         if primal - dual <= training.tolerance * primal:
             break
-        weights = weights + sum(step for step, _, _ in results.values())
-        duals = {shard: own for shard, (_, own, _) in results.items()}
+        weights, duals = weights + step, new_duals
     return weights
 
 
-def _vectors(features: np.ndarray, ratios: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each row's places and values: its scaled indicators at length 1, and a 1 for the bias."""
-    vectors = []
-    for places in features:
-        values = ratios[places]
-        values = np.append(values / (np.linalg.norm(values) or 1), np.float32(1))
-        vectors.append((np.append(places, np.int32(len(ratios))), values))
-    return vectors
-
-
 def dual_coordinate_descent(
     vectors: list[tuple[np.ndarray, np.ndarray]],
     signs: np.ndarray,
@@ -204,20 +233,22 @@ def dual_coordinate_descent(
     return [(moved - weights) / training.shards, duals, loss]
 
 
-def _calibrated(model: QualityModel, rows: DataFrame) -> QualityModel:
-    """Fit the sigmoid by Platt's method, with a weak pull towards the prior one."""
-    ngrams = model.ngrams
+def _calibration(vectors: DataFrame, weights: np.ndarray) -> list[float]:
+    """The slope and intercept of Platt's sigmoid, with a weak pull towards the prior one."""
+    sent = vectors.sparkSession.sparkContext.broadcast(weights)
 
-    def measure(shard: int, signs, features, ratios, weights) -> list[np.ndarray]:
-        margins = [weights.take(places) @ values for places, values in _vectors(features, ratios)]
-        return [margins, signs > 0]
+    @F.arrow_udf("double")
+    def margin(features: pa.Array, values: pa.Array) -> pa.Array:
+        products = sent.value[features.flatten()] * values.flatten().to_numpy()
+        return pa.array(np.bincount(pc.list_parent_indices(features), products, len(features)))
 
-    results = _per_shard(rows, (model.ratios, model.weights), measure).values()
-    margins, good = np.hstack([np.zeros((2, 0)), *results])
+    found = vectors.select("example", margin("features", "values").alias("margin"), "label")
+    _, margins, good = map(np.array, found.toArrow().sort_by("example").columns)
     inputs = np.stack([margins, np.ones_like(margins)], axis=1)
     prior, pull = np.array([PRIOR_SLOPE, 0.0]), np.diag([0.1, 1.0])
     steepest = np.linalg.inv(inputs.T @ inputs / 4 + pull)
     line = prior
     for _ in range(2_000):
-        line = line - steepest @ (inputs.T @ (_sigmoid(inputs @ line) - good) + pull @ (line - prior))
-    return QualityModel(ngrams, model.ratios, model.weights, *line.tolist())
+        gradient = inputs.T @ (_sigmoid(inputs @ line) - good) + pull @ (line - prior)
+        line = line - steepest @ gradient
+    return line.tolist()
