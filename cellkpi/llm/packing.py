@@ -102,8 +102,9 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     carried = unused_name(pieces)
-    order = ["length", "doc_id", "piece"]
-    stored = stage(pieces.select(*order, F.struct("*").alias(carried)))
+    order = ["length", "doc_id", "piece", "serial"]
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = stage(pieces.select(*order[:-1], serial, F.struct("*").alias(carried)))
     size = stored.count()
     groups = max(1, math.ceil(size / packing.pieces_per_group))
 
