@@ -60,18 +60,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     lengths = {matching.window, *(size for (size,) in sizes)}
     form = F.get(F.array(*_FORMS), "form")
     keys = [F.xxhash64(F.slice(form, 1, length)) for length in sorted(lengths)]
-    suspects = stage(_suspect_windows(docs, index, matching))
-    keyed = suspects.withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
-
-    def agree(form: str) -> Column:
-        return F.slice(form, 1, F.size(f"item_{form}")) == F.col(f"item_{form}")
-
-    hits = (
-        lookup(keyed, index.drop("opening"), ["key"], spread_by="row_key")
-        .where(F.when(F.isnotnull("place"), agree("words") | agree("template")))
-        .withColumn("verbatim", agree("words"))
+    slot_values = F.zip_with(*_FORMS, lambda word, entry: F.when(is_slot(entry), word))
+    suspects = stage(
+        _suspect_windows(docs, index, matching)
+        .withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
+        .withColumns({"values": F.array_join(slot_values, " ", ""), "verbatim": F.col("form") == 0})
+        .drop("form", *_FORMS)
     )
-    return _alignments(hits, matching)
+    hits = lookup(suspects, index.drop("opening"), ["key"], spread_by="row_key")
+    return _alignments(hits.where(F.isnotnull("place")), matching)
 
 
 def flag_contamination(
@@ -184,15 +181,17 @@ def _suspect_windows(docs: DataFrame, index: DataFrame, matching: Matching) -> D
 def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     """Merge matching windows token by token, and check each slot against its first use."""
     alignment = ["row_key", "item_id", "shift"]
+    asked, value = F.get("item_words", "step"), F.get("values", "step")
     tokens = (
         hits.withColumn("shift", F.col("position") - F.col("place"))
+        .withColumn("values", F.split("values", " "))
         .select("*", F.posexplode("item_template").alias("step", "entry"))
         .groupBy(
             *alignment,
             (F.col("position") + F.col("step")).alias("token"),
             "entry",
-            F.get("item_words", "step").alias("asked"),
-            F.get("words", "step").alias("found"),
+            asked.alias("asked"),
+            F.when(value != "", value).otherwise(asked).alias("found"),
         )
         .agg(F.bool_or("verbatim").alias("verbatim"))
         .repartition(*alignment)
