@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from cellkpi.runtime.local import collect_bounded
 from cellkpi.runtime.workspace import stage
 
 MAX_LANGUAGES = 1_000
+SALTS_PER_LANGUAGE = 16
 VOTES_PER_DOCUMENT = 3
 REPEAT_WINDOW = 5
 
@@ -150,15 +151,18 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
         top = order[np.arange(len(order)) - np.searchsorted(owners, owners) < VOTES_PER_DOCUMENT]
         return [as_lists(words.vocabulary.take(by_spelling[places[top]]), owners[top], len(texts))]
 
-    by_votes = Window.partitionBy("lang").orderBy(F.desc("votes"), "word")
-    chosen = (
+    def leading(votes: DataFrame, *within: Column) -> DataFrame:
+        by_votes = Window.partitionBy("lang", *within).orderBy(F.desc("votes"), "word")
+        ranked = votes.select("lang", F.row_number().over(by_votes).alias("rank"), "word", "votes")
+        return ranked.where(F.col("rank") <= rules.common_words)
+
+    votes = (
         map_texts(_tagged(docs), vote, "words array<string>", ["lang", "digest"])
         .select("lang", "digest", F.explode("words").alias("word"))
         .groupBy("lang", "word")
         .agg(F.count_distinct("digest").alias("votes"))
-        .select("lang", F.row_number().over(by_votes).alias("rank"), "word")
-        .where(F.col("rank") <= rules.common_words)
     )
+    chosen = leading(leading(votes, F.pmod(F.hash("word"), SALTS_PER_LANGUAGE)))
     common = {}
     for row in sorted(collect_bounded(chosen, MAX_LANGUAGES * rules.common_words, "common words")):
         common.setdefault(row.lang, []).append(row.word)
@@ -180,7 +184,7 @@ def _profiles(docs: DataFrame, vocabulary: list[str], rules: QualityRules) -> Da
         return [
             np.diff(words.offsets),
             chars.sum(axis=1) - row_counts(utf8.blanks(), utf8.offsets),
-            row_counts(np.logical_or.reduce([utf8.data == sign for sign in SYMBOLS]), utf8.offsets),
+            row_counts(utf8.is_any_of(SYMBOLS), utf8.offsets),
             [_repeated_lines(text) for text in texts.cast(pa.large_binary()).to_pylist()],
             _repeated_words(words),
             pa.FixedSizeListArray.from_arrays(chars.ravel(), len(Char)),

@@ -3,6 +3,7 @@
 import unicodedata
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,10 @@ class Utf8:
         """Which bytes are ASCII white space."""
         return (self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D))
 
+    def is_any_of(self, ascii_chars: bytes) -> np.ndarray:
+        """Which bytes are among a few."""
+        return reduce(np.logical_or, (self.data == char for char in ascii_chars))
+
     def classes(self) -> np.ndarray:
         """For every byte, the class of the character that it is part of."""
         classes = np.frombuffer(bytearray(self.data).translate(_ASCII_CLASSES), np.uint8)
