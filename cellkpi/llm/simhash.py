@@ -78,9 +78,10 @@ def drop_near_duplicates(
     """Exactly one row of each group of near copies, one with its least id, with all its columns."""
     groups = simhash_groups(docs, shingle_words, max_distance)
     least = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = least.groupBy("group_key").agg(F.min("row_key").alias("row_key"))
+    chosen = least.groupBy("group_key").agg(F.min("row_key").cast("string").alias("row_key"))
     key = unused_name(docs)
-    keyed = docs.withColumn(key, row_key(docs))
+    # As plain text the key needs no conversion for the join, whose shuffle the window then shares.
+    keyed = docs.withColumn(key, row_key(docs).cast("string"))
     kept = keyed.join(chosen, keyed[key] == chosen["row_key"], "left_semi")
     copy_number = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
     return kept.withColumn(key, copy_number).where(F.col(key) == 1).drop(key)

@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from cellkpi.llm import components, jobs, simhash
 from cellkpi.runtime.local import local_frame
 from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.support import plan_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -76,13 +77,14 @@ def test_components_form_across_tasks_and_flushes(spark, configure, monkeypatch)
     assert bag(found) == bag([*expected, (2_000, 1_000)])
 
 
-def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
+def test_exactly_one_row_of_each_group_stays_with_its_columns(spark, as_if_large):
     long = prose(50, 2_000)
     copies = [(100, long), (101, long.upper()), (102, f"{long} more"), (None, long)]
     docs = documents(spark, [*odd_rows(), *copies, *[(None, prose(51, 40))] * 3])
     kept = simhash.drop_near_duplicates(docs)
     different = {row for row in odd_rows() if row[0] not in (1, 2)}
     assert kept.columns == docs.columns
+    assert len(re.findall("Exchange .*_work1", plan_of(kept))) == 1
     assert bag(kept.select("doc_id", "text")) == bag([*different, copies[0], (None, prose(51, 40))])
 
 
