@@ -24,6 +24,8 @@ REACH = 200
 
 MASK = "[REDACTED]"
 
+_BLOCK_CHARS = 1_024
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -119,7 +121,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
         F.col("strong") | F.col("other_strong") | F.lit(SECRET).isin(own.role, around.other_role),
     ]
     return (
-        own.join(around, is_partner, "left")
+        own.join(around.hint("merge"), is_partner, "left")
         .groupBy("row_key", "start", "end", "pattern", "kind", "role", "strong")
         .agg(F.sort_array(F.collect_set("other_role")).alias("linked_roles"))
         .where(F.col("strong") | (F.size("linked_roles") > 0))
@@ -158,12 +160,24 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, reach: int = REACH) -> Dat
     gaps = F.sort_array(F.collect_list(F.struct("end", "next", "first"))).alias("gaps")
     found = stage(spans.where("end < next").groupBy("row_key").agg(gaps))
     found = found.select(F.struct("*").alias(name))
-    gaps = F.col(f"{name}.gaps")
-    before = F.substring("text", 1, gaps[0]["first"])
-    after = F.transform(gaps, lambda gap: F.substring("text", gap.end + 1, gap.next - gap.end))
-    masked = F.when(F.isnotnull(gaps), F.concat_ws(mask, before, after)).otherwise(F.col("text"))
     joined = docs.join(found, row_key(docs) == F.col(f"{name}.row_key"), "left")
-    return joined.withColumn("text", masked).drop(name)
+    gaps, blocks = F.col(f"{name}.gaps"), unused_name(joined)
+    before = _between(F.lit(0), gaps[0]["first"], blocks)
+    after = F.transform(gaps, lambda gap: _between(gap.end, gap.next, blocks))
+    masked = F.when(F.isnotnull(gaps), F.concat_ws(mask, before, after)).otherwise(F.col("text"))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    return (
+        joined.withColumn(blocks, F.when(F.isnotnull(gaps), cut))
+        .withColumn("text", masked)
+        .drop(name, blocks)
+    )
+
+
+def _between(start: Column, end: Column, blocks: str) -> Column:
+    """A stretch of a text that was cut into blocks, so that it need not be read from its start."""
+    first, last = F.floor(start / _BLOCK_CHARS), F.floor(end / _BLOCK_CHARS)
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, start % _BLOCK_CHARS + 1, end - start)
 
 
 def _parts(docs: DataFrame) -> DataFrame:
@@ -180,7 +194,8 @@ def _parts(docs: DataFrame) -> DataFrame:
     )
     return (
         docs.where(anchored)
-        .select(row_key(docs).alias("row_key"), F.posexplode(matches).alias("number", "match"))
+        .select(row_key(docs).alias("row_key"), matches.alias("matches"))
+        .select("row_key", F.posexplode_outer("matches").alias("number", "match"))
         .select("row_key", "number", "match.*")
         .distinct()
         .repartition("row_key")

@@ -85,6 +85,7 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
         (None, HEX): "#",
         (60, f"secret=x{HEX}y.{HEX} end"): "secret=# end",
         (61, f"{HEX}{ACCESS}, user=bob"): "#, user=#",
+        (62, f"{'😀' * 3_000}{f'é {ACCESS} ' * 30_000}"): "😀" * 3_000 + "é # " * 30_000,
     }
     docs = documents(spark, [*odd_rows(), *cases, (None, HEX)])
     masked = redact_secrets(docs, "#")
