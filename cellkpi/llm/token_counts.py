@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from cellkpi.llm.chunk_memory import ChunkMemory, interleave
 from cellkpi.llm.documents import map_texts
 from cellkpi.llm.text_arrays import offsets_of, owners_of, row_counts, row_sums
 from cellkpi.llm.tokenizing import ChunkedTokenizer, per_worker
@@ -129,22 +130,25 @@ class TokenCounter(ChunkedTokenizer):
         longest_first = sorted((token.content for token in self.added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._merges = MergeTable(json.loads(definition)["model"])
+        self._memory = ChunkMemory(width=1)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         chunks = self.chunks(texts)
-        counts = np.array(self.recall(chunks.vocabulary, self._count_chunks), np.int64)
+        counted = self._memory.recall(chunks.vocabulary, self._count_chunks)
+        counts = row_sums(counted.values.to_numpy(), counted.offsets.to_numpy())
         return row_sums(counts[chunks.codes], chunks.offsets)
 
-    def _count_chunks(self, chunks: list[str]) -> list[int]:
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        normalize = normalizer.normalize_str if normalizer else str
-        split = splitter.pre_tokenize_str if splitter else lambda text: [(text, None)]
-        pre_tokens, offsets, specials = [], [0], []
-        for chunk in chunks:
+    def _count_chunks(self, chunks: pa.Array) -> pa.Array:
+        plain, pre_tokens = self.plain_words(chunks)
+        words = len(pre_tokens)
+        offsets, specials = list(range(words + 1)), [0] * words
+        for chunk in chunks.filter(~plain).to_pylist():
             stretches = self._special.split(chunk)
             for stretch in filter(None, stretches):
-                pre_tokens += [pre_token for pre_token, _ in split(normalize(stretch))]
+                pre_tokens += self.pre_tokens(stretch)
             offsets.append(len(pre_tokens))
             specials.append(len(stretches) - 1)
-        return (row_sums(self._merges.count(pre_tokens), np.array(offsets)) + specials).tolist()
+        counts = row_sums(self._merges.count(pre_tokens), np.array(offsets)) + specials
+        counts = pa.ListArray.from_arrays(np.arange(len(offsets)), counts.astype(np.int32))
+        return interleave(plain, counts[:words], counts[words:])

@@ -1,31 +1,36 @@
 """Turning texts into token ids with a ``tokenizers`` file, once for each different word.
 
 A corpus repeats its words, and a tokenizer never merges across the edge of a pre-token. So texts
-are cut into chunks at such edges, and only the chunks that a worker has not met are tokenised.
+are cut into chunks at such edges, and only the chunks that a worker has not met are tokenised. Most
+of those are plain words, which go straight to the library's model.
 """
 
 import os
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from cellkpi.llm.text_arrays import Char, Pieces, Utf8, offsets_of
+from cellkpi.llm.chunk_memory import ChunkMemory, interleave
+from cellkpi.llm.text_arrays import Char, Pieces, Utf8, char_class, offsets_of
 
-# A worker remembers the results of this many chunks, none of them longer than this.
-REMEMBERED_CHUNKS = 500_000
-REMEMBERED_LENGTH = 24
+# A chunk is remembered if it has at most this many ids.
+REMEMBERED_IDS = 10
 
-CHUNKS_PER_CALL = 256
+WORDS_PER_CALL = 256
 
-# Two Unicode noncharacters, which keep chunks apart when they are tokenised in one call.
-_SEPARATOR = "\ufdd0\ufdd1"
-_PROBE = "It's 12 o'clock,  they said.\n\nOf the U.S. (e.g., x.com): naïve \n 3.5,ok!\n end "
+# Plain words consist of the cased letters below this code point: Latin, Greek and Cyrillic.
+_END_OF_ALPHABETS = 0x530
+
+# The marks that end a pre-token after a letter, and a text that tries out every kind of cut.
+_STOPS = b"!#$%&*,.:;?"
+_PROBE = "It's 12 o'clock,  they said.\n\nOf the U.S.\nMcDonald (x.com): naïve \n 3.5,ok!\n Да; a "
 
 Built = TypeVar("Built")
 
@@ -54,9 +59,10 @@ def per_worker(
 
 
 class ChunkedTokenizer:
-    """A tokenizer without truncation or padding, and the chunks that it can take one by one.
+    """A tokenizer without truncation or padding, and the short cuts that are safe with it.
 
-    If a trial text shows that it merges across the cuts, each text stays one chunk.
+    A trial text shows whether it can take chunks one by one, and whether it spells a plain word
+    letter by letter. If not, each text stays one chunk, or no word counts as plain.
     """
 
     def __init__(self, definition: str):
@@ -65,31 +71,43 @@ class ChunkedTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = list(self.tokenizer.get_added_tokens_decoder().values())
-        self._remembered = {}
         probe = " ".join([_PROBE, *(token.content for token in self.added), _PROBE])
         cut = _cut_chunks(pa.array([probe]))
-        apart = chain.from_iterable(map(self.ids, cut.vocabulary.take(cut.codes).to_pylist()))
-        self._can_cut = list(apart) == self.ids(probe)
-
-    def ids(self, text: str) -> list[int]:
-        """The library's ids for one text."""
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        apart = ids_of(self.tokenizer, cut.vocabulary.to_pylist()).take(cut.codes)
+        self._can_cut = apart.values == ids_of(self.tokenizer, [probe]).values
+        self._spellings = self._letter_spellings()
+        plain, spelt = self.plain_words(cut.vocabulary)
+        expected = map(self.pre_tokens, cut.vocabulary.filter(plain).to_pylist())
+        if not self._can_cut or [[word] for word in spelt] != list(expected):
+            self._spellings = {}
 
     def chunks(self, texts: pa.Array) -> Pieces:
         """The texts as runs of chunks."""
         return _cut_chunks(texts) if self._can_cut else Pieces.of(texts, np.arange(len(texts) + 1))
 
-    def recall(self, chunks: pa.Array, work_out: Callable[[list[str]], list]) -> list:
-        """The result for each chunk. Only those that are not remembered are worked out."""
-        chunks = chunks.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._remembered.get, chunks))
-        unknown = [place for place, result in enumerate(results) if result is None]
-        room = len(self._remembered) < REMEMBERED_CHUNKS
-        for place, result in zip(unknown, work_out([chunks[place] for place in unknown])):
-            results[place] = result
-            if room and len(chunks[place]) <= REMEMBERED_LENGTH:
-                self._remembered[chunks[place]] = result
-        return results
+    def pre_tokens(self, text: str) -> list[str]:
+        """What the library's model is given of a text without special tokens."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def plain_words(self, chunks: pa.Array) -> tuple[np.ndarray, list[str]]:
+        """Which chunks are one word after at most one space, and the pre-token of each of those."""
+        letters = "".join(map(chr, self._spellings)).strip()
+        if not letters:
+            return np.zeros(len(chunks), bool), []
+        plain = pc.match_substring_regex(chunks, f"^ ?[{letters}]+$")
+        lines = "\n".join([*chunks.filter(plain).to_numpy(zero_copy_only=False), ""])
+        return np.array(plain), lines.translate(self._spellings).split("\n")[:-1]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What a leading space and each letter become within a pre-token."""
+        spellings = {ord(" "): "".join(self.pre_tokens(" a"))[:-1]}
+        for point in range(_END_OF_ALPHABETS):
+            if char_class(chr(point)) <= Char.UPPER:
+                if len(pieces := self.pre_tokens(f"a{chr(point)}a")) == 1:
+                    spellings[point] = pieces[0][1:-1]
+        return {} if any(token.content.strip().isalpha() for token in self.added) else spellings
 
 
 class Encoder(ChunkedTokenizer):
@@ -97,40 +115,50 @@ class Encoder(ChunkedTokenizer):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._joining = Tokenizer.from_str(self.tokenizer.to_str())
-        self._joining.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator = self._joining.token_to_id(_SEPARATOR)
+        self._memory = ChunkMemory(REMEMBERED_IDS)
+        self._model = Tokenizer(self.tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self._model.get_vocab()
+        self._token_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._word_end = len(getattr(self._model.model, "end_of_word_suffix", None) or "")
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
         chunks = self.chunks(texts)
-        known = pa.array(self.recall(chunks.vocabulary, self._pack), pa.large_binary())
-        _, edges, data = known.take(chunks.codes).buffers()
-        edges = np.frombuffer(edges, np.int64, len(chunks.codes) + 1)[chunks.offsets] // 4
-        ids = np.frombuffer(data or b"", np.int32, edges[-1])
-        return np.insert(ids, edges[1:], end_id), offsets_of(np.diff(edges) + 1)
-
-    def _pack(self, chunks: list[str]) -> list[bytes]:
-        starts = range(0, len(chunks), CHUNKS_PER_CALL)
-        return [ids for at in starts for ids in self._pack_some(chunks[at : at + CHUNKS_PER_CALL])]
-
-    def _pack_some(self, chunks: list[str]) -> list[bytes]:
-        joined = _SEPARATOR.join([*chunks, ""])
-        if not self._can_cut or joined.count(_SEPARATOR) > len(chunks):
-            return [np.array(self.ids(chunk), np.int32).tobytes() for chunk in chunks]
-        (encoding,) = self._joining.encode_batch_fast([joined], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        ends = (4 * np.flatnonzero(ids == self._separator)).tolist()
-        packed = ids.tobytes()
-        return [packed[before + 4 : end] for before, end in zip([-4, *ends], ends)]
+        ids = self._memory.recall(chunks.vocabulary, self._encode_chunks).take(chunks.codes)
+        edges = ids.offsets.to_numpy()[chunks.offsets]
+        return np.insert(ids.values.to_numpy(), edges[1:], end_id), offsets_of(np.diff(edges) + 1)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Plain words share calls, and the lengths of their tokens show where each one ends."""
+        plain, words = self.plain_words(chunks)
+        starts = range(0, len(words), WORDS_PER_CALL)
+        lines = [" ".join(words[start : start + WORDS_PER_CALL]) for start in starts]
+        ids = ids_of(self._model, lines).values
+        token_ends = offsets_of(self._token_lengths[ids])
+        word_ends = offsets_of(np.fromiter(map(len, words), np.int64) + self._word_end)
+        offsets = np.searchsorted(token_ends, word_ends)
+        if token_ends[-1] != word_ends[-1] or not np.array_equal(token_ends[offsets], word_ends):
+            return ids_of(self.tokenizer, chunks.to_pylist())
+        others = ids_of(self.tokenizer, chunks.filter(~plain).to_pylist())
+        return interleave(plain, pa.ListArray.from_arrays(offsets, ids), others)
+
+
+def ids_of(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    """The library's ids for each text."""
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _cut_chunks(texts: pa.Array) -> Pieces:
-    """Cut where white space follows print, and where a full stop or comma follows a letter."""
+    """Cut before white space after print, a stop after a letter, and a word that opens a line."""
     utf8 = Utf8.of(texts)
     classes = utf8.classes()
-    gap = (utf8.data == ord(" ")) | (utf8.data == ord("\n"))
-    stop = (utf8.data == ord(".")) | (utf8.data == ord(","))
     ascii_letter = (classes <= Char.UPPER.value) & (utf8.data < 0x80)
-    printed = classes <= Char.SYMBOL.value
-    return utf8.cut((gap & utf8.previous(printed)) | (stop & utf8.previous(ascii_letter)))
+    after_print = utf8.previous(classes <= Char.SYMBOL.value)
+    ends_line = after_print & (utf8.data == ord("\n"))
+    ends_word = (after_print & (utf8.data == ord(" "))) | (
+        utf8.previous(ascii_letter) & utf8.is_any_of(_STOPS)
+    )
+    return utf8.cut(ends_word | ends_line | (utf8.previous(ends_line) & ascii_letter))

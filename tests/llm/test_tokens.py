@@ -18,7 +18,7 @@ from cellkpi.llm.token_files import OrcLayout, read_token_ids, with_starts, writ
 from cellkpi.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import bag, documents, library_ids, prose
 
-FRAGMENTS = [*" \n\t\r\xa0 .,'<|>aAsSé́Σİß9😀", "'ll", "the", "<|endoftext|>", "\x01"]
+FRAGMENTS = [*" \n\t\r\xa0 .,!$;'<|>aAsSé́Σİß9😀", "'ll", "the", "<|endoftext|>", "\x01"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 
 
@@ -38,6 +38,16 @@ def test_chunked_ids_and_merged_counts_equal_the_library_on_any_text(tools, text
     assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
+def test_every_character_of_the_common_scripts_is_encoded_like_the_library(tools):
+    library, encoder, counter = tools
+    texts = ["{0} a{0}{0}.\nB{0}\n{0}e".format(chr(point)) for point in range(0x3100)]
+    expected = [own.ids for own in library.encode_batch(texts, add_special_tokens=False)]
+    ids, _ = encoder.encode(pa.array(texts), end_id=2)
+    assert ids.tolist() == [token for own in expected for token in (*own, 2)]
+    assert counter.count(pa.array(texts)).tolist() == list(map(len, expected))
+    assert encoder.plain_words(pa.array([" Straße", "x1"]))[0].tolist() == [True, False]
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
     model = models.BPE({"e": 0, " ": 1, "e ": 2, "e e": 3}, [("e", " "), ("e ", "e")])
     definition = Tokenizer(model).to_str()
