@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
-Both sides become windows of words and of templates, which are joined by hash. Windows that match
-at the same shift form one alignment of a document with an item. It counts if one of them matches
-word for word, or if its slots are filled consistently: what the item repeats, the document repeats
-too, and different names stay different.
+Both sides become windows of words and of templates, which are joined by hash. Windows of one form
+that match at the same shift are one alignment of a document with an item. It counts if it is word
+for word, or if its slots are filled consistently: what the item repeats, the document repeats too,
+a name at least in part, and different names stay different.
 
 Only DataFrame functions are used. The corpus is scanned once and is not shuffled: a Bloom filter
 of bounded size lets through only the windows that may be in the benchmark.
@@ -24,14 +24,16 @@ from cellkpi.runtime.workspace import stage
 FILTER_CELLS = 1 << 21
 
 _FORMS = ("words", "template")
+_BETWEEN_VALUES = ";"
 
 
 @dataclass(frozen=True)
 class Matching:
     """How much a document must share with an item.
 
-    A match is ``window`` tokens in a row, or the whole of a shorter item. Items below
-    ``shortest_item`` tokens are too common to be evidence and never match. A template window needs
+    A match is ``window`` tokens in a row, or the whole of a shorter item. Tokens are words, or the
+    entries of a template, where a value of several words is one. Items below ``shortest_item``
+    tokens are too common to be evidence and never match. A template window needs
     ``min_fixed_share`` of fixed words, so that lists of names or numbers do not match each other.
     ``min_consistency`` is the share of an alignment's slots that must be free of conflict.
     """
@@ -56,16 +58,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     phrase does not pair every document with every item.
     """
     index = stage(_index(benchmark, matching))
-    sizes = collect_bounded(index.select(F.size("item_words")).distinct(), matching.window, "sizes")
-    lengths = {matching.window, *(size for (size,) in sizes)}
-    form = F.get(F.array(*_FORMS), "form")
-    keys = [F.xxhash64(F.slice(form, 1, length)) for length in sorted(lengths)]
-    slot_values = F.zip_with(*_FORMS, lambda word, entry: F.when(is_slot(entry), word))
+    sizes = index.select(F.size("item_entries")).distinct()
+    lengths = {matching.window, *(n for (n,) in collect_bounded(sizes, matching.window, "sizes"))}
+    keys = [F.xxhash64("verbatim", F.slice("entries", 1, length)) for length in sorted(lengths)]
+    slot_values = F.zip_with("entries", "values", lambda entry, text: F.when(is_slot(entry), text))
     suspects = stage(
         _suspect_windows(docs, index, matching)
         .withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
-        .withColumns({"values": F.array_join(slot_values, " ", ""), "verbatim": F.col("form") == 0})
-        .drop("form", *_FORMS)
+        .withColumn("values", F.array_join(slot_values, _BETWEEN_VALUES, ""))
+        .drop("entries")
     )
     hits = lookup(suspects, index.drop("opening"), ["key"], spread_by="row_key")
     return _alignments(hits.where(F.isnotnull("place")), matching)
@@ -76,9 +77,10 @@ def flag_contamination(
 ) -> DataFrame:
     """For each input row, whether it is ``contaminated``, by how many items, and its longest leak.
 
-    Rows that share an id, or have none, are judged by their own texts.
+    A row is ``reparameterised`` if none of its leaks is word for word. Rows that share an id, or
+    have none, are judged by their own texts.
     """
-    longest = F.struct(-F.col("matched_tokens"), "item_id", ~F.col("verbatim"))
+    longest = F.struct(-F.col("matched_tokens"), "item_id")
     leaks = (
         find_leaks(docs, benchmark, matching)
         .where("leaked")
@@ -87,7 +89,7 @@ def flag_contamination(
             F.count_distinct(F.struct("item_id")).alias("n_items"),
             F.min_by("item_id", longest).alias("item_id"),
             F.max("matched_tokens").alias("matched_tokens"),
-            F.min_by("verbatim", longest).alias("verbatim"),
+            F.bool_or("verbatim").alias("verbatim"),
         )
     )
     return (
@@ -117,32 +119,43 @@ def _codes(form: str) -> Column:
     return F.transform(form, lambda token: F.xxhash64(token))
 
 
-def _opening(codes: str, start: Column, matching: Matching) -> Column:
-    """A hash of the first tokens of a window, which windows of every length have."""
-    return F.xxhash64(*[F.get(codes, start + step) for step in range(matching.shortest_item)])
+def _opening(start: Column, matching: Matching) -> Column:
+    """A hash of the form and the first tokens of a window, which windows of every length have."""
+    firsts = [F.get("codes", start + step) for step in range(matching.shortest_item)]
+    return F.xxhash64("verbatim", *firsts)
+
+
+def _window(of_template: str, start: str, matching: Matching) -> Column:
+    """A window of the words in a ``verbatim`` row, and of the named array in any other."""
+    plain, other = (F.slice(c, F.col(start) + 1, matching.window) for c in ("words", of_template))
+    return F.when(F.col("verbatim"), plain).otherwise(other)
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The benchmark's windows by ``key``. A key keeps one template, in all its slot patterns."""
     first_uses = F.zip_with(
         "template",
-        "words",
-        lambda entry, word: F.when(is_slot(entry), F.array_position("words", word)).otherwise(0),
+        "values",
+        lambda entry, value: F.when(is_slot(entry), F.array_position("values", value)).otherwise(0),
     )
-    last_place = F.greatest(F.size("words") - matching.window, F.lit(0))
-    slot_share = F.size(F.filter("item_template", is_slot)) / F.size("item_template")
-    telling = F.when(slot_share <= 1 - matching.min_fixed_share, F.col("item_template"))
+    size = F.when(F.col("verbatim"), F.size("words")).otherwise(F.size("template"))
+    last_place = F.greatest(size - matching.window, F.lit(0))
+    slots = F.size(F.filter("item_entries", is_slot))
+    telling = (slots > 0) & (slots / F.size("item_entries") <= 1 - matching.min_fixed_share)
     windows = (
         with_template(benchmark.select("item_id", "text"))
-        .where(F.size("words") >= matching.shortest_item)
         .withColumns({"family": F.xxhash64("template"), "pattern": F.xxhash64(first_uses)})
+        .withColumn("verbatim", F.explode(F.lit([True, False])))
+        .where(size >= matching.shortest_item)
         .withColumn("place", F.explode(F.sequence(F.lit(0), last_place)))
-        .withColumns({f"item_{f}": F.slice(f, F.col("place") + 1, matching.window) for f in _FORMS})
-        .withColumn("form", F.explode(F.array("item_words", F.coalesce(telling, "item_words"))))
-        .withColumns({"key": F.xxhash64("form"), "codes": _codes("form")})
-        .withColumn("opening", _opening("codes", F.lit(0), matching))
+        .withColumn("item_entries", _window("template", "place", matching))
+        .withColumn("item_values", _window("values", "place", matching))
+        .where(F.col("verbatim") | telling)
+        .withColumn("key", F.xxhash64("verbatim", "item_entries"))
+        .withColumn("codes", _codes("item_entries"))
+        .withColumn("opening", _opening(F.lit(0), matching))
     )
-    window = F.struct("item_id", "place", "opening", "item_words", "item_template")
+    window = F.struct("item_id", "place", "opening", "item_entries", "item_values")
     firsts = stage(windows.groupBy("key", "family", "pattern").agg(F.min(window).alias("window")))
     first_family = F.min(F.struct("window.item_id", "family"))["family"]
     owners = firsts.groupBy("key").agg(first_family.alias("family"))
@@ -165,57 +178,69 @@ def _suspect_windows(docs: DataFrame, index: DataFrame, matching: Matching) -> D
     opening = F.col("opening")
     bloom = index.groupBy(_filter_cell(opening)).agg(F.bit_or(_filter_bits(opening)))
     last = F.size("codes") - matching.shortest_item
-    cut = [F.slice(form, F.col("position") + 1, matching.window).alias(form) for form in _FORMS]
+    entries, values = (_window(name, "position", matching) for name in ("template", "values"))
     return (
         with_template(docs.select(row_key(docs).alias("row_key"), "text"))
         .withColumns({f"{form}_codes": _codes(form) for form in _FORMS})
         .select("*", F.posexplode(F.array("words_codes", "template_codes")).alias("form", "codes"))
+        .withColumn("verbatim", F.col("form") == 0)
         .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("opening", _opening("codes", F.col("position"), matching))
+        .withColumn("opening", _opening(F.col("position"), matching))
         .join(F.broadcast(bloom.toDF("cell", "bits")), _filter_cell(opening) == F.col("cell"))
         .where(F.bitwise_not("bits").bitwiseAND(_filter_bits(opening)) == 0)
-        .select("row_key", "form", "position", *cut)
+        .select("row_key", "verbatim", "position", entries.alias("entries"), values.alias("values"))
     )
 
 
 def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
-    """Merge matching windows token by token, and check each slot against its first use."""
-    alignment = ["row_key", "item_id", "shift"]
-    asked, value = F.get("item_words", "step"), F.get("values", "step")
+    """Merge matching windows token by token, and check each slot against its first use.
+
+    A template whose values are all unchanged is left out, as its words match too.
+    """
+    alignment = ["row_key", "item_id", "verbatim", "shift"]
+    asked, value = F.get("item_values", "step"), F.get("values", "step")
     tokens = (
         hits.withColumn("shift", F.col("position") - F.col("place"))
-        .withColumn("values", F.split("values", " "))
-        .select("*", F.posexplode("item_template").alias("step", "entry"))
-        .groupBy(
+        .withColumn("values", F.split("values", _BETWEEN_VALUES))
+        .select("*", F.posexplode("item_entries").alias("step", "entry"))
+        .select(
             *alignment,
             (F.col("position") + F.col("step")).alias("token"),
             "entry",
             asked.alias("asked"),
             F.when(value != "", value).otherwise(asked).alias("found"),
         )
-        .agg(F.bool_or("verbatim").alias("verbatim"))
+        .distinct()
         .repartition(*alignment)
     )
 
-    def differs_from_first(value: str, among: str) -> Column:
-        same = Window.partitionBy(*alignment, "entry", among).orderBy("token")
-        return F.col(value) != F.first(value).over(same)
+    def first(value: str, among: str) -> Column:
+        return F.first(value).over(Window.partitionBy(*alignment, "entry", among).orderBy("token"))
 
-    slot = is_slot(F.col("entry"))
-    merged_names = (F.col("entry") == NAME) & differs_from_first("asked", among="found")
-    conflict = (slot & differs_from_first("found", among="asked")) | merged_names
+    slot, name = is_slot(F.col("entry")), F.col("entry") == NAME
+    found, before = F.col("found"), F.col("before")
+    repeated = (found == before) | (name & _one_holds_the_other(found, before))
+    merged_names = name & (F.col("asked") != first("asked", among="found"))
     sound_slots = F.col("slots") - F.col("slot_conflicts")
     consistent = sound_slots >= matching.min_consistency * F.col("slots")
     return (
-        tokens.withColumn("conflict", conflict)
+        tokens.withColumn("before", first("found", among="asked"))
+        .withColumn("conflict", (slot & ~repeated) | merged_names)
         .groupBy(alignment)
         .agg(
             F.min("token").alias("first_token"),
             F.count("*").alias("matched_tokens"),
             F.count_if(slot).alias("slots"),
             F.count_if("conflict").alias("slot_conflicts"),
-            F.bool_or("verbatim").alias("verbatim"),
+            F.bool_or(found != F.col("asked")).alias("varied"),
         )
+        .where("verbatim OR varied")
         .select("row_key.doc_id", "*", (F.col("verbatim") | consistent).alias("leaked"))
-        .drop("shift")
+        .drop("shift", "varied")
     )
+
+
+def _one_holds_the_other(*names: Column) -> Column:
+    """Whether all words of one name are in the other, as with "mary" and "mary jane"."""
+    words = [F.split(name, " ") for name in names]
+    return F.size(F.array_intersect(*words)) == F.least(*map(F.size, words))

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 NAME, NUMBER, UNIT, PRONOUN = "<name>", "<number>", "<unit>", "<pronoun>"
 
-# A number with its separators, or a run of letters. Signs and punctuation are left out.
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|\p{N}++"
-
 # English numbers that are written as words.
 NUMBER_WORDS = """
 zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -41,14 +38,40 @@ for from given how if in is it its of on or so suppose that the then there these
 was we what when where which while who why with you
 """.split()
 
+_LETTER = r"[\p{L}\p{M}]"
+_DIGITS = "[0-9]++(?:[.,][0-9]++)*+"
+
+
+def _any_of(*words: str) -> str:
+    return f"(?i:{'|'.join(words)})(?!{_LETTER})"
+
+
+_NUMBER_WORD = _any_of(*NUMBER_WORDS)
+_NAME_WORD = rf"(?=\p{{Lu}})(?!{_any_of(*SENTENCE_OPENERS, *PRONOUNS, *NUMBER_WORDS)}){_LETTER}++"
+
+# A number such as "twenty-five" or "3 million", a name such as "Mary Jane", a run of letters, or a
+# number with its separators. Signs and punctuation are left out.
+TOKEN = (
+    rf"(?=\w)(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,9}}+"
+    rf"|{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}+"
+    rf"|{_LETTER}++|{_DIGITS}|\p{{N}}++"
+)
+
 
 def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by two arrays of one length: lower-case ``words`` and the ``template``."""
+    """Replace ``text`` by its lower-case ``words``, its ``template`` and the template's ``values``.
+
+    A number or name of several words is one entry of the template, so that a copy with longer or
+    shorter values has the same template. ``values`` says what stood at each entry.
+    """
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+    values = F.transform("text", lambda token: F.lower(F.replace(token, F.lit("-"), F.lit(" "))))
+    words = F.when(F.size("values") > 0, F.split(F.array_join("values", " "), " "))
     return (
         rows.withColumn("text", tokens)
-        .withColumn("words", F.transform("text", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("text", "words", _placeholder))
+        .withColumn("values", values)
+        .withColumn("words", words.otherwise(F.array()))
+        .withColumn("template", F.zip_with("text", "values", _placeholder))
         .drop("text")
     )
 
@@ -62,9 +85,10 @@ def _placeholder(token: Column, word: Column) -> Column:
     listed = (
         F.when(word.isin(NUMBER_WORDS), NUMBER).when(word.isin(UNITS), UNIT).otherwise(PRONOUN)
     )
+    long_number = word.contains(" ") & F.substring_index(word, " ", -1).isin(NUMBER_WORDS)
     return (
         F.when(word.isin(*NUMBER_WORDS, *UNITS, *PRONOUNS), listed)
-        .when(token < "A", NUMBER)
+        .when((token < "A") | long_number, NUMBER)
         .when((token == word) | word.isin(SENTENCE_OPENERS), word)
         .otherwise(NAME)
     )

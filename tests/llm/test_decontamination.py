@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from cellkpi.llm import decontamination, jobs
 from cellkpi.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
@@ -33,6 +34,21 @@ def test_numbers_names_units_and_pronouns_become_placeholders(spark):
     assert " ".join(row.template) == "if <name> pays <number> for <number> <unit> <pronoun> wins"
 
 
+def test_a_value_of_several_words_is_one_entry_and_keeps_its_words(spark):
+    text = "If Mary Jane owes Jean-Luc twenty-five or 3 million yen, Bob, Al and one tenor pay 1 2"
+    texts = [text, text.upper(), "Name " * 50_000, "ten " * 50_000, *(t for _, t in odd_rows())]
+    rows = with_template(local_frame(spark, enumerate(texts), "n long, text string"))
+    rows = rows.orderBy("n").collect()
+    assert " ".join(rows[0].template) == (
+        "if <name> owes <name> <number> or <number> <unit> <name> <name> and <number> tenor "
+        "pay <number> <number>"
+    )
+    assert rows[0]["values"][1:5] == ["mary jane", "owes", "jean luc", "twenty five"]
+    word = regex.compile(r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*|\p{N}+")
+    for row, text in zip(rows, texts, strict=True):
+        assert row.words == [found.lower() for found in word.findall(text or "")]
+
+
 @pytest.mark.parametrize("filter_cells", [1 << 21, 1], ids=["roomy filter", "full filter"])
 def test_copies_and_consistent_variants_are_caught(spark, filter_cells, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "FILTER_CELLS", filter_cells)
@@ -48,6 +64,13 @@ def test_copies_and_consistent_variants_are_caught(spark, filter_cells, monkeypa
         QUESTION.format("Ravi", 7, "km", "Mei", 9, "km", "Omar", "he"): clean,
         QUESTION.format("Ravi", 7, "km", "Ravi", 9, "km", "Ravi", "he"): clean,
         QUESTION.format("Ravi", 7, "km", "Mei", 9, "hours", "Ravi", "he"): clean,
+        QUESTION.format("Mary Jane", "twenty-five", "km", "Li Na", 9, "km", "Mary", "she"): varied,
+        QUESTION.format("Ravi", "3 million", "km", "Mei", "two dozen", "km", "Ravi", "he"): varied,
+        QUESTION.format("Today Ravi", 7, "km", "Mei", 9, "km", "Ravi", "he"): varied,
+        QUESTION.format("Al Rao", 7, "km", "Mei Rao", 9, "km", "Al Rao", "he"): varied,
+        QUESTION.format("Al Rao", 7, "km", "Mei", 9, "km", "Omar Rao", "he"): clean,
+        ITEM.title(): verbatim,
+        "What is the sum of forty two and one hundred squared?": (2, True),
         SHORT_ITEM: (2, False),
         "What is the sum of 4 and 9 squared?": (2, True),
         NUMBERS: (3, False),
@@ -62,6 +85,15 @@ def test_copies_and_consistent_variants_are_caught(spark, filter_cells, monkeypa
     assert flags[0].matched_tokens == len(ITEM.split())
 
 
+def test_the_long_values_of_an_item_may_become_short(spark):
+    item = QUESTION.format("Mary Jane", "twenty five", "km", "Li Na", 3, "km", "Mary Jane", "she")
+    docs = documents(spark, enumerate([ITEM, item, item.lower()]))
+    leaks = find_leaks(docs, benchmark(spark, [item])).where("leaked")
+    short, long = len(ITEM.split()), len(item.split())
+    expected = [(0, False, short), (1, True, long), (2, True, long)]
+    assert bag(leaks.select("doc_id", "verbatim", "matched_tokens")) == bag(expected)
+
+
 def test_items_with_one_template_are_told_apart_by_their_slots(spark):
     other = QUESTION.format("Alice", 12, "miles", "Bob", 3, "miles", "Bob", "he")
     docs = documents(spark, [(0, QUESTION.format("Ravi", 7, "km", "Mei", 9, "km", "Mei", "she"))])
