@@ -39,6 +39,7 @@ was we what when where which while who why with you
 """.split()
 
 _LETTER = r"[\p{L}\p{M}]"
+_REST_OF_WORD = f"[a-z]*+{_LETTER}*+"
 _DIGITS = "[0-9]++(?:[.,][0-9]++)*+"
 
 
@@ -46,15 +47,24 @@ def _any_of(*words: str) -> str:
     return f"(?i:{'|'.join(words)})(?!{_LETTER})"
 
 
-_NUMBER_WORD = _any_of(*NUMBER_WORDS)
-_NAME_WORD = rf"(?=\p{{Lu}})(?!{_any_of(*SENTENCE_OPENERS, *PRONOUNS, *NUMBER_WORDS)}){_LETTER}++"
+def _start_of(*words: str) -> str:
+    """The letters that the words have in their first places: a cheap test that few others pass."""
+    places = zip(*words, *map(str.upper, words))
+    return "".join(f"[{''.join(sorted(set(letters)))}]" for letters in places)
+
+
+_PLAIN_WORD = f"(?!{_start_of(*NUMBER_WORDS)})[a-z]{_REST_OF_WORD}"
+_NUMBER_WORD = f"(?={_start_of(*NUMBER_WORDS)}){_any_of(*NUMBER_WORDS)}"
+_LONG_NUMBER = f"(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,9}}+"
+_CAPITALISED = rf"\p{{Lu}}{_REST_OF_WORD}"
+_NAME_WORD = f"(?!{_any_of(*SENTENCE_OPENERS, *PRONOUNS, *NUMBER_WORDS)}){_CAPITALISED}"
+_LONG_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD}){{1,3}}+"
 
 # A number such as "twenty-five" or "3 million", a name such as "Mary Jane", a run of letters, or a
-# number with its separators. Signs and punctuation are left out.
+# number with its separators. Signs and punctuation are left out. The commonest cases come first.
 TOKEN = (
-    rf"(?=\w)(?:{_DIGITS}|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD}){{1,9}}+"
-    rf"|{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}}+"
-    rf"|{_LETTER}++|{_DIGITS}|\p{{N}}++"
+    f"(?! )(?:{_PLAIN_WORD}|{_LONG_NUMBER}|{_LONG_NAME}"
+    rf"|{_LETTER}{_REST_OF_WORD}|{_DIGITS}|\p{{N}}++)"
 )
 
 
@@ -66,7 +76,7 @@ def with_template(rows: DataFrame) -> DataFrame:
     """
     tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
     values = F.transform("text", lambda token: F.lower(F.replace(token, F.lit("-"), F.lit(" "))))
-    words = F.when(F.size("values") > 0, F.split(F.array_join("values", " "), " "))
+    words = F.when(F.size("values") > 0, F.split(F.concat_ws(" ", "values"), " "))
     return (
         rows.withColumn("text", tokens)
         .withColumn("values", values)
