@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellkpi.functions.literals import constant
-from cellkpi.llm.documents import map_texts
+from cellkpi.llm.documents import map_texts, summarise_texts
 from cellkpi.llm.text_arrays import Char, Pieces, Utf8, owners_of, row_counts, split_words
 from cellkpi.ml.arrays import as_lists, as_numpy
 from cellkpi.runtime.local import collect_bounded
@@ -27,9 +27,11 @@ from cellkpi.runtime.workspace import stage
 
 MAX_LANGUAGES = 1_000
 SALTS_PER_LANGUAGE = 16
-VOTES_PER_DOCUMENT = 3
 REPEAT_WINDOW = 5
 
+# Texts are hashed to this many cells. Only those in the cell of a repeated text are shuffled.
+COPY_CELLS = 1 << 22
+
 # The characters that ``n_symbols`` counts, and those that are stripped off a common word.
 SYMBOLS = b"#*$%&|<>"
 EDGE_MARKS = string.punctuation + "¡¿«»„“”‘’…"
@@ -138,31 +140,39 @@ def _tallies(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """Every pair of ``lang`` and ``text`` once, so that copies of a text add no weight."""
+    tagged = _tagged(docs).withColumn("cell", F.pmod("digest", COPY_CELLS))
+    repeated = tagged.groupBy("lang", "digest", "cell").count().where("count > 1")
+    cells = F.broadcast(stage(repeated.select("cell").distinct()))
+    single, suspect = (
+        tagged.join(cells, "cell", how).select("lang", "text") for how in ("left_anti", "left_semi")
+    )
+    return single.union(suspect.distinct())
+
+
 def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """Per language, the words that most different texts have among their own most frequent."""
+    """Per language, the words that occur most in all its different texts. Ties go by spelling."""
 
-    def vote(texts: pa.Array) -> list[pa.Array]:
-        words = _plain(split_words(Utf8.of(texts)))
-        by_spelling = pc.sort_indices(words.vocabulary).to_numpy()
+    def count(texts: pa.Array, langs: pa.Array) -> list:
+        words, langs = _plain(split_words(Utf8.of(texts))), langs.dictionary_encode()
         is_word = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)[words.codes]
-        places = np.argsort(by_spelling)[words.codes]
-        owners, places, counts = _tallies(owners_of(words.offsets)[is_word], places[is_word])
-        order = np.argsort((owners << 32) - counts, kind="stable")
-        top = order[np.arange(len(order)) - np.searchsorted(owners, owners) < VOTES_PER_DOCUMENT]
-        return [as_lists(words.vocabulary.take(by_spelling[places[top]]), owners[top], len(texts))]
-
-    def leading(votes: DataFrame, *within: Column) -> DataFrame:
-        by_votes = Window.partitionBy("lang", *within).orderBy(F.desc("votes"), "word")
-        ranked = votes.select("lang", F.row_number().over(by_votes).alias("rank"), "word", "votes")
+        owners = langs.indices.to_numpy().astype(np.int64)[owners_of(words.offsets)]
+        owners, codes, counts = _tallies(owners[is_word], words.codes[is_word])
+        return [langs.dictionary.take(owners), words.vocabulary.take(codes), counts]
+
+    def leading(uses: DataFrame, *within: Column) -> DataFrame:
+        by_uses = Window.partitionBy("lang", *within).orderBy(F.desc("uses"), "word")
+        ranked = uses.select("lang", F.row_number().over(by_uses).alias("rank"), "word", "uses")
         return ranked.where(F.col("rank") <= rules.common_words)
 
-    votes = (
-        map_texts(_tagged(docs), vote, "words array<string>", ["lang", "digest"])
-        .select("lang", "digest", F.explode("words").alias("word"))
+    texts = _different_texts(docs)
+    uses = (
+        summarise_texts(texts, count, "lang string, word string, uses long", "lang")
         .groupBy("lang", "word")
-        .agg(F.count_distinct("digest").alias("votes"))
+        .agg(F.sum("uses").alias("uses"))
     )
-    chosen = leading(leading(votes, F.pmod(F.hash("word"), SALTS_PER_LANGUAGE)))
+    chosen = leading(leading(uses, F.pmod(F.hash("word"), SALTS_PER_LANGUAGE)))
     common = {}
     for row in sorted(collect_bounded(chosen, MAX_LANGUAGES * rules.common_words, "common words")):
         common.setdefault(row.lang, []).append(row.word)

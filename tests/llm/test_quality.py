@@ -19,7 +19,7 @@ from cellkpi.llm.quality_classifier import (
     fit_quality,
     score_quality,
 )
-from cellkpi.llm.quality_rules import check_quality, fit_references, jensen_shannon
+from cellkpi.llm.quality_rules import EDGE_MARKS, check_quality, fit_references, jensen_shannon
 from cellkpi.runtime.local import local_frame
 from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, prose
 
@@ -82,6 +82,26 @@ def test_odd_distributions_are_rejected_unless_the_text_is_too_short_to_tell(spa
     assert check_quality(docs, {}).where("NOT kept").isEmpty()
 
 
+def test_common_words_equal_a_plain_count(spark, medium_data):
+    docs, uses = jobs.read_documents(spark, medium_data), {}
+    for lang, text in bag(docs.select("lang", "text")):
+        words = (word.lower().strip(EDGE_MARKS) for word in re.findall(r"\S+", text or "", re.A))
+        uses.setdefault(lang or "", Counter()).update(filter(str.isalpha, words))
+    references = fit_references(docs)
+    assert len(references) >= 4
+    for lang, reference in references.items():
+        ranked = sorted((-count, word) for word, count in uses[lang].items())
+        assert reference.words == [word for _, word in ranked[:16]]
+
+
+@pytest.mark.parametrize("copies", [1, 100])
+def test_a_word_that_leads_no_text_is_common_however_often_another_is_copied(spark, copies):
+    texts = [f"{prose(seed, 200)} everywhere" for seed in range(40)]
+    docs = documents(spark, enumerate([*texts, *["copied"] * copies]))
+    words = fit_references(docs)["en"].words
+    assert "everywhere" in words and "copied" not in words
+
+
 def test_the_rules_agree_with_the_labels(spark, medium_data):
     labels = jobs.read_corpus_table(spark, medium_data, "labels")
     verdicts = jobs.quality_verdicts(spark, medium_data)
