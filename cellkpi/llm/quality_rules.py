@@ -47,7 +47,7 @@ class QualityRules:
     in repeated windows. A histogram of under ``min_chars_to_compare`` or ``min_words_to_compare``
     is too noisy to judge; for a longer one, the limit is widened by ``noise_allowance`` times the
     divergence that chance gives a sample of its size. A language with under ``min_reference_words``
-    has no reference.
+    has no reference. With the defaults, a text without any common word fails from about 40 words.
     """
 
     min_words: int = 10
@@ -56,7 +56,7 @@ class QualityRules:
     max_word_distance: float = 0.25
     min_chars_to_compare: int = 100
     min_words_to_compare: int = 30
-    noise_allowance: float = 3.0
+    noise_allowance: float = 1.0
     common_words: int = 16
     min_reference_words: int = 1_000
 

@@ -102,6 +102,14 @@ def test_a_word_that_leads_no_text_is_common_however_often_another_is_copied(spa
     assert "everywhere" in words and "copied" not in words
 
 
+def test_short_keyword_lists_are_rejected_and_prose_of_their_length_is_kept(spark):
+    references = fit_references(documents(spark, [(n, prose(n, 200)) for n in range(40)]))
+    keywords, lengths = junk(100)[2].split(), (45, 60, 90)
+    texts = [*(" ".join(keywords[:n]) for n in lengths), *(prose(n, n) for n in lengths)]
+    verdicts = check_quality(documents(spark, enumerate(texts)), references).orderBy("doc_id")
+    assert [row.kept for row in verdicts.collect()] == [*[False] * 3, *[True] * 3]
+
+
 def test_the_rules_agree_with_the_labels(spark, medium_data):
     labels = jobs.read_corpus_table(spark, medium_data, "labels")
     verdicts = jobs.quality_verdicts(spark, medium_data)
