@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellkpi.functions.reuse import using
 from cellkpi.llm.documents import row_key
 from cellkpi.llm.templates import NAME, is_slot, with_template
 from cellkpi.operators.joins import lookup
@@ -54,8 +55,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Returns ``doc_id``, ``row_key``, ``item_id``, the document's ``first_token`` of the match,
     ``matched_tokens``, ``slots``, ``slot_conflicts``, ``verbatim`` and ``leaked``. Case, spacing
     and punctuation never matter. Null and empty texts on either side match nothing, and repeated
-    rows count once. A window that many items share is credited to the least ``item_id``, so a stock
-    phrase does not pair every document with every item.
+    rows count once. Items that match the same windows of a document, and use their slots alike
+    there, are credited to the least ``item_id``: they give the same verdict, and so a stock phrase
+    does not pair every document with every item.
     """
     index = stage(_index(benchmark, matching))
     sizes = index.select(F.size("item_entries")).distinct()
@@ -68,8 +70,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .withColumn("values", F.array_join(slot_values, _BETWEEN_VALUES, ""))
         .drop("entries")
     )
-    hits = lookup(suspects, index.drop("opening"), ["key"], spread_by="row_key")
-    return _alignments(hits.where(F.isnotnull("place")), matching)
+    traces = stage(_traces(suspects, index))
+    partners = stage(_partners(traces, index))
+    hits = lookup(traces, partners, ["trace", "offset", "key"], spread_by="row_key")
+    return _alignments(hits, matching)
 
 
 def flag_contamination(
@@ -132,7 +136,7 @@ def _window(of_template: str, start: str, matching: Matching) -> Column:
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The benchmark's windows by ``key``. A key keeps one template, in all its slot patterns."""
+    """The benchmark's windows by ``key``. A key keeps all its templates and slot patterns."""
     first_uses = F.zip_with(
         "template",
         "values",
@@ -156,10 +160,9 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("opening", _opening(F.lit(0), matching))
     )
     window = F.struct("item_id", "place", "opening", "item_entries", "item_values")
-    firsts = stage(windows.groupBy("key", "family", "pattern").agg(F.min(window).alias("window")))
-    first_family = F.min(F.struct("window.item_id", "family"))["family"]
-    owners = firsts.groupBy("key").agg(first_family.alias("family"))
-    return firsts.join(owners, ["key", "family"]).select("key", "window.*")
+    slots_at = F.when(~F.col("verbatim"), F.col("place"))
+    alike = windows.groupBy("key", "family", "pattern", slots_at)
+    return alike.agg(F.min(window).alias("window")).select("key", "window.*")
 
 
 def _filter_cell(digest: Column) -> Column:
@@ -192,6 +195,52 @@ def _suspect_windows(docs: DataFrame, index: DataFrame, matching: Matching) -> D
     )
 
 
+def _traces(suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that are in the index, each with its ``offset`` from the document's first.
+
+    Documents that hold the same windows at the same offsets have the same ``trace``.
+    """
+    keys = index.select("key").distinct().withColumn("known", F.lit(True))
+    start = F.col("windows")[0]["position"]
+    layout = F.transform("windows", lambda window: F.struct(window.position - start, window.key))
+    return (
+        lookup(suspects, keys, ["key"], spread_by="row_key")
+        .where("known")
+        .groupBy("row_key", "verbatim")
+        .agg(F.sort_array(F.collect_set(F.struct("position", "key", "values"))).alias("windows"))
+        .withColumns({"trace": F.xxhash64(layout), "start": start})
+        .select("row_key", "verbatim", "trace", "start", F.inline("windows"))
+        .withColumn("offset", F.col("position") - F.col("start"))
+        .drop("start")
+    )
+
+
+def _partners(traces: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows of the items to check each trace against: one item for each way to match it.
+
+    Slot patterns are compared over a whole alignment, as a value may return many windows later.
+    """
+    different = traces.select("trace", "offset", "key").distinct()
+    window = F.struct("offset", "key", "item_id", "place", "item_entries", "item_values")
+
+    def asked(window: Column) -> Column:
+        return F.filter(window.item_values, lambda _, at: is_slot(F.get(window.item_entries, at)))
+
+    def first_uses(values: Column) -> Column:
+        return F.transform(values, lambda value: F.array_position(values, value))
+
+    pattern = using(F.flatten(F.transform("windows", asked)), first_uses)
+    return (
+        lookup(different, index.drop("opening"), ["key"], spread_by="trace")
+        .groupBy("trace", "item_id", F.col("offset") - F.col("place"))
+        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+        .withColumn("way", F.xxhash64("windows.offset", "windows.key", pattern))
+        .groupBy("trace", "way")
+        .agg(F.min("windows").alias("windows"))
+        .select("trace", F.inline("windows"))
+    )
+
+
 def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     """Merge matching windows token by token, and check each slot against its first use.
 

@@ -102,6 +102,17 @@ def test_items_with_one_template_are_told_apart_by_their_slots(spark):
     assert bag(verdicts) == bag([(1, 7, 1, False), (2, 7, 0, True)])
 
 
+def test_a_longer_item_does_not_hide_the_slots_of_another(spark):
+    other = QUESTION.format("Alice", 12, "miles", "Bob", 3, "miles", "Bob", "he")
+    docs = documents(spark, [(0, QUESTION.format("Ravi", 7, "km", "Mei", 9, "km", "Mei", "she"))])
+    far_apart = QUESTION.format("Alice", 12, "miles", "Bob", 3, "miles", "Carl", "he")
+    copy = QUESTION.format("Ravi", 7, "km", "Mei", 9, "km", "Omar", "he")
+    docs = docs.union(documents(spark, [(1, f"so then {copy}")]))
+    leaks = find_leaks(docs, benchmark(spark, [f"{ITEM} Show your work.", other, far_apart]))
+    found = leaks.where("leaked").select("doc_id", "item_id", "slots")
+    assert bag(found) == bag([(0, 2, 7), (1, 3, 7)])
+
+
 def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
     phrase = prose(7, 18)
     docs = documents(spark, [(n, f"{phrase} x {prose(n, 20)}") for n in range(100, 200)])
