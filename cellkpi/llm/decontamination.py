@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellkpi.functions.reuse import using
 from cellkpi.llm.documents import row_key
-from cellkpi.llm.templates import NAME, is_slot, with_template
+from cellkpi.llm.templates import NAME, PRONOUN, is_slot, with_template
 from cellkpi.operators.joins import lookup
 from cellkpi.runtime.local import collect_bounded
 from cellkpi.runtime.workspace import stage
@@ -63,11 +63,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     sizes = index.select(F.size("item_entries")).distinct()
     lengths = {matching.window, *(n for (n,) in collect_bounded(sizes, matching.window, "sizes"))}
     keys = [F.xxhash64("verbatim", F.slice("entries", 1, length)) for length in sorted(lengths)]
-    slot_values = F.zip_with("entries", "values", lambda entry, text: F.when(is_slot(entry), text))
+    variable = F.zip_with(
+        "entries", "values", lambda entry, text: F.when(is_slot(entry) | (entry == PRONOUN), text)
+    )
     suspects = stage(
         _suspect_windows(docs, index, matching)
         .withColumn("key", F.explode(F.array_distinct(F.array(*keys))))
-        .withColumn("values", F.array_join(slot_values, _BETWEEN_VALUES, ""))
+        .withColumn("values", F.array_join(variable, _BETWEEN_VALUES, ""))
         .drop("entries")
     )
     traces = stage(_traces(suspects, index))

@@ -113,6 +113,13 @@ def test_a_longer_item_does_not_hide_the_slots_of_another(spark):
     assert bag(found) == bag([(0, 2, 7), (1, 3, 7)])
 
 
+def test_a_copy_that_changes_only_pronouns_is_caught(spark):
+    question = "Sam sells 12 melons that {} grew in {} garden. How many does {} have left to sell?"
+    item, copy = question.format("he", "his", "he"), question.format("she", "her", "she")
+    leaks = find_leaks(documents(spark, enumerate([item, copy])), benchmark(spark, [item]))
+    assert bag(leaks.where("leaked").select("doc_id", "verbatim")) == bag([(0, True), (1, False)])
+
+
 def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
     phrase = prose(7, 18)
     docs = documents(spark, [(n, f"{phrase} x {prose(n, 20)}") for n in range(100, 200)])
