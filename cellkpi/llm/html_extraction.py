@@ -34,7 +34,7 @@ FURNITURE_WORDS = frozenset(
 # Marked articles are believed if they hold this share of the prose that is not furniture.
 MIN_ARTICLE_SHARE = 0.2
 
-# A further region of content needs this share of the greatest density sum.
+# A region of content apart from the others needs this share of the greatest density sum.
 MIN_REGION_SHARE = 0.3
 
 # A block counts as a list of links if more than this share of its characters are in links.
@@ -176,7 +176,23 @@ def _regions(nodes: list[Node], trees: list[_Subtree]) -> tuple[set[int], float]
         for place in elements
         if admitted[place] and place not in above and trees[place].density_sum >= least_sum
     }
-    return regions | _companions(nodes, trees, regions), threshold
+    beside = {place for place in _prose_beside(nodes, trees, regions) if admitted[place]}
+    return regions | beside | _companions(nodes, trees, regions), threshold
+
+
+def _prose_beside(nodes: list[Node], trees: list[_Subtree], regions: set[int]) -> list[int]:
+    """Where no article is marked: the prose siblings of the regions, or of their mere wrappers."""
+    wrapped, parents = {place for place in regions if trees[place].article is None}, set()
+    for place in range(max(wrapped, default=0), 0, -1):
+        if place in wrapped:
+            parents.add(parent := nodes[place].parent)
+            if trees[parent].chars == trees[place].chars:
+                wrapped.add(parent)
+    return [
+        place
+        for place, (node, tree) in enumerate(zip(nodes, trees))
+        if node.parent in parents and tree.link_chars <= MAX_LINK_SHARE * tree.chars
+    ]
 
 
 def _companions(nodes: list[Node], trees: list[_Subtree], regions: set[int]) -> set[int]:

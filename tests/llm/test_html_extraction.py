@@ -52,6 +52,15 @@ def test_the_story_is_found_in_every_layout(layout):
     assert main_text(page).split("\n") == ["Title", *STORY]
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<div>{}</div>"])
+def test_lead_and_closing_paragraphs_beside_a_long_body_are_kept(wrapper):
+    lead, *body, closing = (prose(seed, 60) for seed in range(12))
+    middle = wrapper.format('<div class="text"><p>' + "<p>".join(body) + "</div>")
+    story = f'<h1>Title</h1><p>{lead}</p>{middle}<p class="promo">{lead}</p><p>{closing}</p>'
+    page = f"<div>{LINKS}</div><div>{story}{LINKS}</div><div>{ASIDE}</div>"
+    assert main_text(page).split("\n") == ["Title", lead, *body, closing]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
