@@ -145,6 +145,18 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Like ``placed_pieces``, with each piece's ``ids``, as ``assemble_sequences`` takes them.
+
+    The ids wait in storage while the pieces are sorted and placed, so they are shuffled only once.
+    """
+    pieces = cut_pieces(docs, tokenizer_path(BYTE_TOKENIZER), END_ID)
+    added = {"ids_crc32": F.crc32("ids"), "piece_key": F.monotonically_increasing_id()}
+    stored = stage(pieces.withColumns(added))
+    places = pack_pieces(stored.drop("ids")).hint("shuffle_hash")
+    return places.join(stored.select("piece_key", "ids"), "piece_key").drop("piece_key")
+
+
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count each document's bytes and tokens, and flag those too long for the context."""
     counts = count_tokens(read_documents(spark, source), tokenizer_path(WORD_TOKENIZER))

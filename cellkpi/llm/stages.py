@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellkpi.llm.decontamination import drop_contaminated
-from cellkpi.llm.jobs import placed_pieces, read_corpus_table, read_documents, training_labels
+from cellkpi.llm.jobs import packed_pieces, read_corpus_table, read_documents, training_labels
 from cellkpi.llm.secret_scan import MASK, redact_secrets
 from cellkpi.llm.simhash import drop_near_duplicates
 from cellkpi.llm.toxicity import drop_toxic, fit_toxicity
@@ -48,8 +48,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Say where each piece of each document goes. A null or empty text is its end token alone."""
-    return placed_pieces(spread(docs))
+    """Give each piece its token ids and its place. A null or empty text is its end token alone."""
+    return packed_pieces(spread(docs))
 
 
 def run_stages(

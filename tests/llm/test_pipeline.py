@@ -1,12 +1,14 @@
 """Each stage acts on what the one before kept. The abuse and the password are made up."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cellkpi.__main__ import main
 from cellkpi.llm import jobs
 from cellkpi.llm.__main__ import JOBS
-from cellkpi.runtime.workspace import Output
+from cellkpi.llm.packing import assemble_sequences
+from cellkpi.runtime.workspace import Output, stage
 from tests.llm.corpus import bag, documents, library_ids, odd_rows, prose
 
 
@@ -47,6 +49,16 @@ def test_every_stage_removes_its_own_kind_and_nothing_else(spark, odd_corpus, tm
     assert plan.agg(F.sum("length")).first()[0] == tokens
 
 
+def test_the_last_stage_holds_the_token_ids_of_its_sequences(spark, odd_corpus):
+    rows = [(0, prose(0, 900)), (1, prose(1, 20)), (2, None)]
+    _, pack = corpus_pipeline.STAGES[-1]
+    packed = stage(pack(spark, documents(spark, rows), odd_corpus))
+    stored = b"".join(row.ids for row in packed.orderBy("doc_id", "piece").collect())
+    expected = [n for ids in library_ids(jobs.BYTE_TOKENIZER, rows) for n in [*ids, jobs.END_ID]]
+    assert np.frombuffer(stored, "<u4").tolist() == expected
+    assert sum(len(row.ids) for row in assemble_sequences(packed).collect()) == len(stored)
+
+
 def test_an_empty_corpus_passes_through(spark, odd_corpus, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, source_with(spark, odd_corpus, tmp_path, no_docs)).isEmpty()
 
