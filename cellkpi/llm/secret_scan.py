@@ -25,6 +25,7 @@ REACH = 200
 MASK = "[REDACTED]"
 
 _BLOCK_CHARS = 1_024
+_SPAN_COLUMNS = ("start", "end", "pattern", "kind", "role", "strong", "name_length")
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class Pattern:
     """A kind of part. Its span is the only group of ``regex``, with which the match must end.
 
     A text is searched only if it has one of the ``cues`` and matches ``sketch``. Both are cheap
-    tests that every text with a match passes.
+    tests that every text with a match passes. In a ``named`` pattern, the match before the group
+    is the credential's name, which is listed with the span but never masked.
     """
 
     kind: str
@@ -42,6 +44,7 @@ class Pattern:
     strong: bool = False
     min_length: int = 1
     sketch: str = ""
+    named: bool = False
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -56,6 +59,7 @@ PATTERNS = (
         _ASSIGNMENT_SIGNS,
         strong=True,
         min_length=8,
+        named=True,
     ),
     Pattern("access", IDENTIFIER, r"(AKIA[A-Z0-9]{12,})", ("AKIA",), strong=True),
     Pattern("hex", SECRET, r"([0-9a-f]{32,})", strong=True),
@@ -100,9 +104,10 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """One row for each reported span, in code points with an exclusive end.
 
     Returns ``doc_id``, ``row_key``, ``start``, ``end``, ``pattern`` (a place in ``PATTERNS``),
-    ``kind``, ``role``, ``strong`` and ``linked_roles``, the roles of its partners. Of two partners,
-    one must be a secret or strong. Strong spans are always reported and may overlap; a weak span
-    within another span is not. Null and empty texts have none, and repeated rows count once.
+    ``kind``, ``role``, ``strong``, the ``name_length`` before a named span, and ``linked_roles``,
+    the roles of its partners. Of two partners, one must be a secret or strong. Strong spans are
+    always reported and may overlap; a weak span within another span is not. Null and empty texts
+    have none, and repeated rows count once.
     """
     parts = stage(_parts(docs))
     width = max(reach, 1)
@@ -122,7 +127,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     ]
     return (
         own.join(around.hint("merge"), is_partner, "left")
-        .groupBy("row_key", "start", "end", "pattern", "kind", "role", "strong")
+        .groupBy("row_key", *_SPAN_COLUMNS)
         .agg(F.sort_array(F.collect_set("other_role")).alias("linked_roles"))
         .where(F.col("strong") | (F.size("linked_roles") > 0))
         .select("row_key.doc_id", "*")
@@ -132,9 +137,11 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def secret_spans(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """For each input row, ``doc_id`` and its ``spans`` by start and then pattern; empty if none.
 
-    Rows that share an id, or have none, get the spans of their own texts.
+    An assignment is listed whole, from its keyword to the end of its value. Rows that share an id,
+    or have none, get the spans of their own texts.
     """
-    span = F.struct("start", "pattern", "end", "kind", "strong")
+    start = (F.col("start") - F.col("name_length")).alias("start")
+    span = F.struct(start, "pattern", "end", "kind", "strong")
     found = find_secrets(docs, reach).groupBy("row_key").agg(F.collect_list(span).alias("spans"))
     return (
         docs.select("doc_id", row_key(docs).alias("row_key"))
@@ -208,7 +215,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         .withColumn("covered_to", F.zeroifnull(F.max("end").over(earlier)))
         .where(F.col("strong") | (F.col("end") > F.col("covered_to")))
         .where(F.col("role") != SCOPE_END)
-        .select("row_key", "scope", "start", "end", "pattern", "kind", "role", "strong")
+        .select("row_key", "scope", *_SPAN_COLUMNS)
     )
 
 
@@ -218,12 +225,19 @@ def _cued(pattern: Pattern) -> Column:
 
 
 def _matches(place: int, pattern: Pattern) -> Column:
-    """The length of each span, and how far its end lies beyond the end of the one before."""
+    """The length of each span and of its name, and how far it ends beyond the one before."""
     spans = F.regexp_extract_all("text", F.lit(pattern.regex), 1)
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){pattern.regex}"), 0)
 
     def measure(span: Column, stretch: Column) -> Column:
         sizes = F.length(span).alias("length"), F.length(stretch).alias("advance")
-        return F.struct(F.lit(place).alias("pattern"), *sizes)
+        return F.struct(F.lit(place).alias("pattern"), *sizes, F.lit(0).alias("name_length"))
 
-    return F.when(_cued(pattern), F.zip_with(spans, stretches, measure)).otherwise(F.array())
+    def add_name(match: Column, whole: Column) -> Column:
+        return match.withField("name_length", F.length(whole) - match["length"])
+
+    matches = F.zip_with(spans, stretches, measure)
+    if pattern.named:
+        wholes = F.regexp_extract_all("text", F.lit(pattern.regex), 0)
+        matches = F.zip_with(matches, wholes, add_name)
+    return F.when(_cued(pattern), matches).otherwise(F.array())

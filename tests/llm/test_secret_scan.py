@@ -24,7 +24,7 @@ STRONG = {
 
 def plain_report(text: str | None) -> tuple:
     spans = [
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (regex, least)) in enumerate(STRONG.items())
         for match in re.finditer(regex, text or "")
         if len(match[1]) >= least
@@ -51,6 +51,17 @@ def test_strong_spans_equal_a_plain_search_without_python(
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    cases = {
+        f'😀 my_token = "{HEX}"': "assign:5:46,hex:14:46",
+        f"API_KEY:{ACCESS} passwd=1234567": "assign:0:28,access:8:28,password:36:43",
+        "password=1234567": "",
+    }
+    Output(spark, str(tmp_path)).table("documents.parquet", documents(spark, enumerate(cases)))
+    report = jobs.secret_report(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in report] == list(cases.values())
+
+
 def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     cases = {
         OPAQUE: [],
