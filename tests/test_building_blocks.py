@@ -50,6 +50,15 @@ def test_number_rows(rows, order):
     assert_same_rows(tuples(number_rows(rows, order, "n")), tuples(expected))
 
 
+def test_few_cores_do_not_make_a_task_sort_more_rows(spark, cores):
+    cores(2)
+    numbered = number_rows(spark.range(3_000_000), ["id"], "n")
+    by_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = by_task.agg(F.count("*"), F.count_if(F.col("n") != F.col("id") + 1)).collect()
+    _, sizes, misnumbered = zip(*tasks)
+    assert sum(sizes) == 3_000_000 and max(sizes) < 500_000 and not any(misnumbered)
+
+
 def test_running_total(rows):
     expected = rows.withColumn("total", F.sum("weight").over(Window.orderBy("name", "id")))
     totals = running_total(rows, ["name", "id"], "weight", "total")
