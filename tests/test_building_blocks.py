@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from cellkpi.operators.aggregates import estimated_distinct, exact_median
 from cellkpi.operators.joins import broadcast_share, lookup
-from cellkpi.operators.ordering import number_rows, rank_rows, running_total, with_previous
+from cellkpi.operators.ordering import (
+    join_and_number,
+    number_rows,
+    rank_rows,
+    running_total,
+    with_previous,
+)
 from cellkpi.runtime.local import collect_bounded, local_frame
 from cellkpi.runtime.partitions import cut_batches
 from cellkpi.runtime.workspace import stage
@@ -77,6 +83,27 @@ def test_with_previous(rows):
     assert_same_rows(tuples(result), tuples(rows.withColumn("previous", before)))
 
 
+def test_joined_and_numbered_tables_travel_once_with_their_own_columns(rows):
+    def exchanged(node) -> list[list[str]]:
+        below = [node.children().apply(place) for place in range(node.children().size())]
+        own = [list(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        return own + [columns for child in below for columns in exchanged(child)]
+
+    rows = stage(rows)
+    joined = join_and_number(rows.drop("x", "weight"), rows.select("id", "x", "weight"), "id", "n")
+    exchanges = exchanged(joined._jdf.queryExecution().executedPlan().initialPlan())
+    assert exchanges == [["id", "name", "ts", "_range"], ["id", "_more", "_range"]]
+    expected = rows.withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert_same_rows(tuples(joined), tuples(expected))
+
+
+@pytest.mark.parametrize("keys, partners", [([1, 2], [1]), ([1, 1], [1, 1]), ([None], [None])])
+def test_a_row_without_a_partner_of_its_own_is_an_error(spark, keys, partners):
+    rows, more = (local_frame(spark, zip(ids), "id long") for ids in (keys, partners))
+    with pytest.raises(Exception, match="no row to join"):
+        join_and_number(rows, more.withColumn("x", F.lit(0)), "id", "n").collect()
+
+
 def test_salted_lookup_matches_null_and_keeps_unmatched_rows(spark, rows):
     codes = {"hot": 1, None: 2, "é": 3, "unused": 4}
     table = local_frame(spark, codes.items(), "name string, code long")
