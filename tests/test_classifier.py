@@ -5,6 +5,7 @@ from itertools import combinations
 from math import factorial
 from random import Random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -12,11 +13,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from cellkpi.__main__ import main
-from cellkpi.ml import boosting
+from cellkpi.ml import boosting, shapley
 from cellkpi.ml.boosting import Boosting, tree_table
 from cellkpi.ml.metrics import classification_report, confusion_matrix
 from cellkpi.ml.shapley import shap_values
-from cellkpi.ml.trees import TreeEnsemble, predict_cause
+from cellkpi.ml.trees import Node, TreeEnsemble, predict_cause
 from cellkpi.plans.causes.diagnosis import diagnose_new_calls
 from cellkpi.plans.causes.training import explain_trained_classifier, train_cause_classifier
 from cellkpi.plans.causes.training_data import stratified_split
@@ -24,7 +25,7 @@ from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output
 from cellkpi.schemas import CAUSE, CAUSE_MODEL, MEASURES, READINGS
 from cellkpi.sources.tables import read_table
-from tests.awkward import random_tree
+from tests.awkward import MEASURE_VALUES, random_tree
 from tests.support import assert_same_rows, tuples
 
 
@@ -67,6 +68,23 @@ def test_attributions_are_the_shapley_values(spark, awkward_data):
         assert row.shap_attenuation == 0
 
 
+def test_many_trees_are_scored_and_explained_without_walking_them_per_batch(spark, monkeypatch):
+    trees = [random_tree(Random(seed), seed % 9) for seed in range(300)]
+    table = local_frame(spark, [(n, "a", tree) for n, tree in enumerate(trees)], CAUSE_MODEL.schema)
+    model, pick = TreeEnsemble.load(table), Random(0).choice
+    rows = [{name: pick([None, *MEASURE_VALUES[name]]) for name in MEASURES} for _ in range(200)]
+    columns = np.array([list(row.values()) for row in rows], float).T
+    explainer = shapley._Explainer(model.trees["a"], len(MEASURES))
+    assert model.margins(columns[:, :0]).size == 0
+
+    monkeypatch.setattr(Node, "goes_left", None)
+    margins, attributions = model.margins(columns)[0], explainer.attributions(columns)
+    assert list(margins) == [sum(worth(tree, row, MEASURES) for tree in trees) for row in rows]
+    assert explainer.base_value + attributions.sum(axis=0) == pytest.approx(margins, abs=1e-11)
+    expected = [shapley_value(trees, rows[-1], feature) for feature in MEASURES]
+    assert attributions[:, -1] == pytest.approx(expected, abs=1e-11)
+
+
 def test_metrics_count_classes_that_are_never_right(spark):
     pairs = [("a", "a"), ("a", "a"), ("a", "c"), ("b", "a")]
     rows = local_frame(spark, pairs, "actual string, predicted string")

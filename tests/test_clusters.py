@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cellkpi.ml import kmeans
+from cellkpi.ml import kmeans, silhouette
 from cellkpi.ml.clusterer import Clusterer
 from cellkpi.plans.clusters import readings as jobs
 from cellkpi.plans.clusters.towers import cluster_towers
+from cellkpi.runtime.local import local_frame
 from cellkpi.runtime.workspace import Output
 from cellkpi.schemas import BEHAVIOUR_MEANS, CAUSE
 from tests.support import assert_same_rows, tuples, write_readings
@@ -164,6 +165,41 @@ def test_every_start_comes_to_rest_and_the_best_fit_is_well_separated(
     assert best.silhouette >= 0.4
 
 
+def test_a_pass_over_blocks_equals_assigning_each_point_ties_included(spark):
+    values = np.random.default_rng(0).integers(0, 5, (12_000, 2)).astype(float)
+    points = local_frame(spark, zip(values.tolist()), "point array<double>")
+    fits = [np.array([[1.0, 2], [3, 2], [99, 99]]), np.array([[2.0, 2], [2, 2]])]
+    blocks = kmeans._in_blocks(points)
+    assert blocks.count() < len(values) / 20
+    for centers, found in zip(fits, kmeans._tally(blocks, fits), strict=True):
+        distances = squared_distances(values, centers)
+        for number, center in enumerate(centers):
+            own = distances.argmin(axis=1) == number
+            assert found.sizes[number] == own.sum()
+            assert found.costs[number] == distances[own, number].sum()
+            assert (found.means[number] == (values[own].mean(0) if own.any() else center)).all()
+
+
+def test_distant_groups_are_skipped_without_changing_the_nearest(monkeypatch):
+    random = np.random.default_rng(0)
+    groups = [
+        silhouette._Cells(1 + random.random(99), random.normal(at, 1, (99, 4)), random.random(99))
+        for at in (-1, 1, 4, 9)
+    ]
+    points = random.normal(size=(500, 4))
+    expected = np.min([cells.mean_distance(points) for cells in groups], axis=0)
+    measure, pairs = silhouette._Cells.mean_distance, []
+
+    def measure_and_count(cells, points):
+        pairs.append(len(cells.counts) * len(points))
+        return measure(cells, points)
+
+    monkeypatch.setattr(silhouette._Cells, "mean_distance", measure_and_count)
+    nearest = silhouette._to_nearest_rival(points, list(map(silhouette._Rival, groups)))
+    assert nearest == pytest.approx(expected, abs=1e-12)
+    assert sum(pairs) < 500 * 99 * (len(groups) - 1)
+
+
 def test_there_are_no_more_clusters_than_different_points(spark, tmp_path):
     source = write_readings(tmp_path / "three", [{"sinr_proxy": x} for x in [1.0] * 9_000 + [2, 3]])
     clusters = jobs.kmeans_five_clusters(spark, source).collect()
